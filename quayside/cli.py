@@ -1,0 +1,290 @@
+"""Run the service's jobs from a scheduler or a shell."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.functions.messages import PUT_EVENTS, JobEnv
+from quayside.functions.times import utc_now
+from quayside.jobs import dispatch, ingest, register, statuses
+from quayside.jobs.dispatch import DispatchPolicy
+from quayside.jobs.publish import Publisher
+from quayside.operators import registration
+from quayside.operators.batching import BYTE_LIMIT
+from quayside.operators.manifest import MAX_BATCHES, SETTLE_TIME
+from quayside.operators.registration import Rules
+from quayside.plans.index import all_plans
+from quayside.schemas import CATALOG, EVENTS, INGESTED, LEDGER, LISTING, REGISTRY, RUNS
+from quayside.session import start_session
+from quayside.sources.landing import scan_objects
+from quayside.sources.published import create_database
+from quayside.sources.state import StateStore, scan_table
+from quayside.storage import join, literal_path
+from quayside.streaming import service
+from quayside.streaming.batches import StreamOptions
+
+type Command = Callable[[SparkSession, Namespace], int | None]
+
+# Every option, so that commands which share one mean the same by it.
+_OPTIONS = {
+    "state": {"required": True, "help": "folder of the stored ledger, registry and catalog"},
+    "registry": {"help": "Parquet registry of source tables"},
+    "catalog": {"help": "Parquet catalog of declared columns"},
+    "ledger": {"help": "existing Parquet ledger to continue; it is not copied or changed"},
+    "runs": {"help": "existing Parquet history of runs to continue"},
+    "events": {"required": True, "help": "Parquet arrival events"},
+    "listing": {"help": "Parquet listing of the bucket (default: list --root)"},
+    "root": {"help": "the bucket, with incoming/ and output/ (default: s3a://BUCKET)"},
+    "bucket": {"required": True, "help": "the bucket's name in job envelopes"},
+    "database": {"required": True, "help": "database in which published tables are named"},
+    "env": {"required": True, "type": JobEnv.from_json, "help": "an envelope's env JSON"},
+    "input": {"required": True, "help": "an envelope's input JSON"},
+    "now": {"type": datetime.fromisoformat, "help": "the clock, in UTC (default: the real one)"},
+    "event-names": {"nargs": "+", "default": PUT_EVENTS, "help": "events that count as writes"},
+    "match": {"choices": ("directory", "prefix"), "default": "directory"},
+    "include-deleted": {"action": "store_true", "help": "route to deleted tables too"},
+    "byte-limit": {"type": int, "default": BYTE_LIMIT, "help": "bytes at which a batch closes"},
+    "max-batches": {"type": int, "default": MAX_BATCHES, "help": "batches per poll"},
+    "max-open-runs": {"type": int, "help": "limit on open runs, earlier ones included"},
+    "settle-seconds": {"type": float, "default": SETTLE_TIME.total_seconds()},
+    "snapshot-from": {"choices": ("table", "load"), "default": "table"},
+    "mode": {"choices": ("replace", "append"), "default": "replace"},
+    "on-bad-line": {
+        "choices": ("skip_line", "refuse_file", "refuse_partition"),
+        "default": "refuse_file",
+    },
+    "checkpoint": {"required": True, "help": "folder in which the stream saves its progress"},
+    "interval": {"help": 'such as "30 seconds" (default: stop when the input is worked off)'},
+    "files-per-group": {"type": int, "default": 1000, "help": "event files per micro-batch"},
+    "run": {"action": "store_true", "help": "store the result; without this, nothing is written"},
+    "requests": {"required": True, "help": "folder for the JSON requests"},
+    "export": {"required": True, "help": "folder of exported tables"},
+    "output": {"help": "new Parquet folder for the result (default: show its first rows)"},
+}
+_ARRIVALS = ("events", "listing", "root", "event-names", "match", "include-deleted")
+_BATCHING = ("bucket", "database", "byte-limit", "settle-seconds", "snapshot-from")
+_PUBLISHING = ("root", "mode", "on-bad-line")
+_STREAMING = ("checkpoint", "files-per-group")
+
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def add(command: Command) -> Command:
+        _COMMANDS[name] = (command, options)
+        return command
+
+    return add
+
+
+@_command("init", "state", "registry", "catalog", "ledger", "runs")
+def _init(spark: SparkSession, args: Namespace) -> None:
+    """Store or replace the registry and the catalog, and take over an existing ledger."""
+    state = StateStore(spark, args.state)
+    if existing := {t: path for t, path in ((LEDGER, args.ledger), (RUNS, args.runs)) if path}:
+        state.adopt(existing)
+    given = ((REGISTRY, args.registry), (CATALOG, args.catalog))
+    state.commit(replace={table: scan_table(spark, table, path) for table, path in given if path})
+
+
+@_command("register", "state", "now", *_ARRIVALS)
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Register the files that events announce."""
+    state, events = StateStore(spark, args.state), scan_table(spark, EVENTS, args.events)
+    listing = _listing(spark, args)
+    _tally(register.register_arrivals(state, events, listing, _now(args), _rules(args)), "outcome")
+
+
+@_command("preview", "state", "output", *_ARRIVALS)
+def _preview(spark: SparkSession, args: Namespace) -> None:
+    """Show what register would add and what is waiting, without changing the state."""
+    state, events = StateStore(spark, args.state), scan_table(spark, EVENTS, args.events)
+    stored = state.read(REGISTRY), state.read(LEDGER)
+    _deliver(registration.preview(events, _listing(spark, args), *stored, _rules(args)), args)
+
+
+@_command("backfill", "state", "now", "listing", "root")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Register the listed files that the ledger lacks."""
+    state = StateStore(spark, args.state)
+    _tally(register.backfill(state, _listing(spark, args), _now(args)), "status")
+
+
+@_command("drain", "state", "now", "events", "run", *_STREAMING)
+def _drain(spark: SparkSession, args: Namespace) -> None:
+    """Work off a folder of queue messages, taking each at its word. A dry run without --run."""
+    state = StateStore(spark, args.state)
+    if args.run:
+        options = StreamOptions(args.checkpoint, clock=lambda: _now(args))
+        service.drain_messages(_event_stream(spark, args), args.state, options).awaitTermination()
+        messages = state.reopen().read(register.MESSAGES)
+    else:
+        waiting = scan_table(spark, EVENTS, args.events)
+        messages = registration.route_messages(waiting, state.read(REGISTRY))
+    _tally(messages, "outcome")
+
+
+@_command("dispatch", "state", "now", "max-batches", "max-open-runs", *_BATCHING)
+def _dispatch(spark: SparkSession, args: Namespace) -> None:
+    """Run one poll: save batches of settled ready loads as open runs, and mark the loads."""
+    state = StateStore(spark, args.state)
+    policy = _policy(args, max_batches=args.max_batches, max_open_runs=args.max_open_runs)
+    dispatch.poll(state, JobEnv(args.database, args.bucket), _now(args), policy)
+    _tally(state.read(LEDGER), "status")
+
+
+@_command("request-by-prefix", "state", "requests")
+def _request_by_prefix(spark: SparkSession, args: Namespace) -> None:
+    """Write one JSON request per table prefix with all its ready keys."""
+    state = StateStore(spark, args.state)
+    keys = dispatch.request_by_prefix(state.read(LEDGER), state.read(REGISTRY), args.requests)
+    _tally(keys, "s3_prefix")
+
+
+@_command("ingest", "state", "env", "input", *_PUBLISHING)
+def _ingest(spark: SparkSession, args: Namespace) -> int:
+    """Publish the files of one envelope. Exits with 1 if any of them failed."""
+    publisher = _publisher(StateStore(spark, args.state), args.env, args)
+    return _exit_code(_tally(ingest.ingest_request(publisher, args.input), "outcome"))
+
+
+@_command("finish", "state", "now", "bucket", "database", *_PUBLISHING)
+def _finish(spark: SparkSession, args: Namespace) -> int:
+    """Ingest all open runs and store how they ended. Also resumes after a stop."""
+    state = StateStore(spark, args.state)
+    publisher = _publisher(state, JobEnv(args.database, args.bucket), args)
+    return _exit_code(_tally(ingest.finish_open_runs(state, publisher, _now(args)), "status"))
+
+
+@_command("run", "state", "now", *_ARRIVALS, *_BATCHING, *_PUBLISHING)
+def _run(spark: SparkSession, args: Namespace) -> int:
+    """Register, dispatch the whole backlog and ingest it."""
+    state, env = StateStore(spark, args.state), JobEnv(args.database, args.bucket)
+    loads = ingest.run_service(
+        state,
+        _publisher(state, env, args),
+        scan_table(spark, EVENTS, args.events),
+        _listing(spark, args, env),
+        env,
+        _now(args),
+        _rules(args),
+        _policy(args, max_batches=None),
+    )
+    return _exit_code(_tally(loads, "status"))
+
+
+@_command("watch", "state", "bucket", "database", "interval", *_ARRIVALS, *_STREAMING, *_PUBLISHING)
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Register and ingest files continuously, as events appear in a folder."""
+    env = JobEnv(args.database, args.bucket)
+    service.register_continuously(
+        _event_stream(spark, args),
+        args.state,
+        lambda: _listing(spark, args, env),
+        StreamOptions(args.checkpoint, args.interval),
+        _rules(args),
+        _publisher(StateStore(spark, args.state), env, args),
+    ).awaitTermination()
+
+
+@_command("tidy", "state", "now")
+def _tidy(spark: SparkSession, args: Namespace) -> None:
+    """Fail overdue runs, store the outcomes of finished ones and requeue stuck loads."""
+    state = StateStore(spark, args.state)
+    for job in (statuses.abandon_runs, statuses.close_runs, statuses.requeue):
+        job(state, _now(args))
+    _tally(state.read(LEDGER), "status")
+
+
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    _deliver(args.plan(spark, args.export), args)
+
+
+def _now(args: Namespace) -> datetime:
+    return args.now or utc_now()
+
+
+def _rules(args: Namespace) -> Rules:
+    return Rules(tuple(args.event_names), args.match, args.include_deleted)
+
+
+def _policy(args: Namespace, **limits: int | None) -> DispatchPolicy:
+    settle = timedelta(seconds=args.settle_seconds)
+    return DispatchPolicy(
+        args.byte_limit, settle=settle, snapshot_from=args.snapshot_from, **limits
+    )
+
+
+def _root(args: Namespace, env: JobEnv | None) -> str:
+    if not args.root and not env:
+        raise SystemExit("give --listing or --root")
+    return args.root or f"s3a://{env.bucket}"
+
+
+def _listing(spark: SparkSession, args: Namespace, env: JobEnv | None = None) -> DataFrame:
+    if args.listing:
+        return scan_table(spark, LISTING, args.listing)
+    return scan_objects(spark, _root(args, env))
+
+
+def _event_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    reader = spark.readStream.schema(EVENTS.ddl).option("maxFilesPerTrigger", args.files_per_group)
+    return reader.parquet(literal_path(args.events), recursiveFileLookup=True)
+
+
+def _publisher(state: StateStore, env: JobEnv, args: Namespace) -> Publisher:
+    root = _root(args, env)
+    create_database(state.spark, env.database, join(root, "databases", env.database))
+    return Publisher(root, state.read(CATALOG), args.mode, args.on_bad_line, database=env.database)
+
+
+def _tally(rows: DataFrame, column: str) -> dict[str, int]:
+    """Print and return the number of rows for each of a column's few values."""
+    counts = dict(sorted(rows.groupBy(column).count().collect()))
+    print(json.dumps(counts))
+    return counts
+
+
+def _exit_code(counts: dict[str, int]) -> int:
+    return int(any(name != INGESTED for name in counts))
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=60)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quayside", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(choices, name: str, described: Callable, options: Sequence[str], **defaults) -> None:
+        summary = inspect.getdoc(described).splitlines()[0]
+        choice = choices.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+        for option in dict.fromkeys(options):
+            choice.add_argument(f"--{option}", **_OPTIONS[option])
+        choice.set_defaults(**defaults)
+
+    for name, (command, options) in _COMMANDS.items():
+        add(commands, name, command, options, command=command)
+    plan_parser = commands.add_parser("plan", help="Run a ready-made job or report on an export.")
+    plans = plan_parser.add_subparsers(required=True, metavar="NAME")
+    for name, plan in all_plans().items():
+        add(plans, name, plan, ("export", "output"), command=_plan, plan=plan)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+    return args.command(SparkSession.getActiveSession() or start_session(), args) or 0

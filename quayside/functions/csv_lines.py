@@ -53,6 +53,11 @@ def field_int(field: Column) -> Column:
     return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast("int"))
 
 
+def is_int_or_empty(field: Column) -> Column:
+    """Whether an int column can take the field. Up to nine digits need no range check."""
+    return field.rlike(r"\A[0-9]{0,9}\z") | field_int(field).isNotNull()
+
+
 def comparable_name(name: Column) -> Column:
     """A column name without outer spaces and with its ASCII letters lowered."""
     return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

@@ -12,12 +12,14 @@ from quayside.functions.messages import JobEnv
 from quayside.functions.times import time_literal
 from quayside.operators import manifest
 from quayside.operators.batching import BYTE_LIMIT
+from quayside.operators.joins import look_up
 from quayside.operators.ledger import last_id, mark_ingesting
 from quayside.operators.manifest import MAX_BATCHES, SETTLE_TIME, SnapshotFrom
+from quayside.operators.runs import open_runs
 from quayside.schemas import LEDGER, REGISTRY, RUNNING, RUNS, Table
 from quayside.sources.state import Progress, StateStore
 from quayside.sources.text_files import write_text_files
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 DISPATCHES = Table(
     "dispatched_loads",
@@ -28,10 +30,14 @@ DISPATCHES = Table(
 
 @dataclass(frozen=True)
 class DispatchPolicy:
-    """How a poll forms its batches. With ``max_batches`` None it dispatches all of them."""
+    """How a poll forms its batches, and how many it dispatches; None means no limit.
+
+    ``max_open_runs`` also counts the runs that earlier polls started and that are still open.
+    """
 
     byte_limit: int = BYTE_LIMIT
     max_batches: int | None = MAX_BATCHES
+    max_open_runs: int | None = None
     settle: timedelta = SETTLE_TIME
     snapshot_from: SnapshotFrom = "table"
 
@@ -39,6 +45,13 @@ class DispatchPolicy:
 WHOLE_BACKLOG = DispatchPolicy(max_batches=None)
 
 
+def _batches_allowed(runs: DataFrame, policy: DispatchPolicy) -> int | None:
+    if policy.max_open_runs is None:
+        return policy.max_batches
+    free = policy.max_open_runs - open_runs(runs).count()
+    return free if policy.max_batches is None else min(free, policy.max_batches)
+
+
 def poll(
     state: StateStore,
     env: JobEnv,
@@ -57,8 +70,8 @@ def poll(
     due = manifest.due_manifest(
         loads, state.read(REGISTRY), now, policy.settle, policy.snapshot_from
     )
-    batched = materialize(manifest.batch_manifest(due, policy.byte_limit))
-    dispatched = manifest.limit_batches(batched, policy.max_batches)
+    batched = checkpointed(manifest.batch_manifest(due, policy.byte_limit))
+    dispatched = manifest.limit_batches(batched, _batches_allowed(state.read(RUNS), policy))
     if dispatched.isEmpty():
         return batched
 
@@ -95,7 +108,7 @@ def drain_backlog(
     """
     batched = poll(state, env, now, DispatchPolicy(byte_limit, max_batches=None))
     totals = batched.groupBy("batch_id").agg(F.sum("load_size").alias("batch_bytes"))
-    return batched.join(materialize(totals), "batch_id").select(
+    return look_up(batched, totals, ["batch_id"]).select(
         "load_id",
         F.floor(F.col("batch_id") / batches_per_poll).alias("poll_no"),
         (F.col("batch_id") % batches_per_poll).alias("batch_no"),

@@ -16,7 +16,7 @@ from quayside.session import local_frame
 from quayside.sources.catalog import as_columns, declared_schemas
 from quayside.sources.published import PublishedTable
 from quayside.sources.state import StateStore
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 
 def evolve_and_publish(
@@ -27,7 +27,7 @@ def evolve_and_publish(
     The catalog is stored first, so a stop in between leaves only columns that are still null.
     Lines that do not fit their own header are quarantined. Returns the changes per column.
     """
-    changes = materialize(column_changes(layouts))
+    changes = checkpointed(column_changes(layouts))
     catalog = state.read(CATALOG)
     unknown = changes.join(catalog, ["table_name", "column_name"], "left_anti")
     state.commit(insert={CATALOG: added_columns(catalog, unknown)})
@@ -43,8 +43,9 @@ def column_fill(root: str, catalog: DataFrame, feeds: DataFrame) -> DataFrame:
     """
     spark = catalog.sparkSession
     described = feeds.select("source_table", "target").distinct()
+    described = described.join(declared_schemas(catalog), "source_table")
     cells = [local_frame(spark, [], "table_name string, column_name string, is_filled boolean")]
-    for name, target, declared in described.join(declared_schemas(catalog), "source_table").collect():
+    for name, target, declared in described.collect():
         table = PublishedTable(spark, storage.join(root, target), as_columns(declared))
         filled = ", ".join(f"{sql_text(n)}, {sql_name(n)} IS NOT NULL" for n in table.columns)
         cells.append(table.read().selectExpr(sql_text(name), f"explode(map({filled}))"))

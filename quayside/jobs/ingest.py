@@ -14,8 +14,10 @@ from quayside.jobs.dispatch import WHOLE_BACKLOG, DispatchPolicy, poll
 from quayside.jobs.publish import FILE, Publisher
 from quayside.jobs.register import ARRIVALS, register_arrivals
 from quayside.operators import manifest
+from quayside.operators.joins import look_up
 from quayside.operators.ledger import with_statuses
 from quayside.operators.registration import Rules
+from quayside.operators.runs import open_runs
 from quayside.schemas import (
     FAILED,
     INGESTED,
@@ -23,13 +25,12 @@ from quayside.schemas import (
     INGESTING_ERROR,
     LEDGER,
     REGISTRY,
-    RUNNING,
     RUNS,
     SUCCEEDED,
 )
 from quayside.session import local_frame
 from quayside.sources.state import StateStore
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 
 def _files(entries: DataFrame) -> DataFrame:
@@ -54,14 +55,10 @@ def ingest_request(publisher: Publisher, job_input: str) -> DataFrame:
 
 def _ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     """Publish the entries' files and add the ``status`` in which each load ends."""
-    loads = materialize(_files(entries))
+    loads = checkpointed(_files(entries))
     outcomes = publisher.publish(loads.dropna(subset=FILE)).select(*FILE, "outcome")
     status = F.when(F.col("outcome") == INGESTED, INGESTED).otherwise(INGESTING_ERROR)
-    return loads.join(outcomes, list(FILE), "left").withColumn("status", status)
-
-
-def open_runs(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("run_state") == RUNNING)
+    return look_up(loads, outcomes, FILE, "left").withColumn("status", status)
 
 
 def unfinished_entries(state: StateStore) -> DataFrame:

@@ -8,13 +8,12 @@ cannot get unchecked lines published. Each target is then written without shuffl
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -25,28 +24,31 @@ from quayside.functions.keys import (
     is_plain_path,
     key_basename,
 )
+from quayside.jobs.staging import FILES_PER_WAVE, Stage, stage_files
 from quayside.operators import validation
+from quayside.operators.joins import look_up
 from quayside.operators.validation import READING
 from quayside.schemas import INGESTED, PARTITION, Table
 from quayside.session import concurrently
-from quayside.sources import landing
 from quayside.sources.catalog import Columns, as_columns, declared_schemas, merge_columns
 from quayside.sources.feeds import Feed
+from quayside.sources.landing import look_up_objects
 from quayside.sources.published import PublishedTable, WriteMode, partition_row_counts
 from quayside.sources.state import StateStore
 from quayside.sources.typed_csv import add_lineage, scan_csv
-from quayside.workspace import materialize, shared_folder
+from quayside.workspace import checkpointed, measured, shared_folder
 
 log = logging.getLogger(__name__)
 
-# A scan needs its paths in one place, so files are scanned in waves of about this many.
-# It also bounds the lists of files that are broadcast.
-FILES_PER_WAVE = 100_000
-_BYTES_PER_SHARD = 32 * 2**20
-
 FILE = ("source_table", "target", "snapshot", "s3_key")
 PLACE = ("target", *PARTITION)
 
+NO_SCHEMA = "no_schema"
+MISSING_FILE = "missing_file"
+BAD_TARGET = "bad_target"
+BAD_FILE = "bad_file"
+PARTITION_REFUSED = "partition_refused"
+
 PUBLISHED_FILES = Table(
     "published_files",
     {**dict.fromkeys((*FILE, "identifier"), "string"), "field_names": "array<string>"},
@@ -65,6 +67,10 @@ QUARANTINED_LINES = Table(
     key=(*READING, "line_no"),
 )
 
+# A target gets another writing task for so many files and for so many rows.
+_FILES_PER_TASK = 8
+_ROWS_PER_TASK = 50_000
+
 type BadLinePolicy = Literal["skip_line", "refuse_file", "refuse_partition"]
 
 
@@ -85,6 +91,7 @@ class Publisher:
     on_bad_line: BadLinePolicy = "refuse_file"
     target_columns: Mapping[str, Columns] = field(default_factory=dict)
     database: str | None = None
+    files_per_wave: int = FILES_PER_WAVE
 
     @property
     def spark(self) -> SparkSession:
@@ -109,108 +116,87 @@ class Publisher:
         A file whose fields are not in the declared order lists their columns in ``field_names``.
         A stream that has already read the files passes their ``lines``.
         """
-        work = self._look_up(files)
+        work, readable = self._look_up(self._with_partition_mates(files))
+        if not readable["files"]:
+            return _report(work.withColumn("good_lines", F.lit(0).cast("bigint")))
         with storage.TemporaryFolder(self.spark, shared_folder(self.spark)) as scratch:
-            staged, shards = self._stage(work.where(F.col("outcome").isNull()), lines, scratch)
-            splits = materialize(validation.summarize_splits(staged))
-            results = self._judge(work, validation.summarize_files(splits))
-            accepted = _once_per_partition(results.where(F.col("outcome") == INGESTED))
-            self._write_targets(staged, shards, accepted)
-            faults = validation.numbered_faults(staged, splits)
-            self.records().commit(upsert={PUBLISHED_FILES: accepted, QUARANTINED_LINES: faults})
-        row_count = F.when(F.col("outcome") == INGESTED, F.col("good_lines")).otherwise(0)
-        return results.where("is_named").select(
-            *FILE, "identifier", "outcome", row_count.alias("row_count")
-        )
-
-    def _look_up(self, files: DataFrame) -> DataFrame:
-        """The files to read, with their size and schema. Those that cannot be have an outcome."""
+            waves = -(-readable["files"] // self.files_per_wave)
+            to_read = work.where(F.col("outcome").isNull())
+            stage = stage_files(to_read, self.root, scratch, waves, readable["bytes"], lines)
+            splits = validation.summarize_splits(stage.lines)
+            results, bad_lines = self._judge(work, validation.summarize_files(splits))
+            accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
+            self._write_targets(stage, accepted)
+            records = {PUBLISHED_FILES: accepted}
+            if bad_lines:
+                faults = validation.numbered_faults(stage.lines, splits, self.catalog)
+                records[QUARANTINED_LINES] = faults
+            self.records().commit(upsert=records)
+        return _report(results)
+
+    def _with_partition_mates(self, files: DataFrame) -> DataFrame:
+        """The named files and, when replacing, those published earlier in their partitions."""
         if "field_names" not in files.columns:
             files = files.withColumn("field_names", F.lit(None).cast("array<string>"))
-        work = files.select(*FILE, "field_names").distinct()
-        work = work.withColumns({"identifier": key_basename("s3_key"), "is_named": F.lit(True)})
+        named = files.select(*FILE, "field_names").distinct()
+        named = named.withColumns({"identifier": key_basename("s3_key"), "is_named": F.lit(True)})
         records = self.records()
-        if self.mode == "replace" and records.has(PUBLISHED_FILES):
-            work = materialize(work)
-            earlier = (
-                records.read(PUBLISHED_FILES)
-                .join(work.select(*PLACE).distinct(), list(PLACE), "left_semi")
-                .join(work, list(PUBLISHED_FILES.key), "left_anti")
-            )
-            work = work.unionByName(earlier.withColumn("is_named", F.lit(False)))
+        if self.mode != "replace" or not records.has(PUBLISHED_FILES):
+            return named
+        named = checkpointed(named)
+        mates = look_up(records.read(PUBLISHED_FILES), named.select(*PLACE).distinct(), PLACE)
+        earlier = mates.join(named, list(PUBLISHED_FILES.key), "left_anti")
+        return named.unionByName(earlier.withColumn("is_named", F.lit(False)))
+
+    def _look_up(self, files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Add each file's schema, or the outcome if it cannot be read. Also totals the others."""
         outcome = (
-            F.when(F.col("declared").isNull(), "no_schema")
-            .when(F.col("s3_size").isNull(), "missing_file")
-            .when(~is_plain_path("target"), "bad_target")
-        )
-        return materialize(
-            work.join(landing.look_up_objects(work, self.root), "s3_key", "left")
-            .join(declared_schemas(self.catalog), "source_table", "left")
-            .withColumn("outcome", outcome)
+            F.when(F.col("declared").isNull(), NO_SCHEMA)
+            .when(F.col("s3_size").isNull(), MISSING_FILE)
+            .when(~is_plain_path("target"), BAD_TARGET)
         )
+        sized = files.join(look_up_objects(files, self.root), "s3_key", "left")
+        work = look_up(sized, declared_schemas(self.catalog), ["source_table"], "left")
+        size = F.when(F.col("outcome").isNull(), F.col("s3_size"))
+        return measured(work.withColumn("outcome", outcome), files=F.count(size), bytes=F.sum(size))
 
-    def _stage(
-        self, files: DataFrame, lines: DataFrame | None, scratch: str
-    ) -> tuple[DataFrame, int]:
-        """Write the checked lines to ``scratch``, in shards that keep large feeds apart."""
-        file_count, total_bytes = files.agg(F.count("*"), F.sum("s3_size")).first()
-        shards = (total_bytes or 0) // _BYTES_PER_SHARD + 1
-        folder = storage.join(scratch, "lines")
-        for wave, scanned in enumerate(self._scans(files, file_count, lines, scratch)):
-            checked = validation.check_scanned_lines(scanned)
-            checked = checked.withColumn("shard", F.expr(_shard("source_table", shards)))
-            checked.write.partitionBy("shard").parquet(storage.join(folder, f"wave={wave}"))
-        return self.spark.read.schema(checked.schema).parquet(storage.literal_path(folder)), shards
-
-    def _scans(
-        self, files: DataFrame, file_count: int, lines: DataFrame | None, scratch: str
-    ) -> Iterator[DataFrame]:
-        """The files' lines with the layout that each should have, wave by wave; at least one."""
-        if lines is not None:
-            yield landing.with_line_ids(lines).join(_layouts(files.where("is_named")), "s3_key")
-            files = files.where(~F.col("is_named"))
-        waves = max(1, math.ceil(file_count / FILES_PER_WAVE))
-        for wave in range(waves):
-            part = files.where(F.pmod(F.xxhash64("s3_key"), F.lit(waves)) == wave)
-            keys = part.agg(F.collect_set("s3_key")).first()[0]
-            if keys or lines is None:
-                scanned = landing.read_lines(self.spark, self.root, keys, scratch)
-                yield scanned.join(F.broadcast(_layouts(part)), "s3_key")
-
-    def _judge(self, work: DataFrame, summaries: DataFrame) -> DataFrame:
-        """Give every file its outcome."""
-        is_bad = (F.col("bad_lines") > 0) & F.lit(self.on_bad_line != "skip_line")
-        verdict = F.when(F.col("header_id").isNull(), "missing_file").when(is_bad, "bad_file")
+    def _judge(self, work: DataFrame, summaries: DataFrame) -> tuple[DataFrame, int]:
+        """Give every file its outcome. Also counts the bad lines."""
         outcome = F.col("outcome")
-        results = materialize(
-            work.join(summaries, list(READING), "left").withColumn(
-                "outcome", F.coalesce(outcome, verdict, F.lit(INGESTED))
-            )
-        )
+        is_bad = (F.col("bad_lines") > 0) & F.lit(self.on_bad_line != "skip_line")
+        verdict = F.when(F.col("header_id").isNull(), MISSING_FILE).when(is_bad, BAD_FILE)
+        # A file that reaches one partition under several schemas is published once.
+        readings = Window.partitionBy(*PUBLISHED_FILES.key).orderBy(outcome != INGESTED, *READING)
         blocks = ~F.col("is_named") & (outcome != INGESTED)
         if self.on_bad_line == "refuse_partition":
-            blocks |= outcome == "bad_file"
-        tally = results.groupBy(outcome).agg(F.count("*"), F.bool_or(blocks)).collect()
-        if refused := {name: count for name, count, _ in tally if name != INGESTED}:
-            log.warning("files in %s that are not published: %s", self.root, refused)
-        if not any(does_block for *_, does_block in tally):
-            return results
-        places = results.where(blocks).select(*PLACE, F.lit(True).alias("blocked")).distinct()
-        places = materialize(places)
-        refusal = F.when(F.col("blocked") & (outcome == INGESTED), "partition_refused")
-        return results.join(places, list(PLACE), "left").withColumn(
-            "outcome", F.coalesce(refusal, outcome)
+            blocks |= outcome == BAD_FILE
+
+        results, seen = measured(
+            work.join(summaries, list(READING), "left")
+            .withColumn("outcome", F.coalesce(outcome, verdict, F.lit(INGESTED)))
+            .withColumn("is_first_reading", F.row_number().over(readings) == 1),
+            bad_lines=F.sum("bad_lines"),
+            refused_files=F.count_if(outcome == BAD_FILE),
+            files_that_block_a_partition=F.count_if(blocks),
         )
-
-    def _write_targets(self, staged: DataFrame, shards: int, accepted: DataFrame) -> None:
+        if any(seen.values()):
+            log.warning("not everything in %s can be published: %s", self.root, seen)
+        if seen["files_that_block_a_partition"]:
+            blocked = results.where(blocks).select(*PLACE, F.lit(True).alias("blocked")).distinct()
+            refusal = F.when(F.col("blocked") & (outcome == INGESTED), PARTITION_REFUSED)
+            results = look_up(results, blocked, PLACE, "left")
+            results = checkpointed(results.withColumn("outcome", F.coalesce(refusal, outcome)))
+        return results, seen["bad_lines"] or 0
+
+    def _write_targets(self, stage: Stage, accepted: DataFrame) -> None:
         """Run one write per target. There are at most two targets per table in the registry."""
-        source = F.struct("source_table", "declared")
         targets = accepted.groupBy("target").agg(
-            F.sort_array(F.collect_set(source)).alias("sources"),
+            F.sort_array(F.collect_set(F.struct("source_table", "declared"))).alias("sources"),
             F.count("*").alias("files"),
-            F.count_if(F.col("good_lines") == 0).alias("empty_files"),
+            F.sum("good_lines").alias("rows"),
+            F.bool_or(F.col("good_lines") == 0).alias("has_empty_file"),
         )
-        good_lines = staged.where(F.col("is_data") & ~F.col("is_bad"))
+        good_lines = stage.lines.where(F.col("is_data") & ~F.col("is_bad"))
         placed = accepted.select(*READING, *PLACE, "header_id")
         by_broadcast, by_shuffle = (
             good_lines.join(files, list(READING)).where(F.col("line_id") != F.col("header_id"))
@@ -220,17 +206,22 @@ class Publisher:
         def write(target: Row) -> None:
             table = self._table(target.target, target.sources)
             is_own = f"target = {sql_text(target.target)}"
-            if target.empty_files and self.mode == "replace" and table.exists():
+            if target.has_empty_file and self.mode == "replace" and table.exists():
                 table.clear(_empty_partitions(accepted.where(is_own)))
-            if target.files > target.empty_files:
-                lines = by_broadcast if target.files <= FILES_PER_WAVE else by_shuffle
-                parts = [_rows(lines.where(is_own), shards, s, table) for s in target.sources]
-                table.write(reduce(DataFrame.union, parts), self.mode)
+            if target.rows:
+                lines = by_broadcast if target.files <= self.files_per_wave else by_shuffle
+                parts = [
+                    _as_rows(lines.where(f"{is_own} AND {stage.holds(name)}"), declared, table)
+                    for name, declared in target.sources
+                ]
+                tasks = 1 + target.files // _FILES_PER_TASK + target.rows // _ROWS_PER_TASK
+                table.write(reduce(DataFrame.union, parts).coalesce(tasks), self.mode)
             if self.database:
-                for source_table, _ in target.sources:
-                    table.expose(self.database, published_name(source_table))
+                for name, _ in target.sources:
+                    table.expose(self.database, published_name(name))
 
-        concurrently(self.spark, [partial(write, target) for target in targets.collect()])
+        largest_first = sorted(targets.collect(), key=lambda target: -target.rows)
+        concurrently(self.spark, [partial(write, target) for target in largest_first])
 
     def _table(self, target: str, sources: Sequence[Row]) -> PublishedTable:
         declared = merge_columns(as_columns(source.declared) for source in sources)
@@ -243,48 +234,26 @@ def published_name(source_table: str) -> str:
     return PUBLISHED_TABLE_PREFIX + source_table.removeprefix(SOURCE_TABLE_PREFIX)
 
 
-def _shard(source_table: str, shards: int) -> str:
-    return f"pmod(xxhash64({source_table}), {shards})"
-
-
-def _layouts(files: DataFrame) -> DataFrame:
-    """Each file's columns in its own order, and the ``picks`` that restore the declared one."""
-    declared, names = F.col("declared"), F.col("field_names")
-
-    def place_in(known: Column, name: Column) -> Column:
-        return F.array_position(known, name).cast("int") - 1
-
-    own_order = F.transform(names, lambda name: F.get(declared, place_in(declared["name"], name)))
-    picks = F.transform(declared["name"], lambda name: place_in(names, name))
-    return files.dropDuplicates(list(READING)).select(
-        *READING,
-        F.coalesce(own_order, declared).alias("declared"),
-        F.when(names.isNotNull(), picks).alias("picks"),
+def _report(results: DataFrame) -> DataFrame:
+    row_count = F.when(F.col("outcome") == INGESTED, F.col("good_lines")).otherwise(0)
+    return results.where("is_named").select(
+        *FILE, "identifier", "outcome", row_count.alias("row_count")
     )
 
 
-def _once_per_partition(files: DataFrame) -> DataFrame:
-    """Keep one reading of a file that reaches a partition under several schemas."""
-    reading = F.struct("source_table", "declared", "field_names", "header_id", "good_lines")
-    chosen = files.groupBy(*PLACE, "s3_key").agg(F.min(reading).alias("reading"))
-    return materialize(chosen.select(*PLACE, "s3_key", "reading.*"))
-
-
 def _empty_partitions(files: DataFrame) -> DataFrame:
     rows = files.groupBy(*PARTITION).agg(F.sum("good_lines").alias("rows"))
     return rows.where(F.col("rows") == 0).drop("rows")
 
 
-def _rows(lines: DataFrame, shards: int, source: Row, table: PublishedTable) -> DataFrame:
-    """One source table's staged lines, spread over the columns of ``table``."""
-    name = sql_text(source.source_table)
-    places = {column.lower(): place for place, column in enumerate(as_columns(source.declared))}
+def _as_rows(lines: DataFrame, declared: Sequence[Row], table: PublishedTable) -> DataFrame:
+    """Spread the ``fields`` of staged lines over the columns of ``table``."""
+    places = {column.lower(): place for place, column in enumerate(as_columns(declared))}
     values = [
         f"nullif(get(fields, {places.get(column.lower(), -1)}), '') AS {sql_name(column)}"
         for column in table.payload
     ]
-    own = lines.where(f"source_table = {name} AND shard = {_shard(name, shards)}")
-    return own.selectExpr(*values, *PARTITION)
+    return lines.selectExpr(*values, *PARTITION)
 
 
 def publish_typed_feed(

@@ -14,7 +14,7 @@ from quayside.operators.ordered import row_count, running
 from quayside.operators.registration import ERRORS, QUEUED, Rules
 from quayside.schemas import LEDGER, REGISTRY, Table
 from quayside.sources.state import Progress, StateStore
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def advance_registry(
     """Move each table's snapshot to its last new marker, and return the registry with the moves."""
     tables = state.read(REGISTRY)
     markers = registration.new_markers(events, listing, tables, state.read(LEDGER))
-    advanced = materialize(registration.advance_snapshots(tables, markers, now))
+    advanced = checkpointed(registration.advance_snapshots(tables, markers, now))
     state.commit(replace={REGISTRY: advanced})
     return advanced
 
@@ -106,7 +106,7 @@ def enqueue_messages(
     A message's acknowledgement goes to ``MESSAGES`` in the same commit, so it is never visible
     without its load. The object is not looked at: the load has the time of receipt and size 0.
     """
-    routed = materialize(registration.route_messages(messages, state.read(REGISTRY)), state.spark)
+    routed = checkpointed(registration.route_messages(messages, state.read(REGISTRY)))
     queued = routed.where(F.col("outcome") == QUEUED).select(
         "arrival_seq",
         "table_id",

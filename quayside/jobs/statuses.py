@@ -7,10 +7,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.runs import MAX_RETRIES, STUCK_AFTER, apply_run_outcomes, retry_stuck_loads
-from quayside.schemas import LEDGER, RUNS
+from quayside.functions.times import time_literal
+from quayside.operators.ledger import mark_ingest_error
+from quayside.operators.runs import (
+    MAX_RETRIES,
+    STUCK_AFTER,
+    apply_run_outcomes,
+    open_runs,
+    retry_stuck_loads,
+    run_entries,
+)
+from quayside.schemas import FAILED, INGESTING, LEDGER, RUNNING, RUNS, SUCCEEDED
 from quayside.sources.state import StateStore
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed, materialize
+
+RUN_TIMEOUT = timedelta(hours=48)
 
 
 def _store_changed(state: StateStore, loads: DataFrame) -> DataFrame:
@@ -33,3 +44,23 @@ def requeue(
     """Put stuck loads back in the queue or give up on them, and return them."""
     stuck = retry_stuck_loads(state.read(LEDGER), state.read(RUNS), now, stuck_after, max_retries)
     return _store_changed(state, stuck)
+
+
+def abandon_runs(state: StateStore, now: datetime, timeout: timedelta = RUN_TIMEOUT) -> DataFrame:
+    """Fail the runs that have been open for too long, so that their loads can be retried.
+
+    Loads that a successful or younger open run also names are left alone. Returns the others.
+    """
+    runs, ledger = state.read(RUNS), state.read(LEDGER)
+    is_old = F.col("started_at") < time_literal(now - timeout)
+    stranded = (
+        run_entries(runs, RUNNING, SUCCEEDED)
+        .groupBy("load_id")
+        .agg(F.bool_and(is_old & (F.col("run_state") == RUNNING)).alias("is_stranded"))
+        .where("is_stranded")
+    )
+    ingesting = ledger.where(F.col("status") == INGESTING)
+    failed = checkpointed(mark_ingest_error(ingesting, stranded, now))
+    ending = {"run_state": F.lit(FAILED), "stopped_at": time_literal(now)}
+    state.commit(upsert={LEDGER: failed, RUNS: open_runs(runs).where(is_old).withColumns(ending)})
+    return failed

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_absolute_errors(rows: DataFrame, actual: str, **guesses: Column) -> dict[str, float | None]:
+def mean_absolute_errors(
+    rows: DataFrame, actual: str, **guesses: Column
+) -> dict[str, float | None]:
     """The mean absolute error of each named guess at ``actual``; None without rows."""
     errors = [F.avg(F.abs(guess - F.col(actual))).alias(name) for name, guess in guesses.items()]
     return rows.agg(*errors).first().asDict()

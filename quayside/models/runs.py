@@ -25,12 +25,13 @@ _MEGABYTE = 1_000_000
 def run_features(runs: DataFrame, *states: str) -> DataFrame:
     """One row per run in ``states`` that has entries: what it held and how it went."""
     size = F.col("load_size")
+    seconds = seconds_between(F.col("started_at"), F.col("stopped_at"))
     return (
         run_entries(runs, *states)
         .groupBy(
             "run_id",
             "started_at",
-            seconds_between(F.col("started_at"), F.col("stopped_at")).cast("double").alias("seconds"),
+            seconds.cast("double").alias("seconds"),
             (F.col("run_state") == FAILED).alias("failed"),
         )
         .agg(

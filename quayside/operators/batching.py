@@ -18,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.operators.ordered import RANGE, in_ranges
-from quayside.workspace import materialize
+from quayside.session import shuffle_partitions
+from quayside.workspace import measured
 
 BYTE_LIMIT = 100_000_000
 
@@ -133,13 +134,14 @@ def assign_batches(
     if byte_limit <= 0:
         raise ValueError(f"byte_limit must be positive, not {byte_limit}")
     stretch = [RANGE, *by]
-    queue = materialize(
+    queue, found = measured(
         in_ranges(loads, [*by, *order])
         .sortWithinPartitions(*by, *order)
-        .withColumn(_PLACE, F.monotonically_increasing_id())
+        .withColumn(_PLACE, F.monotonically_increasing_id()),
+        negative_bytes=F.sum(F.least(size, F.lit(0))),
     )
     # Negative sizes can leave an open batch further from closing than an empty one.
-    greatest_need = byte_limit - (queue.where(F.col(size) < 0).agg(F.sum(size)).first()[0] or 0)
+    greatest_need = byte_limit - (found["negative_bytes"] or 0)
 
     def summarize(part: pa.Table) -> pa.Table:
         endings = possible_endings(part.sort_by(_PLACE)[size].to_numpy(), byte_limit, greatest_need)
@@ -160,17 +162,19 @@ def assign_batches(
         start = Start(*(starts[name][0].as_py() for name in Start._fields))
         return _extended(part, _NUMBERS, number_range(part[size].to_numpy(), byte_limit, start))
 
+    def by_stretch(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shuffle_partitions(rows.sparkSession), RANGE).groupBy(*stretch)
+
     labels = queue.select(*stretch)
     starts = (
-        queue.select(*stretch, _PLACE, size)
-        .groupBy(*stretch)
+        by_stretch(queue.select(*stretch, _PLACE, size))
         .applyInArrow(summarize, _with_longs(labels, Ending._fields))
         .groupBy(*by)
         .applyInArrow(chain, _with_longs(labels, Start._fields))
     )
     return (
-        queue.groupBy(*stretch)
-        .cogroup(starts.groupBy(*stretch))
+        by_stretch(queue)
+        .cogroup(by_stretch(starts))
         .applyInArrow(number, _with_longs(queue, _NUMBERS))
         .drop(RANGE, _PLACE)
     )

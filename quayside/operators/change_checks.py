@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import sum_if
+from quayside.functions.columns import or_zero, sum_if
 from quayside.functions.times import strict_time
 from quayside.operators.changes import (
     DELETE,
@@ -15,9 +15,9 @@ from quayside.operators.changes import (
     distinct_changes,
     seq_number,
 )
-from quayside.operators.ordered import highest, nearest, running, total
+from quayside.operators.joins import look_up
+from quayside.operators.ordered import highest, nearest, row_count, running, total
 from quayside.schemas import PARTITION
-from quayside.workspace import materialize
 
 
 def _numbered(change_rows: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def sequence_gaps(change_rows: DataFrame) -> DataFrame:
     below, above, number = F.col("below"), F.col("above"), F.col("number")
     edges = _gap_edges(numbered).withColumn("number", F.explode(F.array(below, above)))
     return (
-        numbered.join(materialize(edges), "number")
+        look_up(numbered, edges, ["number"])
         .groupBy(
             (below + 1).alias("gap_from"),
             (above - 1).alias("gap_to"),
@@ -74,27 +74,27 @@ def file_order(change_rows: DataFrame) -> DataFrame:
         F.min("number").alias("min_seq"),
         F.max("number").alias("max_seq"),
     )
-    files = running(files, [], PARTITION, earlier_max=highest(F.col("max_seq")).before())
-    late = (
-        numbered.join(materialize(files.select(*PARTITION, "earlier_max")), list(PARTITION))
-        .where(F.col("number") <= F.col("earlier_max"))
-        .groupBy(*PARTITION, "number")
-        .count()
+    files = running(
+        files, [], PARTITION, place=row_count(), earlier_max=highest(F.col("max_seq")).before()
     )
-    # Only a late row can be a resent one, so only those numbers are traced to their first file.
-    late = materialize(late)
-    origins = (
-        numbered.join(late.select("number").distinct(), "number", "left_semi")
+    # A row is resent unless its file is the first to hold its number. Only then can it be on time.
+    firsts = (
+        look_up(numbered, files.select(*PARTITION, "place", "earlier_max"), PARTITION)
+        .groupBy("number", "place", (F.col("number") <= F.col("earlier_max")).alias("is_late"))
+        .count()
         .groupBy("number")
-        .agg(F.min(F.struct(*PARTITION)).alias("origin"))
-    )
-    is_resent = F.struct(*PARTITION) != F.col("origin")
-    counts = (
-        late.join(materialize(origins), "number")
-        .groupBy(*PARTITION)
-        .agg(F.sum("count").alias("late_rows"), sum_if(is_resent, "count").alias("resent_rows"))
+        .agg(*(F.min_by(name, "place").alias(name) for name in ("place", "is_late", "count")))
+        .groupBy("place")
+        .agg(
+            F.sum("count").alias("first_rows"),
+            sum_if(~F.col("is_late").eqNullSafe(True), "count").alias("timely_rows"),
+        )
     )
-    return files.join(counts, list(PARTITION), "left").fillna(0, ["late_rows", "resent_rows"])
+    rest = {
+        "late_rows": F.col("row_count") - or_zero("timely_rows"),
+        "resent_rows": F.col("row_count") - or_zero("first_rows"),
+    }
+    return files.join(firsts, "place", "left").withColumns(rest).drop(*firsts.columns)
 
 
 def order_violations(
@@ -112,7 +112,8 @@ def order_violations(
     # Only a record's first change looks at the full load, which keeps hot records out of the join.
     loaded = full_loads.select(*record, F.lit(True).alias("is_present")).distinct()
     firsts = changes.where(previous.isNull()).join(loaded, record, "left").fillna(False)
-    others = changes.where(previous.isNotNull()).withColumn("is_present", previous["oper"] != DELETE)
+    others = changes.where(previous.isNotNull())
+    others = others.withColumn("is_present", previous["oper"] != DELETE)
 
     is_present = F.col("is_present")
     violation = (

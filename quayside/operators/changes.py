@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import or_zero
 from quayside.functions.times import SNAPSHOT_FORMAT, strict_time, time_literal
+from quayside.operators.joins import look_up
 from quayside.operators.ordered import in_ranges, nearest, running
-from quayside.workspace import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -183,7 +183,7 @@ def _successions(full_loads: DataFrame) -> DataFrame:
     """Each ``snapshot`` but the last, with its ``next_snapshot``."""
     snapshots = full_loads.select("snapshot").distinct()
     following = nearest(F.col("snapshot")).after()
-    return materialize(running(snapshots, [], ["snapshot"], next_snapshot=following).dropna())
+    return running(snapshots, [], ["snapshot"], next_snapshot=following).dropna()
 
 
 def _consecutive_records(
@@ -192,10 +192,9 @@ def _consecutive_records(
     """Per succession and key, the ``earlier`` and the ``later`` record; null where absent."""
     sides = successions.withColumn("side", F.explode(F.array("snapshot", "next_snapshot")))
     is_earlier = F.col("side") == F.col("snapshot")
+    keyed = full_loads.where(F.col(layout.key).isNotNull()).withColumnRenamed("snapshot", "side")
     return (
-        full_loads.where(F.col(layout.key).isNotNull())
-        .withColumnRenamed("snapshot", "side")
-        .join(sides, "side")
+        look_up(keyed, sides, ["side"])
         .groupBy("snapshot", "next_snapshot", layout.key)
         .agg(
             F.max(F.when(is_earlier, _candidate(layout))).alias("earlier"),
@@ -229,8 +228,7 @@ def replay_differences(
     last_record = F.max_by(F.when(F.col("oper") != DELETE, _candidate(layout)), "seq_number")
     group = ["snapshot", "next_snapshot", layout.key]
     applied = (
-        distinct_changes(change_rows, layout)
-        .join(successions, "snapshot")
+        look_up(distinct_changes(change_rows, layout), successions, ["snapshot"])
         .groupBy(*group)
         .agg(F.count("*").alias("change_count"), last_record.alias("changed"))
     )

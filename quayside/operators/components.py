@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.workspace import materialize
+from quayside.operators.joins import look_up
+from quayside.workspace import checkpointed, measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,40 +20,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(_proper(edges))
+    edges = checkpointed(edges.where(F.col("node") != F.col("root")).distinct())
     while True:
-        hubs = materialize(_lower_neighbours(edges))
-        if _forms_stars(edges, hubs):
+        edges, moved_up = _large_star(edges)
+        edges, moved_over = _small_star(edges)
+        if not moved_up and not moved_over:
             return edges
-        edges = materialize(_small_star(_large_star(edges, hubs)))
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("node") != F.col("root")).distinct()
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _lower_neighbours(edges: DataFrame) -> DataFrame:
-    """For each ``hub`` that has lower neighbours, their ``count`` and the ``lowest`` of them."""
-    return edges.groupBy(F.col("node").alias("hub")).agg(
-        F.min("root").alias("lowest"), F.count("*").alias("count")
-    )
-
-
-def _forms_stars(edges: DataFrame, hubs: DataFrame) -> bool:
-    """Whether every node points to just one other, which points nowhere."""
-    forks = hubs.where(F.col("count") > 1).select("hub")
-    chains = edges.select("root").intersect(hubs.select("hub"))
-    return forks.isEmpty() and chains.isEmpty()
+def _large_star(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Point every node's higher neighbours at its lowest one. Also counts the edges moved."""
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    joined, found = measured(look_up(edges, lowest, ["root"], "left"), moved=F.count("lowest"))
+    return joined.select("node", F.coalesce("lowest", "root").alias("root")), found["moved"]
 
 
-def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Point every node's higher neighbours at its lowest one."""
-    joined = edges.join(hubs, F.col("root") == F.col("hub"), "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node and its lower neighbours at the lowest of them."""
-    joined = edges.join(materialize(_lower_neighbours(edges)), F.col("node") == F.col("hub"))
-    moved = F.explode(F.array("node", "root"))
-    return _proper(joined.select(moved.alias("node"), F.col("lowest").alias("root")))
+def _small_star(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Point every node and its lower neighbours at the lowest of them. Also counts the moves."""
+    is_moved = F.col("root") != F.col("lowest")
+    node = F.when(is_moved, F.col("root")).otherwise(F.col("node"))
+    edges, found = measured(
+        look_up(edges, _lowest_neighbours(edges), ["node"])
+        .groupBy(node.alias("node"), F.col("lowest").alias("root"))
+        .agg(F.bool_or(is_moved).alias("is_moved")),
+        moved=F.count_if("is_moved"),
+    )
+    return edges.drop("is_moved"), found["moved"]

@@ -16,18 +16,23 @@ from quayside.functions.csv_lines import (
 )
 from quayside.functions.keys import key_folder, source_table_name, target_folder
 from quayside.functions.times import format_snapshot
+from quayside.operators.joins import look_up
 from quayside.operators.ordered import row_count, running
 from quayside.operators.routing import route_to_owner
-from quayside.operators.validation import check_lines
+from quayside.operators.validation import check_lines, line_shape, name_bad_columns
 from quayside.sources.catalog import declared_schemas
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
+
+
+def list_files(lines: DataFrame) -> DataFrame:
+    """One row per file, with ``header_no``, the number of its first line."""
+    return lines.groupBy("s3_key").agg(F.min("line_no").alias("header_no"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with its first line as ``header`` and that line's ``header_no``."""
-    first_lines = lines.groupBy("s3_key").agg(F.min("line_no").alias("line_no"))
-    headers = lines.join(materialize(first_lines), ["s3_key", "line_no"])
-    return headers.withColumnsRenamed({"line_no": "header_no", "line": "header"})
+    """Like ``list_files``, with that line as ``header``."""
+    renamed = lines.withColumnsRenamed({"line_no": "header_no", "line": "header"})
+    return look_up(renamed, list_files(lines), ["s3_key", "header_no"])
 
 
 def describe_files(files: DataFrame, tables: DataFrame) -> DataFrame:
@@ -41,23 +46,28 @@ def describe_files(files: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def declared_files(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The files that have an owner and a schema, with their header and ``declared`` columns."""
-    return describe_files(file_headers(lines), tables).join(declared_schemas(catalog), "source_table")
+def declared_files(files: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The files that have an owner and a schema, described and with their ``declared`` columns."""
+    return look_up(describe_files(files, tables), declared_schemas(catalog), ["source_table"])
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of ``files`` that are neither header nor blank, each with its file's columns."""
     is_data = (F.col("line_no") > F.col("header_no")) & ~is_blank(F.col("line"))
-    return lines.join(materialize(files.drop("header")), "s3_key").where(is_data)
+    return look_up(lines, files, ["s3_key"]).where(is_data)
+
+
+def _checked_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
+    files = declared_files(list_files(lines), tables, catalog)
+    shape = line_shape(F.col("declared"))
+    files = files.withColumns(shape).select("s3_key", "header_no", "source_table", *shape)
+    return check_lines(data_lines(lines, files))
 
 
 def bad_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     """The data lines that do not fit their file's declared schema, with the reason."""
-    checked = check_lines(data_lines(lines, declared_files(lines, tables, catalog)))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "s3_key", "line_no", "line", "source_table", "reason", "column_name"
-    )
+    checked = _checked_lines(lines, tables, catalog)
+    return name_bad_columns(checked.where(F.col("reason").isNotNull()), catalog)
 
 
 def with_comparable_names(files: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def header_drift(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> Dat
     def listed(names: Column, without: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, without)), ",")
 
-    return with_comparable_names(declared_files(lines, tables, catalog)).select(
+    return with_comparable_names(declared_files(file_headers(lines), tables, catalog)).select(
         "s3_key",
         "source_table",
         verdict.alias("verdict"),
@@ -94,29 +104,38 @@ def header_drift(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> Dat
 
 def profile_columns(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     """Nulls, distinct values, ranges and lengths of every declared column, over all good lines."""
-    checked = check_lines(data_lines(lines, declared_files(lines, tables, catalog)))
-    column, field = F.col("column"), F.get("fields", F.col("place"))
+    is_int, field = F.array_contains("int_places", F.col("place")), F.col("field")
     values = (
-        checked.where(F.col("reason").isNull())
-        .select("source_table", "fields", F.posexplode("declared").alias("place", "column"))
+        _checked_lines(lines, tables, catalog)
+        .where(F.col("reason").isNull())
+        .select("source_table", "int_places", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy(
-            F.col("source_table").alias("table_name"),
-            column["ordinal"].alias("ordinal"),
-            F.when(column["is_int"], field.try_cast("int")).alias("number"),
-            F.when(~column["is_int"], field_text(field)).alias("text"),
+            "source_table",
+            "place",
+            F.when(is_int, field_text(field).try_cast("int")).alias("number"),
+            F.when(~is_int, field_text(field)).alias("text"),
         )
         .count()
     )
     is_null = F.col("number").isNull() & F.col("text").isNull()
-    profile = values.groupBy("table_name", "ordinal").agg(
-        F.sum("count").alias("row_count"),
-        sum_if(is_null, "count").alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min("number").alias("min_int"),
-        F.max("number").alias("max_int"),
-        F.max(F.length("text")).alias("max_length"),
+    figures = {
+        "row_count": F.sum("count"),
+        "null_count": sum_if(is_null, "count"),
+        "distinct_count": F.count_if(~is_null),
+        "min_int": F.min("number"),
+        "max_int": F.max("number"),
+        "max_length": F.max(F.length("text")),
+    }
+    columns = declared_schemas(catalog).select(
+        "source_table", F.posexplode("declared").alias("place", "column")
+    )
+    return (
+        values.groupBy("source_table", "place")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(columns, ["source_table", "place"])
+        .select("source_table", "column.ordinal", "column.name", *figures)
+        .withColumnsRenamed({"source_table": "table_name", "name": "column_name"})
     )
-    return catalog.drop("column_type").join(profile, ["table_name", "ordinal"])
 
 
 def infer_schemas(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,18 +143,17 @@ def infer_schemas(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> Da
 
     The header of the folder's first file names them, and all lines of that width type them.
     """
-    files = materialize(
-        describe_files(file_headers(lines), tables)
-        .join(declared_schemas(catalog), "source_table", "left_anti")
-        .select("s3_key", "header_no", "header", key_folder("s3_key").alias("folder"))
-    )
+    files = describe_files(file_headers(lines), tables)
+    files = look_up(files, declared_schemas(catalog), ["source_table"], "left_anti")
+    files = checkpointed(files.withColumn("folder", key_folder("s3_key")))
     folders = files.groupBy("folder").agg(F.min_by("header", "s3_key").alias("header"))
     folders = folders.select("folder", header_fields(F.col("header")).alias("names"))
 
     widths = folders.select("folder", F.array_size("names").alias("width"))
+    files = look_up(files.select("s3_key", "header_no", "folder"), widths, ["folder"])
     field = F.col("field")
     evidence = (
-        data_lines(lines, files.join(widths, "folder"))
+        data_lines(lines, files)
         .withColumn("fields", once(split_fields(F.col("line"))))
         .where(F.array_size("fields") == F.col("width"))
         .select("folder", F.posexplode("fields").alias("place", "field"))
@@ -163,31 +181,32 @@ def infer_schemas(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> Da
 
 
 def _sharing(files: DataFrame, column: str) -> DataFrame:
-    """The files whose value in ``column`` is not theirs alone, with ``first_key`` and ``copies``."""
+    """The files that share their value in ``column``, with ``first_key`` and ``copies``."""
     groups = files.groupBy(column).agg(
         F.min("s3_key").alias("first_key"), F.count("*").alias("copies")
     )
-    return files.join(materialize(groups.where(F.col("copies") > 1)), column)
+    return look_up(files, groups.where(F.col("copies") > 1), [column])
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
     """The files whose data lines equal another file's, one for one.
 
-    No file is ever assembled. A cheap sum of line hashes, which ignores order, first clears most
-    files. The rest are compared by 240 bits of SHA-256 over each line with its rank.
+    No file is ever assembled, and no text is shuffled. A sum of line hashes, which ignores order,
+    first clears most files. The rest are compared by 192 bits hashed from each line and its rank.
     """
-    headers = lines.groupBy("s3_key").agg(F.min("line_no").alias("header_no"))
-    content = data_lines(lines, headers).select("s3_key", "line_no", "line")
+    content = data_lines(lines, list_files(lines))
     line_sums = content.groupBy("s3_key").agg(F.sum(F.hash("line")).alias("line_sum"))
-    suspects = materialize(_sharing(materialize(line_sums), "line_sum").select("s3_key"))
+    suspects = _sharing(checkpointed(line_sums), "line_sum").select("s3_key")
 
-    ranked = running(content.join(suspects, "s3_key"), ["s3_key"], ["line_no"], rank=row_count())
-    digests = ranked.select("s3_key", F.sha2(F.concat_ws(":", "rank", "line"), 256).alias("sha"))
-    words = [F.conv(F.substring("sha", start, 15), 16, 10) for start in (1, 16, 31, 46)]
-    fingerprints = digests.groupBy("s3_key").agg(
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "line") for seed in range(3)}
+    hashed = look_up(content, suspects, ["s3_key"]).withColumns(hashes)
+    ranked = running(
+        hashed.select("s3_key", "line_no", *hashes), ["s3_key"], ["line_no"], rank=row_count()
+    )
+    fingerprints = ranked.groupBy("s3_key").agg(
         F.count("*").alias("line_count"),
-        F.array(*(F.bit_xor(word.cast("bigint")) for word in words)).alias("fingerprint"),
+        F.array(*(F.bit_xor(F.xxhash64(name, "rank")) for name in hashes)).alias("fingerprint"),
     )
-    return _sharing(materialize(fingerprints), "fingerprint").select(
+    return _sharing(checkpointed(fingerprints), "fingerprint").select(
         "s3_key", "first_key", "copies", "line_count"
     )

@@ -22,10 +22,8 @@ def stamp_audit(rows: DataFrame, now: datetime, is_update: bool) -> DataFrame:
     if is_update:
         return rows.withColumn("modified", moment)
     defaults = {"created": moment, "modified": moment, "deleted": F.lit(None).cast("timestamp_ntz")}
-    given = set(rows.columns)
-    return rows.withColumns(
-        {name: F.coalesce(name, value) if name in given else value for name, value in defaults.items()}
-    )
+    given = {name: F.coalesce(name, defaults[name]) for name in rows.columns if name in defaults}
+    return rows.withColumns(defaults | given)
 
 
 def as_ready_loads(loads: DataFrame, after_id: int, now: datetime) -> DataFrame:

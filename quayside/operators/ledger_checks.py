@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import or_zero
 from quayside.functions.keys import INCOMING, key_basename, key_has_prefix
 from quayside.functions.times import format_snapshot
+from quayside.operators.joins import look_up
 from quayside.operators.manifest import loads_with_tables, ready_loads
 from quayside.operators.ordered import exact_percentiles
 from quayside.operators.routing import route_to_owner
 from quayside.schemas import LOAD_STATUSES, READY, VERSION
-from quayside.workspace import materialize
 
 
 def audit_ledger(ledger: DataFrame, tables: DataFrame) -> DataFrame:
     """One row per load and ``finding``: what foreign keys and unique constraints would prevent."""
     versions = ledger.groupBy(*VERSION).agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    repeated = materialize(versions.where(F.col("n") > 1))
+    repeated = versions.where(F.col("n") > 1)
     keys = ledger.groupBy("s3_key").agg(
         F.min("s3_modified").alias("first_write"), F.max("s3_modified").alias("last_write")
     )
-    rewritten = materialize(keys.where(F.col("first_write") < F.col("last_write")))
+    rewritten = keys.where(F.col("first_write") < F.col("last_write"))
     entered = tables.select(
         F.col("id").alias("entered_table"), F.col("deleted").isNull().alias("is_live")
     )
 
     loads = ledger.select("id", "status", *VERSION, F.col("table_id").alias("entered_table"))
+    loads = look_up(look_up(loads, rewritten, ["s3_key"], "left"), repeated, VERSION, "left")
+    loads = look_up(route_to_owner(loads, tables), entered, ["entered_table"], "left")
     is_live, status = F.col("is_live"), F.col("status")
     findings = {
         "orphan": is_live.isNull(),
@@ -38,14 +40,9 @@ def audit_ledger(ledger: DataFrame, tables: DataFrame) -> DataFrame:
         "overtaken": (status == READY) & (F.col("s3_modified") < F.col("last_write")),
     }
     finding = F.explode(F.array(*(F.when(applies, name) for name, applies in findings.items())))
-    return (
-        route_to_owner(loads, tables)
-        .join(entered, "entered_table", "left")
-        .join(rewritten, "s3_key", "left")
-        .join(repeated, list(VERSION), "left")
-        .select("id", finding.alias("finding"), F.col("entered_table").alias("table_id"), "s3_key")
-        .where(F.col("finding").isNotNull())
-    )
+    return loads.select(
+        "id", finding.alias("finding"), F.col("entered_table").alias("table_id"), "s3_key"
+    ).where(F.col("finding").isNotNull())
 
 
 def identifier_collisions(ledger: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def size_outliers(ledger: DataFrame, factor: int = 10, min_loads: int = 10) -> D
     size, median = (F.col(name).cast("decimal(19, 0)") for name in ("s3_size", "median_size"))
     direction = F.when(size > median * factor, "large").when(size * factor < median, "small")
     return (
-        ledger.join(materialize(medians.where(F.col("value_count") >= min_loads)), feed)
+        look_up(ledger, medians.where(F.col("value_count") >= min_loads), feed)
         .select("id", *feed, "s3_size", "median_size", direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -15,6 +15,7 @@ from quayside.functions.keys import key_basename, object_uri, source_table_name,
 from quayside.functions.messages import ENTRY, JobEnv
 from quayside.functions.times import format_snapshot, settle_cutoff
 from quayside.operators.batching import BYTE_LIMIT, assign_batches
+from quayside.operators.joins import look_up
 from quayside.operators.ordered import row_count, running, total
 from quayside.schemas import READY
 
@@ -37,10 +38,10 @@ def settled_loads(loads: DataFrame, now: datetime, settle: timedelta = SETTLE_TI
 
 def loads_with_tables(loads: DataFrame, tables: DataFrame) -> DataFrame:
     """Add the table's ``name``, ``s3_prefix`` and ``table_snapshot``. Orphans drop out."""
-    described = tables.select(
-        F.col("id").alias("table_id"), "name", "s3_prefix", F.col("snapshot").alias("table_snapshot")
+    described = tables.select("id", "name", "s3_prefix", "snapshot").withColumnsRenamed(
+        {"id": "table_id", "snapshot": "table_snapshot"}
     )
-    return loads.join(described, "table_id")
+    return look_up(loads, described, ["table_id"])
 
 
 def build_manifest(joined: DataFrame, snapshot_from: SnapshotFrom = "table") -> DataFrame:
@@ -76,7 +77,7 @@ def due_manifest(
 
 
 def order_loads(manifest: DataFrame) -> DataFrame:
-    """Add each load's ``queue_position`` from 0 in dispatch order, and the ``bytes_ahead`` of it."""
+    """Add each load's ``queue_position`` from 0, and the ``bytes_ahead`` of it."""
     ahead = {
         "queue_position": row_count().before(),
         "bytes_ahead": total(F.col("load_size")).before(),
@@ -185,7 +186,7 @@ def _json_string(text: str) -> Column:
 
 
 def prefix_request_lines(keys: DataFrame) -> DataFrame:
-    """Each prefix's JSON request as a file with a line per key, so that no list is ever gathered."""
+    """Each prefix's JSON request as a file with a line per key, so no list is ever gathered."""
     position = F.col("position")
     opening = F.format_string('{"prefix": %s, "loadObjectKeys": [\n', _json_string("s3_prefix"))
     line = F.concat(

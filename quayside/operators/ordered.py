@@ -12,9 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.session import shuffle_partitions
 from quayside.workspace import materialize
 
 RANGE = "_range"
@@ -80,12 +81,15 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **scans: S
         for name, scan in chosen.items():
             frame = window.rowsBetween(Window.unboundedPreceding, 0 if scan.includes_row else -1)
             within_range[name] = scan.aggregate(scan.value).over(frame)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = materialize(ranged.repartitionById(tasks, RANGE).withColumns(within_range))
-
-    result = local
-    for backwards, chosen in directions.items():
-        result = _add_carry(result, _carries(local, by, chosen, backwards), by, chosen)
+    ranges = Observation()
+    result = local = materialize(
+        ranged.repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
+        .withColumns(within_range)
+        .observe(ranges, F.max(RANGE).alias("last"))
+    )
+    if ranges.get["last"]:
+        for backwards, chosen in directions.items():
+            result = _add_carry(result, _carries(local, by, chosen, backwards), by, chosen)
     return result.select(*rows.columns, *scans)
 
 

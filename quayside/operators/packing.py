@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.operators.batching import BYTE_LIMIT
+from quayside.operators.joins import look_up
 from quayside.operators.ordered import running, total
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 LOADS_PER_SHARD = 50_000
 
@@ -57,13 +58,13 @@ def pack_batches(
     shard_counts = ledger.groupBy("table_id").agg(
         F.ceil(F.count("*") / loads_per_shard).alias("shards")
     )
-    loads = ledger.join(materialize(shard_counts), "table_id").select(
+    loads = look_up(ledger, shard_counts, ["table_id"]).select(
         F.col("id").alias("load_id"),
         "table_id",
         F.greatest("s3_size", F.lit(0)).alias("size"),
         F.pmod(F.xxhash64("id"), "shards").alias("shard"),
     )
-    packed = materialize(_pack(loads, ["table_id", "shard"], "load_id", byte_limit, into="bin"))
+    packed = checkpointed(_pack(loads, ["table_id", "shard"], "load_id", byte_limit, into="bin"))
 
     bins = packed.groupBy("table_id", "bin").agg(F.sum("size").alias("size"))
     is_light = F.col("size") <= byte_limit // 2
@@ -71,8 +72,8 @@ def pack_batches(
     bins = merged.unionByName(bins.where(~is_light).withColumn("batch", F.col("bin")))
 
     opens_batch = (F.col("bin") == F.col("batch")).cast("int")
-    numbered = running(materialize(bins), ["table_id"], ["batch", "bin"], count=total(opens_batch))
-    return packed.join(numbered.select("bin", "count"), "bin").select(
+    numbered = running(checkpointed(bins), ["table_id"], ["batch", "bin"], count=total(opens_batch))
+    return look_up(packed, numbered.select("bin", "count"), ["bin"]).select(
         "load_id",
         "table_id",
         F.col("size").alias("load_size"),

@@ -6,10 +6,10 @@ version, route it, skip it if it is known, and let a marker file start its table
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,18 @@ from quayside.functions.columns import once, or_zero
 from quayside.functions.keys import INCOMING, key_has_prefix
 from quayside.functions.messages import PUT_EVENTS, event_key, is_write_event, parse_notice
 from quayside.functions.times import time_literal
+from quayside.operators.joins import fits_broadcast, look_up, size_in_memory
 from quayside.operators.manifest import loads_with_tables, ready_loads
 from quayside.operators.ordered import nearest, running, total
 from quayside.operators.routing import (
     active_tables,
     owned_objects,
     route_by_directory,
+    route_by_prefix,
     route_to_owner,
 )
 from quayside.schemas import VERSION
-from quayside.workspace import materialize
+from quayside.workspace import measured
 
 REGISTERED = "registered"
 QUEUED = "queued"
@@ -39,10 +41,15 @@ ERRORS = (INVALID_EVENT, MISSING_OBJECT, UNKNOWN_TABLE)
 
 @dataclass(frozen=True)
 class Rules:
-    """Which events count as writes, and how (objects, registry) are routed."""
+    """Which events count as writes, and how their keys are matched with tables."""
 
     event_names: tuple[str, ...] = PUT_EVENTS
-    route: Callable[[DataFrame, DataFrame], DataFrame] = route_to_owner
+    match: Literal["directory", "prefix"] = "directory"
+    include_deleted: bool = False
+
+    def route(self, objects: DataFrame, tables: DataFrame) -> DataFrame:
+        route = {"directory": route_by_directory, "prefix": route_by_prefix}[self.match]
+        return route(objects, tables if self.include_deleted else active_tables(tables))
 
 
 class Registration(NamedTuple):
@@ -84,8 +91,7 @@ def attach_metadata(notices: DataFrame, listing: DataFrame) -> DataFrame:
     Notices and versions are merged into one timeline per key. Joining them instead would pair
     every notice of a much rewritten key with every one of its versions.
     """
-    named = listing.join(notices, "s3_key", "left_semi")
-    writes = distinct_versions(named).select(
+    writes = distinct_versions(listing).select(
         "s3_key",
         F.col("s3_modified").alias("received_at"),
         F.struct("s3_modified", "s3_size").alias("_written"),
@@ -100,6 +106,18 @@ def attach_metadata(notices: DataFrame, listing: DataFrame) -> DataFrame:
     return timeline.where(F.col("arrival_seq").isNotNull()).select(*notices.columns, "_version.*")
 
 
+def resolve_versions(notices: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store parsed ``notices``. Returns them, and the puts among them with their versions.
+
+    A few notices, as in a micro-batch, first narrow the listing down to their keys.
+    """
+    notices, found = measured(notices, size=size_in_memory(notices.select("s3_key")))
+    puts = _puts(notices)
+    if fits_broadcast(puts, found["size"]):
+        listing = listing.join(F.broadcast(puts.select("s3_key")), "s3_key", "left_semi")
+    return notices, attach_metadata(puts, listing)
+
+
 def new_versions(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The versions that the ledger lacks, whatever the status of its loads."""
     return versions.join(ledger.select(*VERSION).distinct(), list(VERSION), "left_anti")
@@ -151,17 +169,11 @@ def register(
 ) -> Registration:
     """Decide every event's outcome and the loads that follow. No event can fail the others."""
     has_no_key = F.col("s3_key").isNull()
-    notices = materialize(
-        parse_notices(events, rules.event_names).select(
-            "arrival_seq",
-            "received_at",
-            "s3_key",
-            "is_put",
-            F.when(has_no_key, F.col("body")).alias("unread_body"),
-        ),
-        tables.sparkSession,
+    unread_body = F.when(has_no_key, F.col("body")).alias("unread_body")
+    parsed = parse_notices(events, rules.event_names)
+    notices, arrivals = resolve_versions(
+        parsed.select("arrival_seq", "received_at", "s3_key", "is_put", unread_body), listing
     )
-    arrivals = attach_metadata(_puts(notices), listing)
     loads = stamp_snapshots(new_loads(arrivals, tables, ledger, rules), ["arrival_seq"])
 
     unused = notices.where(~F.col("is_put")).drop("is_put")
@@ -185,9 +197,9 @@ def new_markers(
     events: DataFrame, listing: DataFrame, tables: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """Just the marker files among the loads that ``register`` would add."""
-    puts = filter_put_events(events)
-    markers = route_to_owner(puts, tables).where("is_marker").select(*puts.columns)
-    return new_loads(attach_metadata(materialize(markers), listing), tables, ledger)
+    notices = parse_notices(events).drop("body", "receipt_handle")
+    markers = route_to_owner(notices, tables).where("is_marker").select(*notices.columns)
+    return new_loads(resolve_versions(markers, listing)[1], tables, ledger)
 
 
 def advance_snapshots(tables: DataFrame, loads: DataFrame, now: datetime) -> DataFrame:
@@ -218,9 +230,9 @@ def unregistered_versions(listing: DataFrame, tables: DataFrame, ledger: DataFra
     marker_keys = active_tables(tables).select(
         F.col("id").alias("table_id"), F.concat(F.lit(INCOMING), "snapshot_s3_key").alias("s3_key")
     )
-    marker_writes = listing.join(marker_keys, "s3_key").select("table_id", "s3_modified").distinct()
+    marker_writes = look_up(listing, marker_keys, ["s3_key"]).select("table_id", "s3_modified")
     timeline = missing.withColumn("is_marker", F.lit(False)).unionByName(
-        marker_writes.withColumn("is_marker", F.lit(True)), allowMissingColumns=True
+        marker_writes.distinct().withColumn("is_marker", F.lit(True)), allowMissingColumns=True
     )
     # A marker's write has no s3_key here, so it sorts ahead of loads of the same second.
     is_load = ~F.col("is_marker")
@@ -236,8 +248,8 @@ def preview(
     rules: Rules = Rules(),
 ) -> DataFrame:
     """The loads that registration would ``insert``, and the ready ones already ``pending``."""
-    puts = materialize(filter_put_events(events, rules.event_names))
-    inserts = new_loads(attach_metadata(puts, listing), tables, ledger, rules)
+    notices = parse_notices(events, rules.event_names).drop("body", "receipt_handle")
+    inserts = new_loads(resolve_versions(notices, listing)[1], tables, ledger, rules)
     pending = loads_with_tables(ready_loads(ledger), tables)
     shown = ["table_id", "s3_prefix", "s3_key", "s3_modified", "s3_size"]
     return pending.select(

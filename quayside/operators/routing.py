@@ -1,8 +1,9 @@
 """Find the registry table to which an object key belongs.
 
 A prefix test would compare every key with every table. Instead the key is cut at each depth at
-which the registry has a folder and looked up by equality. That needs no regrouping, works on
-streams, and lets Spark broadcast the registry or shuffle it according to its size.
+which the registry has a folder and looked up by equality. That needs no regrouping and works on
+streams. The registry is kept by hand and does not grow with the data, so one task prepares the
+routes; they are measured, and broadcast if they are small.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import CHANGE_SUFFIX, INCOMING, key_depth, key_folder, key_has_prefix
+from quayside.operators.joins import fits_broadcast, size_in_memory
+from quayside.workspace import measured
 
 
 def active_tables(tables: DataFrame) -> DataFrame:
@@ -43,13 +46,14 @@ def route_by_directory(objects: DataFrame, tables: DataFrame, root: str = INCOMI
     stem = F.concat(F.lit(root), "s3_prefix")
     folders = F.array(F.concat(stem, F.lit("/")), F.concat(stem, F.lit(f"{CHANGE_SUFFIX}/")))
     routes = (
-        tables.select(F.explode(folders).alias("folder"), _table().alias("table"))
+        tables.coalesce(1)
+        .select(F.explode(folders).alias("folder"), _table().alias("table"))
         .groupBy("folder")
-        .agg(F.min("table"))
+        .agg(F.min("table").alias("table"))
     )
     joined, matches = _look_up_folders(objects, routes)
     table = F.least(*matches) if len(matches) > 1 else matches[0]
-    return _classify(joined.select(*objects.columns, table.alias("_table")), root)
+    return classify_loads(_unpacked(joined, objects.columns, table), root)
 
 
 def route_by_prefix(objects: DataFrame, tables: DataFrame, root: str = INCOMING) -> DataFrame:
@@ -58,14 +62,15 @@ def route_by_prefix(objects: DataFrame, tables: DataFrame, root: str = INCOMING)
     Prefix ``a/T`` then also captures ``a/T2/``. This is for ledgers that were filled that way.
     """
     parent = key_folder(F.concat(F.lit(root), "s3_prefix"))
-    routes = tables.groupBy(parent.alias("folder")).agg(F.collect_list(_table()))
+    neighbours = F.collect_list(_table()).alias("tables")
+    routes = tables.coalesce(1).groupBy(parent.alias("folder")).agg(neighbours)
     joined, matches = _look_up_folders(objects, routes)
     captured_by = F.filter(
         F.flatten(F.array_compact(F.array(*matches))),
         lambda table: key_has_prefix("s3_key", F.concat(F.lit(root), table["s3_prefix"])),
     )
     table = F.array_min(captured_by)
-    return _classify(joined.select(*objects.columns, table.alias("_table")), root)
+    return classify_loads(_unpacked(joined, objects.columns, table), root)
 
 
 def compare_routing(objects: DataFrame, tables: DataFrame) -> DataFrame:
@@ -79,14 +84,23 @@ def compare_routing(objects: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def _table() -> Column:
-    return F.struct("id", "name", "s3_prefix", "snapshot", "snapshot_s3_key")
+    """A registry row as a struct that sorts by id."""
+    snapshot = F.col("snapshot").alias("table_snapshot")
+    return F.struct(F.col("id").alias("table_id"), "name", "s3_prefix", snapshot, "snapshot_s3_key")
+
+
+def _unpacked(rows: DataFrame, kept: list[str], table: Column) -> DataFrame:
+    return rows.withColumn("_table", table).select(*kept, "_table.*")
 
 
 def _look_up_folders(objects: DataFrame, routes: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Join the (folder, value) pairs of ``routes`` once per folder depth that occurs in them."""
-    depths = routes.agg(F.collect_set(key_depth("folder"))).first()[0]
+    depths = F.collect_set(key_depth("folder"))
+    routes, found = measured(routes, depths=depths, size=size_in_memory(routes))
+    if fits_broadcast(routes, found["size"]):
+        routes = F.broadcast(routes)
     matches = []
-    for depth in sorted(depths) or [0]:
+    for depth in sorted(found["depths"]) or [0]:
         folder, match = f"_folder_{depth}", f"_match_{depth}"
         length = F.length(F.substring_index("s3_key", "/", depth)) + min(depth, 1)
         holds_key = F.substring("s3_key", 1, length) == F.col(folder)
@@ -95,18 +109,13 @@ def _look_up_folders(objects: DataFrame, routes: DataFrame) -> tuple[DataFrame,
     return objects, matches
 
 
-def _classify(routed: DataFrame, root: str) -> DataFrame:
+def classify_loads(routed: DataFrame, root: str = INCOMING) -> DataFrame:
     """Tell change files and markers apart, judging each key against its own table only."""
-    table = F.col("_table")
-    change_folder = F.concat(F.lit(root), table["s3_prefix"], F.lit(f"{CHANGE_SUFFIX}/"))
-    marker = F.concat(F.lit(root), table["snapshot_s3_key"])
+    change_folder = F.concat(F.lit(root), "s3_prefix", F.lit(f"{CHANGE_SUFFIX}/"))
+    marker = F.concat(F.lit(root), "snapshot_s3_key")
     return routed.withColumns(
         {
-            "table_id": table["id"],
-            "name": table["name"],
-            "s3_prefix": table["s3_prefix"],
-            "table_snapshot": table["snapshot"],
             "is_cdc": F.coalesce(key_has_prefix("s3_key", change_folder), F.lit(False)),
             "is_marker": F.coalesce(F.col("s3_key") == marker, F.lit(False)),
         }
-    ).drop("_table")
+    ).drop("snapshot_s3_key")

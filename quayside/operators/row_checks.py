@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import sum_if
 from quayside.functions.times import strict_time
 from quayside.operators.changes import RecordLayout
+from quayside.operators.joins import look_up
 from quayside.schemas import PARTITION
 
 
@@ -53,12 +54,26 @@ def with_typed_times(rows: DataFrame, key: str, inserted: str, updated: str) ->
 def sample_per_file(rows: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``size`` distinct rows from every partition, the same ones for the same table and seed.
 
-    The rows with the least hash are drawn. Spark applies the limit in every task before it brings
-    a partition together, so a large file is never in one place.
+    The rows with the least hash are drawn. A first pass takes the least hash in each of many
+    buckets. Any ``size`` of those belong to distinct rows, which bounds the hashes worth keeping,
+    so only a few rows per partition are ever shuffled.
     """
     # Spark's hash skips nulls, so the places of the nulls are hashed too.
     nulls = [F.col(name).isNull() for name in rows.columns]
-    lot = F.xxhash64(F.lit(seed), *rows.columns, *nulls)
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns, *nulls))
+    lot = F.col("_lot")
+    bounds = (
+        lots.groupBy(*PARTITION, F.pmod(lot, F.lit(8 * size)))
+        .agg(F.min(lot).alias("least"))
+        .groupBy(*PARTITION)
+        .agg(F.get(F.sort_array(F.collect_list("least")), size - 1).alias("_bound"))
+    )
     by_lot = Window.partitionBy(*PARTITION).orderBy(lot, *rows.columns)
-    drawn = rows.distinct().withColumn("_rank", F.row_number().over(by_lot))
-    return drawn.where(F.col("_rank") <= size).drop("_rank")
+    return (
+        look_up(lots, bounds, PARTITION)
+        .where(lot <= F.coalesce("_bound", lot))
+        .distinct()
+        .withColumn("_rank", F.row_number().over(by_lot))
+        .where(F.col("_rank") <= size)
+        .select(*rows.columns)
+    )

@@ -11,6 +11,7 @@ from quayside.functions.columns import or_zero
 from quayside.functions.keys import key_basename
 from quayside.functions.times import time_literal
 from quayside.operators.components import connected_components
+from quayside.operators.joins import look_up
 from quayside.operators.manifest import MAX_BATCHES, decode_manifest
 from quayside.operators.ordered import row_count, running, total
 from quayside.schemas import (
@@ -24,12 +25,16 @@ from quayside.schemas import (
     RUNNING,
     SUCCEEDED,
 )
-from quayside.workspace import materialize
+from quayside.workspace import checkpointed
 
 MAX_RETRIES = 3
 STUCK_AFTER = timedelta(hours=1)
 
 
+def open_runs(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("run_state") == RUNNING)
+
+
 def run_entries(runs: DataFrame, *states: str) -> DataFrame:
     """The entries of the runs that are in one of ``states``."""
     return decode_manifest(runs.where(F.col("run_state").isin(*states)))
@@ -37,8 +42,9 @@ def run_entries(runs: DataFrame, *states: str) -> DataFrame:
 
 def _restatus(loads: DataFrame, status: Column, now: datetime) -> DataFrame:
     """Set the status, keeping the former as ``old_status``, and stamp the rows that change."""
-    modified = F.when(status != F.col("status"), time_literal(now)).otherwise(F.col("modified"))
-    return loads.withColumns({"old_status": F.col("status"), "status": status, "modified": modified})
+    former = F.col("status")
+    modified = F.when(status != former, time_literal(now)).otherwise(F.col("modified"))
+    return loads.withColumns({"old_status": former, "status": status, "modified": modified})
 
 
 def apply_run_outcomes(ledger: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
@@ -166,7 +172,7 @@ def run_concurrency(runs: DataFrame, limit: int = MAX_BATCHES) -> DataFrame:
 def rerun_groups(runs: DataFrame) -> DataFrame:
     """Group the runs that wrote to a common partition, directly or through other runs."""
     place = ["s3_prefix", "load_is_cdc", *PARTITION]
-    writes = materialize(
+    writes = checkpointed(
         decode_manifest(runs)
         .withColumn("identifier", key_basename("load_s3_key"))
         .select("run_id", *place)
@@ -178,9 +184,7 @@ def rerun_groups(runs: DataFrame) -> DataFrame:
         .agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"))
         .where(F.col("first_run") < F.col("last_run"))
     )
-    roots = connected_components(
-        writes.join(materialize(shared), place).select("run_id", "first_run")
-    )
+    roots = connected_components(look_up(writes, shared, place).select("run_id", "first_run"))
     members = runs.join(roots, F.col("run_id") == F.col("node"), "left").select(
         "run_id", F.coalesce("root", "run_id").alias("group_id")
     )

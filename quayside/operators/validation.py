@@ -2,38 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import once, or_zero
-from quayside.functions.csv_lines import field_int, is_blank, split_fields
+from quayside.functions.csv_lines import is_blank, is_int_or_empty, split_fields
+from quayside.operators.joins import look_up
+from quayside.sources.catalog import declared_schemas
 
 # A file as read under one schema. The same key may be named under several.
 READING = ("source_table", "s3_key")
 
 
+def line_shape(declared: Column) -> dict[str, Column]:
+    """The little that ``check_lines`` needs of a schema: its ``width`` and its ``int_places``."""
+    places = F.transform(declared, lambda column, place: F.when(column["is_int"], place))
+    return {"width": F.size(declared), "int_places": F.array_compact(places)}
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Check each ``line`` against the columns in ``declared``.
+    """Check each ``line`` against the columns of ``line_shape``.
 
     Adds ``fields``, and for a bad line its ``reason``: ``quoting``, ``too_few_fields``,
-    ``too_many_fields`` or ``bad_int``. The last comes with the first such ``column_name``.
+    ``too_many_fields`` or ``bad_int``. The last comes with the first such ``bad_place``, from 0.
     """
-    fields, declared = F.col("fields"), F.col("declared")
-
-    def holds_bad_int(column, place):
-        field = F.get(fields, place)
-        return column["is_int"] & (field != "") & field_int(field).isNull()
-
+    fields = F.col("fields")
     misshapen = (
         F.when(fields.isNull(), "quoting")
-        .when(F.size(fields) < F.size(declared), "too_few_fields")
-        .when(F.size(fields) > F.size(declared), "too_many_fields")
+        .when(F.size(fields) < F.col("width"), "too_few_fields")
+        .when(F.size(fields) > F.col("width"), "too_many_fields")
     )
-    bad_column = F.get(F.filter(declared, holds_bad_int), 0)["name"]
+    bad_places = F.filter("int_places", lambda place: ~is_int_or_empty(F.get(fields, place)))
     return (
-        lines.withColumn("fields", once(split_fields(F.col("line"))))
-        .withColumn("column_name", once(F.when(misshapen.isNull(), bad_column)))
-        .withColumn("reason", F.nvl2("column_name", F.lit("bad_int"), misshapen))
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("bad_place", F.when(F.size(fields) == F.col("width"), F.get(bad_places, 0)))
+        .withColumn("reason", once(F.nvl2("bad_place", F.lit("bad_int"), misshapen)))
+    )
+
+
+def name_bad_columns(bad_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Describe bad lines for the quarantine, with a ``column_name`` for their ``bad_place``."""
+    name = F.get("declared", F.col("bad_place"))["name"]
+    return look_up(bad_lines, declared_schemas(catalog), ["source_table"]).select(
+        "s3_key", "line_no", "line", "source_table", "reason", name.alias("column_name")
     )
 
 
@@ -46,12 +57,14 @@ def check_scanned_lines(lines: DataFrame) -> DataFrame:
     is_data = ~is_blank(F.col("line"))
     is_bad = is_data & F.col("reason").isNotNull()
     fields = F.coalesce(F.transform("picks", lambda place: F.get("fields", place)), "fields")
+    bad_place = F.coalesce(F.array_position("picks", F.col("bad_place")) - 1, "bad_place")
+    fault = F.struct("line", "reason", bad_place.cast("int").alias("bad_place"))
     return check_lines(lines).select(
         *READING,
         "split_start",
         "line_id",
         F.when(is_data & ~is_bad, fields).alias("fields"),
-        F.when(is_bad, F.struct("line", "reason", "column_name")).alias("fault"),
+        F.when(is_bad, fault).alias("fault"),
         is_data.alias("is_data"),
         is_bad.alias("is_bad"),
     )
@@ -64,7 +77,7 @@ def summarize_splits(checked: DataFrame) -> DataFrame:
     """
     opens_file = F.col("split_start") == 0
 
-    def without_header(flag: str):
+    def without_header(flag: str) -> Column:
         return F.count_if(flag) - (opens_file & F.min_by(flag, "line_id")).cast("int")
 
     splits = checked.groupBy(*READING, "split_start").agg(
@@ -91,12 +104,9 @@ def summarize_files(splits: DataFrame) -> DataFrame:
     )
 
 
-def numbered_faults(checked: DataFrame, splits: DataFrame) -> DataFrame:
-    """The bad lines of scanned files, with their ``line_no``."""
+def numbered_faults(checked: DataFrame, splits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The bad lines of scanned files, with their ``line_no`` and ``column_name``."""
     line_no = F.col("line_id") + F.col("line_offset")
-    return (
-        checked.where("is_bad")
-        .join(splits, [*READING, "split_start"])
-        .where(line_no > 1)
-        .select(*READING, line_no.alias("line_no"), "fault.*")
-    )
+    faults = checked.where("is_bad").join(splits.where("bad_lines > 0"), [*READING, "split_start"])
+    faults = faults.where(line_no > 1).select(*READING, line_no.alias("line_no"), "fault.*")
+    return name_bad_columns(faults, catalog)

@@ -79,3 +79,9 @@ def requeue_stuck_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Put failed and abandoned loads back in the queue, unless they have used their retries."""
     stuck = statuses.requeue(Export(spark, folder).state(RUNS), EXPORT_TIME)
     return stuck.select("id", "attempts", "old_status", "status", "modified")
+
+
+def abandon_overdue_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail the runs still open after two days, and return the loads that this marks as errors."""
+    failed = statuses.abandon_runs(Export(spark, folder).state(RUNS), EXPORT_TIME)
+    return failed.select("id", "table_id", "s3_key", "status", "created", "modified")

@@ -16,7 +16,7 @@ from quayside.models.errors import mean_absolute_errors
 from quayside.operators import sketches
 from quayside.plans.export import SAMPLE, SAMPLE_CHANGES, Export
 from quayside.schemas import LEDGER, LISTING, REGISTRY, RUNS, VERSION
-from quayside.workspace import materialize, scratch_path
+from quayside.workspace import checkpointed, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def seen_version_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(features: DataFrame, training_end: datetime) -> tuple[DataFrame, DataFrame]:
-    features = materialize(features)
+    features = checkpointed(features)
     is_training = F.col("started_at") < time_literal(training_end)
     return features.where(is_training), features.where(~is_training)
 
@@ -94,7 +94,7 @@ def forecast_change_files(
     """Forecast each table's daily change files beyond the history, beside the actual counts."""
     export, (first, last) = Export(spark, folder), history
     daily = arrivals.daily_change_files(export[LISTING], export[REGISTRY], first, last + horizon)
-    days = arrivals.forecast(materialize(daily), last)
+    days = arrivals.forecast(checkpointed(daily), last)
     errors = mean_absolute_errors(
         days, "actual_files", model=F.col("predicted_files"), baseline=F.col("mean_files")
     )

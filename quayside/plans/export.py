@@ -64,7 +64,8 @@ class Export:
 
     def published(self, table: Table, path: str | None = None) -> PublishedTable:
         """A working copy of an exported published table, with its partitions restored."""
-        copy = PublishedTable(self.spark, path or scratch_path(self.spark, table.name), table.columns)
+        path = path or scratch_path(self.spark, table.name)
+        copy = PublishedTable(self.spark, path, table.columns)
         copy.write_scattered(self[table], "append")
         return copy
 

@@ -31,7 +31,7 @@ def register_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_by_loose_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Register with routing by bare prefix over all tables, to match a ledger filled that way."""
-    return _register(Export(spark, folder), Rules(route=routing.route_by_prefix))
+    return _register(Export(spark, folder), Rules(match="prefix", include_deleted=True))
 
 
 def preview_loads(spark: SparkSession, folder: str) -> DataFrame:

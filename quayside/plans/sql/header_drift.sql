@@ -1,8 +1,8 @@
 WITH compared AS (
     SELECT s3_key, source_table,
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals,
-           [translate(trim(coalesce(f, ''), ' '), capitals, lower(capitals)) FOR f IN fields] AS got,
-           [translate(trim(n, ' '), capitals, lower(capitals)) FOR n IN names] AS wanted
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS caps,
+           [translate(trim(coalesce(f, ''), ' '), caps, lower(caps)) FOR f IN fields] AS got,
+           [translate(trim(n, ' '), caps, lower(caps)) FOR n IN names] AS wanted
     FROM split_lines JOIN owners USING (s3_key) JOIN schemas USING (source_table)
     WHERE is_header
 ), differing AS (

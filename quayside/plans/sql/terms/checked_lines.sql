@@ -5,7 +5,8 @@ WITH readings AS (
     UNION SELECT s3_key, 'incoming__' || name || if(is_cdc, '__cdc', '') FROM due_loads
 )
 SELECT *,
-       [names[i] FOR i IN range(1, len(names) + 1) IF kinds[i] = 'int' AND not_int[i]][1] AS culprit,
+       [names[i] FOR i IN range(1, len(names) + 1) IF kinds[i] = 'int' AND not_int[i]][1]
+           AS culprit,
        CASE WHEN fields IS NULL THEN 'quoting'
             WHEN len(fields) < len(names) THEN 'too_few_fields'
             WHEN len(fields) > len(names) THEN 'too_many_fields'

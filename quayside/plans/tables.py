@@ -9,7 +9,7 @@ from quayside.jobs import evolve, maintenance
 from quayside.jobs.publish import Publisher
 from quayside.operators import row_checks
 from quayside.operators.evolution import resolve_layouts
-from quayside.operators.file_checks import declared_files
+from quayside.operators.file_checks import declared_files, file_headers
 from quayside.plans.export import (
     SAMPLE,
     SAMPLE_CHANGE_FEED,
@@ -20,7 +20,7 @@ from quayside.plans.export import (
 )
 from quayside.schemas import CATALOG, LINES, PARTITION, REGISTRY
 from quayside.sources.published import PublishedTable
-from quayside.workspace import materialize, scratch_path
+from quayside.workspace import checkpointed, scratch_path
 
 
 def _both_kinds(full_loads: DataFrame, changes: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def type_published_rows(spark: SparkSession, folder: str) -> DataFrame:
 def compact_published_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the change table as a few large files without repeats, and switch readers to it."""
     export = Export(spark, folder)
-    compacted = maintenance.compact(export.published(SAMPLE_CHANGES), scratch_path(spark, "compact"))
+    per_file = export.published(SAMPLE_CHANGES)
+    compacted = maintenance.compact(per_file, scratch_path(spark, "compact"))
     database, name = export.database(), SAMPLE_CHANGE_FEED.published_name
     served = maintenance.serve(compacted.expose(database, f"{name}__compact"), database, name)
     return served.read().select(*SAMPLE_CHANGES.columns, "copies")
@@ -109,8 +110,8 @@ def evolve_published_schema(spark: SparkSession, folder: str) -> DataFrame:
     """
     export = Export(spark, folder)
     state, root = export.state(), export.bucket()
-    files = declared_files(export[LINES], export[REGISTRY], export[CATALOG])
-    layouts = materialize(resolve_layouts(files))
+    files = declared_files(file_headers(export[LINES]), export[REGISTRY], export[CATALOG])
+    layouts = checkpointed(resolve_layouts(files))
     changed = layouts.where(F.col("field_names").isNotNull())
     unchanged = layouts.where(F.col("field_names").isNull())
     older = unchanged.join(changed.select("source_table").distinct(), "source_table", "left_semi")

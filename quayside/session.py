@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot key's share of a join even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing starts a task per path, which pays only for long lists.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,10 +25,14 @@ SETTINGS = {
 CONCURRENT_JOBS = 8
 
 
-def start_session(name: str = "quayside", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName("quayside").config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -34,9 +34,9 @@ def declared_schemas(catalog: DataFrame) -> DataFrame:
         F.col("column_name").alias("name"),
         (F.col("column_type") == "int").alias("is_int"),
     )
-    return catalog.groupBy(F.col("table_name").alias("source_table")).agg(
-        F.sort_array(F.collect_set(column)).alias("declared")
-    )
+    # The catalog is kept by hand and does not grow with the data, so it needs no shuffle.
+    tables = catalog.coalesce(1).groupBy(F.col("table_name").alias("source_table"))
+    return tables.agg(F.sort_array(F.collect_set(column)).alias("declared"))
 
 
 def as_columns(declared: Sequence[tuple[int, str, bool]]) -> dict[str, str]:

@@ -38,8 +38,9 @@ def unannounced(writes: DataFrame, notices: DataFrame, deadline: timedelta) -> D
     time = F.col("time")
     slot = time_slot(time, deadline)
     # A notice counts for the writes of its own slot and of the one before.
+    slots_served = F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot")
     reach = (
-        notices.select("s3_key", "time", F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot"))
+        notices.select("s3_key", "time", slots_served)
         .groupBy("s3_key", "slot")
         .agg(
             F.max(F.when(F.col("ahead") == 0, time)).alias("last_in_slot"),

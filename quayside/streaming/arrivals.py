@@ -58,7 +58,7 @@ def count_arrivals(events: DataFrame, tables: DataFrame, width: timedelta) -> Da
 def count_continuously(
     events: DataFrame, tables: DataFrame, width: timedelta, state_root: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``arrival_counts_table(width)`` up to date. Storing a slot's totals twice is harmless."""
+    """Keep ``arrival_counts_table(width)`` up to date. Storing totals twice is harmless."""
 
     def step(counts: DataFrame, progress: Progress) -> None:
         state = StateStore(events.sparkSession, state_root)

@@ -41,7 +41,8 @@ def register_continuously(
     def step(batch: DataFrame, progress: Progress) -> None:
         state = StateStore(events.sparkSession, state_root)
         if not state.has_applied(progress):
-            register_arrivals(state, batch, listing(), options.clock(), rules, progress)
+            arrived = materialize(batch, state.spark)
+            register_arrivals(state, arrived, listing(), options.clock(), rules, progress)
         if publisher:
             ingest_arrivals(state, publisher, options.clock())
 
@@ -54,7 +55,7 @@ def drain_messages(messages: DataFrame, state_root: str, options: StreamOptions)
     def step(batch: DataFrame, progress: Progress) -> None:
         state = StateStore(messages.sparkSession, state_root)
         if not state.has_applied(progress):
-            enqueue_messages(state, batch, options.clock(), progress)
+            enqueue_messages(state, materialize(batch, state.spark), options.clock(), progress)
 
     return for_each_batch(messages, step, options)
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quayside import storage
 
@@ -32,12 +33,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpointed``, and take the named aggregates of the rows on the way."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpointed(rows.observe(observation, *named)), observation.get
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, in ``spark`` if one is given.
+    """Like ``checkpointed``, but as a Parquet table, read back in ``spark`` if one is given.
 
-    The result is computed once and outlives any executor. Spark also learns its true size: a join
-    broadcasts it only if it is below the broadcast threshold, and otherwise sees a plain shuffle
-    in which adaptive execution can split hot keys. It cannot do that next to an aggregation.
+    This takes longer to set up, and pays where the rows are many and readers skip some columns.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
