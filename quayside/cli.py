@@ -198,8 +198,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _tidy(spark: SparkSession, args: Namespace) -> None:
     """Fail overdue runs, store the outcomes of finished ones and requeue stuck loads."""
     state = StateStore(spark, args.state)
-    for job in (statuses.abandon_runs, statuses.close_runs, statuses.requeue):
-        job(state, _now(args))
+    statuses.tidy(state, _now(args))
     _tally(state.read(LEDGER), "status")
 
 

@@ -46,10 +46,10 @@ class JobEnv:
 
 
 def _json_object(text: Column, members: str) -> Column:
-    """Parse one JSON object. The brackets make Spark reject text that trails it."""
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(listed, f"array<struct<{members}>>", {"allowSingleQuotes": "false"})
-    return F.get(parsed, 0)
+    """Parse one JSON object. Nesting it makes Spark reject text that trails it."""
+    nested = F.concat(F.lit('[{"message":'), text, F.lit("}]"))
+    schema = f"array<struct<message struct<{members}>>>"
+    return F.get(F.from_json(nested, schema, {"allowSingleQuotes": "false"}), 0)["message"]
 
 
 def parse_notice(body: Column) -> Column:

@@ -153,6 +153,7 @@ class Publisher:
         outcome = (
             F.when(F.col("declared").isNull(), NO_SCHEMA)
             .when(F.col("s3_size").isNull(), MISSING_FILE)
+            .when(F.col("is_damaged"), BAD_FILE)
             .when(~is_plain_path("target"), BAD_TARGET)
         )
         sized = files.join(look_up_objects(files, self.root), "s3_key", "left")

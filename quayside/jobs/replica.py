@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators import changes as cdc
 from quayside.operators.changes import DELETE, DELIVERY, RecordLayout
 from quayside.schemas import PARTITION, Table
+from quayside.session import local_frame
 from quayside.sources.catalog import CHANGE_COLUMNS
 from quayside.sources.state import Progress, StateStore
 
@@ -27,31 +28,32 @@ class Replica:
             {**layout.columns, "seq_number": "bigint", **dict.fromkeys(DELIVERY, "string")},
             key=(layout.key,),
         )
+        faulty = {**CHANGE_COLUMNS, **layout.columns, **dict.fromkeys(PARTITION, "string")}
         self.quarantine = Table(
-            f"{name}_quarantine",
-            {**CHANGE_COLUMNS, **layout.columns, **dict.fromkeys((*PARTITION, "fault"), "string")},
+            f"{name}_quarantine", faulty | {"fault": "string", "count": "bigint"}, key=tuple(faulty)
         )
+        self._origin = Table(f"{name}_origin", {"snapshot": "string"})
 
-    def rebuild(self, full_loads: DataFrame, change_rows: DataFrame) -> None:
-        """Start over from the newest full load, and merge in the changes that follow it."""
-        snapshot = F.col("snapshot")
-        newest = F.lit(cdc.latest_snapshot(full_loads)).cast("string")
-        start = cdc.records(full_loads.where(snapshot == newest), self.layout)
+    def start_from(self, full_loads: DataFrame) -> None:
+        """Replace all records by those of the newest full load."""
+        newest = cdc.latest_snapshot(full_loads)
+        start = cdc.records(full_loads.where(F.col("snapshot") == newest), self.layout)
         unset = {name: F.lit(None) for name in self.table.columns if name not in start.columns}
-        self.state.commit(
-            replace={
-                self.table: start.withColumns(unset),
-                self.quarantine: self._faulty(change_rows),
-            }
-        )
-        following = cdc.distinct_changes(change_rows, self.layout).where(snapshot >= newest)
-        self.state.commit(upsert={self.table: self._winners(following)})
+        origin = local_frame(self.state.spark, [[newest]], self._origin.ddl)
+        self.state.commit(replace={self.table: start.withColumns(unset), self._origin: origin})
 
     def merge(self, change_rows: DataFrame, progress: Progress | None = None) -> None:
-        """Apply rows of change files, and quarantine those that are no changes."""
+        """Apply rows of change files, and quarantine those that are no changes.
+
+        If the replica started from a full load, changes first delivered before it are skipped.
+        """
+        if self.state.has(self._origin):
+            is_newer = F.col("snapshot") >= self.state.read(self._origin).first().snapshot
+            changes = cdc.distinct_changes(change_rows, self.layout).where(is_newer)
+        else:
+            changes = cdc.usable_changes(change_rows, self.layout)
         self.state.commit(
-            upsert={self.table: self._winners(cdc.usable_changes(change_rows, self.layout))},
-            insert={self.quarantine: self._faulty(change_rows)},
+            upsert={self.table: self._winners(changes), self.quarantine: self._faulty(change_rows)},
             progress=progress,
         )
 
@@ -72,7 +74,7 @@ class Replica:
 
     def _faulty(self, change_rows: DataFrame) -> DataFrame:
         checked = change_rows.withColumn("fault", cdc.change_fault(self.layout))
-        return checked.where(F.col("fault").isNotNull())
+        return checked.where(F.col("fault").isNotNull()).groupBy(*checked.columns).count()
 
     def _rank(self) -> Column:
         """Least for the change that decides a record: the last one, as first delivered."""

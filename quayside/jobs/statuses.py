@@ -12,6 +12,7 @@ from quayside.operators.ledger import mark_ingest_error
 from quayside.operators.runs import (
     MAX_RETRIES,
     STUCK_AFTER,
+    UNFINISHED,
     apply_run_outcomes,
     open_runs,
     retry_stuck_loads,
@@ -30,9 +31,12 @@ def _store_changed(state: StateStore, loads: DataFrame) -> DataFrame:
     return loads
 
 
-def close_runs(state: StateStore, now: datetime) -> DataFrame:
+def close_runs(
+    state: StateStore, now: datetime, unfinished: tuple[str, ...] = UNFINISHED
+) -> DataFrame:
     """Store each unfinished load's outcome. Returns all loads with their old and new status."""
-    return _store_changed(state, apply_run_outcomes(state.read(LEDGER), state.read(RUNS), now))
+    closed = apply_run_outcomes(state.read(LEDGER), state.read(RUNS), now, unfinished)
+    return _store_changed(state, closed)
 
 
 def requeue(
@@ -64,3 +68,13 @@ def abandon_runs(state: StateStore, now: datetime, timeout: timedelta = RUN_TIME
     ending = {"run_state": F.lit(FAILED), "stopped_at": time_literal(now)}
     state.commit(upsert={LEDGER: failed, RUNS: open_runs(runs).where(is_old).withColumns(ending)})
     return failed
+
+
+def tidy(state: StateStore, now: datetime) -> None:
+    """Fail overdue runs, store the outcomes of finished ones and requeue stuck loads.
+
+    Ready loads are not closed here: a requeued one would fall back to its last run's failure.
+    """
+    abandon_runs(state, now)
+    close_runs(state, now, unfinished=(INGESTING,))
+    requeue(state, now)

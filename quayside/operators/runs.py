@@ -27,6 +27,7 @@ from quayside.schemas import (
 )
 from quayside.workspace import checkpointed
 
+UNFINISHED = (READY, INGESTING)
 MAX_RETRIES = 3
 STUCK_AFTER = timedelta(hours=1)
 
@@ -47,8 +48,10 @@ def _restatus(loads: DataFrame, status: Column, now: datetime) -> DataFrame:
     return loads.withColumns({"old_status": former, "status": status, "modified": modified})
 
 
-def apply_run_outcomes(ledger: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
-    """The ledger with each unfinished load's status taken from the last run that names it.
+def apply_run_outcomes(
+    ledger: DataFrame, runs: DataFrame, now: datetime, unfinished: tuple[str, ...] = UNFINISHED
+) -> DataFrame:
+    """The ledger with each ``unfinished`` load's status taken from the last run that names it.
 
     Adds that ``run_id`` and ``old_status``.
     """
@@ -59,7 +62,7 @@ def apply_run_outcomes(ledger: DataFrame, runs: DataFrame, now: datetime) -> Dat
     )
     run_state = F.col("run_state")
     status = (
-        F.when(~F.col("status").isin(READY, INGESTING), F.col("status"))
+        F.when(~F.col("status").isin(*unfinished), F.col("status"))
         .when(run_state == SUCCEEDED, INGESTED)
         .when(run_state.isin(FAILED, REJECTED), INGESTING_ERROR)
         .when(run_state == RUNNING, INGESTING)

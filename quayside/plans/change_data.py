@@ -16,7 +16,8 @@ def merge_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Store the newest full load, merge its changes into it, and return the current rows."""
     export = Export(spark, folder)
     replica = Replica(export.state(), SAMPLE_FEED.name, SAMPLE)
-    replica.rebuild(export[SAMPLE_ROWS], export[SAMPLE_CHANGES])
+    replica.start_from(export[SAMPLE_ROWS])
+    replica.merge(export[SAMPLE_CHANGES])
     return replica.current()
 
 

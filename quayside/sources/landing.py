@@ -22,6 +22,7 @@ from quayside.storage import TaskFolder
 # ``line_id`` rises by one from line to line within it.
 SCANNED_LINES = "s3_key string, split_start bigint, line_id bigint, line string"
 
+_ARCHIVE_ENDINGS = (".gz", ".bz2", ".zst")
 _ENTRIES = f"{LISTING.ddl}, is_folder boolean"
 _ARROW_ENTRIES = pa.schema(
     {
@@ -74,23 +75,41 @@ def scan_objects(spark: SparkSession, root: str, fan_out_depth: int = 3) -> Data
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
+def _is_damaged_archive(file_system: arrow_fs.FileSystem, path: str) -> bool:
+    if not path.endswith(_ARCHIVE_ENDINGS):
+        return False
+    with file_system.open_input_stream(path, compression="detect") as reader:
+        try:
+            while reader.read_buffer(2**20).size:
+                pass
+        except OSError:
+            return True
+    return False
+
+
 def _look_up(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, top = root.open()
     for batch in batches:
-        keys = filter(root.can_hold, batch["s3_key"].to_pylist())
-        yield _entries(file_system.get_file_info([top + key for key in keys]), top)
+        paths = [top + key for key in batch["s3_key"].to_pylist() if root.can_hold(key)]
+        files = [info for info in file_system.get_file_info(paths) if info.is_file]
+        damaged = [_is_damaged_archive(file_system, info.path) for info in files]
+        yield _entries(files, top).append_column("is_damaged", pa.array(damaged, pa.bool_()))
 
 
 def look_up_objects(keys: DataFrame, root: str) -> DataFrame:
-    """Like ``scan_objects``, for just those values of ``s3_key`` that are files under ``root``."""
+    """Like ``scan_objects``, for just those values of ``s3_key`` that are files under ``root``.
+
+    ``is_damaged`` marks compressed files that do not unpack, one of which would fail a whole scan.
+    """
     spark = keys.sparkSession
+    look_up = partial(_look_up, TaskFolder.at(spark, root))
+    # Keys are few bytes but each is a request, so they are spread over all cores.
     return (
         keys.select("s3_key")
         .where(is_plain_path("s3_key"))
         .distinct()
-        .repartition(spark.sparkContext.defaultParallelism, "s3_key")
-        .mapInArrow(partial(_look_up, TaskFolder.at(spark, root)), _ENTRIES)
-        .where(~F.col("is_folder"))
+        .repartition(spark.sparkContext.defaultParallelism, F.xxhash64("s3_key"))
+        .mapInArrow(look_up, f"{_ENTRIES}, is_damaged boolean")
         .drop("is_folder")
     )
 

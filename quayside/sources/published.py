@@ -21,6 +21,8 @@ type WriteMode = Literal["replace", "append"]
 
 # How Spark spells an empty partition value in a folder name.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# A Parquet file needs at least one column.
+_NO_PAYLOAD = {"_blank": "string"}
 _OLDEST_SNAPSHOT = "quayside.oldest_snapshot"
 _PARTITIONS_PER_STATEMENT = 500
 
@@ -37,7 +39,8 @@ class PublishedTable:
     @property
     def payload(self) -> dict[str, str]:
         """The columns held in the files; the partition replaces any of the same name."""
-        return {n: kind for n, kind in self.columns.items() if n.lower() not in self.partition}
+        kept = {n: kind for n, kind in self.columns.items() if n.lower() not in self.partition}
+        return kept or _NO_PAYLOAD
 
     @property
     def schema(self) -> dict[str, str]:
@@ -172,7 +175,7 @@ def partition_row_counts(spark: SparkSession, root: str, targets: Iterable[str])
         columns = "target string, snapshot string, identifier string, row_count bigint"
         return local_frame(spark, [], columns)
     files = (
-        spark.read.schema("_no_column int")
+        spark.read.schema("_absent int")
         .parquet(*paths, recursiveFileLookup=True)
         .groupBy("_metadata.file_path")
         .count()

@@ -57,7 +57,7 @@ NAMES = ["L1.csv", "x/a.csv", "y/a.csv", "k=v/0001", "a b+c%20%.csv", 'q"{1,2}*?
 HIDDEN_NAMES = ["_u.csv", ".dot", "12:30.csv"]
 INTS = ["1", "007", "+7", "-2147483648", '"5"', "", '""', "00000000000000000009"]
 BAD_INTS = ["2147483648", " 1", "1.0", "1e3", "٣", "-", "1\r2", "x"]
-TEXTS = ["a", "", " b ", '"c,d"', '"e""f"', 'g"h', ' "i', "\\", "NULL", "\t", "é\u2028", '""""', "\0"]
+TEXTS = ["a", "", " b ", '"c,d"', '"e""f"', 'g"h', ' "i', "\\", "NULL", "\t", "é\u2028\0", '""""']
 BROKEN = ['"open', '"a"b', '"a""', '"']
 TIMES = [
     "2024-01-20 10:00:00",
@@ -248,9 +248,10 @@ def _row(draw: random.Random, snapshots: list[str]) -> dict:
 def _changes(draw: random.Random) -> list[dict]:
     odd = [None, "", "n/a", "-1", "1\n", "9" * 18, "1" * 19, "0" * 17 + "5", "٣"]
     numbers = [*range(64, 192), 255, 256, 319, *draw.choices(range(450), k=250)]
+    opers = [*"IUUUD" * 3, "u", None]
     rows = [
         _row(draw, [*SNAPSHOTS, "20240220000000"])
-        | {"seq": seq, "oper": draw.choice([*"IUUUD" * 3, "u", None]), "timestamp": draw.choice(TIMES)}
+        | {"seq": seq, "oper": draw.choice(opers), "timestamp": draw.choice(TIMES)}
         for seq in [*odd * 2, *(str(number).zfill(draw.choice([1, 8])) for number in numbers)]
     ]
     return rows + draw.sample(rows, 40)

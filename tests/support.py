@@ -1,9 +1,10 @@
 """Builders for small inputs, and ways to compare results."""
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -89,8 +90,13 @@ def notice_body(key, name: str = "PutObject", source: str = "aws.s3") -> str:
 
 
 def event(seq: int, key: str, received: datetime = at(23), **changes) -> dict:
-    body = notice_body(f"incoming/{key}")
-    return {"arrival_seq": seq, "received_at": received, "receipt_handle": "r", "body": body} | changes
+    return {
+        "arrival_seq": seq,
+        "received_at": received,
+        "receipt_handle": "r",
+        "body": notice_body(f"incoming/{key}"),
+        **changes,
+    }
 
 
 def entry(load_id: int, key: str, **changes) -> dict:
@@ -107,13 +113,19 @@ def entry(load_id: int, key: str, **changes) -> dict:
 
 
 def run(run_id: int, state: str, *entries: dict | None, **changes) -> dict:
-    envelope = json.dumps({"env": ENV.to_json(), "input": json.dumps({"tables": entries})})
-    return {"run_id": run_id, "started_at": at(11), "run_state": state, "envelope": envelope} | changes
+    return {
+        "run_id": run_id,
+        "started_at": at(11),
+        "run_state": state,
+        "envelope": json.dumps({"env": ENV.to_json(), "input": json.dumps({"tables": entries})}),
+        **changes,
+    }
 
 
 def frame(spark: SparkSession, schema: Table, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame of rows given as dicts; columns that a row leaves out are null."""
-    return local_frame(spark, ([row.get(name) for name in schema.columns] for row in rows), schema.ddl)
+    listed = ([row.get(name) for name in schema.columns] for row in rows)
+    return local_frame(spark, listed, schema.ddl)
 
 
 def store(spark: SparkSession, folder: Path, tables: Mapping[Table, list[dict]]) -> StateStore:
@@ -138,6 +150,23 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def batch_by_hand(sizes: Iterable[int], limit: int) -> list[tuple[int, int, int]]:
+    """Each load's batch, position and running total, when loads are added one at a time."""
+    numbers, batch, held = [], 0, []
+    for size in sizes:
+        held.append(size)
+        numbers.append((batch, len(held) - 1, sum(held)))
+        if sum(held) >= limit:
+            batch, held = batch + 1, []
+    return numbers
+
+
 def query(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
@@ -152,4 +181,5 @@ def assert_matches(columns: list[str], rows: Iterable, folder: Path | str, state
     expected_columns, expected_rows = query(folder, statement)
     found, expected = Counter(map(tuple, rows)), Counter(expected_rows)
     assert columns == expected_columns
-    assert found == expected, f"missing {[*(expected - found)][:3]}, extra {[*(found - expected)][:3]}"
+    missing, extra = list(expected - found), list(found - expected)
+    assert not missing and not extra, f"missing {missing[:3]}, extra {extra[:3]}"
