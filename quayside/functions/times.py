@@ -17,11 +17,13 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC without zone. One that has no zone is taken to be UTC."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
-    """``moment`` as a column. A moment without zone is taken to be UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def settle_cutoff(now: datetime, settle: timedelta) -> Column:

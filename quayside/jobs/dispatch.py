@@ -13,13 +13,13 @@ from quayside.functions.times import time_literal
 from quayside.operators import manifest
 from quayside.operators.batching import BYTE_LIMIT
 from quayside.operators.joins import look_up
-from quayside.operators.ledger import last_id, mark_ingesting
+from quayside.operators.ledger import mark_ingesting
 from quayside.operators.manifest import MAX_BATCHES, SETTLE_TIME, SnapshotFrom
 from quayside.operators.runs import open_runs
 from quayside.schemas import LEDGER, REGISTRY, RUNNING, RUNS, Table
 from quayside.sources.state import Progress, StateStore
 from quayside.sources.text_files import write_text_files
-from quayside.workspace import checkpointed
+from quayside.workspace import checkpointed, measured
 
 DISPATCHES = Table(
     "dispatched_loads",
@@ -45,10 +45,10 @@ class DispatchPolicy:
 WHOLE_BACKLOG = DispatchPolicy(max_batches=None)
 
 
-def _batches_allowed(runs: DataFrame, policy: DispatchPolicy) -> int | None:
+def _batches_allowed(state: StateStore, policy: DispatchPolicy) -> int | None:
     if policy.max_open_runs is None:
         return policy.max_batches
-    free = policy.max_open_runs - open_runs(runs).count()
+    free = max(policy.max_open_runs - open_runs(state.read(RUNS)).count(), 0)
     return free if policy.max_batches is None else min(free, policy.max_batches)
 
 
@@ -57,26 +57,29 @@ def poll(
     env: JobEnv,
     now: datetime,
     policy: DispatchPolicy = DispatchPolicy(),
-    loads: DataFrame | None = None,
+    only: DataFrame | None = None,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Dispatch the first batches of due loads, and return all due loads with their batch.
 
     Each dispatched batch is saved as an open run with its envelope, in the same commit that marks
-    its loads. A stop can therefore neither lose a batch nor dispatch it twice. ``loads`` narrows
-    the poll to these ledger rows.
+    its loads. A stop can therefore neither lose a batch nor dispatch it twice. ``only`` narrows
+    the poll to the loads with these values of ``id``.
     """
-    loads = state.read(LEDGER) if loads is None else loads
+    loads = manifest.ready_loads(state.read(LEDGER))
+    if only is not None:
+        loads = look_up(loads, only.select("id"), ["id"], "left_semi")
     due = manifest.due_manifest(
         loads, state.read(REGISTRY), now, policy.settle, policy.snapshot_from
     )
-    batched = checkpointed(manifest.batch_manifest(due, policy.byte_limit))
-    dispatched = manifest.limit_batches(batched, _batches_allowed(state.read(RUNS), policy))
-    if dispatched.isEmpty():
+    batched, found = measured(manifest.batch_manifest(due, policy.byte_limit))
+    allowed = _batches_allowed(state, policy)
+    if not found["rows"] or allowed == 0:
         return batched
 
-    run_id = F.col("batch_id") + last_id(state.read(RUNS), "run_id") + 1
-    poll_no = last_id(state.read(DISPATCHES), "poll_no") + 1 if state.has(DISPATCHES) else 0
+    dispatched = manifest.limit_batches(batched, allowed)
+    run_id = F.col("batch_id") + state.highest_stored(RUNS, "run_id") + 1
+    poll_no = state.highest_stored(DISPATCHES, "poll_no", default=-1) + 1
     runs = manifest.encode_manifest(dispatched, env).withColumns(
         {
             "run_id": run_id,
@@ -122,6 +125,7 @@ def request_by_prefix(ledger: DataFrame, tables: DataFrame, folder: str) -> Data
 
     The ledger is not changed. Returns the lists, a row per key.
     """
-    keys = manifest.keys_by_prefix(manifest.loads_with_tables(manifest.ready_loads(ledger), tables))
+    waiting = manifest.loads_with_tables(manifest.ready_loads(ledger), tables)
+    keys = checkpointed(manifest.keys_by_prefix(waiting))
     write_text_files(manifest.prefix_request_lines(keys), folder)
     return keys

@@ -19,6 +19,12 @@ from quayside.sources.state import StateStore
 from quayside.workspace import checkpointed
 
 
+def _extend_catalog(state: StateStore, changes: DataFrame) -> None:
+    catalog = state.read(CATALOG)
+    unknown = changes.join(catalog, ["table_name", "column_name"], "left_anti")
+    state.commit(insert={CATALOG: added_columns(catalog, unknown)})
+
+
 def evolve_and_publish(
     state: StateStore, root: str, layouts: DataFrame, database: str | None = None
 ) -> DataFrame:
@@ -28,9 +34,7 @@ def evolve_and_publish(
     Lines that do not fit their own header are quarantined. Returns the changes per column.
     """
     changes = checkpointed(column_changes(layouts))
-    catalog = state.read(CATALOG)
-    unknown = changes.join(catalog, ["table_name", "column_name"], "left_anti")
-    state.commit(insert={CATALOG: added_columns(catalog, unknown)})
+    state.transact(_extend_catalog, changes)
     publisher = Publisher(root, state.read(CATALOG), on_bad_line="skip_line", database=database)
     publisher.publish(layouts)
     return changes

@@ -61,6 +61,14 @@ def _ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     return look_up(loads, outcomes, FILE, "left").withColumn("status", status)
 
 
+def _store_statuses(
+    state: StateStore, loads: DataFrame, now: datetime, closed_runs: DataFrame | None = None
+) -> None:
+    """Publishing takes long, so only this last step is repeated if another job got in between."""
+    runs = {} if closed_runs is None else {RUNS: closed_runs}
+    state.commit(upsert={LEDGER: with_statuses(state.read(LEDGER), loads, now), **runs})
+
+
 def unfinished_entries(state: StateStore) -> DataFrame:
     """For each load still being ingested, its first entry in the last open run that names it."""
     members = ["run_id", "name", "s3_prefix", "snapshot", "load_s3_key", "load_is_cdc"]
@@ -94,18 +102,17 @@ def finish_open_runs(state: StateStore, publisher: Publisher, now: datetime) ->
             }
         )
     )
-    state.commit(upsert={LEDGER: with_statuses(state.read(LEDGER), loads, now), RUNS: closed})
+    state.transact(_store_statuses, loads, now, closed)
     return loads
 
 
 def ingest_arrivals(state: StateStore, publisher: Publisher, now: datetime) -> None:
     """Ingest, without batching, the ready loads that notices added, each under its own snapshot."""
-    ledger = state.read(LEDGER)
-    added = state.read(ARRIVALS).select(F.col("load_id").alias("id"))
-    waiting = manifest.ready_loads(ledger).join(added, "id", "left_semi")
+    added = state.read(ARRIVALS).select(F.col("load_id").alias("id")).dropna()
+    waiting = look_up(added, manifest.ready_loads(state.read(LEDGER)), ["id"])
     joined = manifest.loads_with_tables(waiting, state.read(REGISTRY))
     loads = _ingest_loads(publisher, manifest.build_manifest(joined, snapshot_from="load"))
-    state.commit(upsert={LEDGER: with_statuses(ledger, loads, now)})
+    state.transact(_store_statuses, loads, now)
 
 
 def run_service(
@@ -119,6 +126,6 @@ def run_service(
     policy: DispatchPolicy = WHOLE_BACKLOG,
 ) -> DataFrame:
     """Register, dispatch and ingest once. Returns the ingested loads with their statuses."""
-    register_arrivals(state, events, listing, now, rules)
-    poll(state, env, now, policy)
+    state.transact(register_arrivals, events, listing, now, rules)
+    state.transact(poll, env, now, policy)
     return finish_open_runs(state, publisher, now)

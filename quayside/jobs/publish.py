@@ -1,6 +1,6 @@
 """Publish CSV files from the landing folder as partitioned Parquet.
 
-The files of all tables are scanned, split and checked together, once, and staged. Verdicts and
+The files of all tables are scanned and checked together, once, and staged. Verdicts and
 published rows both come from that staged copy, so a supplier who overwrites a file meanwhile
 cannot get unchecked lines published. Each target is then written without shuffling its rows.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import sql_name, sql_text
+from quayside.functions.csv_lines import split_fields
 from quayside.functions.keys import (
     PUBLISHED_TABLE_PREFIX,
     SOURCE_TABLE_PREFIX,
@@ -26,13 +27,14 @@ from quayside.functions.keys import (
 )
 from quayside.jobs.staging import FILES_PER_WAVE, Stage, stage_files
 from quayside.operators import validation
+from quayside.operators.evolution import field_places
 from quayside.operators.joins import look_up
 from quayside.operators.validation import READING
 from quayside.schemas import INGESTED, PARTITION, Table
-from quayside.session import concurrently
+from quayside.session import concurrently, many_files
 from quayside.sources.catalog import Columns, as_columns, declared_schemas, merge_columns
 from quayside.sources.feeds import Feed
-from quayside.sources.landing import look_up_objects
+from quayside.sources.landing import inspect_files
 from quayside.sources.published import PublishedTable, WriteMode, partition_row_counts
 from quayside.sources.state import StateStore
 from quayside.sources.typed_csv import add_lineage, scan_csv
@@ -119,19 +121,19 @@ class Publisher:
         work, readable = self._look_up(self._with_partition_mates(files))
         if not readable["files"]:
             return _report(work.withColumn("good_lines", F.lit(0).cast("bigint")))
-        with storage.TemporaryFolder(self.spark, shared_folder(self.spark)) as scratch:
+        spark = self.spark
+        with many_files(spark), storage.TemporaryFolder(spark, shared_folder(spark)) as scratch:
             waves = -(-readable["files"] // self.files_per_wave)
             to_read = work.where(F.col("outcome").isNull())
             stage = stage_files(to_read, self.root, scratch, waves, readable["bytes"], lines)
-            splits = validation.summarize_splits(stage.lines)
+            splits = checkpointed(validation.summarize_splits(stage.lines))
             results, bad_lines = self._judge(work, validation.summarize_files(splits))
             accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
             self._write_targets(stage, accepted)
             records = {PUBLISHED_FILES: accepted}
             if bad_lines:
-                faults = validation.numbered_faults(stage.lines, splits, self.catalog)
-                records[QUARANTINED_LINES] = faults
-            self.records().commit(upsert=records)
+                records[QUARANTINED_LINES] = validation.numbered_faults(stage.lines, splits)
+            self.records().transact(lambda store: store.commit(upsert=records))
         return _report(results)
 
     def _with_partition_mates(self, files: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ class Publisher:
             .when(F.col("is_damaged"), BAD_FILE)
             .when(~is_plain_path("target"), BAD_TARGET)
         )
-        sized = files.join(look_up_objects(files, self.root), "s3_key", "left")
+        sized = inspect_files(files, self.root)
         work = look_up(sized, declared_schemas(self.catalog), ["source_table"], "left")
         size = F.when(F.col("outcome").isNull(), F.col("s3_size"))
         return measured(work.withColumn("outcome", outcome), files=F.count(size), bytes=F.sum(size))
@@ -197,22 +199,22 @@ class Publisher:
             F.sum("good_lines").alias("rows"),
             F.bool_or(F.col("good_lines") == 0).alias("has_empty_file"),
         )
-        good_lines = stage.lines.where(F.col("is_data") & ~F.col("is_bad"))
-        placed = accepted.select(*READING, *PLACE, "header_id")
-        by_broadcast, by_shuffle = (
-            good_lines.join(files, list(READING)).where(F.col("line_id") != F.col("header_id"))
-            for files in (F.broadcast(placed), placed)
-        )
+        placed = accepted.select(*READING, *PLACE, "header_id", field_places().alias("places"))
+        by_broadcast = _good_fields(stage.lines.join(F.broadcast(placed), list(READING)))
+
+        def lines_of(target: Row, source_table: str) -> DataFrame:
+            in_target, in_source = f"target = {sql_text(target.target)}", stage.holds(source_table)
+            if target.files <= self.files_per_wave:
+                return by_broadcast.where(f"{in_target} AND {in_source}")
+            return _good_fields(look_up(stage.lines.where(in_source), placed.where(in_target), READING))
 
         def write(target: Row) -> None:
             table = self._table(target.target, target.sources)
-            is_own = f"target = {sql_text(target.target)}"
             if target.has_empty_file and self.mode == "replace" and table.exists():
-                table.clear(_empty_partitions(accepted.where(is_own)))
+                table.clear(_empty_partitions(accepted.where(F.col("target") == target.target)))
             if target.rows:
-                lines = by_broadcast if target.files <= self.files_per_wave else by_shuffle
                 parts = [
-                    _as_rows(lines.where(f"{is_own} AND {stage.holds(name)}"), declared, table)
+                    _as_rows(lines_of(target, name), declared, table)
                     for name, declared in target.sources
                 ]
                 tasks = 1 + target.files // _FILES_PER_TASK + target.rows // _ROWS_PER_TASK
@@ -247,6 +249,16 @@ def _empty_partitions(files: DataFrame) -> DataFrame:
     return rows.where(F.col("rows") == 0).drop("rows")
 
 
+def _good_fields(lines: DataFrame) -> DataFrame:
+    """Of lines joined with their files, the good ones, split into ``fields`` as declared."""
+    in_declared_order = F.transform("places", lambda place: F.get("fields", place))
+    return (
+        lines.where("is_data AND NOT is_bad AND line_id != header_id")
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", F.coalesce(in_declared_order, "fields"))
+    )
+
+
 def _as_rows(lines: DataFrame, declared: Sequence[Row], table: PublishedTable) -> DataFrame:
     """Spread the ``fields`` of staged lines over the columns of ``table``."""
     places = {column.lower(): place for place, column in enumerate(as_columns(declared))}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators import registration
-from quayside.operators.ledger import as_ready_loads, last_id
+from quayside.operators.ledger import as_ready_loads
 from quayside.operators.ordered import row_count, running
 from quayside.operators.registration import ERRORS, QUEUED, Rules
 from quayside.schemas import LEDGER, REGISTRY, Table
@@ -27,7 +27,12 @@ ARRIVALS = Table(
         "outcome": "string",
         "is_error": "boolean",
         "load_id": "bigint",
+        "table_id": "bigint",
+        "is_cdc": "boolean",
         "is_marker": "boolean",
+        "s3_modified": "timestamp_ntz",
+        "s3_size": "bigint",
+        "snapshot": "timestamp_ntz",
         "unread_body": "string",
     },
 )
@@ -59,7 +64,7 @@ def register_arrivals(
     """
     tables, ledger = state.read(REGISTRY), state.read(LEDGER)
     outcomes, loads = registration.register(events, listing, tables, ledger, rules)
-    last_load = last_id(ledger)
+    last_load = state.highest_stored(LEDGER, "id")
     outcomes = outcomes.withColumns(
         {"load_id": F.col("load_no") + last_load, "is_error": F.col("outcome").isin(*ERRORS)}
     )
@@ -75,7 +80,7 @@ def register_arrivals(
     )
     if any(errors.get.values()):
         log.error("events that could not be registered: %s", errors.get)
-    return outcomes
+    return state.last_inserted(ARRIVALS)
 
 
 def advance_registry(
@@ -90,12 +95,18 @@ def advance_registry(
 
 
 def backfill(state: StateStore, listing: DataFrame, now: datetime) -> DataFrame:
-    """Register the listed versions that the ledger lacks, and return their stored rows."""
-    ledger = state.read(LEDGER)
-    loads = registration.unregistered_versions(listing, state.read(REGISTRY), ledger)
-    last_load = last_id(ledger)
-    state.commit(insert={LEDGER: as_ready_loads(loads, last_load, now)})
-    return state.read(LEDGER).where(F.col("id") > last_load)
+    """Register the listed versions that the ledger lacks, and return their stored rows.
+
+    A marker among them moves its table's snapshot too, but only forwards.
+    """
+    tables = state.read(REGISTRY)
+    loads = checkpointed(registration.unregistered_versions(listing, tables, state.read(LEDGER)))
+    newer = loads.where(F.col("s3_modified") > F.col("table_snapshot"))
+    state.commit(
+        insert={LEDGER: as_ready_loads(loads, state.highest_stored(LEDGER, "id"), now)},
+        replace={REGISTRY: registration.advance_snapshots(tables, newer, now, order="s3_modified")},
+    )
+    return state.last_inserted(LEDGER)
 
 
 def enqueue_messages(
@@ -117,5 +128,5 @@ def enqueue_messages(
         F.lit(0).alias("s3_size"),
     )
     numbered = running(queued, [], ["arrival_seq"], load_no=row_count())
-    loads = as_ready_loads(numbered, last_id(state.read(LEDGER)), now)
+    loads = as_ready_loads(numbered, state.highest_stored(LEDGER, "id"), now)
     state.commit(insert={LEDGER: loads, MESSAGES: routed}, progress=progress)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import changes as cdc
 from quayside.operators.changes import DELETE, DELIVERY, RecordLayout
+from quayside.operators.joins import with_relevant
 from quayside.schemas import PARTITION, Table
 from quayside.session import local_frame
 from quayside.sources.catalog import CHANGE_COLUMNS
@@ -34,6 +35,13 @@ class Replica:
         )
         self._origin = Table(f"{name}_origin", {"snapshot": "string"})
 
+    def catch_up(self, full_loads: DataFrame, change_rows: DataFrame) -> None:
+        """Merge the changes, after starting over if a newer full load has been published."""
+        origin = self._started_from()
+        if origin is None or not full_loads.where(F.col("snapshot") > origin).isEmpty():
+            self.start_from(full_loads)
+        self.merge(change_rows)
+
     def start_from(self, full_loads: DataFrame) -> None:
         """Replace all records by those of the newest full load."""
         newest = cdc.latest_snapshot(full_loads)
@@ -48,7 +56,7 @@ class Replica:
         If the replica started from a full load, changes first delivered before it are skipped.
         """
         if self.state.has(self._origin):
-            is_newer = F.col("snapshot") >= self.state.read(self._origin).first().snapshot
+            is_newer = F.col("snapshot") >= self._started_from()
             changes = cdc.distinct_changes(change_rows, self.layout).where(is_newer)
         else:
             changes = cdc.usable_changes(change_rows, self.layout)
@@ -72,6 +80,9 @@ class Replica:
         present = self.records().where(~F.col("is_deleted"))
         return present.select(self.layout.key, *self.layout.values, "last_seq")
 
+    def _started_from(self) -> str | None:
+        return self.state.read(self._origin).first()[0] if self.state.has(self._origin) else None
+
     def _faulty(self, change_rows: DataFrame) -> DataFrame:
         checked = change_rows.withColumn("fault", cdc.change_fault(self.layout))
         return checked.where(F.col("fault").isNotNull()).groupBy(*checked.columns).count()
@@ -83,11 +94,11 @@ class Replica:
     def _winners(self, changes: DataFrame) -> DataFrame:
         """Per record, the deciding one of ``changes`` if it beats what is stored."""
         key, offered, stored = self.layout.key, F.col("offered"), F.col("stored")
+        offers = changes.groupBy(key).agg(F.min(self._rank()).alias("offered"))
         held = self.state.read(self.table).where(F.col("seq_number").isNotNull())
+        offers, held = with_relevant(offers, [key], held)
         return (
-            changes.groupBy(key)
-            .agg(F.min(self._rank()).alias("offered"))
-            .join(held.select(key, self._rank().alias("stored")), key, "left")
+            offers.join(held.select(key, self._rank().alias("stored")), key, "left")
             .where(stored.isNull() | (offered < stored))
             .select(key, (-offered["age"]).alias("seq_number"), "offered.*")
         )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import sql_text
+from quayside.operators.evolution import columns_in_file_order
 from quayside.operators.joins import look_up
 from quayside.operators.validation import READING, check_scanned_lines, line_shape
 from quayside.sources.landing import read_lines, with_line_ids
@@ -19,6 +20,8 @@ from quayside.sources.landing import read_lines, with_line_ids
 FILES_PER_WAVE = 100_000
 
 _BYTES_PER_SHARD = 16 * 2**20
+# Small row groups let the lines of one long file be published by many tasks.
+_STAGE_OPTIONS = {"parquet.block.size": str(4 * 2**20), **storage.NO_SUCCESS_FILE}
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ def stage_files(
     for number, scanned in enumerate(_scans(files, root, scratch, waves, named_lines)):
         checked = check_scanned_lines(scanned)
         checked = checked.withColumn("shard", F.expr(_shard("source_table", shards)))
-        checked.write.partitionBy("shard").parquet(storage.join(folder, f"scan={number}"))
+        writer = checked.write.options(**_STAGE_OPTIONS).partitionBy("shard")
+        writer.parquet(storage.join(folder, f"scan={number}"))
     reader = files.sparkSession.read.schema(checked.schema)
     return Stage(reader.parquet(storage.literal_path(folder)), shards)
 
@@ -76,16 +80,6 @@ def _scans(
 
 
 def _layouts(files: DataFrame) -> DataFrame:
-    """The shape of each file's lines, and the ``picks`` that put its fields in declared order."""
-    declared, names = F.col("declared"), F.col("field_names")
-
-    def place_in(known: Column, name: Column) -> Column:
-        return F.array_position(known, name).cast("int") - 1
-
-    own_order = F.transform(names, lambda name: F.get(declared, place_in(declared["name"], name)))
-    picks = F.transform(declared["name"], lambda name: place_in(names, name))
-    layout = {
-        **line_shape(F.coalesce(own_order, declared)),
-        "picks": F.when(names.isNotNull(), picks),
-    }
-    return files.withColumns(layout).select(*READING, *layout).dropDuplicates(list(READING))
+    """The shape that each file's lines should have."""
+    shape = line_shape(columns_in_file_order())
+    return files.withColumns(shape).select(*READING, *shape).dropDuplicates(list(READING))

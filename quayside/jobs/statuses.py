@@ -20,13 +20,13 @@ from quayside.operators.runs import (
 )
 from quayside.schemas import FAILED, INGESTING, LEDGER, RUNNING, RUNS, SUCCEEDED
 from quayside.sources.state import StateStore
-from quayside.workspace import checkpointed, materialize
+from quayside.workspace import checkpointed
 
 RUN_TIMEOUT = timedelta(hours=48)
 
 
 def _store_changed(state: StateStore, loads: DataFrame) -> DataFrame:
-    loads = materialize(loads)
+    loads = checkpointed(loads)
     state.commit(upsert={LEDGER: loads.where(F.col("status") != F.col("old_status"))})
     return loads
 
@@ -75,6 +75,6 @@ def tidy(state: StateStore, now: datetime) -> None:
 
     Ready loads are not closed here: a requeued one would fall back to its last run's failure.
     """
-    abandon_runs(state, now)
-    close_runs(state, now, unfinished=(INGESTING,))
-    requeue(state, now)
+    state.transact(abandon_runs, now)
+    state.transact(close_runs, now, (INGESTING,))
+    state.transact(requeue, now)

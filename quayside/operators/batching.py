@@ -18,17 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quayside.operators.ordered import RANGE, in_ranges
-from quayside.session import shuffle_partitions
-from quayside.workspace import measured
+from quayside.operators.ordered import RANGE, Ranges, in_ranges
 
 BYTE_LIMIT = 100_000_000
 
-_PLACE = "_place"
 _ANY_NEED = np.iinfo(np.int64).max
 _NUMBERS = ("batch_id", "position", "running_bytes")
 
@@ -119,32 +116,21 @@ def _extended(table: pa.Table, names: Sequence[str], columns) -> pa.Table:
     return table
 
 
-def assign_batches(
-    loads: DataFrame,
-    size: str,
-    order: Sequence[str],
-    byte_limit: int = BYTE_LIMIT,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``batch_id``, ``position`` (both from 0) and ``running_bytes`` to every load.
+def _in_order(table: pa.Table, order: Sequence[str]) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in order])
 
-    Each ``by`` group is a queue of its own, whose remainder is its last batch. ``order`` must tell
-    a queue's loads apart, and ``size`` must not be null.
-    """
-    if byte_limit <= 0:
-        raise ValueError(f"byte_limit must be positive, not {byte_limit}")
+
+def _starts(
+    ranges: Ranges, size: str, order: Sequence[str], limit: int, by: Sequence[str]
+) -> DataFrame:
+    """The ``Start`` of every range in each queue that is cut: a few rows per range in all."""
     stretch = [RANGE, *by]
-    queue, found = measured(
-        in_ranges(loads, [*by, *order])
-        .sortWithinPartitions(*by, *order)
-        .withColumn(_PLACE, F.monotonically_increasing_id()),
-        negative_bytes=F.sum(F.least(size, F.lit(0))),
-    )
+    loads = ranges.hot_rows.select(*dict.fromkeys([*stretch, *order, size]))
     # Negative sizes can leave an open batch further from closing than an empty one.
-    greatest_need = byte_limit - (found["negative_bytes"] or 0)
+    greatest_need = limit - (loads.where(F.col(size) < 0).agg(F.sum(size)).first()[0] or 0)
 
     def summarize(part: pa.Table) -> pa.Table:
-        endings = possible_endings(part.sort_by(_PLACE)[size].to_numpy(), byte_limit, greatest_need)
+        endings = possible_endings(_in_order(part, order)[size].to_numpy(), limit, greatest_need)
         labels = part.select(stretch).take([0] * len(endings))
         return _extended(labels, Ending._fields, zip(*endings))
 
@@ -154,27 +140,45 @@ def assign_batches(
         values = np.column_stack([endings[name].to_numpy() for name in Ending._fields])
         starts = [Start()]
         for own in np.split(values, firsts[1:])[:-1]:
-            starts.append(next_start(starts[-1], [Ending(*row) for row in own], byte_limit))
+            starts.append(next_start(starts[-1], [Ending(*row) for row in own], limit))
         return _extended(endings.select(stretch).take(firsts), Start._fields, zip(*starts))
 
-    def number(part: pa.Table, starts: pa.Table) -> pa.Table:
-        part = part.sort_by(_PLACE)
-        start = Start(*(starts[name][0].as_py() for name in Start._fields))
-        return _extended(part, _NUMBERS, number_range(part[size].to_numpy(), byte_limit, start))
-
-    def by_stretch(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shuffle_partitions(rows.sparkSession), RANGE).groupBy(*stretch)
-
-    labels = queue.select(*stretch)
-    starts = (
-        by_stretch(queue.select(*stretch, _PLACE, size))
+    labels = loads.select(*stretch)
+    return (
+        ranges.gather(loads)
+        .groupBy(*stretch)
         .applyInArrow(summarize, _with_longs(labels, Ending._fields))
         .groupBy(*by)
         .applyInArrow(chain, _with_longs(labels, Start._fields))
     )
-    return (
-        by_stretch(queue)
-        .cogroup(by_stretch(starts))
-        .applyInArrow(number, _with_longs(queue, _NUMBERS))
-        .drop(RANGE, _PLACE)
-    )
+
+
+def assign_batches(
+    loads: DataFrame,
+    size: str,
+    order: Sequence[str],
+    byte_limit: int = BYTE_LIMIT,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``batch_id``, ``position`` (both from 0) and ``running_bytes`` to every load.
+
+    Each ``by`` group is a queue of its own, whose remainder is its last batch. ``order`` must tell
+    a queue's loads apart, and neither it nor ``size`` may be null.
+    """
+    if byte_limit <= 0:
+        raise ValueError(f"byte_limit must be positive, not {byte_limit}")
+    ranges = in_ranges(loads, by, order)
+    stretch, queue = [RANGE, *by], ranges.gather(ranges.rows)
+    if ranges.hot_rows is not None:
+        starts = _starts(ranges, size, order, byte_limit, by).select(F.struct("*").alias("_start"))
+        same_stretch = [F.col(name).eqNullSafe(F.col("_start")[name]) for name in stretch]
+        queue = queue.join(F.broadcast(starts), same_stretch, "left")
+    kept = loads.columns
+
+    def number(part: pa.Table) -> pa.Table:
+        given = part["_start"][0].as_py() if "_start" in part.column_names else None
+        start = Start(*map(given.get, Start._fields)) if given else Start()
+        part = _in_order(part.select(kept), order)
+        return _extended(part, _NUMBERS, number_range(part[size].to_numpy(), byte_limit, start))
+
+    return queue.groupBy(*stretch).applyInArrow(number, _with_longs(loads, _NUMBERS))

@@ -103,27 +103,23 @@ def order_violations(
     """The inserts of present records, and the updates and deletes of absent ones."""
     record = ["snapshot", layout.key]
     oper, previous = F.col("oper"), F.col("previous")
-    changes = running(
-        distinct_changes(change_rows, layout).select(*record, "seq_number", "identifier", "oper"),
-        by=record,
-        order=["seq_number"],
-        previous=nearest(F.struct("seq_number", "oper")).before(),
+    changes = distinct_changes(change_rows, layout)
+    # A record of the full load counts as an insert without a number, which sorts first.
+    loaded = full_loads.select(*record, F.lit(INSERT).alias("oper")).distinct()
+    steps = changes.select(*record, "seq_number", "identifier", "oper").unionByName(
+        loaded, allowMissingColumns=True
     )
-    # Only a record's first change looks at the full load, which keeps hot records out of the join.
-    loaded = full_loads.select(*record, F.lit(True).alias("is_present")).distinct()
-    firsts = changes.where(previous.isNull()).join(loaded, record, "left").fillna(False)
-    others = changes.where(previous.isNotNull())
-    others = others.withColumn("is_present", previous["oper"] != DELETE)
+    step_before = nearest(F.struct("seq_number", "oper")).before()
 
-    is_present = F.col("is_present")
+    is_present = F.coalesce(previous["oper"] != DELETE, F.lit(False))
     violation = (
         F.when(is_present & (oper == INSERT), "insert_of_present")
         .when(~is_present & (oper == UPDATE), "update_of_absent")
         .when(~is_present & (oper == DELETE), "delete_of_absent")
     )
     return (
-        firsts.unionByName(others)
-        .where(violation.isNotNull())
+        running(steps, record, ["seq_number"], previous=step_before)
+        .where(F.col("seq_number").isNotNull() & violation.isNotNull())
         .select(
             layout.key,
             "seq_number",

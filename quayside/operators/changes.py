@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import or_zero
 from quayside.functions.times import SNAPSHOT_FORMAT, strict_time, time_literal
 from quayside.operators.joins import look_up
-from quayside.operators.ordered import in_ranges, nearest, running
+from quayside.operators.ordered import nearest, running
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -64,9 +64,10 @@ def usable_changes(change_rows: DataFrame, layout: RecordLayout) -> DataFrame:
 
 def distinct_changes(change_rows: DataFrame, layout: RecordLayout) -> DataFrame:
     """One row per key and ``seq_number``; its earliest delivery stands for a change."""
+    # This aggregate sorts, and files already come nearly in the order of their numbers.
     return (
         usable_changes(change_rows, layout)
-        .groupBy(layout.key, "seq_number")
+        .groupBy("seq_number", layout.key)
         .agg(F.min(F.struct(*DELIVERY, *layout.values)).alias("_change"))
         .select(layout.key, "seq_number", "_change.*")
     )
@@ -163,9 +164,7 @@ def record_history(change_rows: DataFrame, layout: RecordLayout) -> DataFrame:
         strict_time(F.col("timestamp")).alias("time"),
         F.when(F.col("oper") != DELETE, _candidate(layout)).alias("record"),
     )
-    steps = running(
-        in_ranges(steps, [*by, *order]), by, order, previous=nearest(F.struct(record)).before()
-    )
+    steps = running(steps, by, order, previous=nearest(F.struct(record)).before())
     turns = steps.where(~record.eqNullSafe(F.col("previous.record"))).drop("previous")
     turns = running(turns, by, order, closing=nearest(F.struct("seq_number", "time")).after())
     return turns.where(record.isNotNull()).select(

@@ -18,6 +18,11 @@ from quayside.operators.file_checks import with_comparable_names
 from quayside.schemas import CATALOG
 
 
+def _place_in(names: Column, name: Column) -> Column:
+    """The place of ``name`` from 0, or -1 if it is absent."""
+    return F.array_position(names, name).cast("int") - 1
+
+
 def resolve_layouts(files: DataFrame) -> DataFrame:
     """Add ``field_names``, the column for each field of a file with a ``header``.
 
@@ -28,7 +33,7 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
     declared_names = F.col("declared")["name"]
 
     def column_for(name: Column, place: Column) -> Column:
-        known = F.get(declared_names, F.array_position(expected, name).cast("int") - 1)
+        known = F.get(declared_names, _place_in(expected, name))
         is_gone = ~F.array_contains(found, F.get(expected, place))
         return F.coalesce(known, F.when(is_gone, F.get(declared_names, place)), name)
 
@@ -41,12 +46,25 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
     return with_comparable_names(files).withColumn("field_names", field_names)
 
 
+def columns_in_file_order() -> Column:
+    """A file's ``declared`` columns as its ``field_names`` select and order them."""
+    declared = F.col("declared")
+    own = F.transform("field_names", lambda name: F.get(declared, _place_in(declared["name"], name)))
+    return F.coalesce(own, declared)
+
+
+def field_places() -> Column:
+    """Where a file has each ``declared`` column; null if it has them all in that order."""
+    names = F.col("field_names")
+    places = F.transform(F.col("declared")["name"], lambda name: _place_in(names, name))
+    return F.when(names.isNotNull(), places)
+
+
 def column_changes(layouts: DataFrame) -> DataFrame:
     """Per column of each feed that changed, the files in which it was changed, by kind."""
     names, declared_names = F.col("field_names"), F.col("declared")["name"]
     name = F.col("column_name")
-    place = F.array_position(names, name).cast("int") - 1
-    declared_place = F.array_position(declared_names, name).cast("int") - 1
+    place, declared_place = _place_in(names, name), _place_in(declared_names, name)
     is_kept = (place >= 0) & (declared_place >= 0)
     is_renamed = is_kept & (F.get("found", place) != F.get("expected", declared_place))
     return (

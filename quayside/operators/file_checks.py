@@ -19,7 +19,7 @@ from quayside.functions.times import format_snapshot
 from quayside.operators.joins import look_up
 from quayside.operators.ordered import row_count, running
 from quayside.operators.routing import route_to_owner
-from quayside.operators.validation import check_lines, line_shape, name_bad_columns
+from quayside.operators.validation import BAD_LINE, check_lines, line_shape
 from quayside.sources.catalog import declared_schemas
 from quayside.workspace import checkpointed
 
@@ -67,7 +67,7 @@ def _checked_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> D
 def bad_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     """The data lines that do not fit their file's declared schema, with the reason."""
     checked = _checked_lines(lines, tables, catalog)
-    return name_bad_columns(checked.where(F.col("reason").isNotNull()), catalog)
+    return checked.where(F.col("reason").isNotNull()).select(*BAD_LINE)
 
 
 def with_comparable_names(files: DataFrame) -> DataFrame:
@@ -108,6 +108,7 @@ def profile_columns(lines: DataFrame, tables: DataFrame, catalog: DataFrame) ->
     values = (
         _checked_lines(lines, tables, catalog)
         .where(F.col("reason").isNull())
+        .withColumn("int_places", F.col("int_columns.place"))
         .select("source_table", "int_places", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy(
             "source_table",

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import shuffle_partitions
+from quayside.session import rows_per_task, shuffle_partitions
 from quayside.workspace import checkpointed, measured
 
 BROADCAST_LIMIT = "spark.quayside.broadcastBytes"
@@ -58,6 +58,19 @@ def look_up(
     return salted(rows, one_salt).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def with_relevant(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
+    """Store ``rows``, and return them followed by the ``tables`` that they are to be joined with.
+
+    A few rows, as in a micro-batch, narrow the tables down to their keys, so that a long history
+    is scanned but not shuffled.
+    """
+    rows, found = measured(rows, size=size_in_memory(rows.select(*on)))
+    if found["rows"] > rows_per_task(rows.sparkSession) or not fits_broadcast(rows, found["size"]):
+        return [rows, *tables]
+    keys = F.broadcast(rows.select(*on))
+    return [rows, *(table.join(keys, list(on), "left_semi") for table in tables)]
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than half a task's share of ``rows``, so fewer than two per task.
 

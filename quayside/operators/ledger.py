@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import time_literal
+from quayside.operators.joins import look_up
 from quayside.schemas import INGESTING, INGESTING_ERROR, LEDGER, READY
 
 
-def last_id(rows: DataFrame, column: str = "id") -> int:
-    """The greatest id in use, or 0 in an empty table."""
-    return rows.agg(F.max(column)).first()[0] or 0
-
-
 def stamp_audit(rows: DataFrame, now: datetime, is_update: bool) -> DataFrame:
     """An update resets ``modified``. An insert fills in it and ``created`` where they are unset."""
     moment = time_literal(now)
@@ -35,7 +31,7 @@ def as_ready_loads(loads: DataFrame, after_id: int, now: datetime) -> DataFrame:
 def with_statuses(ledger: DataFrame, statuses: DataFrame, now: datetime) -> DataFrame:
     """The ledger rows that change when each ``load_id``, named once, gets its ``status``."""
     wanted = statuses.select(F.col("load_id").alias("id"), F.col("status").alias("new_status"))
-    changed = ledger.join(wanted, "id").where(F.col("status") != F.col("new_status"))
+    changed = look_up(ledger, wanted, ["id"]).where(F.col("status") != F.col("new_status"))
     updated = changed.withColumn("status", F.col("new_status")).select(*LEDGER.columns)
     return stamp_audit(updated, now, is_update=True)
 

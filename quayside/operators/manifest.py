@@ -170,14 +170,9 @@ def keys_by_prefix(joined: DataFrame) -> DataFrame:
         by=["s3_prefix"],
         order=["s3_key", "id"],
         rank=row_count(),
-        rest=row_count().after(),
-    )
-    return placed.select(
-        "s3_prefix",
-        (F.col("rank") - 1).alias("position"),
-        "s3_key",
-        (F.col("rank") + or_zero("rest")).alias("key_count"),
+        key_count=row_count().overall(),
     )
+    return placed.select("s3_prefix", (F.col("rank") - 1).alias("position"), "s3_key", "key_count")
 
 
 def _json_string(text: str) -> Column:

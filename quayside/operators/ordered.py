@@ -1,25 +1,37 @@
 """Running totals, neighbours and percentiles over groups of any size.
 
 A window sends each group to one task, which fails when one table, key or record holds a large
-share of the rows. Here the rows are first cut into ranges of even size, so a large group spreads
-over many tasks. Windows run within each range, and what a group carries from one range into the
-next is joined on afterwards.
+share of the rows. Here a sample finds such hot groups, and their rows are cut into ranges of even
+size, one per task. Windows run within each range, and what a group carries from one range into the
+next is joined on afterwards. All other groups stay whole. The rows are shuffled once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import shuffle_partitions
-from quayside.workspace import materialize
+from quayside.session import rows_per_task, shuffle_partitions
+from quayside.workspace import measured
 
 RANGE = "_range"
 
+_MAX_ROWS_PER_RANGE = 5_000_000
+_SAMPLE_PER_RANGE = 200
+_MAX_SAMPLE = 1_000_000
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# The rows after a row are those before it in descending order, which Spark computes in one pass.
+_FRAME_END = {"through": 0, "before": -1, "after": -1, "overall": Window.unboundedFollowing}
+
+
+def _last_value(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -28,16 +40,38 @@ class Scan:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    includes_row: bool = True
-    backwards: bool = False
+    reach: Literal["through", "before", "after", "overall"] = "through"
 
     def before(self) -> Scan:
         """The same aggregate over the rows before this one."""
-        return replace(self, includes_row=False)
+        return replace(self, reach="before")
 
     def after(self) -> Scan:
         """The same aggregate over the rows after this one."""
-        return replace(self, includes_row=False, backwards=True)
+        return replace(self, reach="after")
+
+    def overall(self) -> Scan:
+        """The same aggregate over all of the group's rows."""
+        return replace(self, reach="overall", combine=F.coalesce)
+
+    def over(self, by: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window."""
+        direction = F.desc if self.reach == "after" else F.asc
+        window = Window.partitionBy(*by).orderBy(*map(direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, _FRAME_END[self.reach])
+        return self.aggregate(self.value).over(frame)
+
+    def subtotal(self, order: Sequence[str]) -> Column:
+        """What the rows of one range, taken in any order, pass on to the other ranges."""
+        if self.aggregate is not _last_value:
+            return self.aggregate(self.value)
+        outermost = F.min_by if self.reach == "after" else F.max_by
+        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+    def carry(self, subtotal: Column, by: Sequence[str]) -> Column:
+        """What a range receives from the subtotals of its group."""
+        reach = "before" if self.reach == "through" else self.reach
+        return replace(self, value=subtotal, reach=reach).over(by, [RANGE])
 
 
 def total(value: Column) -> Scan:
@@ -54,88 +88,102 @@ def highest(value: Column) -> Scan:
 
 def nearest(value: Column) -> Scan:
     """The closest value that is not null."""
-    return Scan(value, partial(F.last, ignorenulls=True), lambda far, near: F.coalesce(near, far))
-
-
-def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the column ``RANGE``, which rises with ``keys`` and cuts the rows into even parts."""
-    return rows.repartitionByRange(*keys).withColumn(RANGE, F.spark_partition_id())
+    return Scan(value, _last_value, lambda far, near: F.coalesce(near, far))
 
 
-def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add one column per scan, computed over each ``by`` group in ascending ``order``.
+@dataclass(frozen=True)
+class Ranges:
+    """Stored ``rows`` with the column ``RANGE``, from 0, which never falls along a group's order.
 
-    A scan that covers no rows is null. ``order`` should tell a group's rows apart, since tied rows
-    share a range. Rows that went through ``in_ranges`` keep their ranges, which saves a shuffle
-    when one pass builds on another.
+    ``hot_rows`` are those of the groups that are cut into several ranges; None if no group is.
+    There are at most four such groups per range, however large the data is.
     """
-    ranged = rows if RANGE in rows.columns else in_ranges(rows, [*by, *order])
-    directions: dict[bool, dict[str, Scan]] = {}
-    for name, scan in scans.items():
-        directions.setdefault(scan.backwards, {})[name] = scan
-
-    within_range = {}
-    for backwards, chosen in directions.items():
-        window = _window([RANGE, *by], order, backwards)
-        within_range[_end_flag(backwards)] = F.lead(F.lit(False), 1, True).over(window)
-        for name, scan in chosen.items():
-            frame = window.rowsBetween(Window.unboundedPreceding, 0 if scan.includes_row else -1)
-            within_range[name] = scan.aggregate(scan.value).over(frame)
-    ranges = Observation()
-    result = local = materialize(
-        ranged.repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
-        .withColumns(within_range)
-        .observe(ranges, F.max(RANGE).alias("last"))
+
+    rows: DataFrame
+    count: int
+    hot_rows: DataFrame | None = None
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Give each range of ``rows`` a task of its own."""
+        return rows.repartitionById(self.count, RANGE) if self.count > 1 else rows
+
+
+def in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ranges:
+    """Store ``rows`` and deal them into ranges of even size, cutting hot groups along ``order``."""
+    rows, found = measured(rows)
+    spark, size = rows.sparkSession, found["rows"]
+    worthwhile = min(math.ceil(size / rows_per_task(spark)), shuffle_partitions(spark))
+    count = max(worthwhile, math.ceil(size / _MAX_ROWS_PER_RANGE))
+    if count <= 1:
+        return Ranges(rows.coalesce(1).withColumn(RANGE, F.spark_partition_id()), 1)
+
+    # Groups that share a hash are merely dealt out together.
+    group = F.xxhash64(F.lit(0), *by)
+    key = F.struct(group.alias("_group"), *order)
+    whole = F.pmod(group, F.lit(count)).cast("int")
+    hot_groups, cuts = _sampled_cuts(rows.select(key.alias("key")), size, count)
+    if not hot_groups:
+        return Ranges(rows.withColumn(RANGE, whole), count)
+    is_hot = group.isin(hot_groups)
+    rows = rows.withColumn(RANGE, F.when(is_hot, _cuts_up_to(key, cuts, count)).otherwise(whole))
+    return Ranges(rows, count, rows.where(is_hot))
+
+
+def _sampled_cuts(keys: DataFrame, size: int, count: int) -> tuple[list[int], Column]:
+    """The groups with over a quarter of a range, and constant keys that cut them into ``count``."""
+    wanted = min(size, count * _SAMPLE_PER_RANGE, _MAX_SAMPLE)
+    hot = (
+        keys.sample(wanted / size, seed=0)
+        .repartition(1)
+        .groupBy("key._group")
+        .agg(F.collect_list("key").alias("keys"))
+        .where(F.size("keys") > wanted / count / 4)
+        .agg(
+            F.collect_list("_group").alias("groups"),
+            F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"),
+        )
     )
-    if ranges.get["last"]:
-        for backwards, chosen in directions.items():
-            result = _add_carry(result, _carries(local, by, chosen, backwards), by, chosen)
-    return result.select(*rows.columns, *scans)
+    cuts = f"transform(sequence(1L, {count - 1}), n -> get(keys, int(n * size(keys) div {count})))"
+    groups, text = hot.select("groups", F.to_json(F.expr(cuts), _EXACT_JSON)).first()
+    return groups, F.sort_array(F.from_json(F.lit(text), hot.schema["keys"].dataType, _EXACT_JSON))
 
 
-def _end_flag(backwards: bool) -> str:
-    return "_is_first" if backwards else "_is_last"
+def _cuts_up_to(key: Column, cuts: Column, count: int) -> Column:
+    """How many of fewer than ``count`` sorted ``cuts`` are at most ``key``, by bisection."""
+    steps = [2**power for power in reversed(range((count - 1).bit_length()))]
 
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
 
-def _window(by: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*map(F.desc if backwards else F.asc, order))
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _carries(
-    local: DataFrame, by: Sequence[str], scans: Mapping[str, Scan], backwards: bool
-) -> DataFrame:
-    """What enters each range from the ranges already passed.
+def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add one column per scan, computed over each ``by`` group in ascending ``order``.
 
-    Only the first and last group of a range can reach beyond it, so this has at most two rows per
-    shuffle partition, however large the data is.
+    A scan that covers no rows is null. ``order`` should tell a group's rows apart, since tied rows
+    share a range.
     """
-    subtotals = [
-        F.col(name) if scan.includes_row else scan.combine(F.col(name), scan.value).alias(name)
-        for name, scan in scans.items()
-    ]
-    stretch = F.struct(RANGE, *by, *subtotals)
-    edges = (
-        local.where(_end_flag(backwards))
-        .groupBy(RANGE)
-        .agg(F.array_distinct(F.array(F.min(stretch), F.max(stretch))).alias("edges"))
-        .select(F.inline("edges"))
-        .coalesce(1)
-    )
-    passed = _window(by, [RANGE], backwards).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [scan.aggregate(F.col(name)).over(passed).alias(name) for name, scan in scans.items()]
-    return edges.select(F.struct(RANGE, *by, *carried).alias("_carry"))
+    ranges = in_ranges(rows, by, order)
+    within_range = {name: scan.over([RANGE, *by], order) for name, scan in scans.items()}
+    result = ranges.gather(ranges.rows).withColumns(within_range)
+    if ranges.hot_rows is not None:
+        carries, carry = _carries(ranges.hot_rows, by, order, scans), F.col("_carry")
+        same_stretch = [F.col(name).eqNullSafe(carry[name]) for name in (RANGE, *by)]
+        result = result.join(F.broadcast(carries), same_stretch, "left").withColumns(
+            {name: scan.combine(carry[name], F.col(name)) for name, scan in scans.items()}
+        )
+    return result.drop(RANGE, "_carry")
 
 
-def _add_carry(
-    rows: DataFrame, carries: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]
+def _carries(
+    hot_rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    carry = F.col("_carry")
-    same_stretch = [F.col(name).eqNullSafe(carry[name]) for name in (RANGE, *by)]
-    return (
-        rows.join(F.broadcast(carries), same_stretch, "left")
-        .withColumns({name: scan.combine(carry[name], F.col(name)) for name, scan in scans.items()})
-        .drop("_carry")
-    )
+    """What each hot group carries into each of its ranges: a few rows per range in all."""
+    subtotals = (scan.subtotal(order).alias(name) for name, scan in scans.items())
+    carried = (scan.carry(F.col(name), by).alias(name) for name, scan in scans.items())
+    stretches = hot_rows.groupBy(RANGE, *by).agg(*subtotals)
+    return stretches.select(F.struct(RANGE, *by, *carried).alias("_carry"))
 
 
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -145,12 +193,11 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, **percents
     """
     copies = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
     counted = total(F.col("count"))
-    ranked = running(copies, by, [value], rank=counted, above=counted.after())
-    size = F.col("rank") + F.coalesce("above", F.lit(0))
+    ranked = running(copies, by, [value], rank=counted, size=counted.overall())
     return ranked.groupBy(*by).agg(
-        F.max("rank").alias("value_count"),
+        F.max("size").alias("value_count"),
         *(
-            F.min(F.when(F.col("rank") * 100 >= size * percent, F.col(value))).alias(name)
+            F.min(F.when(F.col("rank") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
     )

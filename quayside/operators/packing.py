@@ -72,7 +72,7 @@ def pack_batches(
     bins = merged.unionByName(bins.where(~is_light).withColumn("batch", F.col("bin")))
 
     opens_batch = (F.col("bin") == F.col("batch")).cast("int")
-    numbered = running(checkpointed(bins), ["table_id"], ["batch", "bin"], count=total(opens_batch))
+    numbered = running(bins, ["table_id"], ["batch", "bin"], count=total(opens_batch))
     return look_up(packed, numbered.select("bin", "count"), ["bin"]).select(
         "load_id",
         "table_id",

@@ -18,7 +18,7 @@ from quayside.functions.columns import once, or_zero
 from quayside.functions.keys import INCOMING, key_has_prefix
 from quayside.functions.messages import PUT_EVENTS, event_key, is_write_event, parse_notice
 from quayside.functions.times import time_literal
-from quayside.operators.joins import fits_broadcast, look_up, size_in_memory
+from quayside.operators.joins import look_up, with_relevant
 from quayside.operators.manifest import loads_with_tables, ready_loads
 from quayside.operators.ordered import nearest, running, total
 from quayside.operators.routing import (
@@ -29,7 +29,7 @@ from quayside.operators.routing import (
     route_to_owner,
 )
 from quayside.schemas import VERSION
-from quayside.workspace import measured
+from quayside.workspace import checkpointed
 
 REGISTERED = "registered"
 QUEUED = "queued"
@@ -85,16 +85,32 @@ def distinct_versions(listing: DataFrame) -> DataFrame:
     return listing.groupBy(*VERSION).agg(or_zero(F.max("s3_size")).alias("s3_size"))
 
 
-def attach_metadata(notices: DataFrame, listing: DataFrame) -> DataFrame:
-    """Give each notice the time and size of its key's latest version at ``received_at``, if any.
+def compared_versions(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Like ``distinct_versions``, with ``is_known``: whether the ledger has it in any status."""
+    is_load = F.col("is_load")
+    return (
+        listing.select(*VERSION, "s3_size", F.lit(False).alias("is_load"))
+        .union(ledger.select(*VERSION, F.lit(None), F.lit(True)))
+        .groupBy(*VERSION)
+        .agg(
+            or_zero(F.max("s3_size")).alias("s3_size"),
+            F.bool_or(is_load).alias("is_known"),
+            F.bool_or(~is_load).alias("is_listed"),
+        )
+        .where("is_listed")
+        .drop("is_listed")
+    )
 
-    Notices and versions are merged into one timeline per key. Joining them instead would pair
-    every notice of a much rewritten key with every one of its versions.
+
+def attach_metadata(notices: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each notice the columns of its key's latest version at ``received_at``, if any.
+
+    Notices and distinct versions are merged into one timeline per key. Joining them instead would
+    pair every notice of a much rewritten key with every one of its versions.
     """
-    writes = distinct_versions(listing).select(
-        "s3_key",
-        F.col("s3_modified").alias("received_at"),
-        F.struct("s3_modified", "s3_size").alias("_written"),
+    described = F.struct(*(name for name in versions.columns if name != "s3_key"))
+    writes = versions.select(
+        "s3_key", F.col("s3_modified").alias("received_at"), described.alias("_written")
     )
     # A write has no arrival_seq, so it sorts ahead of a notice received at the same instant.
     timeline = running(
@@ -106,40 +122,24 @@ def attach_metadata(notices: DataFrame, listing: DataFrame) -> DataFrame:
     return timeline.where(F.col("arrival_seq").isNotNull()).select(*notices.columns, "_version.*")
 
 
-def resolve_versions(notices: DataFrame, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store parsed ``notices``. Returns them, and the puts among them with their versions.
+def resolve_versions(
+    notices: DataFrame, listing: DataFrame, ledger: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Store parsed ``notices``. Returns them, and the puts with their ``compared_versions``."""
+    notices, listing, ledger = with_relevant(notices, ["s3_key"], listing, ledger)
+    return notices, attach_metadata(_puts(notices), compared_versions(listing, ledger))
 
-    A few notices, as in a micro-batch, first narrow the listing down to their keys.
-    """
-    notices, found = measured(notices, size=size_in_memory(notices.select("s3_key")))
-    puts = _puts(notices)
-    if fits_broadcast(puts, found["size"]):
-        listing = listing.join(F.broadcast(puts.select("s3_key")), "s3_key", "left_semi")
-    return notices, attach_metadata(puts, listing)
 
-
-def new_versions(versions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The versions that the ledger lacks, whatever the status of its loads."""
-    return versions.join(ledger.select(*VERSION).distinct(), list(VERSION), "left_anti")
-
-
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Each version that notices resolved to, once, with the ``arrival_seq`` of the first."""
+def new_loads(arrivals: DataFrame) -> DataFrame:
+    """Of resolved and routed notices, the first for each version that has a table but no load."""
+    version = [name for name in arrivals.columns if name not in ("arrival_seq", "received_at")]
     return (
-        arrivals.where(F.col("s3_modified").isNotNull())
-        .groupBy(*VERSION)
-        .agg(F.max("s3_size").alias("s3_size"), F.min("arrival_seq").alias("arrival_seq"))
+        arrivals.where(~F.col("is_known") & F.col("table_id").isNotNull())
+        .groupBy(*version)
+        .agg(F.min("arrival_seq").alias("arrival_seq"))
     )
 
 
-def new_loads(
-    arrivals: DataFrame, tables: DataFrame, ledger: DataFrame, rules: Rules = Rules()
-) -> DataFrame:
-    """The first arrival of each version that has a table and is not in the ledger, routed."""
-    routed = rules.route(new_versions(first_arrivals(arrivals), ledger), tables)
-    return routed.where(F.col("table_id").isNotNull())
-
-
 def stamp_snapshots(
     loads: DataFrame, order: Sequence[str], counted: Column | None = None
 ) -> DataFrame:
@@ -171,10 +171,10 @@ def register(
     has_no_key = F.col("s3_key").isNull()
     unread_body = F.when(has_no_key, F.col("body")).alias("unread_body")
     parsed = parse_notices(events, rules.event_names)
-    notices, arrivals = resolve_versions(
-        parsed.select("arrival_seq", "received_at", "s3_key", "is_put", unread_body), listing
-    )
-    loads = stamp_snapshots(new_loads(arrivals, tables, ledger, rules), ["arrival_seq"])
+    parsed = parsed.select("arrival_seq", "received_at", "s3_key", "is_put", unread_body)
+    notices, arrivals = resolve_versions(parsed, listing, ledger)
+    arrivals = checkpointed(rules.route(arrivals, tables).drop("name", "s3_prefix"))
+    loads = checkpointed(stamp_snapshots(new_loads(arrivals), ["arrival_seq"]))
 
     unused = notices.where(~F.col("is_put")).drop("is_put")
     unused = unused.withColumn("outcome", F.when(has_no_key, INVALID_EVENT).otherwise("ignored"))
@@ -185,24 +185,32 @@ def register(
     )
     details = ["load_no", "table_id", "is_cdc", "is_marker", "s3_modified", "s3_size", "snapshot"]
     handled = (
-        rules.route(arrivals, tables)
-        .select("arrival_seq", "received_at", "s3_key", refusal.alias("outcome"))
+        arrivals.select("arrival_seq", "received_at", "s3_key", refusal.alias("outcome"))
         .join(loads.select("arrival_seq", *details), "arrival_seq", "left")
         .withColumn("outcome", F.nvl2("load_no", F.lit(REGISTERED), "outcome"))
     )
     return Registration(handled.unionByName(unused, allowMissingColumns=True), loads)
 
 
+def _marker_keys(tables: DataFrame) -> DataFrame:
+    return active_tables(tables).select(
+        F.col("id").alias("table_id"), F.concat(F.lit(INCOMING), "snapshot_s3_key").alias("s3_key")
+    )
+
+
 def new_markers(
     events: DataFrame, listing: DataFrame, tables: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """Just the marker files among the loads that ``register`` would add."""
     notices = parse_notices(events).drop("body", "receipt_handle")
-    markers = route_to_owner(notices, tables).where("is_marker").select(*notices.columns)
-    return new_loads(resolve_versions(markers, listing)[1], tables, ledger)
+    named = look_up(notices, _marker_keys(tables), ["s3_key"], "left_semi")
+    arrivals = route_to_owner(resolve_versions(named, listing, ledger)[1], tables)
+    return new_loads(arrivals.where("is_marker"))
 
 
-def advance_snapshots(tables: DataFrame, loads: DataFrame, now: datetime) -> DataFrame:
+def advance_snapshots(
+    tables: DataFrame, loads: DataFrame, now: datetime, order: str = "arrival_seq"
+) -> DataFrame:
     """The registry with each snapshot set to the time of the table's last marker among ``loads``.
 
     Adds ``old_snapshot`` and the count ``new_markers``.
@@ -210,7 +218,7 @@ def advance_snapshots(tables: DataFrame, loads: DataFrame, now: datetime) -> Dat
     moves = (
         loads.where("is_marker")
         .groupBy(F.col("table_id").alias("id"))
-        .agg(F.count("*").alias("new_markers"), F.max_by("s3_modified", "arrival_seq").alias("_to"))
+        .agg(F.count("*").alias("new_markers"), F.max_by("s3_modified", order).alias("_to"))
     )
     changes = {
         "old_snapshot": F.col("snapshot"),
@@ -226,18 +234,16 @@ def unregistered_versions(listing: DataFrame, tables: DataFrame, ledger: DataFra
 
     With no order of arrival, a load's snapshot is the last marker written at or before it.
     """
-    missing = owned_objects(new_versions(distinct_versions(listing), ledger), tables)
-    marker_keys = active_tables(tables).select(
-        F.col("id").alias("table_id"), F.concat(F.lit(INCOMING), "snapshot_s3_key").alias("s3_key")
-    )
-    marker_writes = look_up(listing, marker_keys, ["s3_key"]).select("table_id", "s3_modified")
-    timeline = missing.withColumn("is_marker", F.lit(False)).unionByName(
-        marker_writes.distinct().withColumn("is_marker", F.lit(True)), allowMissingColumns=True
+    unknown = compared_versions(listing, ledger).where(~F.col("is_known")).drop("is_known")
+    missing = owned_objects(unknown, tables).drop("name", "s3_prefix")
+    markers = look_up(listing, _marker_keys(tables), ["s3_key"]).select("table_id", "s3_modified")
+    timeline = missing.unionByName(
+        markers.distinct().withColumn("is_marker", F.lit(True)), allowMissingColumns=True
     )
     # A marker's write has no s3_key here, so it sorts ahead of loads of the same second.
-    is_load = ~F.col("is_marker")
+    is_load = F.col("s3_key").isNotNull()
     stamped = stamp_snapshots(timeline, ["s3_modified", "s3_key"], counted=is_load)
-    return stamped.where(is_load).drop("is_marker")
+    return stamped.where(is_load)
 
 
 def preview(
@@ -249,7 +255,7 @@ def preview(
 ) -> DataFrame:
     """The loads that registration would ``insert``, and the ready ones already ``pending``."""
     notices = parse_notices(events, rules.event_names).drop("body", "receipt_handle")
-    inserts = new_loads(resolve_versions(notices, listing)[1], tables, ledger, rules)
+    inserts = new_loads(rules.route(resolve_versions(notices, listing, ledger)[1], tables))
     pending = loads_with_tables(ready_loads(ledger), tables)
     shown = ["table_id", "s3_prefix", "s3_key", "s3_modified", "s3_size"]
     return pending.select(

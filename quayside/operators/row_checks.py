@@ -25,15 +25,17 @@ def file_counts(rows: DataFrame, key: str) -> DataFrame:
 
 def duplicate_keys(full_loads: DataFrame, layout: RecordLayout) -> DataFrame:
     """The keys that a full load has more than once, and whether their rows conflict."""
+    record = ["snapshot", layout.key]
+    counts = full_loads.where(F.col(layout.key).isNotNull()).groupBy(*record).count()
+    # Few keys repeat, so only their rows are shuffled with their values.
     return (
-        full_loads.where(F.col(layout.key).isNotNull())
-        .groupBy("snapshot", layout.key)
+        look_up(full_loads, counts.where(F.col("count") > 1), record, "left_semi")
+        .groupBy(*record)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("identifier").alias("file_count"),
             F.count_distinct(F.struct(*layout.values)).alias("variant_count"),
         )
-        .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("variant_count") > 1)
     )
 

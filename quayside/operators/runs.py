@@ -191,8 +191,5 @@ def rerun_groups(runs: DataFrame) -> DataFrame:
     members = runs.join(roots, F.col("run_id") == F.col("node"), "left").select(
         "run_id", F.coalesce("root", "run_id").alias("group_id")
     )
-    ranked = running(
-        members, ["group_id"], ["run_id"], replay_order=row_count(), later=row_count().after()
-    )
-    group_size = F.col("replay_order") + or_zero("later")
-    return ranked.select("run_id", "group_id", group_size.alias("group_size"), "replay_order")
+    scans = {"group_size": row_count().overall(), "replay_order": row_count()}
+    return running(members, ["group_id"], ["run_id"], **scans)

@@ -2,97 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import once, or_zero
 from quayside.functions.csv_lines import is_blank, is_int_or_empty, split_fields
 from quayside.operators.joins import look_up
-from quayside.sources.catalog import declared_schemas
+from quayside.workspace import checkpointed
 
 # A file as read under one schema. The same key may be named under several.
 READING = ("source_table", "s3_key")
+BAD_LINE = ("s3_key", "line_no", "line", "source_table", "reason", "column_name")
 
 
 def line_shape(declared: Column) -> dict[str, Column]:
-    """The little that ``check_lines`` needs of a schema: its ``width`` and its ``int_places``."""
-    places = F.transform(declared, lambda column, place: F.when(column["is_int"], place))
-    return {"width": F.size(declared), "int_places": F.array_compact(places)}
+    """The little that ``check_lines`` needs of a schema: its ``width`` and its ``int_columns``."""
+
+    def if_int(column: Column, place: Column) -> Column:
+        return F.when(column["is_int"], F.struct(place.alias("place"), column["name"].alias("name")))
+
+    return {"width": F.size(declared), "int_columns": F.array_compact(F.transform(declared, if_int))}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Check each ``line`` against the columns of ``line_shape``.
 
     Adds ``fields``, and for a bad line its ``reason``: ``quoting``, ``too_few_fields``,
-    ``too_many_fields`` or ``bad_int``. The last comes with the first such ``bad_place``, from 0.
+    ``too_many_fields`` or ``bad_int``. The last comes with the first such ``column_name``.
     """
-    fields = F.col("fields")
+    fields, width = F.col("fields"), F.col("width")
     misshapen = (
         F.when(fields.isNull(), "quoting")
-        .when(F.size(fields) < F.col("width"), "too_few_fields")
-        .when(F.size(fields) > F.col("width"), "too_many_fields")
+        .when(F.size(fields) < width, "too_few_fields")
+        .when(F.size(fields) > width, "too_many_fields")
     )
-    bad_places = F.filter("int_places", lambda place: ~is_int_or_empty(F.get(fields, place)))
+    bad_ints = F.filter("int_columns", lambda column: ~is_int_or_empty(fields[column["place"]]))
     return (
         lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumn("bad_place", F.when(F.size(fields) == F.col("width"), F.get(bad_places, 0)))
-        .withColumn("reason", once(F.nvl2("bad_place", F.lit("bad_int"), misshapen)))
-    )
-
-
-def name_bad_columns(bad_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Describe bad lines for the quarantine, with a ``column_name`` for their ``bad_place``."""
-    name = F.get("declared", F.col("bad_place"))["name"]
-    return look_up(bad_lines, declared_schemas(catalog), ["source_table"]).select(
-        "s3_key", "line_no", "line", "source_table", "reason", name.alias("column_name")
+        .withColumn("column_name", F.when(F.size(fields) == width, F.get(bad_ints, 0)["name"]))
+        .withColumn("reason", once(F.nvl2("column_name", F.lit("bad_int"), misshapen)))
     )
 
 
 def check_scanned_lines(lines: DataFrame) -> DataFrame:
-    """Check lines as a scan delivers them, before it is known which of them are headers.
-
-    A good line keeps only its ``fields``, a bad one only its text and reason, and a blank one
-    neither. Where ``picks`` is set, fields are taken from those places (from 0) in that order.
-    """
+    """Check lines as a scan delivers them, before it is known which of them are headers."""
     is_data = ~is_blank(F.col("line"))
-    is_bad = is_data & F.col("reason").isNotNull()
-    fields = F.coalesce(F.transform("picks", lambda place: F.get("fields", place)), "fields")
-    bad_place = F.coalesce(F.array_position("picks", F.col("bad_place")) - 1, "bad_place")
-    fault = F.struct("line", "reason", bad_place.cast("int").alias("bad_place"))
-    return check_lines(lines).select(
-        *READING,
-        "split_start",
-        "line_id",
-        F.when(is_data & ~is_bad, fields).alias("fields"),
-        F.when(is_bad, fault).alias("fault"),
-        is_data.alias("is_data"),
-        is_bad.alias("is_bad"),
-    )
+    flags = {"is_data": is_data, "is_bad": is_data & F.col("reason").isNotNull()}
+    kept = [*READING, "split_start", "line_id", "line", "reason", "column_name"]
+    return check_lines(lines).select(*kept).withColumns(flags)
 
 
 def summarize_splits(checked: DataFrame) -> DataFrame:
-    """One row per split of each scanned file, leaving the file's header out of the counts.
-
-    ``line_id`` plus ``line_offset`` is a line's number in its file, from 1.
-    """
+    """One row per split of each scanned file. Only ``lines`` counts the file's header."""
     opens_file = F.col("split_start") == 0
 
     def without_header(flag: str) -> Column:
         return F.count_if(flag) - (opens_file & F.min_by(flag, "line_id")).cast("int")
 
-    splits = checked.groupBy(*READING, "split_start").agg(
+    return checked.groupBy(*READING, "split_start").agg(
         F.min("line_id").alias("first_id"),
         F.count("*").alias("lines"),
         without_header("is_data").alias("data_lines"),
         without_header("is_bad").alias("bad_lines"),
     )
-    earlier_splits = (
-        Window.partitionBy(*READING)
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = or_zero(F.sum("lines").over(earlier_splits))
-    return splits.withColumn("line_offset", lines_before + 1 - F.col("first_id"))
 
 
 def summarize_files(splits: DataFrame) -> DataFrame:
@@ -104,9 +78,33 @@ def summarize_files(splits: DataFrame) -> DataFrame:
     )
 
 
-def numbered_faults(checked: DataFrame, splits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The bad lines of scanned files, with their ``line_no`` and ``column_name``."""
-    line_no = F.col("line_id") + F.col("line_offset")
-    faults = checked.where("is_bad").join(splits.where("bad_lines > 0"), [*READING, "split_start"])
-    faults = faults.where(line_no > 1).select(*READING, line_no.alias("line_no"), "fault.*")
-    return name_bad_columns(faults, catalog)
+def _with_line_offsets(splits: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Add ``line_offset``, which turns a split's ``line_id`` into a number in its file, from 1."""
+    earlier_splits = (
+        Window.partitionBy(*file).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    lines_before = or_zero(F.sum("lines").over(earlier_splits))
+    return splits.withColumn("line_offset", lines_before + 1 - F.col("first_id"))
+
+
+def numbered_faults(checked: DataFrame, splits: DataFrame) -> DataFrame:
+    """The bad lines of scanned files, each with its ``line_no``."""
+    faulty_splits = _with_line_offsets(splits, READING).where("bad_lines > 0")
+    return (
+        checked.where("is_bad")
+        .join(faulty_splits, [*READING, "split_start"])
+        .withColumn("line_no", F.col("line_id") + F.col("line_offset"))
+        .where("line_no > 1")
+        .select(*BAD_LINE)
+    )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give scanned lines their ``line_no``, without sorting them."""
+    split = ["s3_key", "split_start"]
+    lines = checkpointed(scanned)
+    splits = lines.groupBy(*split).agg(
+        F.min("line_id").alias("first_id"), F.count("*").alias("lines")
+    )
+    placed = look_up(lines, _with_line_offsets(splits, ["s3_key"]), split)
+    return placed.selectExpr("s3_key", "line_id + line_offset AS line_no", "line")

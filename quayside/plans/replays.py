@@ -29,7 +29,7 @@ from quayside.schemas import CATALOG, EVENTS, LEDGER, LINES, LISTING, PARTITION,
 from quayside.sources.state import StateStore
 from quayside.sources.text_files import write_text_files
 from quayside.streaming import announcements, arrivals, service
-from quayside.streaming.replay import PIECES, Recording, piece_number, replay
+from quayside.streaming.replay import PIECES, Recording, pieces_in_no_order, replay
 from quayside.workspace import scratch_path
 
 
@@ -42,7 +42,7 @@ def _replay(export: Export, job, *recordings: Recording, **arguments) -> StateSt
 
 
 def _events(export: Export) -> Recording:
-    return Recording(export[EVENTS], F.col("arrival_seq"))
+    return Recording.in_order(export[EVENTS], "arrival_seq")
 
 
 def _register(export: Export, publisher: Publisher | None = None) -> StateStore:
@@ -50,7 +50,7 @@ def _register(export: Export, publisher: Publisher | None = None) -> StateStore:
         export,
         service.register_continuously,
         _events(export),
-        listing=lambda: export[LISTING],
+        listing=lambda _: export[LISTING],
         publisher=publisher,
     )
 
@@ -81,7 +81,7 @@ def drain_queue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dispatch_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Dispatch loads as they enter the ledger, and tell each one's poll and batch."""
     export = Export(spark, folder)
-    loads = Recording(export[LEDGER], F.col("id"))
+    loads = Recording.in_order(export[LEDGER], "id")
     state = _replay(export, service.dispatch_continuously, loads, env=JOB_ENV)
     return state.read(DISPATCHES).drop("run_id")
 
@@ -95,9 +95,8 @@ def stream_publish_changes(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = partial(EXPORT_TIME.strftime, SNAPSHOT_FORMAT)
 
     lines = export[LINES].where(key_has_prefix("s3_key", feed.folder))
-    wave = piece_number(lines.select("s3_key").distinct(), F.hash("s3_key"))
-    for number in range(PIECES):
-        write_text_files(lines.where(wave == number), root)
+    for wave in range(PIECES):
+        write_text_files(lines.where(pieces_in_no_order("s3_key") == wave), root)
         service.publish_continuously(publisher, feed, snapshot, options).awaitTermination()
 
     return (
@@ -116,7 +115,7 @@ def stream_publish_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a replica from change files that come in no particular order, and return it."""
     export, name = Export(spark, folder), SAMPLE_FEED.name
-    change_rows = Recording(export[SAMPLE_CHANGES], F.hash(*PARTITION))
+    change_rows = Recording(export[SAMPLE_CHANGES], pieces_in_no_order(*PARTITION))
     state = _replay(export, service.replicate_continuously, change_rows, name=name, layout=SAMPLE)
     return Replica(state, name, SAMPLE).records()
 
@@ -145,8 +144,8 @@ def stream_unannounced_writes(spark: SparkSession, folder: str) -> DataFrame:
     state = _replay(
         export,
         announcements.watch_announcements,
-        Recording(export[LISTING], F.col("s3_modified")),
-        Recording(export[EVENTS], F.col("received_at")),
+        Recording.in_order(export[LISTING], "s3_modified"),
+        Recording.in_order(export[EVENTS], "received_at"),
     )
     announcements.judge_remaining(state)
     return state.read(announcements.ALERTS)

@@ -20,8 +20,8 @@ def filter_put_events(spark: SparkSession, folder: str) -> DataFrame:
 def attach_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The version that each put notice found when it was received; null for a missing object."""
     export = Export(spark, folder)
-    notices = registration.parse_notices(export[EVENTS]).drop("body", "receipt_handle")
-    return registration.resolve_versions(notices, export[LISTING])[1]
+    versions = registration.distinct_versions(export[LISTING])
+    return registration.attach_metadata(filter_put_events(spark, folder), versions)
 
 
 def route_by_directory(spark: SparkSession, folder: str) -> DataFrame:

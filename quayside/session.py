@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,15 +17,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A micro-batch runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Listing starts a task per path, which pays only for long lists.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark remove the checkpoints of earlier micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8
 
+ROWS_PER_TASK = "spark.quayside.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 100_000
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -35,6 +40,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows it takes to be worth a task of their own."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """Suit the session to many small files for a while. Settings that the user made are kept."""
+    suited = {
+        # Otherwise listing starts a task for every path.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        # Otherwise each small file counts as 4 MB, and the large ones among them are hardly split.
+        "spark.sql.files.openCostInBytes": 256 * 2**10,
+        # Rows come file by file, so a task that holds few files need not sort them to write them.
+        "spark.sql.maxConcurrentOutputFileWriters": 16,
+    }
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, suited[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few given rows, which Spark can size and scan without a Python worker."""
     schema = StructType.fromDDL(ddl)
@@ -42,6 +75,25 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def spread_requests(rows: DataFrame) -> DataFrame:
+    """Deal rows that each stand for a request to storage over all cores.
+
+    They are so few bytes that adaptive execution would give them all to one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.xxhash64(*rows.columns))
+
+
+def in_tasks(rows: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+    """Like ``foreachPartition`` over ``spread_requests``, but with the rows sent through Arrow."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        return iter(())
+
+    spread_requests(rows).mapInArrow(run, "unused int").collect()
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -17,8 +17,16 @@ from quayside.functions.keys import (
     TARGET_ENDING,
     key_has_prefix,
 )
-from quayside.sources.catalog import CHANGE_COLUMNS, Columns, catalog_of
+from quayside.schemas import CATALOG, REGISTRY
+from quayside.sources.catalog import (
+    CHANGE_COLUMNS,
+    Columns,
+    as_columns,
+    catalog_of,
+    declared_schemas,
+)
 from quayside.sources.published import PublishedTable
+from quayside.sources.state import StateStore
 from quayside.storage import join
 
 
@@ -75,3 +83,18 @@ class Feed:
             snapshot.alias("snapshot"),
             "s3_key",
         )
+
+
+def registered_feed(state: StateStore, name: str, is_cdc: bool = False) -> Feed:
+    """The full loads or the change files of the lowest live table with this name."""
+    is_named = (F.col("name") == name) & F.col("deleted").isNull()
+    table = state.read(REGISTRY).where(is_named).orderBy("id").first()
+    if not table:
+        raise LookupError(f"no live table is named {name}")
+    feed = Feed(name, table.s3_prefix, {})
+    feed = feed.changes() if is_cdc else feed
+    schemas = declared_schemas(state.read(CATALOG))
+    schema = schemas.where(F.col("source_table") == feed.source_table).first()
+    if not schema:
+        raise LookupError(f"the catalog does not declare {feed.source_table}")
+    return replace(feed, columns=as_columns(schema.declared))

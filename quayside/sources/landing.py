@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside import storage
 from quayside.functions.keys import is_plain_path, scanned_key
 from quayside.schemas import LISTING
-from quayside.session import local_frame
+from quayside.session import in_tasks, local_frame, many_files, spread_requests
 from quayside.storage import TaskFolder
 
 # A scanned line. Files are read in splits: ``split_start`` is the split's byte offset, and
@@ -60,21 +61,43 @@ def _open_folders(
             yield _entries(file_system.get_file_info(selector), top)
 
 
-def scan_objects(spark: SparkSession, root: str, fan_out_depth: int = 3) -> DataFrame:
-    """List the key, modification time and size of every file under ``root``.
+def scan_objects(
+    spark: SparkSession, root: str, folder: str = "", fan_out_depth: int = 3
+) -> DataFrame:
+    """List the key, modification time and size of every file in a folder of ``root``.
 
     Folders down to ``fan_out_depth`` are dealt out among the tasks. Unlike Spark's file index,
     the listing is never held in one place, and it includes empty files and hidden names.
     """
-    folder = TaskFolder.at(spark, root)
-    entries = local_frame(spark, [("", None, None, True)], _ENTRIES)
+    open_folders = partial(_open_folders, TaskFolder.at(spark, root))
+    entries = local_frame(spark, [(folder, None, None, True)], _ENTRIES)
     for _ in range(fan_out_depth):
-        entries = entries.mapInArrow(partial(_open_folders, folder, False), _ENTRIES)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "s3_key")
-    entries = entries.mapInArrow(partial(_open_folders, folder, True), _ENTRIES)
+        entries = spread_requests(entries.mapInArrow(partial(open_folders, False), _ENTRIES))
+    entries = entries.mapInArrow(partial(open_folders, True), _ENTRIES)
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
+def _find_files(
+    root: TaskFolder, file_system: arrow_fs.FileSystem, top: str, keys: pa.Array
+) -> dict[str, arrow_fs.FileInfo]:
+    asked = [key for key in keys.drop_null().unique().to_pylist() if root.can_hold(key)]
+    infos = file_system.get_file_info([top + key for key in asked])
+    return {key: info for key, info in zip(asked, infos, strict=True) if info.is_file}
+
+
+def look_up_objects(keys: DataFrame, root: str) -> DataFrame:
+    """Like ``scan_objects``, for just those values of ``s3_key`` that are files under ``root``."""
+    folder = TaskFolder.at(keys.sparkSession, root)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = folder.open()
+        for batch in batches:
+            yield _entries(_find_files(folder, file_system, top, batch["s3_key"]).values(), top)
+
+    asked = keys.select("s3_key").where(is_plain_path("s3_key")).distinct()
+    return spread_requests(asked).mapInArrow(look_up, _ENTRIES).drop("is_folder")
+
+
 def _is_damaged_archive(file_system: arrow_fs.FileSystem, path: str) -> bool:
     if not path.endswith(_ARCHIVE_ENDINGS):
         return False
@@ -87,31 +110,27 @@ def _is_damaged_archive(file_system: arrow_fs.FileSystem, path: str) -> bool:
     return False
 
 
-def _look_up(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, top = root.open()
-    for batch in batches:
-        paths = [top + key for key in batch["s3_key"].to_pylist() if root.can_hold(key)]
-        files = [info for info in file_system.get_file_info(paths) if info.is_file]
-        damaged = [_is_damaged_archive(file_system, info.path) for info in files]
-        yield _entries(files, top).append_column("is_damaged", pa.array(damaged, pa.bool_()))
-
-
-def look_up_objects(keys: DataFrame, root: str) -> DataFrame:
-    """Like ``scan_objects``, for just those values of ``s3_key`` that are files under ``root``.
+def inspect_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the present ``s3_size`` of each ``s3_key``, which is null if it is no file in ``root``.
 
     ``is_damaged`` marks compressed files that do not unpack, one of which would fail a whole scan.
     """
-    spark = keys.sparkSession
-    look_up = partial(_look_up, TaskFolder.at(spark, root))
-    # Keys are few bytes but each is a request, so they are spread over all cores.
-    return (
-        keys.select("s3_key")
-        .where(is_plain_path("s3_key"))
-        .distinct()
-        .repartition(spark.sparkContext.defaultParallelism, F.xxhash64("s3_key"))
-        .mapInArrow(look_up, f"{_ENTRIES}, is_damaged boolean")
-        .drop("is_folder")
-    )
+    folder = TaskFolder.at(files.sparkSession, root)
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = folder.open()
+        for batch in batches:
+            keys = batch["_plain_key"].to_pylist()
+            found = _find_files(folder, file_system, top, batch["_plain_key"])
+            damaged = {key for key in found if _is_damaged_archive(file_system, top + key)}
+            sizes = pa.array([found[key].size if key in found else None for key in keys], pa.int64())
+            flags = pa.array([key in damaged for key in keys], pa.bool_())
+            given = batch.drop_columns("_plain_key")
+            yield given.append_column("s3_size", sizes).append_column("is_damaged", flags)
+
+    added = StructType.fromDDL("s3_size bigint, is_damaged boolean")
+    asked = files.withColumn("_plain_key", F.when(is_plain_path("s3_key"), F.col("s3_key")))
+    return spread_requests(asked).mapInArrow(inspect, StructType([*files.schema, *added]))
 
 
 def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
@@ -166,13 +185,19 @@ def read_lines(spark: SparkSession, root: str, keys: Iterable[str], scratch: str
     if not aliases:
         return lines
     names = local_frame(spark, aliases.items(), "alias string, s3_key string")
-    names.foreachPartition(
-        partial(_copy, TaskFolder.at(spark, root), TaskFolder.at(spark, scratch))
-    )
+    in_tasks(names, partial(_copy, TaskFolder.at(spark, root), TaskFolder.at(spark, scratch)))
     copies = _scan_lines(spark, scratch, list(aliases)).withColumnRenamed("s3_key", "alias")
     return lines.unionByName(copies.join(names, "alias").drop("alias"))
 
 
+def scan_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Read all but the hidden files in one folder of ``root``, at any depth, as ``SCANNED_LINES``."""
+    path = storage.literal_path(storage.join(root, folder))
+    with many_files(spark):
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return with_line_ids(_keyed_lines(text, root))
+
+
 def stream_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Stream the lines of each file that appears, at any depth, in one folder of ``root``."""
     watched = storage.literal_path(storage.join(root, folder))

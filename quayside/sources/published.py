@@ -14,7 +14,7 @@ from quayside import storage
 from quayside.functions.columns import sql_name, sql_text
 from quayside.functions.keys import key_folder, percent_decode, scanned_key
 from quayside.schemas import PARTITION
-from quayside.session import local_frame
+from quayside.session import local_frame, many_files
 from quayside.sources.catalog import Columns
 
 type WriteMode = Literal["replace", "append"]
@@ -58,7 +58,7 @@ class PublishedTable:
         (
             rows.selectExpr(*typed)
             .write.mode({"replace": "overwrite", "append": "append"}[mode])
-            .options(partitionOverwriteMode="dynamic", compression="gzip")
+            .options(partitionOverwriteMode="dynamic", compression="gzip", **storage.NO_SUCCESS_FILE)
             .partitionBy(*self.partition)
             .parquet(self.path)
         )
@@ -101,7 +101,8 @@ class PublishedTable:
         return table
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(_ddl(self.schema)).parquet(storage.literal_path(self.path))
+        with many_files(self.spark):
+            return self.spark.read.schema(_ddl(self.schema)).parquet(storage.literal_path(self.path))
 
 
 @dataclass(frozen=True)
@@ -174,12 +175,9 @@ def partition_row_counts(spark: SparkSession, root: str, targets: Iterable[str])
     if not paths:
         columns = "target string, snapshot string, identifier string, row_count bigint"
         return local_frame(spark, [], columns)
-    files = (
-        spark.read.schema("_absent int")
-        .parquet(*paths, recursiveFileLookup=True)
-        .groupBy("_metadata.file_path")
-        .count()
-    )
+    with many_files(spark):
+        rows = spark.read.schema("_absent int").parquet(*paths, recursiveFileLookup=True)
+    files = rows.groupBy("_metadata.file_path").count()
     folder = key_folder(scanned_key(storage.qualified(spark, root), "file_path"))
     target = F.regexp_replace(folder, r"[^/]*/[^/]*/\z", "").alias("target")
     place = [target, *(_folder_value(folder, name) for name in PARTITION)]

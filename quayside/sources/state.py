@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ from quayside.session import concurrently, local_frame
 
 # A table is rewritten as one folder when commits have spread it over more than this many.
 MAX_FOLDERS = 32
+MAX_CONFLICTS = 20
 
 type Changes = Mapping[Table, DataFrame]
 
@@ -42,7 +44,7 @@ class Progress(NamedTuple):
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed first. Open the store again and repeat the step."""
+    """Another writer committed first, so the step has to be repeated on the newer state."""
 
 
 class StateStore:
@@ -51,15 +53,31 @@ class StateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._last_inserts: dict[str, str] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in whatever other jobs have committed meanwhile."""
         self.version = self._latest_version()
         saved = {"tables": {}, "streams": {}}
         if self.version:
-            saved = json.loads(storage.read_text(spark, self._commit_path(self.version)))
+            saved = json.loads(storage.read_text(self.spark, self._commit_path(self.version)))
         self._tables: dict[str, dict[str, list[str]]] = saved["tables"]
         self._streams: dict[str, int] = saved["streams"]
 
+    def transact[T](self, step: Callable[..., T], *arguments) -> T:
+        """Run ``step(self, *arguments)``, which reads and then commits once, on the newest state.
+
+        If another job commits in between, the step is run again, so jobs can share one store.
+        """
+        for _ in range(MAX_CONFLICTS):
+            self.refresh()
+            with suppress(ConcurrentCommitError):
+                return step(self, *arguments)
+        raise ConcurrentCommitError(f"other jobs committed first to {self.root} too many times")
+
     def reopen(self) -> StateStore:
-        """The same store, with whatever other jobs have committed since this one was opened."""
+        """The same store as a job that starts now would find it."""
         return StateStore(self.spark, self.root)
 
     def adopt(self, locations: Mapping[Table, str]) -> StateStore:
@@ -89,6 +107,18 @@ class StateStore:
         same_key = [rows[name].eqNullSafe(changed[name]) for name in table.key]
         return rows.join(changed, same_key, "left_anti").unionByName(changed)
 
+    def last_inserted(self, table: Table) -> DataFrame:
+        """The rows of the latest ``insert`` into the table that was made through this object."""
+        return scan_table(self.spark, table, self._last_inserts[table.name])
+
+    def highest_stored(self, table: Table, column: str, default: int = 0) -> int:
+        """The highest number in a column, overwritten rows included. New ids continue from it."""
+        folders = self._folders(table)
+        if not (paths := folders["insert"] + folders["upsert"]):
+            return default
+        highest = scan_table(self.spark, table, *paths).agg(F.max(column)).first()[0]
+        return default if highest is None else highest
+
     def commit(
         self,
         *,
@@ -120,9 +150,12 @@ class StateStore:
             self._tables | {table.name: folders for table, folders in touched.items()},
             self._streams | dict([progress] if progress else []),
         )
+        self._last_inserts |= {t.name: path for kind, t, _, path in writes if kind == "insert"}
         for table, folders in touched.items():
             if len(folders["insert"]) + len(folders["upsert"]) > MAX_FOLDERS:
-                self.compact(table)
+                # The changes are stored by now. If this loses a race, a later commit does it.
+                with suppress(ConcurrentCommitError):
+                    self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder, so that reading it needs no merge."""
@@ -172,4 +205,4 @@ class StateStore:
 
 def _write(table: Table, rows: DataFrame, path: str) -> None:
     typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-    rows.selectExpr(*typed).write.parquet(path)
+    rows.selectExpr(*typed).write.options(**storage.NO_SUCCESS_FILE).parquet(path)

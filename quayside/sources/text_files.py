@@ -5,30 +5,31 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.keys import is_plain_path
 from quayside.functions.times import epoch_micros
+from quayside.session import in_tasks
 from quayside.storage import TaskFolder
 from quayside.workspace import shared_folder
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """The text of each run of lines that share a key."""
     for batch in batches:
-        ends = pc.run_end_encode(batch["s3_key"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            lines = batch["line"][start:end].to_numpy(zero_copy_only=False)
-            yield batch["s3_key"][start].as_py(), ("\n".join(lines) + "\n").encode()
+        runs = pc.run_end_encode(batch["s3_key"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(lines, pa.scalar("", batch["line"].type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts), strict=True)
 
 
 def _write_parts(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,7 @@ def _write_parts(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"s3_key": [key], "part": [part]})
 
 
-def _join_parts(parts: TaskFolder, root: TaskFolder, files: Iterable[Row]) -> None:
+def _join_parts(parts: TaskFolder, root: TaskFolder, files: Iterator[tuple]) -> None:
     (parts_system, parts_top), (file_system, top) = parts.open(), root.open()
     for key, names in files:
         file_system.create_dir((top + key).rpartition("/")[0])
@@ -51,10 +52,10 @@ def _join_parts(parts: TaskFolder, root: TaskFolder, files: Iterable[Row]) -> No
                     shutil.copyfileobj(reader, writer)
 
 
-def _checked_keys(rows: DataFrame) -> DataFrame:
+def _for_each_file(files: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
     refusal = F.raise_error(F.concat(F.lit("not a path inside the folder: "), "s3_key"))
     key = F.when(is_plain_path("s3_key"), F.col("s3_key")).otherwise(refusal)
-    return rows.withColumn("s3_key", key)
+    in_tasks(files.withColumn("s3_key", key), action)
 
 
 def write_text_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> None:
@@ -63,27 +64,29 @@ def write_text_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_
     Files are UTF-8 with a line feed after every line, and each appears whole. A long file is
     sorted and encoded in parts by many tasks; only the final copy of its bytes is serial.
     """
+    keys = ["s3_key", *order]
+    write_as_arranged(lines.repartitionByRange(*keys).sortWithinPartitions(*keys), root)
+
+
+def write_as_arranged(lines: DataFrame, root: str) -> None:
+    """Like ``write_text_files``, keeping the order of the partitions and of the rows in them."""
     spark = lines.sparkSession
     storage.make_folder(spark, root)
     with storage.TemporaryFolder(spark, shared_folder(spark)) as scratch:
         parts = TaskFolder.at(spark, scratch)
         written = (
-            lines.repartitionByRange("s3_key", *order)
-            .sortWithinPartitions("s3_key", *order)
-            .select("s3_key", "line")
+            lines.select("s3_key", F.concat("line", F.lit("\n")).alias("line"))
             .mapInArrow(partial(_write_parts, parts), "s3_key string, part string")
-            .withColumn("place", F.spark_partition_id())
+            .withColumn("place", F.monotonically_increasing_id())
         )
-        # A file has at most one part per task.
+        # Where each task's rows are sorted by key, a file has at most one part per task.
         files = written.groupBy("s3_key").agg(
             F.sort_array(F.collect_list(F.struct("place", "part")))["part"].alias("parts")
         )
-        _checked_keys(files).foreachPartition(
-            partial(_join_parts, parts, TaskFolder.at(spark, root))
-        )
+        _for_each_file(files, partial(_join_parts, parts, TaskFolder.at(spark, root)))
 
 
-def _touch(root: TaskFolder, files: Iterable[Row]) -> None:
+def _touch(root: TaskFolder, files: Iterator[tuple]) -> None:
     for key, micros in files:
         os.utime(f"{root.path}/{key}", ns=(micros * 1000, micros * 1000))
 
@@ -93,5 +96,5 @@ def set_modification_times(files: DataFrame, root: str) -> None:
     folder = TaskFolder.at(files.sparkSession, root)
     if not folder.is_mounted:
         raise ValueError(f"modification times cannot be set on {folder.scheme} storage")
-    times = _checked_keys(files).select("s3_key", epoch_micros(F.col("s3_modified")))
-    times.foreachPartition(partial(_touch, folder))
+    times = files.select("s3_key", epoch_micros(F.col("s3_modified")).alias("micros"))
+    _for_each_file(times, partial(_touch, folder))

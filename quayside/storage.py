@@ -12,6 +12,9 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# A writer option for folders whose readers never look for the file that marks a finished write.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Hadoop's names for the URI schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_FILE_NAME = 255

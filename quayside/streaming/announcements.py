@@ -7,7 +7,7 @@ two rows to look at. Both streams must come in order of their times.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import or_zero
 from quayside.functions.keys import INCOMING, key_has_prefix
-from quayside.functions.times import time_slot
+from quayside.functions.times import time_literal, time_slot
 from quayside.operators.registration import filter_put_events
 from quayside.schemas import LISTING, VERSION, Table
 from quayside.sources.state import Progress, StateStore
-from quayside.streaming.batches import StreamOptions, for_each_batch
-from quayside.workspace import materialize
+from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch
+from quayside.workspace import measured
 
 NOTICE_DEADLINE = timedelta(minutes=15)
 
@@ -66,26 +66,28 @@ def watch_announcements(
     deadline: timedelta = NOTICE_DEADLINE,
 ) -> StreamingQuery:
     """Match a stream of writes with a stream of events, adding to ``ALERTS`` as both move on."""
-    spark = listing.sparkSession
     writes = listing.where(key_has_prefix("s3_key", INCOMING)).select(*LISTING.columns, F.lit(True))
     notices = filter_put_events(events).select("s3_key", "received_at", F.lit(None), F.lit(False))
     time, is_write = F.col("time"), F.col("is_write")
 
-    def step(batch: DataFrame, progress: Progress) -> None:
-        state = StateStore(spark, state_root)
-        if state.has_applied(progress):
-            return
-        seen = materialize(batch, spark).unionByName(state.read(_WAITING))
-        # Before the horizon, neither a further copy of a write nor its notice can still come.
-        ends = F.max(F.when(is_write, time)), F.max(F.when(~is_write, time)) - deadline
-        horizon = seen.agg(F.when(ends[0].isNotNull() & ends[1].isNotNull(), F.least(*ends)))
-        is_closed = (time < horizon.scalar()).eqNullSafe(True)
+    def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        seen, latest = measured(
+            batch.unionByName(state.read(_WAITING)),
+            write=F.max(F.when(is_write, time)).cast("string"),
+            notice=F.max(F.when(~is_write, time)).cast("string"),
+        )
+        is_closed = F.lit(False)
+        if latest["write"] and latest["notice"]:
+            write, notice = (datetime.fromisoformat(latest[kind]) for kind in ("write", "notice"))
+            # Before this, neither a further copy of a write nor its notice can still come.
+            is_closed = time < time_literal(min(write, notice - deadline))
         alerts = unannounced(seen.where(is_write & is_closed), seen.where(~is_write), deadline)
         state.commit(
             insert={ALERTS: alerts}, replace={_WAITING: seen.where(~is_closed)}, progress=progress
         )
 
-    return for_each_batch(writes.union(notices).toDF(*_WAITING.columns), step, options)
+    both = writes.union(notices).toDF(*_WAITING.columns)
+    return for_each_batch(both, exactly_once(state_root, step), options)
 
 
 def judge_remaining(state: StateStore, deadline: timedelta = NOTICE_DEADLINE) -> None:

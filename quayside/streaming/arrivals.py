@@ -16,7 +16,8 @@ from quayside.operators.registration import filter_put_events
 from quayside.operators.routing import route_to_owner
 from quayside.schemas import Table
 from quayside.sources.state import Progress, StateStore
-from quayside.streaming.batches import StreamOptions, for_each_batch
+from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch
+from quayside.workspace import checkpointed
 
 HOUR = timedelta(hours=1)
 QUIET_PERIOD = timedelta(minutes=10)
@@ -58,12 +59,15 @@ def count_arrivals(events: DataFrame, tables: DataFrame, width: timedelta) -> Da
 def count_continuously(
     events: DataFrame, tables: DataFrame, width: timedelta, state_root: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``arrival_counts_table(width)`` up to date. Storing totals twice is harmless."""
+    """Keep ``arrival_counts_table(width)`` up to date with the slots that each micro-batch changes."""
 
-    def step(counts: DataFrame, progress: Progress) -> None:
-        state = StateStore(events.sparkSession, state_root)
+    def store(state: StateStore, counts: DataFrame, progress: Progress) -> None:
         state.commit(upsert={arrival_counts_table(width): counts}, progress=progress)
 
+    def step(counts: DataFrame, progress: Progress) -> None:
+        # Spark's own state only advances if the counts are read, even those of a repeated batch.
+        exactly_once(state_root, store)(checkpointed(counts), progress)
+
     return for_each_batch(count_arrivals(events, tables, width), step, options, "update")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import utc_now
-from quayside.sources.state import Progress
+from quayside.sources.state import Progress, StateStore
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,21 @@ class StreamOptions:
     clock: Callable[[], datetime] = utc_now
 
 
+def exactly_once(
+    state_root: str, step: Callable[[StateStore, DataFrame, Progress], object]
+) -> Callable[[DataFrame, Progress], None]:
+    """Give ``step`` the newest state and skip what it has applied. It must commit its progress."""
+
+    def unless_applied(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        if not state.has_applied(progress):
+            step(state, batch, progress)
+
+    def run(batch: DataFrame, progress: Progress) -> None:
+        StateStore(batch.sparkSession, state_root).transact(unless_applied, batch, progress)
+
+    return run
+
+
 def for_each_batch(
     stream: DataFrame,
     step: Callable[[DataFrame, Progress], None],
@@ -35,7 +50,7 @@ def for_each_batch(
     """Start ``step`` on the micro-batches of ``stream``.
 
     After a stop, Spark may deliver the last micro-batch again. A step must either not mind that,
-    or store the given ``Progress`` with its changes and skip what it has applied.
+    or be wrapped in ``exactly_once``.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:

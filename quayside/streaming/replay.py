@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
+from quayside.session import many_files
 from quayside.workspace import scratch_path
 
 PIECES = 3
 
 
-def piece_number(rows: DataFrame, order: Column, pieces: int = PIECES) -> Column:
+def pieces_in_order(rows: DataFrame, order: Column, pieces: int = PIECES) -> Column:
     """A column that cuts ``rows`` into about equal pieces along the number or time ``order``."""
     shares = [piece / pieces for piece in range(1, pieces)]
     kind = rows.select(order).schema[0].dataType
@@ -22,18 +23,27 @@ def piece_number(rows: DataFrame, order: Column, pieces: int = PIECES) -> Column
     return sum(((order > F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))
 
 
+def pieces_in_no_order(*together: str, pieces: int = PIECES) -> Column:
+    """A column that deals rows into pieces. Rows equal in the columns ``together`` share one."""
+    return F.pmod(F.hash(*together), F.lit(pieces))
+
+
 class Recording:
     """A table cut into pieces, which are delivered one by one to a folder that a stream reads."""
 
-    def __init__(self, rows: DataFrame, order: Column, pieces: int = PIECES):
+    def __init__(self, rows: DataFrame, piece: Column, pieces: int = PIECES):
         self.pieces = pieces
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._waiting = scratch_path(self._spark, "recording")
         self._inbox = scratch_path(self._spark, "inbox")
         storage.make_folder(self._spark, self._inbox)
-        cut = rows.withColumn("piece", piece_number(rows, order, pieces))
-        cut.write.partitionBy("piece").parquet(self._waiting)
+        with many_files(self._spark):
+            rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._waiting)
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, order: str, pieces: int = PIECES) -> Recording:
+        return cls(rows, pieces_in_order(rows, F.col(order), pieces), pieces)
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema)

@@ -7,6 +7,7 @@ Inputs that change while a stream runs are passed as functions and read anew for
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +21,42 @@ from quayside.jobs.register import enqueue_messages, register_arrivals
 from quayside.jobs.replica import Replica
 from quayside.operators.changes import RecordLayout
 from quayside.operators.registration import Rules
-from quayside.schemas import LEDGER
+from quayside.schemas import CATALOG
 from quayside.sources.feeds import Feed
 from quayside.sources.landing import stream_lines
 from quayside.sources.state import Progress, StateStore
-from quayside.streaming.batches import StreamOptions, for_each_batch
-from quayside.workspace import materialize
+from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch
+
+
+def _check_repeatable(publisher: Publisher) -> None:
+    if publisher.mode != "replace":
+        raise ValueError("only a publisher in replace mode can repeat a micro-batch safely")
 
 
 def register_continuously(
     events: DataFrame,
     state_root: str,
-    listing: Callable[[], DataFrame],
+    listing: Callable[[DataFrame], DataFrame],
     options: StreamOptions,
     rules: Rules = Rules(),
     publisher: Publisher | None = None,
 ) -> StreamingQuery:
-    """Register files as their notices arrive. With a ``publisher``, also ingest them at once."""
+    """Register files as their notices arrive. With a ``publisher``, also ingest them at once.
+
+    ``listing`` gets each micro-batch, and has to cover just the keys that it names. The publisher
+    follows the stored catalog, so tables can be added while the stream runs.
+    """
+    if publisher:
+        _check_repeatable(publisher)
+
+    def register(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        register_arrivals(state, batch, listing(batch), options.clock(), rules, progress)
 
     def step(batch: DataFrame, progress: Progress) -> None:
-        state = StateStore(events.sparkSession, state_root)
-        if not state.has_applied(progress):
-            arrived = materialize(batch, state.spark)
-            register_arrivals(state, arrived, listing(), options.clock(), rules, progress)
+        exactly_once(state_root, register)(batch, progress)
         if publisher:
-            ingest_arrivals(state, publisher, options.clock())
+            state = StateStore(publisher.spark, state_root)
+            ingest_arrivals(state, replace(publisher, catalog=state.read(CATALOG)), options.clock())
 
     return for_each_batch(events, step, options)
 
@@ -52,12 +64,10 @@ def register_continuously(
 def drain_messages(messages: DataFrame, state_root: str, options: StreamOptions) -> StreamingQuery:
     """Work off a queue, storing a ready load and an acknowledgement for each message."""
 
-    def step(batch: DataFrame, progress: Progress) -> None:
-        state = StateStore(messages.sparkSession, state_root)
-        if not state.has_applied(progress):
-            enqueue_messages(state, materialize(batch, state.spark), options.clock(), progress)
+    def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        enqueue_messages(state, batch, options.clock(), progress)
 
-    return for_each_batch(messages, step, options)
+    return for_each_batch(messages, exactly_once(state_root, step), options)
 
 
 def dispatch_continuously(
@@ -72,15 +82,11 @@ def dispatch_continuously(
     A load's status is taken from the stored ledger, so one that another poll has dispatched is
     left alone. One whose file has not settled yet stays ready for the next full poll.
     """
-    spark = loads.sparkSession
 
-    def step(batch: DataFrame, progress: Progress) -> None:
-        state = StateStore(spark, state_root)
-        if not state.has_applied(progress):
-            entered = state.read(LEDGER).join(materialize(batch.select("id"), spark), "id", "semi")
-            poll(state, env, options.clock(), policy, entered, progress)
+    def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        poll(state, env, options.clock(), policy, batch, progress)
 
-    return for_each_batch(loads, step, options)
+    return for_each_batch(loads, exactly_once(state_root, step), options)
 
 
 def publish_continuously(
@@ -90,12 +96,10 @@ def publish_continuously(
 
     A file that is overwritten in place is not seen again, so this suits change files only.
     """
-    if publisher.mode != "replace":
-        raise ValueError("only a publisher in replace mode can repeat a micro-batch safely")
+    _check_repeatable(publisher)
 
     def step(lines: DataFrame, _: Progress) -> None:
-        keys = materialize(lines.select("s3_key").distinct(), publisher.spark)
-        publisher.publish(feed.files(keys, F.lit(snapshot())), lines)
+        publisher.publish(feed.files(lines, F.lit(snapshot())), lines)
 
     lines = stream_lines(publisher.spark, publisher.root, feed.folder)
     return for_each_batch(lines, step, options)
@@ -105,11 +109,8 @@ def replicate_continuously(
     change_rows: DataFrame, state_root: str, name: str, layout: RecordLayout, options: StreamOptions
 ) -> StreamingQuery:
     """Keep a ``Replica`` up to date from change rows that may come in any order, or twice."""
-    spark = change_rows.sparkSession
 
-    def step(batch: DataFrame, progress: Progress) -> None:
-        state = StateStore(spark, state_root)
-        if not state.has_applied(progress):
-            Replica(state, name, layout).merge(batch, progress)
+    def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        Replica(state, name, layout).merge(batch, progress)
 
-    return for_each_batch(change_rows, step, options)
+    return for_each_batch(change_rows, exactly_once(state_root, step), options)

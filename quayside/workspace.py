@@ -8,8 +8,13 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
+from quayside.session import rows_per_task
+
+# A task reads no more of a checkpoint's files than this, even if they are nearly empty.
+_FILES_PER_TASK = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,27 +39,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into the shared folder, where they outlive any executor.
+
+    They are read back by no more tasks than their number is worth. So few that one task holds
+    them are grouped and sorted without a shuffle.
+    """
+    return measured(rows)[0]
 
 
-def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``checkpointed``, and take the named aggregates of the rows on the way."""
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpointed``, and take the number of ``rows`` and the aggregates on the way."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpointed(rows.observe(observation, *named)), observation.get
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table, read back in ``spark`` if one is given.
-
-    This takes longer to set up, and pays where the rows are many and readers skip some columns.
-    """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(storage.literal_path(path))
+    stored = rows.observe(observation, F.expr("count(*) AS rows"), *named).checkpoint()
+    found, files = observation.get, stored.rdd.getNumPartitions()
+    tasks = 1 + max(found["rows"] // rows_per_task(spark), files // _FILES_PER_TASK)
+    return stored.coalesce(tasks), found

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from quayside.operators.joins import BROADCAST_LIMIT
+from quayside.session import ROWS_PER_TASK
 from tests.support import session_settings, start_test_session
 
 # With these, a few rows take the paths that large tables take: many ranges and shuffled joins.
@@ -11,6 +12,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_LIMIT: "0",
+    ROWS_PER_TASK: "1",
 }
 
 

@@ -1,9 +1,11 @@
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quayside.cli import build_parser, main
+from quayside.cli.reports import LIVE_REPORTS
 from quayside.functions.messages import JobEnv
 from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY, RUNS
 from quayside.sources.feeds import Feed
@@ -26,7 +28,7 @@ class Service:
         inputs = {
             "events": frame(spark, EVENTS, [event(seq, key) for seq, key in enumerate(files)]),
             "registry": frame(spark, REGISTRY, [table(1, "v/T")]),
-            "catalog": FEED.catalog(spark),
+            "catalog": FEED.catalog(spark).union(FEED.changes().catalog(spark)),
         }
         for name, rows in inputs.items():
             rows.coalesce(1).write.parquet(str(folder / name))
@@ -90,6 +92,72 @@ def test_draining_writes_only_when_told_to(service):
     assert values(service.state().read(LEDGER), "id", "status") == [(1, "ready"), (2, "ready")]
 
 
+def test_a_table_from_being_added_to_being_retired(spark, service):
+    own, key = ["--table=shop"], ["--key=code"]
+    database = [f"--database={service.env.database}"]
+
+    def deliver(hour, files):
+        root = land(service.folder / "root", files)
+        set_modification_times(frame(spark, LISTING, [version(key, at(hour)) for key in files]), root)
+        added = service("backfill", "root")[1]
+        service("dispatch", extra=service.where)
+        service("finish", "root", extra=service.where)
+        return added
+
+    def replica():
+        output = str(service.folder / uuid.uuid4().hex)
+        service("replicate", "root", extra=[*own, *key, "--output", output])
+        return values(spark.read.parquet(output), "code", "name")
+
+    def named(name):
+        spark.catalog.refreshTable(f"{service.env.database}.published__{name}")
+        return spark.table(f"{service.env.database}.published__{name}")
+
+    declaration = [*own, "--prefix=s/SHOP", "--marker=L1", "--columns", "code:int", "name"]
+    assert service("add-table", extra=[*declaration, f"--now={at(0)}"]) == (0, {"id": 2})
+    with pytest.raises(ValueError, match="already has"):
+        service("add-table", extra=declaration)
+
+    deliver(10, {"s/SHOP/L1": "code,name\n1,a\n2,b\n", "s/SHOP__cdc/c": "h\n1,D,,1,a\n2,I,,3,c\n"})
+    assert replica() == [(2, "b"), (3, "c")]
+    service("compact", "root", extra=[*own, *database])
+    assert values(named("shop__cdc__compact"), "code", "copies") == [(1, 1), (3, 1)]
+
+    deliver(12, {"s/SHOP/L1": "code,name\n4,d\n"})
+    assert replica() == [(4, "d")]
+    assert service("expire", "root", extra=[*own, *database, "--keep=1"]) == (0, {"expired": 2})
+
+    land(service.folder / "root", {"s/SHOP/L2": "name,code,tag\ne,5,new\n"})
+    service("evolve", "root", extra=database)
+    assert values(named("shop"), "code", "tag") == [(4, None), (5, "new")]
+
+    service("retire-table", extra=own)
+    assert service("backfill", "root") == (0, {})
+    with pytest.raises(LookupError, match="no live table"):
+        replica()
+
+
+def test_every_report_runs_on_the_live_service_and_changes_nothing(spark, service):
+    service("run", "events", "root", extra=service.where)
+    version_before = service.state().version
+    folder = service.folder
+    given = {"state": folder / "state", "root": folder / "root", "table": FEED.name, "key": "id"}
+
+    def run(report):
+        options = [f"--{name}={given[name]}" for name in given if name in report.options]
+        assert main(["report", report.name, *options, f"--output={folder / report.name}"]) == 0
+        return report.name, spark.read.parquet(str(folder / report.name))
+
+    with ThreadPoolExecutor(5) as pool:
+        results = dict(pool.map(run, LIVE_REPORTS))
+
+    assert service.state().version == version_before
+    assert values(results["backlog_by_table"], "ingested_loads", "error_loads") == [(1, 1)]
+    assert values(results["bad_lines"], "line_no", "line", "column_name") == [(2, "x,b", "id")]
+    assert values(results["state_as_of"], "id", "text") == [(1, "a")]
+    assert values(results["reconcile_bucket_ledger"]) == []
+
+
 def test_a_plan_writes_its_result(spark, data_dir, tmp_path):
     export, output = str(data_dir / "sf0.001"), str(tmp_path / "result")
     assert main(["plan", "backlog_by_table", "--export", export, "--output", output]) == 0

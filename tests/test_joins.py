@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import look_up
+from quayside.operators.joins import look_up, with_relevant
 from tests.support import plan_of, values
 
 
@@ -28,6 +28,16 @@ def test_a_hot_key_is_shared_among_tasks(rows, table, as_if_large):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_a_few_rows_narrow_a_table_without_a_shuffle(spark, table):
+    _, narrowed = with_relevant(spark.sql("VALUES 7, 7, NULL AS rows(key)"), ["key"], table)
+    assert values(narrowed) == [(7, 7), (7, 407)]
+    assert "hashpartitioning" not in plan_of(narrowed)
+
+
+def test_many_rows_are_not_broadcast_to_narrow_a_table(rows, table, as_if_large):
+    assert with_relevant(rows, ["key"], table)[1] is table
+
+
 def test_a_small_table_leaves_the_rows_where_they_are(rows, table):
     plan = plan_of(look_up(rows, table, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -3,10 +3,11 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.validation import number_lines
 from quayside.schemas import LINES, LISTING
 from quayside.sources import landing
 from quayside.sources.text_files import set_modification_times, write_text_files
-from tests.support import at, frame, land, values, version
+from tests.support import at, frame, land, session_settings, values, version
 
 NAMES = ["a b+c%20.csv", "g[1]{x}*.csv", "_hidden", ".dot", "12:30", "a/b/c/d/e/f/deep.csv"]
 
@@ -16,6 +17,7 @@ def test_a_listing_has_every_file_under_its_exact_key(spark, tmp_path):
     written = [version(name, at(10, 0, 0.25), 2 * place) for place, name in enumerate(NAMES)]
     set_modification_times(frame(spark, LISTING, written), root)
     assert values(landing.scan_objects(spark, root)) == values(frame(spark, LISTING, written))
+    assert values(landing.scan_objects(spark, root, "incoming/a/"), "s3_size") == [10]
     assert values(landing.scan_objects(spark, f"{root}/absent")) == []
 
 
@@ -25,6 +27,8 @@ def test_a_look_up_finds_only_files_inside_the_root(spark, tmp_path):
     keys = ["a/b", "a/b", "a", "a/", "a/b/", "a/b/c", "a//b", "../../incoming/outside", "n" * 300]
     asked = frame(spark, LISTING, [version(key, at(1)) for key in keys])
     assert values(landing.look_up_objects(asked, root), "s3_key") == ["incoming/a/b"]
+    inspected = landing.inspect_files(asked.select("s3_key"), root)
+    assert values(inspected, "s3_size") == [*[None] * 7, 1, 1]
 
 
 def test_files_of_any_name_are_read_once(spark, tmp_path):
@@ -38,6 +42,15 @@ def test_files_of_any_name_are_read_once(spark, tmp_path):
     )
 
 
+def test_the_lines_of_a_folder_are_numbered_across_splits(spark, tmp_path):
+    text = "".join(f"{number}\n" for number in range(1, 901))
+    root = land(tmp_path, {"in/a": text, "in/x/b": text, "out/c": text})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = number_lines(landing.scan_folder(spark, root, "incoming/in/"))
+    keys = ["incoming/in/a", "incoming/in/x/b"]
+    assert values(lines) == [(key, n, str(n)) for key in keys for n in range(1, 901)]
+
+
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path, as_if_large):
     number = F.col("id")
     lines = spark.range(3000).select(

@@ -15,7 +15,7 @@ from quayside.operators.ordered import (
     total,
 )
 from quayside.session import local_frame
-from tests.support import values
+from tests.support import plan_of, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,6 +46,7 @@ def test_scans_equal_plain_windows(given, by):
         "total": (total(value), F.sum(value).over(through)),
         "total_before": (total(value).before(), F.sum(value).over(before)),
         "total_after": (total(value).after(), F.sum(value).over(after)),
+        "total_overall": (total(value).overall(), F.sum(value).over(Window.partitionBy(*by))),
         "highest_before": (highest(value).before(), F.max(value).over(before)),
         "latest": (nearest(value), F.last(value, True).over(through)),
         "previous": (nearest(value).before(), F.last(value, True).over(before)),
@@ -56,18 +57,31 @@ def test_scans_equal_plain_windows(given, by):
     assert values(found) == values(expected)
 
 
-def test_a_second_pass_carries_over_ranges_that_a_filter_emptied(given):
+def test_a_second_pass_can_build_on_a_filtered_first(given):
     kept = F.col("value").isNotNull()
-    ranged = running(in_ranges(given, ["place"]), [], ["place"], first=total(F.col("value")))
+    ranged = running(given, [], ["place"], first=total(F.col("value")))
     found = running(ranged.where(kept), [], ["place"], again=total(F.col("value")))
     assert values(found, "place", "again") == values(ranged.where(kept), "place", "first")
 
 
 def test_a_hot_group_is_spread_over_the_ranges(given):
-    sizes = values(in_ranges(given, ["grp", "place"]).groupBy(RANGE).count(), "count")
+    sizes = values(in_ranges(given, ["grp"], ["place"]).rows.groupBy(RANGE).count(), "count")
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_a_group_is_also_cut_between_microseconds(spark):
+    time = "TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id / 1e6) AS time"
+    rows = spark.range(900).selectExpr("'🧪\"' AS key", time)
+    sizes = values(in_ranges(rows, ["key"], ["time"]).rows.groupBy(RANGE).count(), "count")
+    assert max(sizes) < sum(sizes) / 5
+
+
+def test_the_cuts_are_a_constant_and_the_rows_are_shuffled_once(given):
+    plan = plan_of(running(given, ["grp"], ["place"], sum=total(F.col("value"))))
+    assert "from_json" not in plan and "rangepartitioning" not in plan
+    assert plan.count("shufflepartitionidpassthrough") == 1
+
+
 def test_percentiles_are_values_at_their_rank(given, rows):
     expected = {}
     for group in {row[0] for row in rows}:

@@ -6,6 +6,7 @@ import pytest
 
 from quayside.plans.index import all_plans
 from quayside.plans.sql import statements
+from quayside.session import ROWS_PER_TASK
 from tests.awkward_export import awkward_tables, write_export
 from tests.support import assert_matches
 
@@ -29,6 +30,7 @@ def results(request, spark, exports):
     # Even a few rows are then cut into several ranges.
     sessions["awkward"].conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sessions["awkward"].conf.set("spark.sql.shuffle.partitions", "3")
+    sessions["awkward"].conf.set(ROWS_PER_TASK, "1")
 
     def run(export, name):
         rows = PLANS[name](sessions[export], str(exports[export]))

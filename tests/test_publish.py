@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.jobs import ingest
+from quayside.jobs import dispatch, ingest
 from quayside.jobs.publish import QUARANTINED_LINES, Publisher, publish_typed_feed
 from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY, RUNS
 from quayside.sources.catalog import catalog_of
@@ -26,6 +26,7 @@ from tests.support import (
     event,
     frame,
     land,
+    load,
     plan_of,
     run,
     session_settings,
@@ -199,6 +200,26 @@ def test_the_service_resumes_under_the_snapshot_that_it_dispatched(spark, bucket
         assert values(state.read(RUNS), "run_state", "stopped_at") == [("FAILED", NOW)]
 
 
+def test_a_poll_during_ingest_keeps_its_run_open_and_nothing_is_published_twice(spark, bucket):
+    bucket.land({"a": "h\n1,a\n", "b": "h\n2,b\n"})
+    ledger = [load(1, "v/T/a"), load(2, "v/T/b")]
+    state = store(spark, bucket.folder, {REGISTRY: [table(1, "v/T")], LEDGER: ledger})
+    one_load = dispatch.DispatchPolicy(byte_limit=1, max_batches=1)
+
+    class OvertakenPublisher(Publisher):
+        def publish(self, files):
+            dispatch.poll(state.reopen(), ENV, NOW, one_load)
+            return super().publish(files)
+
+    dispatch.poll(state, ENV, NOW, one_load)
+    publisher = OvertakenPublisher(str(bucket.folder), FEED.catalog(spark), mode="append")
+    ingest.finish_open_runs(state, publisher, NOW)
+
+    assert bucket.rows() == [("a", 1)]
+    assert values(state.read(LEDGER), "id", "status") == [(1, "ingested"), (2, "ingesting")]
+    assert values(state.read(RUNS), "run_id", "run_state") == [(1, "SUCCEEDED"), (2, "RUNNING")]
+
+
 def test_typed_values_and_line_breaks_come_back_as_written(spark, tmp_path):
     columns = {"x": "double", "price": "decimal(5,2)", "time": "timestamp_ntz", "text": "string"}
     feed = Feed("typed", "v/T", columns, MULTILINE_OPTIONS)

@@ -154,3 +154,11 @@ def test_a_backfill_goes_by_file_time_and_adds_each_version_once(spark, tmp_path
     assert values(added, "id", "snapshot") == [(9, at(9)), (10, at(10)), (11, at(9))]
     assert values(register.backfill(state, listing, NOW)) == []
     assert values(state.read(LEDGER), "id", "status")[0] == (8, "ingested")
+
+
+def test_a_backfilled_marker_moves_its_snapshot_only_forwards(spark, tmp_path):
+    state = store(spark, tmp_path, {REGISTRY: TABLES[:2]})
+    writes = [*(version("v/T/L1.csv", at(hour)) for hour in (11, 10)), version("v/T2/L1.csv", at(8))]
+    register.backfill(state, frame(spark, LISTING, writes), NOW)
+    moved = values(state.read(REGISTRY), "id", "snapshot", "modified")
+    assert moved == [(1, at(11), NOW), (2, at(9), at(0))]

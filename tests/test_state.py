@@ -47,6 +47,28 @@ def test_the_slower_of_two_writers_is_refused(state, rows):
     assert values(state.reopen().read(LEFT)) == [(1, "first")]
 
 
+def test_a_step_that_loses_a_race_is_repeated_on_the_newer_state(state, rows):
+    def add_next_id(store, rivals):
+        next_id = store.highest_stored(LEFT, "id") + 1
+        if rivals:
+            store.reopen().commit(insert={LEFT: rows((next_id, rivals.pop()))})
+        store.commit(insert={LEFT: rows((next_id, "own"))})
+        return next_id
+
+    assert state.transact(add_next_id, ["rival"] * 2) == 3
+    assert values(state.read(LEFT)) == [(1, "rival"), (2, "rival"), (3, "own")]
+    assert values(state.last_inserted(LEFT)) == [(3, "own")]
+
+
+def test_a_step_that_always_loses_gives_up(state):
+    def lose(store):
+        store.reopen().commit()
+        store.commit()
+
+    with pytest.raises(ConcurrentCommitError, match="too many times"):
+        state.transact(lose)
+
+
 def test_progress_is_kept_per_stream_over_many_commits(state):
     for batch_id in range(18):
         state.commit(progress=Progress("a", batch_id))
