@@ -82,7 +82,7 @@ class Invocation:
         return reader.parquet(literal_path(self.args.events), recursiveFileLookup=True)
 
     def listing(self, events: DataFrame | None = None) -> DataFrame:
-        """The given listing. Without one, the objects that ``events`` name, or all incoming ones."""
+        """The given listing, or else the objects that ``events`` name, or else all of them."""
         if self.args.listing:
             return scan_table(self.spark, LISTING, self.args.listing)
         if events is None:

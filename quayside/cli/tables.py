@@ -58,7 +58,8 @@ def _compact(call: Invocation) -> None:
     feed, database = call.feed(is_cdc=True), call.database()
     view = f"{feed.published_name}__compact"
     name = f"{view}_{uuid.uuid4().hex}"
-    copy = maintenance.compact(feed.published(call.spark, call.root), join(call.root, "compact", name))
+    per_file = feed.published(call.spark, call.root)
+    copy = maintenance.compact(per_file, join(call.root, "compact", name))
     maintenance.serve(copy.expose(database, name), database, view)
     print(json.dumps({"view": view, "path": copy.path}))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import sql_name
+from quayside.session import concurrently
 from quayside.sources.published import NamedTable, PublishedTable
 
 
@@ -54,5 +56,5 @@ def expire_snapshots(full_loads: NamedTable, changes: NamedTable, keep: int = 2)
 def split_by_problem(rows: DataFrame, clean: PublishedTable, quarantine: PublishedTable) -> None:
     """Write the rows that have a ``problem`` to ``quarantine`` and the others to ``clean``."""
     has_problem = F.col("problem").isNotNull()
-    clean.write(rows.where(~has_problem))
-    quarantine.write(rows.where(has_problem))
+    writes = ((clean, ~has_problem), (quarantine, has_problem))
+    concurrently(clean.spark, [partial(table.write, rows.where(its)) for table, its in writes])

@@ -10,15 +10,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.functions.columns import sql_name, sql_text
-from quayside.functions.csv_lines import split_fields
 from quayside.functions.keys import (
     PUBLISHED_TABLE_PREFIX,
     SOURCE_TABLE_PREFIX,
@@ -26,13 +24,13 @@ from quayside.functions.keys import (
     key_basename,
 )
 from quayside.jobs.staging import FILES_PER_WAVE, Stage, stage_files
+from quayside.jobs.targets import AcceptedFiles, Target
 from quayside.operators import validation
-from quayside.operators.evolution import field_places
 from quayside.operators.joins import look_up
 from quayside.operators.validation import READING
 from quayside.schemas import INGESTED, PARTITION, Table
 from quayside.session import concurrently, many_files
-from quayside.sources.catalog import Columns, as_columns, declared_schemas, merge_columns
+from quayside.sources.catalog import Columns, declared_schemas, merge_columns
 from quayside.sources.feeds import Feed
 from quayside.sources.landing import inspect_files
 from quayside.sources.published import PublishedTable, WriteMode, partition_row_counts
@@ -69,10 +67,6 @@ QUARANTINED_LINES = Table(
     key=(*READING, "line_no"),
 )
 
-# A target gets another writing task for so many files and for so many rows.
-_FILES_PER_TASK = 8
-_ROWS_PER_TASK = 50_000
-
 type BadLinePolicy = Literal["skip_line", "refuse_file", "refuse_partition"]
 
 
@@ -192,44 +186,20 @@ class Publisher:
         return results, seen["bad_lines"] or 0
 
     def _write_targets(self, stage: Stage, accepted: DataFrame) -> None:
-        """Run one write per target. There are at most two targets per table in the registry."""
-        targets = accepted.groupBy("target").agg(
-            F.sort_array(F.collect_set(F.struct("source_table", "declared"))).alias("sources"),
-            F.count("*").alias("files"),
-            F.sum("good_lines").alias("rows"),
-            F.bool_or(F.col("good_lines") == 0).alias("has_empty_file"),
-        )
-        placed = accepted.select(*READING, *PLACE, "header_id", field_places().alias("places"))
-        by_broadcast = _good_fields(stage.lines.join(F.broadcast(placed), list(READING)))
-
-        def lines_of(target: Row, source_table: str) -> DataFrame:
-            in_target, in_source = f"target = {sql_text(target.target)}", stage.holds(source_table)
-            if target.files <= self.files_per_wave:
-                return by_broadcast.where(f"{in_target} AND {in_source}")
-            return _good_fields(look_up(stage.lines.where(in_source), placed.where(in_target), READING))
-
-        def write(target: Row) -> None:
-            table = self._table(target.target, target.sources)
-            if target.has_empty_file and self.mode == "replace" and table.exists():
-                table.clear(_empty_partitions(accepted.where(F.col("target") == target.target)))
-            if target.rows:
-                parts = [
-                    _as_rows(lines_of(target, name), declared, table)
-                    for name, declared in target.sources
-                ]
-                tasks = 1 + target.files // _FILES_PER_TASK + target.rows // _ROWS_PER_TASK
-                table.write(reduce(DataFrame.union, parts).coalesce(tasks), self.mode)
-            if self.database:
-                for name, _ in target.sources:
-                    table.expose(self.database, published_name(name))
-
-        largest_first = sorted(targets.collect(), key=lambda target: -target.rows)
-        concurrently(self.spark, [partial(write, target) for target in largest_first])
-
-    def _table(self, target: str, sources: Sequence[Row]) -> PublishedTable:
-        declared = merge_columns(as_columns(source.declared) for source in sources)
-        columns = self.target_columns.get(target, declared)
-        return PublishedTable(self.spark, storage.join(self.root, target), columns)
+        files = AcceptedFiles(accepted, stage, self.files_per_wave)
+        writes = [partial(self._write_target, files, target) for target in files.targets()]
+        concurrently(self.spark, writes)
+
+    def _write_target(self, files: AcceptedFiles, target: Target) -> None:
+        columns = self.target_columns.get(target.folder) or merge_columns(target.schemas.values())
+        table = PublishedTable(self.spark, storage.join(self.root, target.folder), columns)
+        if target.has_empty_file and self.mode == "replace" and table.exists():
+            table.clear(files.empty_partitions(target))
+        if target.rows:
+            table.write(files.rows(target, table.payload), self.mode)
+        if self.database:
+            for source_table in target.schemas:
+                table.expose(self.database, published_name(source_table))
 
 
 def published_name(source_table: str) -> str:
@@ -244,31 +214,6 @@ def _report(results: DataFrame) -> DataFrame:
     )
 
 
-def _empty_partitions(files: DataFrame) -> DataFrame:
-    rows = files.groupBy(*PARTITION).agg(F.sum("good_lines").alias("rows"))
-    return rows.where(F.col("rows") == 0).drop("rows")
-
-
-def _good_fields(lines: DataFrame) -> DataFrame:
-    """Of lines joined with their files, the good ones, split into ``fields`` as declared."""
-    in_declared_order = F.transform("places", lambda place: F.get("fields", place))
-    return (
-        lines.where("is_data AND NOT is_bad AND line_id != header_id")
-        .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("fields", F.coalesce(in_declared_order, "fields"))
-    )
-
-
-def _as_rows(lines: DataFrame, declared: Sequence[Row], table: PublishedTable) -> DataFrame:
-    """Spread the ``fields`` of staged lines over the columns of ``table``."""
-    places = {column.lower(): place for place, column in enumerate(as_columns(declared))}
-    values = [
-        f"nullif(get(fields, {places.get(column.lower(), -1)}), '') AS {sql_name(column)}"
-        for column in table.payload
-    ]
-    return lines.selectExpr(*values, *PARTITION)
-
-
 def publish_typed_feed(
     spark: SparkSession,
     root: str,

@@ -32,13 +32,11 @@ def add_table(state: StateStore, feed: Feed, marker: str, now: datetime) -> int:
         state.spark,
         [(table_id, feed.name, feed.s3_prefix, f"{feed.s3_prefix}/{marker}")],
         "id bigint, name string, s3_prefix string, snapshot_s3_key string",
-    )
+    ).withColumn("snapshot", time_literal(now))
     schemas = {kind.source_table: kind.columns for kind in (feed, feed.changes())}
     others = catalog.where(~F.col("table_name").isin(*schemas))
     state.commit(
-        insert={
-            REGISTRY: stamp_audit(row.withColumn("snapshot", time_literal(now)), now, is_update=False)
-        },
+        insert={REGISTRY: stamp_audit(row, now, is_update=False)},
         replace={CATALOG: others.unionByName(catalog_of(state.spark, schemas))},
     )
     return table_id

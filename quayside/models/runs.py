@@ -5,17 +5,20 @@ Both models see nothing but a run's envelope, so they can score a batch before i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import once, or_zero
+from quayside.functions.messages import parse_entries, parse_envelope
 from quayside.functions.times import seconds_between
-from quayside.operators.runs import run_entries
 from quayside.schemas import FAILED, SUCCEEDED
 
 _REWEIGHTING_PASSES = 3
@@ -24,25 +27,30 @@ _MEGABYTE = 1_000_000
 
 def run_features(runs: DataFrame, *states: str) -> DataFrame:
     """One row per run in ``states`` that has entries: what it held and how it went."""
-    size = F.col("load_size")
-    seconds = seconds_between(F.col("started_at"), F.col("stopped_at"))
+    entries, no_bytes = F.col("entries"), F.lit(0).cast("bigint")
+    total_bytes = F.aggregate(entries["load_size"], no_bytes, lambda so_far, n: so_far + or_zero(n))
+    names = F.transform(entries["name"], lambda name: F.coalesce(name, F.lit("")))
+
+    def count_where(member: str, condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(entries[member], condition))
+
     return (
-        run_entries(runs, *states)
-        .groupBy(
+        runs.where(F.col("run_state").isin(*states))
+        .withColumn("entries", once(parse_entries(parse_envelope(F.col("envelope"))["input"])))
+        .where(F.size(entries) > 0)
+        .select(
             "run_id",
             "started_at",
-            seconds.cast("double").alias("seconds"),
+            seconds_between(runs["started_at"], runs["stopped_at"]).cast("double").alias("seconds"),
             (F.col("run_state") == FAILED).alias("failed"),
+            F.size(entries).cast("bigint").alias("load_count"),
+            total_bytes.alias("total_bytes"),
+            count_where("load_is_cdc", lambda is_cdc: is_cdc).alias("change_loads"),
+            count_where("load_size", lambda size: or_zero(size) == 0).alias("empty_loads"),
+            count_where("load_s3_key", F.isnull).alias("keyless_loads"),
+            F.array_distinct(names).alias("table_names"),
         )
-        .agg(
-            F.count("*").alias("load_count"),
-            F.sum(size).alias("total_bytes"),
-            (F.sum(size) / _MEGABYTE).alias("megabytes"),
-            F.count_if("load_is_cdc").alias("change_loads"),
-            F.count_if(size == 0).alias("empty_loads"),
-            F.count_if(F.col("load_s3_key").isNull()).alias("keyless_loads"),
-            F.collect_set(F.coalesce("name", F.lit(""))).alias("table_names"),
-        )
+        .withColumn("megabytes", F.col("total_bytes") / _MEGABYTE)
     )
 
 

@@ -48,8 +48,8 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
 
 def columns_in_file_order() -> Column:
     """A file's ``declared`` columns as its ``field_names`` select and order them."""
-    declared = F.col("declared")
-    own = F.transform("field_names", lambda name: F.get(declared, _place_in(declared["name"], name)))
+    declared, names = F.col("declared"), F.col("field_names")
+    own = F.transform(names, lambda name: F.get(declared, _place_in(declared["name"], name)))
     return F.coalesce(own, declared)
 
 

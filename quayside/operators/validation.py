@@ -21,9 +21,11 @@ def line_shape(declared: Column) -> dict[str, Column]:
     """The little that ``check_lines`` needs of a schema: its ``width`` and its ``int_columns``."""
 
     def if_int(column: Column, place: Column) -> Column:
-        return F.when(column["is_int"], F.struct(place.alias("place"), column["name"].alias("name")))
+        described = F.struct(place.alias("place"), column["name"].alias("name"))
+        return F.when(column["is_int"], described)
 
-    return {"width": F.size(declared), "int_columns": F.array_compact(F.transform(declared, if_int))}
+    int_columns = F.array_compact(F.transform(declared, if_int))
+    return {"width": F.size(declared), "int_columns": int_columns}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -50,9 +50,8 @@ def seen_version_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(features: DataFrame, training_end: datetime) -> tuple[DataFrame, DataFrame]:
-    features = checkpointed(features)
     is_training = F.col("started_at") < time_literal(training_end)
-    return features.where(is_training), features.where(~is_training)
+    return checkpointed(features.where(is_training)), checkpointed(features.where(~is_training))
 
 
 def _saved(spark: SparkSession, model: PipelineModel) -> PipelineModel:
@@ -94,7 +93,7 @@ def forecast_change_files(
     """Forecast each table's daily change files beyond the history, beside the actual counts."""
     export, (first, last) = Export(spark, folder), history
     daily = arrivals.daily_change_files(export[LISTING], export[REGISTRY], first, last + horizon)
-    days = arrivals.forecast(checkpointed(daily), last)
+    days = checkpointed(arrivals.forecast(checkpointed(daily), last))
     errors = mean_absolute_errors(
         days, "actual_files", model=F.col("predicted_files"), baseline=F.col("mean_files")
     )

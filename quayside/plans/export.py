@@ -56,9 +56,9 @@ class Export:
         adopted = {table: self.path(table) for table in (REGISTRY, LEDGER, CATALOG, *tables)}
         return StateStore(self.spark, scratch_path(self.spark, "state")).adopt(adopted)
 
-    def bucket(self, folder: str = "") -> str:
+    def bucket(self, folder: str = "", root: str | None = None) -> str:
         """The root of a new bucket with the landed files restored, or just those in ``folder``."""
-        root = scratch_path(self.spark, "bucket")
+        root = root or scratch_path(self.spark, "bucket")
         write_text_files(self[LINES].where(key_has_prefix("s3_key", folder)), root)
         return root
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from quayside.plans.export import (
     Export,
 )
 from quayside.schemas import CATALOG, LINES, PARTITION, REGISTRY
+from quayside.session import concurrently
 from quayside.sources.published import PublishedTable
 from quayside.workspace import checkpointed, scratch_path
 
@@ -84,10 +87,9 @@ def expire_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the two newest snapshots of both sample tables; count partitions before and after."""
     export = Export(spark, folder)
     database = export.database()
-    tables = [
-        export.published(table).expose(database, feed.published_name)
-        for table, feed in ((SAMPLE_ROWS, SAMPLE_FEED), (SAMPLE_CHANGES, SAMPLE_CHANGE_FEED))
-    ]
+    restores = [partial(export.published, table) for table in (SAMPLE_ROWS, SAMPLE_CHANGES)]
+    copies = zip(concurrently(spark, restores), (SAMPLE_FEED, SAMPLE_CHANGE_FEED), strict=True)
+    tables = [copy.expose(database, feed.published_name) for copy, feed in copies]
     maintenance.expire_snapshots(*tables)
 
     def counts(name: str, *kinds: DataFrame) -> DataFrame:

@@ -123,10 +123,12 @@ def inspect_files(files: DataFrame, root: str) -> DataFrame:
             keys = batch["_plain_key"].to_pylist()
             found = _find_files(folder, file_system, top, batch["_plain_key"])
             damaged = {key for key in found if _is_damaged_archive(file_system, top + key)}
-            sizes = pa.array([found[key].size if key in found else None for key in keys], pa.int64())
-            flags = pa.array([key in damaged for key in keys], pa.bool_())
-            given = batch.drop_columns("_plain_key")
-            yield given.append_column("s3_size", sizes).append_column("is_damaged", flags)
+            sizes = [found[key].size if key in found else None for key in keys]
+            yield (
+                batch.drop_columns("_plain_key")
+                .append_column("s3_size", pa.array(sizes, pa.int64()))
+                .append_column("is_damaged", pa.array([key in damaged for key in keys], pa.bool_()))
+            )
 
     added = StructType.fromDDL("s3_size bigint, is_damaged boolean")
     asked = files.withColumn("_plain_key", F.when(is_plain_path("s3_key"), F.col("s3_key")))
@@ -191,7 +193,7 @@ def read_lines(spark: SparkSession, root: str, keys: Iterable[str], scratch: str
 
 
 def scan_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Read all but the hidden files in one folder of ``root``, at any depth, as ``SCANNED_LINES``."""
+    """Read all but the hidden files below one folder of ``root`` as ``SCANNED_LINES``."""
     path = storage.literal_path(storage.join(root, folder))
     with many_files(spark):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import batched
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -19,8 +20,9 @@ from quayside.sources.catalog import Columns
 
 type WriteMode = Literal["replace", "append"]
 
-# How Spark spells an empty partition value in a folder name.
+# How partition values are spelled in folder names: the empty one, and what is percent-encoded.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 # A Parquet file needs at least one column.
 _NO_PAYLOAD = {"_blank": "string"}
 _OLDEST_SNAPSHOT = "quayside.oldest_snapshot"
@@ -55,13 +57,14 @@ class PublishedTable:
         Nothing is shuffled, so each task writes a file per partition that it holds.
         """
         typed = [f"CAST({sql_name(n)} AS {kind}) {sql_name(n)}" for n, kind in self.schema.items()]
-        (
+        writer = (
             rows.selectExpr(*typed)
             .write.mode({"replace": "overwrite", "append": "append"}[mode])
-            .options(partitionOverwriteMode="dynamic", compression="gzip", **storage.NO_SUCCESS_FILE)
+            .options(partitionOverwriteMode="dynamic", **storage.NO_SUCCESS_FILE)
             .partitionBy(*self.partition)
-            .parquet(self.path)
         )
+        with many_files(self.spark):
+            writer.parquet(self.path, compression="gzip")
 
     def write_scattered(self, rows: DataFrame, mode: WriteMode = "replace") -> None:
         """Like ``write``, but first gathers each partition's rows. Large partitions are split."""
@@ -69,16 +72,11 @@ class PublishedTable:
 
     def clear(self, partitions: DataFrame) -> None:
         """Replace the given partitions by no rows, which ``write`` has no way to say."""
-        folder = key_folder(percent_decode(F.col("_metadata.file_path")))
-        filled = (
-            _with_empty_values(self._scan().withColumn("_folder", folder), self.partition)
-            .join(partitions, list(self.partition), "left_semi")
-            .select("_folder")
-            .distinct()
-        )
-        nothing = local_frame(self.spark, [], _ddl(self.payload))
-        for (path,) in filled.toLocalIterator():
-            nothing.write.parquet(path, mode="overwrite", compression="gzip")
+        nothing = f"SELECT {', '.join(['NULL'] * len(self.payload))} WHERE false"
+        for values in partitions.select(*self.partition).toLocalIterator():
+            if storage.exists(self.spark, storage.join(self.path, _folder_of(values))):
+                spec = _spec(values).replace("{", "{{").replace("}", "}}")
+                self.spark.sql(f"INSERT OVERWRITE {{table}} {spec} {nothing}", table=self._scan())
 
     def read(self) -> DataFrame:
         """All rows, found by listing the folders."""
@@ -102,7 +100,8 @@ class PublishedTable:
 
     def _scan(self) -> DataFrame:
         with many_files(self.spark):
-            return self.spark.read.schema(_ddl(self.schema)).parquet(storage.literal_path(self.path))
+            reader = self.spark.read.schema(_ddl(self.schema))
+            return reader.parquet(storage.literal_path(self.path))
 
 
 @dataclass(frozen=True)
@@ -154,15 +153,11 @@ class NamedTable:
         expired = self.partitions().where(F.col("snapshot") < snapshot)
         dropped = 0
         for group in batched(expired.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(f"PARTITION ({self._spec(values)})" for values in group)
+            specs = ", ".join(map(_spec, group))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
             dropped += len(group)
         return dropped
 
-    def _spec(self, values: Iterable[str]) -> str:
-        pairs = zip(self.partition, values, strict=True)
-        return ", ".join(f"{name} = {sql_text(value or _EMPTY_VALUE)}" for name, value in pairs)
-
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(location)}")
@@ -184,6 +179,19 @@ def partition_row_counts(spark: SparkSession, root: str, targets: Iterable[str])
     return files.groupBy(*place).agg(F.sum("count").alias("row_count"))
 
 
+def _spec(partition: Row) -> str:
+    """A partition as SQL statements name it."""
+    pairs = (f"{n} = {sql_text(value or _EMPTY_VALUE)}" for n, value in partition.asDict().items())
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _folder_of(partition: Row) -> str:
+    def spelled(value: str) -> str:
+        return _ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_VALUE
+
+    return "/".join(f"{name}={spelled(value)}" for name, value in partition.asDict().items())
+
+
 def _folder_value(path: Column, name: str) -> Column:
     """The value of the partition column ``name`` in a path of ``name=value`` folders."""
     escaped = F.regexp_extract(path, rf"(?s)(?:.*/|\A){name}=([^/]*)", 1)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -59,23 +60,34 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, resolved = _resolve(spark, path)
-    stream = file_system.open(resolved)
-    try:
+    with closing(file_system.open(resolved)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Raises FileExistsError if it is there."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    file_system, resolved = _resolve(spark, draft)
-    stream = file_system.create(resolved, False)
+    file_system, target = _resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     try:
-        stream.write(text.encode())
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not _hard_link(draft.toUri(), target.toUri()):
+            move(spark, draft.toString(), path)
     finally:
-        stream.close()
-    move(spark, draft, path)
+        file_system.delete(draft, False)
+
+
+def _hard_link(source, destination) -> bool:
+    """Link two URIs if their file system can. Unlike its rename, this never replaces a file."""
+    if source.getScheme() != "file":
+        return False
+    try:
+        os.link(source.getPath(), destination.getPath())
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True
 
 
 class TemporaryFolder:

@@ -59,7 +59,7 @@ def count_arrivals(events: DataFrame, tables: DataFrame, width: timedelta) -> Da
 def count_continuously(
     events: DataFrame, tables: DataFrame, width: timedelta, state_root: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep ``arrival_counts_table(width)`` up to date with the slots that each micro-batch changes."""
+    """Keep ``arrival_counts_table(width)`` up to date, storing only the slots that change."""
 
     def store(state: StateStore, counts: DataFrame, progress: Progress) -> None:
         state.commit(upsert={arrival_counts_table(width): counts}, progress=progress)

@@ -98,11 +98,11 @@ def test_a_table_from_being_added_to_being_retired(spark, service):
 
     def deliver(hour, files):
         root = land(service.folder / "root", files)
-        set_modification_times(frame(spark, LISTING, [version(key, at(hour)) for key in files]), root)
-        added = service("backfill", "root")[1]
+        written = [version(name, at(hour)) for name in files]
+        set_modification_times(frame(spark, LISTING, written), root)
+        service("backfill", "root")
         service("dispatch", extra=service.where)
         service("finish", "root", extra=service.where)
-        return added
 
     def replica():
         output = str(service.folder / uuid.uuid4().hex)

@@ -27,7 +27,9 @@ def state(spark, tmp_path):
 
 def test_stored_sketches_combine_into_higher_levels(spark, state):
     rows = spark.range(300_000).selectExpr(
-        "nullif(id % 100001, 5) AS key", "string(id % 2) AS snapshot", "string(id % 6) AS identifier"
+        "nullif(id % 100001, 5) AS key",
+        "string(id % 2) AS snapshot",
+        "string(id % 6) AS identifier",
     )
     for snapshot in "010":
         summaries.store_key_sketches(state, rows.where(F.col("snapshot") == snapshot), "key")
@@ -52,7 +54,8 @@ def test_quantiles_are_real_sizes_near_their_rank(spark):
 def test_hot_keys_are_found_among_many_rare_ones(spark):
     share = "CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 100000 BETWEEN 300 AND 800 THEN -2 "
     rare = "WHEN id % 100000 BETWEEN 1300 AND 1698 THEN -3 ELSE id END"
-    found = values(sketches.hot_keys(spark.range(1_000_000).selectExpr(f"{share}{rare} key"), "key"))
+    rows = spark.range(1_000_000).selectExpr(f"{share}{rare} key")
+    found = values(sketches.hot_keys(rows, "key"))
     assert found == [
         (-2, pytest.approx(5_010, abs=1_000), 1_000_000),
         (-1, pytest.approx(300_000, abs=1_000), 1_000_000),

@@ -24,7 +24,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def rows():
     """Half of the rows are in one group, whose middle stretch has no values at all."""
     draw = random.Random(1)
-    groups = [draw.choice([None, "a", "z", str(draw.randrange(90)), *["hot"] * 4]) for _ in range(900)]
+    groups = [
+        draw.choice([None, "a", "z", str(draw.randrange(90)), *["hot"] * 4]) for _ in range(900)
+    ]
     return [
         (group, place, None if 200 < place < 700 else draw.choice([None, draw.randint(-9, 9)]))
         for place, group in enumerate(groups)

@@ -158,7 +158,8 @@ def test_a_backfill_goes_by_file_time_and_adds_each_version_once(spark, tmp_path
 
 def test_a_backfilled_marker_moves_its_snapshot_only_forwards(spark, tmp_path):
     state = store(spark, tmp_path, {REGISTRY: TABLES[:2]})
-    writes = [*(version("v/T/L1.csv", at(hour)) for hour in (11, 10)), version("v/T2/L1.csv", at(8))]
+    markers = [("v/T", 11), ("v/T", 10), ("v/T2", 8)]
+    writes = [version(f"{prefix}/L1.csv", at(hour)) for prefix, hour in markers]
     register.backfill(state, frame(spark, LISTING, writes), NOW)
     moved = values(state.read(REGISTRY), "id", "snapshot", "modified")
     assert moved == [(1, at(11), NOW), (2, at(9), at(0))]

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def test_later_upserts_win(state, rows):
     state.commit(insert={LEFT: rows((1, "a"), (2, "b"), (None, "n"))})
     state.commit(upsert={LEFT: rows((2, "c"), (3, "d"), (None, "m"))})
     state.commit(insert={LEFT: rows((4, "e"))}, upsert={LEFT: rows((3, "f"))})
-    assert values(state.reopen().read(LEFT)) == [(None, "m"), (1, "a"), (2, "c"), (3, "f"), (4, "e")]
+    stored = state.reopen().read(LEFT)
+    assert values(stored) == [(None, "m"), (1, "a"), (2, "c"), (3, "f"), (4, "e")]
 
 
 def test_a_commit_that_fails_halfway_changes_no_table(state, rows):
@@ -60,6 +63,18 @@ def test_a_step_that_loses_a_race_is_repeated_on_the_newer_state(state, rows):
     assert values(state.last_inserted(LEFT)) == [(3, "own")]
 
 
+def test_writers_that_race_lose_no_commit(state):
+    def commit_three(stream):
+        for batch_id in range(3):
+            progress = Progress(stream, batch_id)
+            state.reopen().transact(lambda store, done: store.commit(progress=done), progress)
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(commit_three, "abcdef"))
+    state.refresh()
+    assert state.version == 18 and all(state.has_applied(Progress(name, 2)) for name in "abcdef")
+
+
 def test_a_step_that_always_loses_gives_up(state):
     def lose(store):
         store.reopen().commit()

@@ -1,5 +1,6 @@
 """Named tables, their upkeep, and changes of their schema."""
 
+import string
 import uuid
 
 import pytest
@@ -40,6 +41,15 @@ def test_a_narrowed_read_opens_no_other_file(spark, tmp_path, database):
     assert values(named.read("02", "")) == [rows[2]]
 
 
+def test_partitions_of_any_name_can_be_emptied(spark, tmp_path):
+    names = ["", "ü\t\x7f", string.punctuation, "${x}"]
+    rows = [(1, snapshot, name) for snapshot in ("01", "02") for name in [*names, "kept"]]
+    stored = published(spark, tmp_path / "t[1]", rows)
+    emptied = [("02", name) for name in [*names, "absent"]]
+    stored.clear(local_frame(spark, emptied, "snapshot string, identifier string"))
+    assert values(stored.read()) == sorted(row for row in rows if row[1:] not in emptied)
+
+
 def test_expired_partitions_stay_gone_and_kept_files_stay_as_they_are(spark, tmp_path, database):
     full = published(spark, tmp_path / "full", [(n, f"0{n}", "a") for n in (1, 3, 5)])
     changes = published(spark, tmp_path / "cdc", [(n, f"0{n}", "'b") for n in (1, 2, 3, 6)])
