@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A micro-batch runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows come file by file, so a task that holds few files need not sort them to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark remove the checkpoints of earlier micro-batches.
@@ -47,7 +49,10 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @contextmanager
 def many_files(spark: SparkSession) -> Iterator[None]:
-    """Suit the session to many small files for a while. Settings that the user made are kept."""
+    """Suit the session to reading many small files for a while, unless the user has set it up.
+
+    Other threads see these settings come and go, so none of them may affect a running job.
+    """
     suited = {
         # Otherwise listing starts a task for every path.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
@@ -55,8 +60,6 @@ def many_files(spark: SparkSession) -> Iterator[None]:
         ),
         # Otherwise each small file counts as 4 MB, and the large ones among them are hardly split.
         "spark.sql.files.openCostInBytes": 256 * 2**10,
-        # Rows come file by file, so a task that holds few files need not sort them to write them.
-        "spark.sql.maxConcurrentOutputFileWriters": 16,
     }
     unset = [name for name in suited if spark.conf.get(name, None) is None]
     for name in unset:

@@ -57,14 +57,13 @@ class PublishedTable:
         Nothing is shuffled, so each task writes a file per partition that it holds.
         """
         typed = [f"CAST({sql_name(n)} AS {kind}) {sql_name(n)}" for n, kind in self.schema.items()]
-        writer = (
+        (
             rows.selectExpr(*typed)
             .write.mode({"replace": "overwrite", "append": "append"}[mode])
             .options(partitionOverwriteMode="dynamic", **storage.NO_SUCCESS_FILE)
             .partitionBy(*self.partition)
+            .parquet(self.path, compression="gzip")
         )
-        with many_files(self.spark):
-            writer.parquet(self.path, compression="gzip")
 
     def write_scattered(self, rows: DataFrame, mode: WriteMode = "replace") -> None:
         """Like ``write``, but first gathers each partition's rows. Large partitions are split."""
