@@ -26,8 +26,8 @@ from quayside.functions.keys import (
 from quayside.jobs.staging import FILES_PER_WAVE, Stage, stage_files
 from quayside.jobs.targets import AcceptedFiles, Target
 from quayside.operators import validation
+from quayside.operators.evolution import columns_in_file_order
 from quayside.operators.joins import look_up
-from quayside.operators.validation import READING
 from quayside.schemas import INGESTED, PARTITION, Table
 from quayside.session import concurrently, many_files
 from quayside.sources.catalog import Columns, declared_schemas, merge_columns
@@ -64,7 +64,7 @@ QUARANTINED_LINES = Table(
         "reason": "string",
         "column_name": "string",
     },
-    key=(*READING, "line_no"),
+    key=("s3_key", "line_no"),
 )
 
 type BadLinePolicy = Literal["skip_line", "refuse_file", "refuse_partition"]
@@ -120,13 +120,14 @@ class Publisher:
             waves = -(-readable["files"] // self.files_per_wave)
             to_read = work.where(F.col("outcome").isNull())
             stage = stage_files(to_read, self.root, scratch, waves, readable["bytes"], lines)
-            splits = checkpointed(validation.summarize_splits(stage.lines))
-            results, bad_lines = self._judge(work, validation.summarize_files(splits))
+            shapes = checkpointed(validation.count_shapes(stage.lines, "feed"))
+            results, bad_lines = self._judge(work, shapes)
             accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
             self._write_targets(stage, accepted)
             records = {PUBLISHED_FILES: accepted}
             if bad_lines:
-                records[QUARANTINED_LINES] = validation.numbered_faults(stage.lines, splits)
+                suspects = stage.lines.where("is_suspect")
+                records[QUARANTINED_LINES] = validation.numbered_faults(suspects, shapes, to_read)
             self.records().transact(lambda store: store.commit(upsert=records))
         return _report(results)
 
@@ -154,25 +155,29 @@ class Publisher:
         )
         sized = inspect_files(files, self.root)
         work = look_up(sized, declared_schemas(self.catalog), ["source_table"], "left")
+        work = work.withColumns(validation.expected_shape(columns_in_file_order()))
         size = F.when(F.col("outcome").isNull(), F.col("s3_size"))
         return measured(work.withColumn("outcome", outcome), files=F.count(size), bytes=F.sum(size))
 
-    def _judge(self, work: DataFrame, summaries: DataFrame) -> tuple[DataFrame, int]:
+    def _judge(self, work: DataFrame, shapes: DataFrame) -> tuple[DataFrame, int]:
         """Give every file its outcome. Also counts the bad lines."""
         outcome = F.col("outcome")
         is_bad = (F.col("bad_lines") > 0) & F.lit(self.on_bad_line != "skip_line")
         verdict = F.when(F.col("header_id").isNull(), MISSING_FILE).when(is_bad, BAD_FILE)
         # A file that reaches one partition under several schemas is published once.
-        readings = Window.partitionBy(*PUBLISHED_FILES.key).orderBy(outcome != INGESTED, *READING)
+        same_place = Window.partitionBy(*PUBLISHED_FILES.key)
+        readings = same_place.orderBy(outcome != INGESTED, "source_table")
         blocks = ~F.col("is_named") & (outcome != INGESTED)
         if self.on_bad_line == "refuse_partition":
             blocks |= outcome == BAD_FILE
 
         results, seen = measured(
-            work.join(summaries, list(READING), "left")
+            work.join(shapes, "s3_key", "left")
+            .groupBy(*work.columns, "feed")
+            .agg(*validation.file_totals())
             .withColumn("outcome", F.coalesce(outcome, verdict, F.lit(INGESTED)))
             .withColumn("is_first_reading", F.row_number().over(readings) == 1),
-            bad_lines=F.sum("bad_lines"),
+            bad_lines=F.sum(F.when(outcome.isin(INGESTED, BAD_FILE), F.col("bad_lines"))),
             refused_files=F.count_if(outcome == BAD_FILE),
             files_that_block_a_partition=F.count_if(blocks),
         )

@@ -1,8 +1,8 @@
-"""Read landed files once, check their lines, and keep the result for publishing."""
+"""Read landed files once, find the shape of every line, and keep both for publishing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import sql_text
-from quayside.operators.evolution import columns_in_file_order
 from quayside.operators.joins import look_up
-from quayside.operators.validation import READING, check_scanned_lines, line_shape
+from quayside.operators.validation import is_bad, with_shapes
 from quayside.sources.landing import read_lines, with_line_ids
 
 # A scan needs its paths in one place, so files are scanned in waves of about this many.
@@ -22,23 +21,29 @@ FILES_PER_WAVE = 100_000
 _BYTES_PER_SHARD = 16 * 2**20
 # Small row groups let the lines of one long file be published by many tasks.
 _STAGE_OPTIONS = {"parquet.block.size": str(4 * 2**20), **storage.NO_SUCCESS_FILE}
+_STAGED = ("feed", "s3_key", "split_start", "line_id", "line", "field_count", "bad_places")
 
 
 @dataclass(frozen=True)
 class Stage:
-    """Checked lines, kept in shards by source table so that no feed has to read a large other."""
+    """Lines with their shapes. Those that some schema of their file may refuse are ``is_suspect``.
+
+    A file's lines are kept once, under its ``feed``: the first source table that names it. Feeds
+    are kept in shards, so that a small one does not have to read a large one.
+    """
 
     lines: DataFrame
     shards: int
 
-    def holds(self, source_table: str) -> str:
-        """The SQL condition for one source table's lines."""
-        name = sql_text(source_table)
-        return f"source_table = {name} AND shard = {_shard(name, self.shards)}"
+    def holds(self, feeds: Iterable[str]) -> str:
+        """The SQL condition for the lines of these feeds."""
+        names = [sql_text(feed) for feed in feeds]
+        shards = [_shard(name, self.shards) for name in names]
+        return f"feed IN ({', '.join(names)}) AND shard IN ({', '.join(shards)})"
 
 
-def _shard(source_table: str, shards: int) -> str:
-    return f"pmod(xxhash64({source_table}), {shards})"
+def _shard(feed: str, shards: int) -> str:
+    return f"pmod(xxhash64({feed}), {shards})"
 
 
 def stage_files(
@@ -49,37 +54,40 @@ def stage_files(
     total_bytes: int,
     named_lines: DataFrame | None = None,
 ) -> Stage:
-    """Check the lines of ``files`` against their ``declared`` columns, into ``scratch``.
+    """Stage the lines of ``files``, which have the columns of ``expected_shape``, in ``scratch``.
 
     If ``named_lines`` is given, it has the lines of the files marked ``is_named``.
     """
     shards = total_bytes // _BYTES_PER_SHARD + 1
     folder = storage.join(scratch, "lines")
-    for number, scanned in enumerate(_scans(files, root, scratch, waves, named_lines)):
-        checked = check_scanned_lines(scanned)
-        checked = checked.withColumn("shard", F.expr(_shard("source_table", shards)))
-        writer = checked.write.options(**_STAGE_OPTIONS).partitionBy("shard")
+    added = is_bad().alias("is_suspect"), F.expr(_shard("feed", shards)).alias("shard")
+    for number, scanned in enumerate(_scans(_per_key(files), root, scratch, waves, named_lines)):
+        staged = with_shapes(scanned).select(*_STAGED, *added)
+        writer = staged.write.options(**_STAGE_OPTIONS).partitionBy("shard")
         writer.parquet(storage.join(folder, f"scan={number}"))
-    reader = files.sparkSession.read.schema(checked.schema)
+    reader = files.sparkSession.read.schema(staged.schema)
     return Stage(reader.parquet(storage.literal_path(folder)), shards)
 
 
+def _per_key(files: DataFrame) -> DataFrame:
+    """Each key once, with what all its schemas together expect. No line fits two widths."""
+    return files.groupBy("s3_key").agg(
+        F.min("source_table").alias("feed"),
+        F.bool_or("is_named").alias("is_named"),
+        F.when(F.min("width") == F.max("width"), F.min("width")).otherwise(0).alias("width"),
+        F.array_distinct(F.flatten(F.collect_set("int_places"))).alias("int_places"),
+    )
+
+
 def _scans(
     files: DataFrame, root: str, scratch: str, waves: int, named_lines: DataFrame | None
 ) -> Iterator[DataFrame]:
-    """The files' lines, each with the layout that it should have."""
+    """The files' lines, each joined with its file."""
     if named_lines is not None:
-        layouts = _layouts(files.where("is_named"))
-        yield look_up(with_line_ids(named_lines), layouts, ["s3_key"])
+        yield look_up(with_line_ids(named_lines), files.where("is_named"), ["s3_key"])
         files = files.where(~F.col("is_named"))
     for wave in range(waves):
         part = files.where(F.pmod(F.xxhash64("s3_key"), F.lit(waves)) == wave)
-        if keys := part.agg(F.collect_set("s3_key")).first()[0]:
+        if keys := part.agg(F.collect_list("s3_key")).first()[0]:
             lines = read_lines(files.sparkSession, root, keys, scratch)
-            yield lines.join(F.broadcast(_layouts(part)), "s3_key")
-
-
-def _layouts(files: DataFrame) -> DataFrame:
-    """The shape that each file's lines should have."""
-    shape = line_shape(columns_in_file_order())
-    return files.withColumns(shape).select(*READING, *shape).dropDuplicates(list(READING))
+            yield lines.join(F.broadcast(part), "s3_key")

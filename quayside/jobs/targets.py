@@ -13,7 +13,7 @@ from quayside.functions.csv_lines import split_fields
 from quayside.jobs.staging import Stage
 from quayside.operators.evolution import field_places
 from quayside.operators.joins import look_up
-from quayside.operators.validation import READING
+from quayside.operators.validation import is_good
 from quayside.schemas import PARTITION
 from quayside.sources.catalog import Columns, as_columns
 
@@ -23,10 +23,11 @@ _ROWS_PER_TASK = 50_000
 
 
 class Target(NamedTuple):
-    """A folder to publish in, the ``schemas`` of the source tables that feed it, and its totals."""
+    """A folder to publish in, its source tables' ``schemas``, its staged ``feeds`` and totals."""
 
     folder: str
     schemas: dict[str, Columns]
+    feeds: list[str]
     files: int
     rows: int
     has_empty_file: bool
@@ -39,15 +40,15 @@ class AcceptedFiles:
         self._files = files
         self._stage = stage
         self._broadcast_files = broadcast_files
-        self._places = files.select(
-            *READING, "target", *PARTITION, "header_id", field_places().alias("places")
-        )
-        self._by_broadcast = _good_fields(stage.lines.join(F.broadcast(self._places), [*READING]))
+        reading = ["s3_key", "source_table", "header_id", "width", "int_places"]
+        self._places = files.select(*reading, field_places().alias("places"), "target", *PARTITION)
+        self._by_broadcast = _good_fields(stage.lines.join(F.broadcast(self._places), "s3_key"))
 
     def targets(self) -> list[Target]:
         """The targets, largest first. There are at most two per table in the registry."""
         totals = self._files.groupBy("target").agg(
             F.sort_array(F.collect_set(F.struct("source_table", "declared"))),
+            F.collect_set("feed"),
             F.count("*"),
             F.sum("good_lines"),
             F.bool_or(F.col("good_lines") == 0),
@@ -74,19 +75,19 @@ class AcceptedFiles:
         return totals.where(F.col("rows") == 0).drop("rows")
 
     def _lines(self, target: Target, source_table: str) -> DataFrame:
-        in_target = f"target = {sql_text(target.folder)}"
-        in_source = self._stage.holds(source_table)
+        is_own = f"target = {sql_text(target.folder)} AND source_table = {sql_text(source_table)}"
+        in_feeds = self._stage.holds(target.feeds)
         if target.files <= self._broadcast_files:
-            return self._by_broadcast.where(f"{in_target} AND {in_source}")
-        lines, places = self._stage.lines.where(in_source), self._places.where(in_target)
-        return _good_fields(look_up(lines, places, READING))
+            return self._by_broadcast.where(f"{is_own} AND {in_feeds}")
+        lines, places = self._stage.lines.where(in_feeds), self._places.where(is_own)
+        return _good_fields(look_up(lines, places, ["s3_key"]))
 
 
 def _good_fields(lines: DataFrame) -> DataFrame:
     """Of lines joined with their files, the good ones, split into ``fields`` as declared."""
     in_declared_order = F.transform("places", lambda place: F.get("fields", place))
     return (
-        lines.where("is_data AND NOT is_bad AND line_id != header_id")
+        lines.where(is_good() & (F.col("line_id") != F.col("header_id")))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("fields", F.coalesce(in_declared_order, "fields"))
     )

@@ -19,7 +19,7 @@ from quayside.functions.times import format_snapshot
 from quayside.operators.joins import look_up
 from quayside.operators.ordered import row_count, running
 from quayside.operators.routing import route_to_owner
-from quayside.operators.validation import BAD_LINE, check_lines, line_shape
+from quayside.operators.validation import BAD_LINE, expected_shape, faults, is_good, with_shapes
 from quayside.sources.catalog import declared_schemas
 from quayside.workspace import checkpointed
 
@@ -57,17 +57,16 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return look_up(lines, files, ["s3_key"]).where(is_data)
 
 
-def _checked_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
+def _shaped_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     files = declared_files(list_files(lines), tables, catalog)
-    shape = line_shape(F.col("declared"))
+    shape = expected_shape(F.col("declared"))
     files = files.withColumns(shape).select("s3_key", "header_no", "source_table", *shape)
-    return check_lines(data_lines(lines, files))
+    return with_shapes(data_lines(lines, files))
 
 
 def bad_lines(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     """The data lines that do not fit their file's declared schema, with the reason."""
-    checked = _checked_lines(lines, tables, catalog)
-    return checked.where(F.col("reason").isNotNull()).select(*BAD_LINE)
+    return faults(_shaped_lines(lines, tables, catalog)).select(*BAD_LINE)
 
 
 def with_comparable_names(files: DataFrame) -> DataFrame:
@@ -106,9 +105,8 @@ def profile_columns(lines: DataFrame, tables: DataFrame, catalog: DataFrame) ->
     """Nulls, distinct values, ranges and lengths of every declared column, over all good lines."""
     is_int, field = F.array_contains("int_places", F.col("place")), F.col("field")
     values = (
-        _checked_lines(lines, tables, catalog)
-        .where(F.col("reason").isNull())
-        .withColumn("int_places", F.col("int_columns.place"))
+        _shaped_lines(lines, tables, catalog)
+        .where(is_good())
         .select("source_table", "int_places", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy(
             "source_table",

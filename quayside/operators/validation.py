@@ -1,112 +1,137 @@
-"""Check CSV lines against their declared schema. One plan serves all schemas at once."""
+"""Check CSV lines against their declared schemas. One plan serves all schemas at once.
 
-from __future__ import annotations
+Each line is first reduced to its shape: its number of fields, and which of them are no ints. Shapes
+are then compared with schemas. A file has few distinct shapes, so one that is named under many
+schemas is still split only once.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import once, or_zero
+from quayside.functions.columns import once, or_zero, sum_if
 from quayside.functions.csv_lines import is_blank, is_int_or_empty, split_fields
 from quayside.operators.joins import look_up
 from quayside.workspace import checkpointed
 
-# A file as read under one schema. The same key may be named under several.
-READING = ("source_table", "s3_key")
 BAD_LINE = ("s3_key", "line_no", "line", "source_table", "reason", "column_name")
 
+_SPLIT = ["s3_key", "split_start"]
+_SHAPE = ["field_count", "bad_places"]
+# The field counts of lines that have no fields.
+_BLANK, _BROKEN = 0, -1
+
+
+def expected_shape(declared: Column) -> dict[str, Column]:
+    """All that matters of a schema here: its ``width``, ``int_places`` and ``int_names``."""
+    places = F.transform(declared, lambda column, place: F.when(column["is_int"], place))
+    return {
+        "width": F.size(declared),
+        "int_places": F.array_compact(places),
+        "int_names": F.filter(declared, lambda column: column["is_int"])["name"],
+    }
+
+
+def with_shapes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, ``field_count`` and the ``bad_places`` among ``int_places``."""
+    count = F.coalesce(F.array_size("fields"), F.lit(_BROKEN))
+    bad_places = F.filter("int_places", lambda place: ~is_int_or_empty(F.get("fields", place)))
+    shape = F.struct(
+        F.when(is_blank(F.col("line")), _BLANK).otherwise(count).alias("field_count"),
+        bad_places.alias("bad_places"),
+    )
+    return (
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("shape", once(shape))
+        .select(*lines.columns, "fields", "shape.*")
+    )
+
 
-def line_shape(declared: Column) -> dict[str, Column]:
-    """The little that ``check_lines`` needs of a schema: its ``width`` and its ``int_columns``."""
+def is_good() -> Column:
+    """Whether a shape is the expected one."""
+    return (F.col("field_count") == F.col("width")) & ~F.arrays_overlap("bad_places", "int_places")
 
-    def if_int(column: Column, place: Column) -> Column:
-        described = F.struct(place.alias("place"), column["name"].alias("name"))
-        return F.when(column["is_int"], described)
 
-    int_columns = F.array_compact(F.transform(declared, if_int))
-    return {"width": F.size(declared), "int_columns": int_columns}
+def is_bad() -> Column:
+    """Whether a shape is neither the expected one nor that of a blank line."""
+    return (F.col("field_count") != _BLANK) & ~is_good()
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Check each ``line`` against the columns of ``line_shape``.
+def faults(shaped: DataFrame) -> DataFrame:
+    """The rows whose shape is bad, with the ``reason``.
 
-    Adds ``fields``, and for a bad line its ``reason``: ``quoting``, ``too_few_fields``,
-    ``too_many_fields`` or ``bad_int``. The last comes with the first such ``column_name``.
+    That is ``quoting``, ``too_few_fields``, ``too_many_fields`` or ``bad_int``. The last comes with
+    the first such ``column_name``.
     """
-    fields, width = F.col("fields"), F.col("width")
-    misshapen = (
-        F.when(fields.isNull(), "quoting")
-        .when(F.size(fields) < width, "too_few_fields")
-        .when(F.size(fields) > width, "too_many_fields")
+    count, width = F.col("field_count"), F.col("width")
+    reason = (
+        F.when(count == _BROKEN, "quoting")
+        .when(count < width, "too_few_fields")
+        .when(count > width, "too_many_fields")
+        .otherwise("bad_int")
     )
-    bad_ints = F.filter("int_columns", lambda column: ~is_int_or_empty(fields[column["place"]]))
-    return (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumn("column_name", F.when(F.size(fields) == width, F.get(bad_ints, 0)["name"]))
-        .withColumn("reason", once(F.nvl2("column_name", F.lit("bad_int"), misshapen)))
+    first_place = F.array_min(F.array_intersect("bad_places", "int_places"))
+    name = F.map_from_arrays("int_places", "int_names")[first_place]
+    return shaped.where(is_bad()).withColumns(
+        {"reason": reason, "column_name": F.when(count == width, name)}
     )
 
 
-def check_scanned_lines(lines: DataFrame) -> DataFrame:
-    """Check lines as a scan delivers them, before it is known which of them are headers."""
-    is_data = ~is_blank(F.col("line"))
-    flags = {"is_data": is_data, "is_bad": is_data & F.col("reason").isNotNull()}
-    kept = [*READING, "split_start", "line_id", "line", "reason", "column_name"]
-    return check_lines(lines).select(*kept).withColumns(flags)
-
+def count_shapes(scanned: DataFrame, *kept: str) -> DataFrame:
+    """The ``lines`` of each shape in each split of scanned files, and the ``first_id`` of them."""
+    return scanned.groupBy(*_SPLIT, *_SHAPE, *kept).agg(
+        F.min("line_id").alias("first_id"), F.count("*").alias("lines")
+    )
 
-def summarize_splits(checked: DataFrame) -> DataFrame:
-    """One row per split of each scanned file. Only ``lines`` counts the file's header."""
-    opens_file = F.col("split_start") == 0
 
-    def without_header(flag: str) -> Column:
-        return F.count_if(flag) - (opens_file & F.min_by(flag, "line_id")).cast("int")
+def file_totals() -> list[Column]:
+    """Aggregates over a file's counted shapes: ``good_lines``, ``bad_lines`` and ``header_id``."""
+    early_id = F.when(F.col("split_start") == 0, F.col("first_id"))
 
-    return checked.groupBy(*READING, "split_start").agg(
-        F.min("line_id").alias("first_id"),
-        F.count("*").alias("lines"),
-        without_header("is_data").alias("data_lines"),
-        without_header("is_bad").alias("bad_lines"),
-    )
+    def without_header(applies: Column) -> Column:
+        return sum_if(applies, "lines") - F.min_by(applies, early_id).cast("int")
 
-
-def summarize_files(splits: DataFrame) -> DataFrame:
-    """Each scanned file's ``good_lines`` and ``bad_lines``, and the ``header_id`` of its header."""
-    return splits.groupBy(*READING).agg(
-        F.sum(F.col("data_lines") - F.col("bad_lines")).alias("good_lines"),
-        F.sum("bad_lines").alias("bad_lines"),
-        F.min_by("first_id", "split_start").alias("header_id"),
-    )
+    return [
+        without_header(is_good()).alias("good_lines"),
+        without_header(is_bad()).alias("bad_lines"),
+        F.min(early_id).alias("header_id"),
+    ]
 
 
-def _with_line_offsets(splits: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Add ``line_offset``, which turns a split's ``line_id`` into a number in its file, from 1."""
+def _line_offsets(counted: DataFrame) -> DataFrame:
+    """Per split, the ``line_offset`` that turns a ``line_id`` into a number in the file, from 1."""
     earlier_splits = (
-        Window.partitionBy(*file).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("s3_key")
+        .orderBy("split_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offset = or_zero(F.sum("lines").over(earlier_splits)) + 1 - F.col("first_id")
+    return (
+        counted.groupBy(*_SPLIT)
+        .agg(F.min("first_id").alias("first_id"), F.sum("lines").alias("lines"))
+        .select(*_SPLIT, offset.alias("line_offset"))
     )
-    lines_before = or_zero(F.sum("lines").over(earlier_splits))
-    return splits.withColumn("line_offset", lines_before + 1 - F.col("first_id"))
 
 
-def numbered_faults(checked: DataFrame, splits: DataFrame) -> DataFrame:
-    """The bad lines of scanned files, each with its ``line_no``."""
-    faulty_splits = _with_line_offsets(splits, READING).where("bad_lines > 0")
+def numbered_faults(scanned: DataFrame, shapes: DataFrame, files: DataFrame) -> DataFrame:
+    """The bad lines among ``scanned``, each once, under the first schema that refuses it."""
+    bad_shapes = (
+        faults(shapes.join(files, "s3_key"))
+        .groupBy(*_SPLIT, *_SHAPE)
+        .agg(F.min(F.struct("source_table", "reason", "column_name")).alias("fault"))
+        .join(_line_offsets(shapes), _SPLIT)
+    )
     return (
-        checked.where("is_bad")
-        .join(faulty_splits, [*READING, "split_start"])
-        .withColumn("line_no", F.col("line_id") + F.col("line_offset"))
+        scanned.join(bad_shapes, [*_SPLIT, *_SHAPE])
+        .selectExpr("s3_key", "line_id + line_offset AS line_no", "line", "fault.*")
         .where("line_no > 1")
-        .select(*BAD_LINE)
     )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give scanned lines their ``line_no``, without sorting them."""
-    split = ["s3_key", "split_start"]
     lines = checkpointed(scanned)
-    splits = lines.groupBy(*split).agg(
-        F.min("line_id").alias("first_id"), F.count("*").alias("lines")
-    )
-    placed = look_up(lines, _with_line_offsets(splits, ["s3_key"]), split)
+    offsets = _line_offsets(lines.withColumns({"first_id": F.col("line_id"), "lines": F.lit(1)}))
+    placed = look_up(lines, offsets, _SPLIT)
     return placed.selectExpr("s3_key", "line_id + line_offset AS line_no", "line")

@@ -59,7 +59,7 @@ def many_files(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.defaultParallelism
         ),
         # Otherwise each small file counts as 4 MB, and the large ones among them are hardly split.
-        "spark.sql.files.openCostInBytes": 256 * 2**10,
+        "spark.sql.files.openCostInBytes": 64 * 2**10,
     }
     unset = [name for name in suited if spark.conf.get(name, None) is None]
     for name in unset:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import dispatch, ingest
 from quayside.jobs.publish import QUARANTINED_LINES, Publisher, publish_typed_feed
+from quayside.jobs.staging import stage_files
 from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY, RUNS
 from quayside.sources.catalog import catalog_of
 from quayside.sources.feeds import Feed
@@ -173,6 +174,33 @@ def test_a_batch_may_mix_feeds_and_never_writes_outside_the_bucket(spark, tmp_pa
     assert not list(tmp_path.glob("escaped*"))
 
 
+def test_a_file_named_under_several_schemas_is_staged_once(spark, bucket, monkeypatch):
+    bucket.land({"a": "h\n1,a\nx,2\n3\n"})
+    kinds = {"ints": ["int", "int"], "one": ["int"], "texts": ["string", "string"]}
+    feeds = [Feed(name, name, dict(zip("pq", types))) for name, types in kinds.items()]
+    catalog = catalog_of(spark, {feed.source_table: feed.columns for feed in feeds})
+    entries = [entry(1, "v/T/a", name=name, s3_prefix=name) for name in kinds]
+    staged = []
+
+    def counting(*arguments):
+        stage = stage_files(*arguments)
+        staged.append(stage.lines.count())
+        return stage
+
+    monkeypatch.setattr("quayside.jobs.publish.stage_files", counting)
+    publisher = Publisher(str(bucket.folder), catalog, on_bad_line="skip_line")
+    ingest.ingest_runs(publisher, frame(spark, RUNS, [run(1, "RUNNING", *entries)]))
+
+    assert staged == [4]
+    found = [values(feed.published(spark, publisher.root).read(), "p") for feed in feeds]
+    assert found == [[], [3], ["1", "x"]]
+    assert bucket.quarantine() == [
+        (2, "1,a", "bad_int", "q"),
+        (3, "x,2", "bad_int", "p"),
+        (4, "3", "too_few_fields", None),
+    ]
+
+
 def test_the_service_resumes_under_the_snapshot_that_it_dispatched(spark, bucket, monkeypatch):
     bucket.land({"L1.csv": "h\n1,a\n", "bad": "h\nx\n"})
     state = store(spark, bucket.folder, {REGISTRY: [table(1, "v/T")]})
