@@ -199,12 +199,13 @@ class Publisher:
         columns = self.target_columns.get(target.folder) or merge_columns(target.schemas.values())
         table = PublishedTable(self.spark, storage.join(self.root, target.folder), columns)
         if target.has_empty_file and self.mode == "replace" and table.exists():
-            table.clear(files.empty_partitions(target))
+            table.clear(files.partitions(target).where("rows = 0"))
         if target.rows:
             table.write(files.rows(target, table.payload), self.mode)
         if self.database:
+            written = files.partitions(target).where("rows > 0")
             for source_table in target.schemas:
-                table.expose(self.database, published_name(source_table))
+                table.expose(self.database, published_name(source_table), written)
 
 
 def published_name(source_table: str) -> str:

@@ -68,11 +68,10 @@ class AcceptedFiles:
         tasks = 1 + target.files // _FILES_PER_TASK + target.rows // _ROWS_PER_TASK
         return reduce(DataFrame.union, parts).coalesce(tasks)
 
-    def empty_partitions(self, target: Target) -> DataFrame:
-        """The target's partitions whose files have no rows at all."""
+    def partitions(self, target: Target) -> DataFrame:
+        """The partitions that the target's files name, each with its number of ``rows``."""
         own = self._files.where(F.col("target") == target.folder)
-        totals = own.groupBy(*PARTITION).agg(F.sum("good_lines").alias("rows"))
-        return totals.where(F.col("rows") == 0).drop("rows")
+        return own.groupBy(*PARTITION).agg(F.sum("good_lines").alias("rows"))
 
     def _lines(self, target: Target, source_table: str) -> DataFrame:
         is_own = f"target = {sql_text(target.folder)} AND source_table = {sql_text(source_table)}"

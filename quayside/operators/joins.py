@@ -14,6 +14,7 @@ from quayside.workspace import checkpointed, measured
 BROADCAST_LIMIT = "spark.quayside.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
+_SAMPLE_PER_TASK = 100
 
 
 def size_in_memory(table: DataFrame) -> Column:
@@ -72,11 +73,14 @@ def with_relevant(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> lis
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than half a task's share of ``rows``, so fewer than two per task.
+    """The keys with over half a task's share of a sample of ``rows``, so fewer than two per task.
 
-    Each gets four ``_salts`` per such share.
+    Each gets four ``_salts`` per such share. The sample decides only how the work is spread.
     """
-    counts, found = measured(rows.groupBy(*on).agg(F.count("*").alias("_rows")), all=F.sum("_rows"))
-    shares = F.col("_rows") * shuffle_partitions(rows.sparkSession) / (found["all"] or 1)
+    spark = rows.sparkSession
+    sample = rows.select(*on).sample(min(1.0, _SAMPLE_PER_TASK / rows_per_task(spark)), seed=0)
+    counts = sample.groupBy(*on).agg(F.count("*").alias("_rows"))
+    counts, found = measured(counts, sampled=F.sum("_rows"))
+    shares = F.col("_rows") * shuffle_partitions(spark) / (found["sampled"] or 1)
     hot = counts.where(shares > 0.5).select(*on, F.ceil(4 * shares).cast("int").alias("_salts"))
     return checkpointed(hot)

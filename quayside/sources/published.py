@@ -83,9 +83,13 @@ class PublishedTable:
             return local_frame(self.spark, [], _ddl(self.schema))
         return _with_empty_values(self._scan(), self.partition)
 
-    def expose(self, database: str, name: str) -> NamedTable:
-        """Declare the folders as an external table, or bring that table up to date with them."""
+    def expose(self, database: str, name: str, written: DataFrame | None = None) -> NamedTable:
+        """Declare the folders as an external table, or bring that table up to date with them.
+
+        Naming the partitions ``written`` since the last call saves listing all the others.
+        """
         table = NamedTable(self.spark, sql_name(database, name), self.partition)
+        is_new = not self.spark.catalog.tableExists(table.name)
         storage.make_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({_ddl(self.schema)}) USING parquet "
@@ -94,7 +98,7 @@ class PublishedTable:
         known = {column.lower() for column in self.spark.table(table.name).columns}
         if added := {n: kind for n, kind in self.payload.items() if n.lower() not in known}:
             self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({_ddl(added)})")
-        table.refresh()
+        table.refresh(None if is_new else written)
         return table
 
     def _scan(self) -> DataFrame:
@@ -132,12 +136,16 @@ class NamedTable:
     def latest_snapshot(self) -> str | None:
         return next(iter(self.latest_snapshots()), None)
 
-    def refresh(self) -> None:
-        """Make newly written partitions visible, without bringing expired ones back."""
-        self.spark.catalog.recoverPartitions(self.name)
+    def refresh(self, written: DataFrame | None = None) -> None:
+        """Make the ``written`` partitions visible, or all, without bringing expired ones back."""
+        if written is None:
+            self.spark.catalog.recoverPartitions(self.name)
+        else:
+            self._alter("ADD IF NOT EXISTS", written)
+            self.spark.catalog.refreshTable(self.name)
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         if _OLDEST_SNAPSHOT in properties:
-            self._drop_before(properties[_OLDEST_SNAPSHOT])
+            self._drop_before(properties[_OLDEST_SNAPSHOT], written)
 
     def expire_before(self, snapshot: str) -> int:
         """Take older partitions out of the table for good, and tell how many there were.
@@ -148,14 +156,18 @@ class NamedTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
         return self._drop_before(snapshot)
 
-    def _drop_before(self, snapshot: str) -> int:
-        expired = self.partitions().where(F.col("snapshot") < snapshot)
-        dropped = 0
-        for group in batched(expired.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
-            specs = ", ".join(map(_spec, group))
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-            dropped += len(group)
-        return dropped
+    def _drop_before(self, snapshot: str, among: DataFrame | None = None) -> int:
+        partitions = self.partitions() if among is None else among
+        return self._alter("DROP IF EXISTS", partitions.where(F.col("snapshot") < snapshot))
+
+    def _alter(self, action: str, partitions: DataFrame) -> int:
+        named = partitions.select(*self.partition).toLocalIterator()
+        count = 0
+        for group in batched(named, _PARTITIONS_PER_STATEMENT):
+            separator = ", " if action.startswith("DROP") else " "
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(map(_spec, group))}")
+            count += len(group)
+        return count
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:

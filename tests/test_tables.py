@@ -50,6 +50,14 @@ def test_partitions_of_any_name_can_be_emptied(spark, tmp_path):
     assert values(stored.read()) == sorted(row for row in rows if row[1:] not in emptied)
 
 
+def test_an_existing_table_learns_of_just_the_written_partitions(spark, tmp_path, database):
+    published(spark, tmp_path / "t", [(1, "02", "a")]).expose(database, "t").expire_before("02")
+    rows = [(2, "02", "a"), (3, "03", ""), (4, "03", string.punctuation), (5, "01", "expired")]
+    stored = published(spark, tmp_path / "t", [*rows, (6, "03", "unnamed")])
+    written = local_frame(spark, rows, "id int, snapshot string, identifier string")
+    assert values(stored.expose(database, "t", written).read()) == rows[:3]
+
+
 def test_expired_partitions_stay_gone_and_kept_files_stay_as_they_are(spark, tmp_path, database):
     full = published(spark, tmp_path / "full", [(n, f"0{n}", "a") for n in (1, 3, 5)])
     changes = published(spark, tmp_path / "cdc", [(n, f"0{n}", "'b") for n in (1, 2, 3, 6)])
