@@ -19,7 +19,7 @@ from quayside.operators.runs import open_runs
 from quayside.schemas import LEDGER, REGISTRY, RUNNING, RUNS, Table
 from quayside.sources.state import Progress, StateStore
 from quayside.sources.text_files import write_text_files
-from quayside.workspace import checkpointed, measured
+from quayside.workspace import checkpointed
 
 DISPATCHES = Table(
     "dispatched_loads",
@@ -60,11 +60,13 @@ def poll(
     only: DataFrame | None = None,
     progress: Progress | None = None,
 ) -> DataFrame:
-    """Dispatch the first batches of due loads, and return all due loads with their batch.
+    """Dispatch the first batches of due loads, and return all due loads.
 
     Each dispatched batch is saved as an open run with its envelope, in the same commit that marks
     its loads. A stop can therefore neither lose a batch nor dispatch it twice. ``only`` narrows
     the poll to the loads with these values of ``id``.
+
+    The ``batch_id`` and ``position`` of a load that has to wait are null.
     """
     loads = manifest.ready_loads(state.read(LEDGER))
     if only is not None:
@@ -72,12 +74,28 @@ def poll(
     due = manifest.due_manifest(
         loads, state.read(REGISTRY), now, policy.settle, policy.snapshot_from
     )
-    batched, found = measured(manifest.batch_manifest(due, policy.byte_limit))
     allowed = _batches_allowed(state, policy)
-    if not found["rows"] or allowed == 0:
-        return batched
-
-    dispatched = manifest.limit_batches(batched, allowed)
+    dispatched, waiting = _first_batches(due, policy.byte_limit, allowed)
+    if not dispatched.isEmpty():
+        _start_runs(state, dispatched, env, now, progress)
+    return dispatched.unionByName(waiting, allowMissingColumns=True)
+
+
+def _first_batches(
+    due: DataFrame, byte_limit: int, allowed: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The loads of the ``allowed`` batches with their places in them, and the other loads."""
+    if allowed is None:
+        return checkpointed(manifest.batch_manifest(due, byte_limit)), due.limit(0)
+    is_early = manifest.head_of_queue(due, allowed, byte_limit)
+    batched = checkpointed(manifest.batch_manifest(due.where(is_early), byte_limit))
+    surplus = batched.where(F.col("batch_id") >= allowed).select(*due.columns)
+    return manifest.limit_batches(batched, allowed), surplus.union(due.where(~is_early))
+
+
+def _start_runs(
+    state: StateStore, dispatched: DataFrame, env: JobEnv, now: datetime, progress: Progress | None
+) -> None:
     run_id = F.col("batch_id") + state.highest_stored(RUNS, "run_id") + 1
     poll_no = state.highest_stored(DISPATCHES, "poll_no", default=-1) + 1
     runs = manifest.encode_manifest(dispatched, env).withColumns(
@@ -89,12 +107,12 @@ def poll(
         }
     )
     numbers = {"poll_no": F.lit(poll_no), "batch_no": F.col("batch_id"), "run_id": run_id}
+    ready = manifest.ready_loads(state.read(LEDGER))
     state.commit(
         insert={RUNS: runs, DISPATCHES: dispatched.withColumns(numbers)},
-        upsert={LEDGER: mark_ingesting(loads, dispatched, now)},
+        upsert={LEDGER: mark_ingesting(ready, dispatched, now)},
         progress=progress,
     )
-    return batched
 
 
 def drain_backlog(

@@ -13,7 +13,7 @@ from quayside.functions import messages
 from quayside.functions.columns import once, or_zero
 from quayside.functions.keys import key_basename, object_uri, source_table_name, target_folder
 from quayside.functions.messages import ENTRY, JobEnv
-from quayside.functions.times import format_snapshot, settle_cutoff
+from quayside.functions.times import format_snapshot, settle_cutoff, time_slot
 from quayside.operators.batching import BYTE_LIMIT, assign_batches
 from quayside.operators.joins import look_up
 from quayside.operators.ordered import row_count, running, total
@@ -85,6 +85,22 @@ def order_loads(manifest: DataFrame) -> DataFrame:
     return running(manifest, [], DISPATCH_ORDER, **ahead).fillna(0, list(ahead))
 
 
+def head_of_queue(manifest: DataFrame, batches: int, byte_limit: int = BYTE_LIMIT) -> Column:
+    """A condition for the oldest loads, enough to fill ``batches``, found without sorting them.
+
+    If no load counts for more than the limit, a batch holds less than twice the limit. The first
+    batches have therefore closed by the minute in which that many bytes per batch have come.
+    """
+    minute = time_slot(F.col("s3_modified"), timedelta(minutes=1))
+    minutes = manifest.groupBy(minute.alias("minute")).agg(
+        F.sum(F.least("load_size", F.lit(byte_limit))).alias("bytes")
+    )
+    minutes = running(minutes, [], ["minute"], so_far=total(F.col("bytes")))
+    filled = minutes.where(F.col("so_far") >= 2 * batches * byte_limit)
+    last_minute = filled.agg(F.min("minute")).first()[0]
+    return F.lit(True) if last_minute is None else minute <= last_minute
+
+
 def batch_manifest(
     manifest: DataFrame, byte_limit: int = BYTE_LIMIT, by: Sequence[str] = ()
 ) -> DataFrame:

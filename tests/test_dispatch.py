@@ -7,7 +7,20 @@ from quayside.jobs import dispatch, statuses
 from quayside.jobs.dispatch import DispatchPolicy
 from quayside.operators import manifest
 from quayside.schemas import LEDGER, REGISTRY, RUNS
-from tests.support import ENV, NOW, at, entry, frame, load, plan_of, run, store, table, values
+from tests.support import (
+    ENV,
+    NOW,
+    at,
+    batch_by_hand,
+    entry,
+    frame,
+    load,
+    plan_of,
+    run,
+    store,
+    table,
+    values,
+)
 
 TABLES = [table(1, "v/T", snapshot=at(10))]
 
@@ -56,6 +69,18 @@ def test_polls_dispatch_each_load_once_and_touch_nothing_else(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("pattern", [[99, 100], [99, 10**17], [150, -400, 70, 90, 180], [0]])
+def test_the_head_of_the_queue_holds_all_of_the_first_batches(spark, pattern):
+    sizes = pattern * 40
+    ledger = [load(place, "v/T/a", at(1, place), size) for place, size in enumerate(sizes)]
+    due = manifest.due_manifest(frame(spark, LEDGER, ledger), frame(spark, REGISTRY, TABLES), NOW)
+    head = values(due.where(manifest.head_of_queue(due, 3, byte_limit=100)), "load_id")
+    needed = sum(batch < 3 for batch, *_ in batch_by_hand(sizes, 100))
+    assert head == list(range(len(head))) and len(head) >= needed
+    if min(pattern) > 0:
+        assert len(head) <= 2 * needed
+
+
 def test_open_runs_count_against_their_limit(spark, tmp_path):
     loads = [load(number, "v/T/a", size=100) for number in range(5)]
     runs = [run(7, "RUNNING"), run(8, "FAILED")]
