@@ -122,13 +122,11 @@ class Publisher:
             stage = stage_files(to_read, self.root, scratch, waves, readable["bytes"], lines)
             shapes = checkpointed(validation.count_shapes(stage.lines, "feed"))
             results, bad_lines = self._judge(work, shapes)
-            accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
-            self._write_targets(stage, accepted)
-            records = {PUBLISHED_FILES: accepted}
+            steps = {PUBLISHED_FILES: partial(self._write_accepted, stage, results)}
             if bad_lines:
-                suspects = stage.lines.where("is_suspect")
-                records[QUARANTINED_LINES] = validation.numbered_faults(suspects, shapes, to_read)
-            self.records().transact(lambda store: store.commit(upsert=records))
+                steps[QUARANTINED_LINES] = partial(_bad_lines, stage, shapes, to_read)
+            records = dict(zip(steps, concurrently(spark, steps.values()), strict=True))
+        self.records().transact(lambda store: store.commit(upsert=records))
         return _report(results)
 
     def _with_partition_mates(self, files: DataFrame) -> DataFrame:
@@ -171,6 +169,7 @@ class Publisher:
         if self.on_bad_line == "refuse_partition":
             blocks |= outcome == BAD_FILE
 
+        work = work.drop("s3_size", "is_damaged", "int_names")
         results, seen = measured(
             work.join(shapes, "s3_key", "left")
             .groupBy(*work.columns, "feed")
@@ -190,10 +189,13 @@ class Publisher:
             results = checkpointed(results.withColumn("outcome", F.coalesce(refusal, outcome)))
         return results, seen["bad_lines"] or 0
 
-    def _write_targets(self, stage: Stage, accepted: DataFrame) -> None:
+    def _write_accepted(self, stage: Stage, results: DataFrame) -> DataFrame:
+        """Run one write per target, and return the files that went into them."""
+        accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
         files = AcceptedFiles(accepted, stage, self.files_per_wave)
         writes = [partial(self._write_target, files, target) for target in files.targets()]
         concurrently(self.spark, writes)
+        return accepted
 
     def _write_target(self, files: AcceptedFiles, target: Target) -> None:
         columns = self.target_columns.get(target.folder) or merge_columns(target.schemas.values())
@@ -213,6 +215,10 @@ def published_name(source_table: str) -> str:
     return PUBLISHED_TABLE_PREFIX + source_table.removeprefix(SOURCE_TABLE_PREFIX)
 
 
+def _bad_lines(stage: Stage, shapes: DataFrame, files: DataFrame) -> DataFrame:
+    return checkpointed(validation.numbered_faults(stage.lines.where("is_suspect"), shapes, files))
+
+
 def _report(results: DataFrame) -> DataFrame:
     row_count = F.when(F.col("outcome") == INGESTED, F.col("good_lines")).otherwise(0)
     return results.where("is_named").select(
