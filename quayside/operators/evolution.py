@@ -3,8 +3,8 @@
 The catalog only ever grows, so older partitions stay readable beside newer ones:
 
 - a declared name at another place is a **moved** column;
-- an unknown name at the place of a declared name that is gone is a **renamed** column, which keeps
-  its declared name and type;
+- an unknown name at the place of a declared one is a **renamed** column, which keeps its declared
+  name and type, but only if nothing else moved or is new: a wrong guess would mix two columns;
 - any other unknown name is an **added** column, appended as text and null in older partitions;
 - a declared name that is gone is a **dropped** column, null in the files that lack it.
 """
@@ -32,10 +32,12 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
     found, expected = F.col("found"), F.col("expected")
     declared_names = F.col("declared")["name"]
 
+    out_of_place = F.filter(found, lambda name, place: ~name.eqNullSafe(F.get(expected, place)))
+
     def column_for(name: Column, place: Column) -> Column:
         known = F.get(declared_names, _place_in(expected, name))
-        is_gone = ~F.array_contains(found, F.get(expected, place))
-        return F.coalesce(known, F.when(is_gone, F.get(declared_names, place)), name)
+        former = F.when(F.size(out_of_place) == 1, F.get(declared_names, place))
+        return F.coalesce(known, former, name)
 
     is_usable = (
         (F.array_distinct(found) == found)

@@ -85,6 +85,16 @@ def test_compaction_refuses_totals_that_differ(spark, tmp_path):
         maintenance.compact(other, str(tmp_path / "used"))
 
 
+def test_a_new_name_is_a_renaming_only_if_it_is_the_one_difference(spark):
+    feed = Feed("v__t", "v/T", dict.fromkeys("abc", "string"))
+    expected = {"a,x,c": "abc", "a,x": "ab", "x,y,c": "xyc", "x,c,b": "xcb", "a,b,c,x": "abcx"}
+    rows = [{"s3_key": feed.folder + header, "line_no": 1, "line": header} for header in expected]
+    headers, tables = file_headers(frame(spark, LINES, rows)), [table(1, "v/T")]
+    files = declared_files(headers, frame(spark, REGISTRY, tables), feed.catalog(spark))
+    found = values(resolve_layouts(files), "header", "field_names")
+    assert {header: "".join(names) for header, names in found} == expected
+
+
 def test_changed_columns_are_read_by_name_beside_older_partitions(spark, tmp_path, database):
     feed = Feed("v__t", "v/T", {"id": "int", "Name": "string", "size": "int"})
     root, state = str(tmp_path / "bucket"), store(spark, tmp_path, {REGISTRY: [table(1, "v/T")]})
