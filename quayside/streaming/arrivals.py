@@ -1,7 +1,8 @@
 """Live figures on arriving files.
 
-Notices are counted per table and time slot. There is no watermark: the state is one small row per
-slot, and a notice that comes days late simply corrects its slot.
+Notices are counted per table and time slot, and each micro-batch adds its counts to the stored
+ones. Spark itself keeps no state, so no watermark is needed: a notice that comes days late simply
+corrects its slot.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.joins import with_relevant
 from quayside.operators.registration import filter_put_events
 from quayside.operators.routing import route_to_owner
 from quayside.schemas import Table
 from quayside.sources.state import Progress, StateStore
 from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch
-from quayside.workspace import checkpointed
 
 HOUR = timedelta(hours=1)
 QUIET_PERIOD = timedelta(minutes=10)
@@ -60,15 +61,21 @@ def count_continuously(
     events: DataFrame, tables: DataFrame, width: timedelta, state_root: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep ``arrival_counts_table(width)`` up to date, storing only the slots that change."""
+    table = arrival_counts_table(width)
+    counters = ("notice_count", "change_notices", "marker_notices")
+
+    def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        new = count_arrivals(batch, tables, width)
+        new, stored = with_relevant(new, ["slot_start"], state.read(table))
+        both = new.unionByName(stored)
+        totals = both.groupBy(*table.key).agg(
+            *(F.sum(name).alias(name) for name in counters),
+            F.min("first_received").alias("first_received"),
+            F.max("last_received").alias("last_received"),
+        )
+        state.commit(upsert={table: totals}, progress=progress)
 
-    def store(state: StateStore, counts: DataFrame, progress: Progress) -> None:
-        state.commit(upsert={arrival_counts_table(width): counts}, progress=progress)
-
-    def step(counts: DataFrame, progress: Progress) -> None:
-        # Spark's own state only advances if the counts are read, even those of a repeated batch.
-        exactly_once(state_root, store)(checkpointed(counts), progress)
-
-    return for_each_batch(count_arrivals(events, tables, width), step, options, "update")
+    return for_each_batch(events, exactly_once(state_root, step), options)
 
 
 def delivery_sessions(counts: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:

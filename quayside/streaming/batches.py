@@ -42,10 +42,7 @@ def exactly_once(
 
 
 def for_each_batch(
-    stream: DataFrame,
-    step: Callable[[DataFrame, Progress], None],
-    options: StreamOptions,
-    output_mode: str = "append",
+    stream: DataFrame, step: Callable[[DataFrame, Progress], None], options: StreamOptions
 ) -> StreamingQuery:
     """Start ``step`` on the micro-batches of ``stream``.
 
@@ -59,9 +56,5 @@ def for_each_batch(
         step(batch, Progress(query_id or options.checkpoint, batch_id))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .start(checkpointLocation=options.checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
+    return writer.start(checkpointLocation=options.checkpoint)

@@ -23,7 +23,7 @@ def disturbed(spark, data_dir):
     """Each stream's result when its second micro-batch fails after storing its changes."""
     deliveries = defaultdict(int)
 
-    def start_with_failure(stream, step, options, *mode):
+    def start_with_failure(stream, step, options):
         def failing_once(batch, progress):
             step(batch, progress)
             deliveries[progress] += 1
@@ -31,8 +31,8 @@ def disturbed(spark, data_dir):
                 raise InterruptedError
 
         with suppress(StreamingQueryException):
-            for_each_batch(stream, failing_once, options, *mode).awaitTermination()
-        return for_each_batch(stream, failing_once, options, *mode)
+            for_each_batch(stream, failing_once, options).awaitTermination()
+        return for_each_batch(stream, failing_once, options)
 
     def run(plan):
         rows = plan(spark, str(data_dir / "sf0.001"))
