@@ -49,13 +49,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``checkpointed``, and take the number of ``rows`` and the aggregates on the way."""
+    rows, found = stored(rows, **aggregates)
+    files = rows.rdd.getNumPartitions()
+    tasks = 1 + max(found["rows"] // rows_per_task(rows.sparkSession), files // _FILES_PER_TASK)
+    return rows.coalesce(tasks), found
+
+
+def stored(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``measured``, but keep the partitions, for rows that each stand for much work."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    stored = rows.observe(observation, F.expr("count(*) AS rows"), *named).checkpoint()
-    found, files = observation.get, stored.rdd.getNumPartitions()
-    tasks = 1 + max(found["rows"] // rows_per_task(spark), files // _FILES_PER_TASK)
-    return stored.coalesce(tasks), found
+    rows = rows.observe(observation, F.expr("count(*) AS rows"), *named).checkpoint()
+    return rows, observation.get
