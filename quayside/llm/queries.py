@@ -6,11 +6,12 @@ bulky, its query reports digests of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import packing, sharding
+from quayside.llm import line_dedup, packing, sharding, simhash
 from quayside.llm.documents import on_all_cores
+from quayside.llm.language import identify
 from quayside.llm.tokens import counting, encoding
 from quayside.llm.tokens.files import read_ranks, read_tokenizer, vocabulary_path
 from quayside.storage import join
@@ -60,3 +61,32 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The layout of all documents in sequences of at most 1,024 tokens."""
     return sequence_layout(read_documents(spark, folder))
+
+
+def is_held_out() -> Column:
+    """Marks the fifth of the documents that no model learns from. One without id is not marked."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> identify.LanguageModel:
+    """A model of the labelled documents that have an id and are not held out."""
+    return identify.fit_languages(docs.where(F.col("doc_id").isNotNull() & ~is_held_out()))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, and whether it was held out of the training."""
+    docs = read_documents(spark, folder)
+    labelled = identify.identify_languages(on_all_cores(docs), language_model(docs))
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line."""
+    cleaned = line_dedup.dedup_lines(read_documents(spark, folder))
+    return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the least id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(on_all_cores(read_documents(spark, folder)))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
