@@ -16,13 +16,15 @@ from quayside.llm.documents import spare_name, with_text
 from quayside.llm.steps import finished, finished_with
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
-    """Take the ``repeated_lines`` out of each ``text``, and add their number as ``lines_removed``.
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 20, count_as: str | None = None
+) -> DataFrame:
+    """Take the ``repeated_lines`` out of each ``text``. ``count_as`` names a column to count them.
 
     The remaining lines are joined as they were, and every row stays, even if its text ends up
     empty. A null text stays null.
     """
-    name = spare_name(docs, "repeats")
+    name = spare_name(docs, "_repeats")
     repeats = repeated_lines(docs, max_edits, min_chars).groupBy("document")
     repeats = finished(repeats.agg(F.collect_set("line_no").alias(name)))
     rows = docs.join(repeats, _document() == repeats["document"], "left").drop(repeats["document"])
@@ -34,7 +36,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> Dat
     # Passing the lines as a lambda's argument splits the text once, not once for each line.
     cleaned = F.transform(F.array(_lines()), without_repeats)[0]
     rows = with_text(rows, F.when(F.col(name).isNull(), F.col("text")).otherwise(cleaned))
-    return rows.withColumn("lines_removed", F.coalesce(F.array_size(name), F.lit(0))).drop(name)
+    if count_as:
+        rows = rows.withColumn(count_as, F.coalesce(F.array_size(name), F.lit(0)))
+    return rows.drop(name)
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:

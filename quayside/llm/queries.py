@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from quayside.llm import line_dedup, packing, sharding, simhash
 from quayside.llm.documents import on_all_cores
 from quayside.llm.language import identify
+from quayside.llm.pii import tagging
+from quayside.llm.pii.patterns import PATTERN_KINDS
+from quayside.llm.search.approximate import approximate_neighbours
+from quayside.llm.search.exact import exact_top_k
 from quayside.llm.tokens import counting, encoding
 from quayside.llm.tokens.files import read_ranks, read_tokenizer, vocabulary_path
 from quayside.storage import join
@@ -25,6 +29,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join(folder, "documents.parquet"))
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(join(folder, "embeddings.parquet"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded bytes."""
     vocabulary = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
@@ -82,7 +90,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line."""
-    cleaned = line_dedup.dedup_lines(read_documents(spark, folder))
+    cleaned = line_dedup.dedup_lines(read_documents(spark, folder), count_as="lines_removed")
     return cleaned.select("doc_id", "text", "lines_removed")
 
 
@@ -90,3 +98,32 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(on_all_cores(read_documents(spark, folder)))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pattern matches as counts and a digest, and all its spans as one string."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = on_all_cores(read_documents(spark, folder))
+    return tagging.find_personal_data(docs, tagging.train_tagger()).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for each one whose id is divisible by 20."""
+    return approximate_neighbours(read_embeddings(spark, folder), F.col("vec_id") % 20 == 0, k=20)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest quantized inner products of each embedding whose id is divisible by 50."""
+    return exact_top_k(read_embeddings(spark, folder), F.col("vec_id") % 50 == 0, k=5)
