@@ -65,7 +65,13 @@ _INTRODUCTIONS = {
     "local_number": ("{Numbering}: {local_number}\n", "{Prose} {numbering} {local_number} {prose}."),
     "ending": ("{Prose} {phone} {prose}.", "{Numbering}: {phone}\n"),
 }
-_MENTIONS = ("{Prose} {0} {prose}.", "{0} {prose}.", "{Prose}, {0} {prose}.", "{Prose} {0}.")
+_MENTIONS = (
+    "{Prose} {0} {prose}.",
+    "{Prose}, {0} {prose}.",
+    "{Prose} {0}.",
+    "{Word} {0} {prose}.",
+    "{0} {prose}.",
+)
 _DECOYS = (
     "{Prose} {Word} {Word} {prose}.",
     "{Prose} {Word} {prose} {Topic}.",
@@ -129,6 +135,7 @@ class _Writer:
             "listed": CUES["given_name"].title().split(),
             "initial": string.ascii_uppercase,
             "family": [family.title()] * 7 + [f"{family}-{self._word()}".title()],
+            "addressee": [family.title(), f"{given} {family}".title()],
             "email": [f"{given}.{family}@{self._word()}.example"],
             "handle": [self._word(), family + self._digits(2), f"{self._word()}_{self._word()}"],
             "secret": [self._word(), self._word() + self._digits(3), self._drawn(alphanumeric, 12)],
@@ -148,14 +155,13 @@ class _Writer:
             "serial": [self._digits(10)],
         }
         self._values = {slot: chance.choice(values) for slot, values in options.items()}
-        self._values["addressee"] = self._values["family"]
 
     def document(self) -> Example:
         chance = self._chance
         templates = chance.choices(_DECOYS, k=5)
-        for slot in chance.choices([*_INTRODUCTIONS, "family"], k=chance.randrange(4)):
+        for slot in chance.choices([*_INTRODUCTIONS, "family"], k=chance.randrange(5)):
             templates.append(chance.choice(_INTRODUCTIONS[slot]))
-            mentions = chance.choices(_MENTIONS, k=chance.choice((0, 0, 1, 1, 2, 5)))
+            mentions = chance.choices(_MENTIONS, k=chance.choice((0, 1, 1, 2, 3, 5)))
             templates += [mention.replace("0", slot) for mention in mentions]
         chance.shuffle(templates)
 
