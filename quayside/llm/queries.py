@@ -24,6 +24,48 @@ SHARDS = 256
 SEQUENCE_LIMITS = packing.SequenceLimits(tokens=1024)
 END_OF_DOCUMENT = 2
 
+# What two of the queries return, as DuckDB statements that compare all pairs.
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+firsts AS (
+    SELECT line, length(line) AS chars, min([doc_id, line_no]) AS place
+    FROM lines WHERE regexp_matches(line, '[^ \t-\r]') GROUP BY line),
+near AS (
+    SELECT later.line
+    FROM firsts later, unnest([-1, 0, 1]) AS steps(step), firsts earlier
+    WHERE earlier.chars = later.chars + step AND earlier.place < later.place
+      AND least(earlier.chars, later.chars) >= 20
+      AND CASE WHEN earlier.line[:9] = later.line[:9] OR earlier.line[-9:] = later.line[-9:]
+          THEN list_bool_or([
+              earlier.line[:n] = later.line[:n]
+              AND earlier.line[n + 1 + (step >= 0)::int:] = later.line[n + 1 + (step <= 0)::int:]
+              FOR n IN range(later.chars + 1)]) END),
+judged AS (
+    SELECT *, place IS NULL OR (place = [doc_id, line_no] AND line NOT IN (FROM near)) AS stays
+    FROM lines LEFT JOIN firsts USING (line))
+SELECT doc_id,
+       CASE WHEN count(line) > 0
+            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '') END AS text,
+       (count(*) FILTER (NOT stays))::int AS lines_removed
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::double) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])),
+scores AS (
+    SELECT own.vec_id AS query_id, other.vec_id,
+           list_inner_product(own.vector, other.vector)::bigint AS score
+    FROM vectors own JOIN vectors other ON own.vec_id % 50 = 0 AND own.vec_id <> other.vec_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::int AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join(folder, "documents.parquet"))
