@@ -46,10 +46,17 @@ class JobEnv:
 
 
 def _json_object(text: Column, members: str) -> Column:
-    """Parse one JSON object. Nesting it makes Spark reject text that trails it."""
-    nested = F.concat(F.lit('[{"message":'), text, F.lit("}]"))
-    schema = f"array<struct<message struct<{members}>>>"
-    return F.get(F.from_json(nested, schema, {"allowSingleQuotes": "false"}), 0)["message"]
+    """Parse a text that is one JSON object and nothing else.
+
+    Spark's parser stops after the first value. So the text is put in a list, ahead of its own hash:
+    only if that comes out as the second and last element was all of the text a single value.
+    """
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    schema = f"array<struct<{members}, _seal bigint>>"
+    parsed = F.from_json(listed, schema, {"allowSingleQuotes": "false"})
+    sealed = F.filter(F.array(parsed), lambda p: (F.size(p) == 2) & (F.get(p, 1)["_seal"] == seal))
+    return F.get(F.get(sealed, 0), 0)
 
 
 def parse_notice(body: Column) -> Column:
@@ -57,6 +64,12 @@ def parse_notice(body: Column) -> Column:
     return _json_object(body, _NOTICE)
 
 
+def put_notice(key: str) -> str:
+    """The body of a notice that reports a write to ``key``."""
+    detail = {"eventName": PUT_EVENTS[0], "requestParameters": {"key": key}}
+    return json.dumps({"source": NOTICE_SOURCE, "detail": detail})
+
+
 def event_key(notice: Column) -> Column:
     """The object key that a parsed notice names; null unless it is a JSON string."""
     key = notice["detail"]["requestParameters"]["key"]
