@@ -15,6 +15,7 @@ BROADCAST_LIMIT = "spark.quayside.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 _SAMPLE_PER_TASK = 100
+_MOST_HAND_KEPT_ROWS = 20_000
 
 
 def size_in_memory(table: DataFrame) -> Column:
@@ -32,6 +33,17 @@ def fits_broadcast(table: DataFrame, size: int | None) -> bool:
     return (size or 0) <= int(limit)
 
 
+def hand_kept(table: DataFrame) -> DataFrame:
+    """Prepare a table that people maintain, such as the registry, for joins.
+
+    If it is as small as expected, it is read once and broadcast, without a checkpoint.
+    """
+    held = table.coalesce(1).limit(_MOST_HAND_KEPT_ROWS + 1).toArrow()
+    if len(held) > _MOST_HAND_KEPT_ROWS or not fits_broadcast(table, held.nbytes):
+        return checkpointed(table)
+    return F.broadcast(table.sparkSession.createDataFrame(held, table.schema).coalesce(1))
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -62,14 +74,18 @@ def look_up(
 def with_relevant(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
     """Store ``rows``, and return them followed by the ``tables`` that they are to be joined with.
 
-    A few rows, as in a micro-batch, narrow the tables down to their keys, so that a long history
-    is scanned but not shuffled.
+    The tables are narrowed down by hashes of the rows' keys, so that a micro-batch scans a long
+    history but does not shuffle it. Only millions of distinct keys are too many to be broadcast.
     """
-    rows, found = measured(rows, size=size_in_memory(rows.select(*on)))
-    if found["rows"] > rows_per_task(rows.sparkSession) or not fits_broadcast(rows, found["size"]):
-        return [rows, *tables]
-    keys = F.broadcast(rows.select(*on))
-    return [rows, *(table.join(keys, list(on), "left_semi") for table in tables)]
+    key = F.xxhash64(*on)
+    rows, found = measured(rows)
+    keys = rows.select(key.alias("_key"))
+    if not fits_broadcast(rows, _BYTES_PER_VALUE * found["rows"]):
+        keys, found = measured(keys.distinct())
+        if not fits_broadcast(rows, _BYTES_PER_VALUE * found["rows"]):
+            return [rows, *tables]
+    is_named = key == F.col("_key")
+    return [rows, *(table.join(F.broadcast(keys), is_named, "left_semi") for table in tables)]
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import CHANGE_SUFFIX, INCOMING, key_depth, key_folder, key_has_prefix
-from quayside.operators.joins import fits_broadcast, size_in_memory
-from quayside.workspace import measured
+from quayside.operators.joins import hand_kept
 
 
 def active_tables(tables: DataFrame) -> DataFrame:
@@ -95,12 +94,10 @@ def _unpacked(rows: DataFrame, kept: list[str], table: Column) -> DataFrame:
 
 def _look_up_folders(objects: DataFrame, routes: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Join the (folder, value) pairs of ``routes`` once per folder depth that occurs in them."""
-    depths = F.collect_set(key_depth("folder"))
-    routes, found = measured(routes, depths=depths, size=size_in_memory(routes))
-    if fits_broadcast(routes, found["size"]):
-        routes = F.broadcast(routes)
+    routes = hand_kept(routes)
+    depths = routes.agg(F.collect_set(key_depth("folder"))).first()[0]
     matches = []
-    for depth in sorted(found["depths"]) or [0]:
+    for depth in sorted(depths) or [0]:
         folder, match = f"_folder_{depth}", f"_match_{depth}"
         length = F.length(F.substring_index("s3_key", "/", depth)) + min(depth, 1)
         holds_key = F.substring("s3_key", 1, length) == F.col(folder)

@@ -22,8 +22,10 @@ from quayside import storage
 from quayside.schemas import Table
 from quayside.session import concurrently, local_frame
 
-# A table is rewritten as one folder when commits have spread it over more than this many.
+# Recent folders are folded together when commits have spread a table over more than this many.
 MAX_FOLDERS = 32
+# A whole table is rewritten only once its changed rows outweigh both the rest of it and this.
+MIN_COMPACTION_BYTES = 64 * 2**20
 MAX_CONFLICTS = 20
 
 type Changes = Mapping[Table, DataFrame]
@@ -64,6 +66,7 @@ class StateStore:
             saved = json.loads(storage.read_text(self.spark, self._commit_path(self.version)))
         self._tables: dict[str, dict[str, list[str]]] = saved["tables"]
         self._streams: dict[str, int] = saved["streams"]
+        self._highest: dict[str, tuple[int | None, list[str]]] = saved.get("highest", {})
 
     def transact[T](self, step: Callable[..., T], *arguments) -> T:
         """Run ``step(self, *arguments)``, which reads and then commits once, on the newest state.
@@ -95,7 +98,11 @@ class StateStore:
         return table.name in self._tables
 
     def has_applied(self, progress: Progress) -> bool:
-        return progress.batch_id <= self._streams.get(progress.stream, -1)
+        return progress.batch_id <= self.position(progress.stream)
+
+    def position(self, stream: str, default: int | None = -1) -> int | None:
+        """The ``batch_id`` of the last ``Progress`` committed for a stream."""
+        return self._streams.get(stream, default)
 
     def read(self, table: Table) -> DataFrame:
         """The table's present rows; none if nothing was stored yet."""
@@ -112,11 +119,18 @@ class StateStore:
         return scan_table(self.spark, table, self._last_inserts[table.name])
 
     def highest_stored(self, table: Table, column: str, default: int = 0) -> int:
-        """The highest number in a column, overwritten rows included. New ids continue from it."""
-        folders = self._folders(table)
-        if not (paths := folders["insert"] + folders["upsert"]):
-            return default
-        highest = scan_table(self.spark, table, *paths).agg(F.max(column)).first()[0]
+        """The highest number in a column, overwritten rows included. New ids continue from it.
+
+        The answer is saved with the next commit, so only folders added since then are read.
+        """
+        folders, name = self._folders(table), f"{table.name}.{column}"
+        paths = folders["insert"] + folders["upsert"]
+        highest, covered = self._highest.get(name, (None, []))
+        if unread := [path for path in paths if path not in covered]:
+            known = F.lit(highest).cast("bigint")
+            rows = scan_table(self.spark, table, *unread)
+            highest = rows.agg(F.greatest(F.max(column), known)).first()[0]
+        self._highest[name] = (highest, paths)
         return default if highest is None else highest
 
     def commit(
@@ -155,12 +169,35 @@ class StateStore:
             if len(folders["insert"]) + len(folders["upsert"]) > MAX_FOLDERS:
                 # The changes are stored by now. If this loses a race, a later commit does it.
                 with suppress(ConcurrentCommitError):
-                    self.compact(table)
+                    self._fold_recent(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder, so that reading it needs no merge."""
         self.commit(replace={table: self.read(table)})
 
+    def _fold_recent(self, table: Table) -> None:
+        """Join the newest folders of the more numerous kind, up to one that outweighs them.
+
+        A row is thus rewritten only when its folder about doubles, and the first folder is not.
+        """
+        folders = self._folders(table)
+        sizes = {path: storage.size(self.spark, path) for own in folders.values() for path in own}
+        changed = sum(sizes[path] for path in folders["upsert"])
+        if changed > max(sum(sizes.values()) / 2, MIN_COMPACTION_BYTES):
+            self.compact(table)
+            return
+        kind = max(folders, key=lambda kind: len(folders[kind]))
+        older, recent = folders[kind][:-2], folders[kind][-2:]
+        while len(older) > 1 and sizes[older[-1]] <= 2 * sum(map(sizes.get, recent)):
+            recent.insert(0, older.pop())
+        if kind == "upsert":
+            rows = self._latest_upserts(table, recent)
+        else:
+            rows = scan_table(self.spark, table, *recent)
+        path = storage.qualified(self.spark, storage.join(self.root, table.name, uuid.uuid4().hex))
+        _write(table, rows.hint("rebalance"), path)
+        self._save(self._tables | {table.name: folders | {kind: [*older, path]}}, self._streams)
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         stored = self._tables.get(table.name, {})
         return {kind: list(stored.get(kind, [])) for kind in ("insert", "upsert")}
@@ -195,7 +232,7 @@ class StateStore:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=is_absent)
 
     def _save(self, tables: dict, streams: dict) -> None:
-        text = json.dumps({"tables": tables, "streams": streams}, indent=1)
+        text = json.dumps({"tables": tables, "streams": streams, "highest": self._highest})
         try:
             storage.create_text(self.spark, self._commit_path(self.version + 1), text)
         except FileExistsError as error:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Hadoop's names for the URI schemes that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_LONGEST_FILE_NAME = 255
+LONGEST_FILE_NAME = 255
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -46,11 +46,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, resolved = _resolve(spark, path)
     file_system.mkdirs(resolved)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder that holds few; none if it does not exist."""
+    file_system, resolved = _resolve(spark, folder)
+    if not file_system.exists(resolved):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(resolved))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listed.split("\0") if path]
+
+
+def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
+    file_system, resolved = _resolve(spark, path)
+    file_system.setTimes(resolved, millis, -1)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source``, refusing to replace anything at ``destination``."""
     file_system, target = _resolve(spark, destination)
@@ -90,18 +111,30 @@ def _hard_link(source, destination) -> bool:
     return True
 
 
-class TemporaryFolder:
-    """A context that makes a uniquely named folder in ``parent`` and removes it afterwards."""
+class OwnFolder:
+    """A uniquely named folder that is made in ``parent``, so that all in it is this run's own."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._file_system, self._path = _resolve(spark, join(parent, f"tmp-{uuid.uuid4().hex}"))
+        self._spark = spark
+        self.path = qualified(spark, join(parent, f"tmp-{uuid.uuid4().hex}"))
+        make_folder(spark, self.path)
+
+    def remove(self, is_unwanted: Callable[[str], bool]) -> None:
+        """Remove those of the folder's entries whose name ``is_unwanted``."""
+        for name in filter(is_unwanted, list_names(self._spark, self.path)):
+            file_system, entry = _resolve(self._spark, join(self.path, name))
+            file_system.delete(entry, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A context that removes its folder afterwards."""
 
     def __enter__(self) -> str:
-        self._file_system.mkdirs(self._path)
-        return self._path.toString()
+        return self.path
 
     def __exit__(self, *error) -> None:
-        self._file_system.delete(self._path, True)
+        file_system, folder = _resolve(self._spark, self.path)
+        file_system.delete(folder, True)
 
 
 @dataclass(frozen=True)
@@ -123,7 +156,7 @@ class TaskFolder:
 
     def can_hold(self, key: str) -> bool:
         """Whether a file could have this key. Mounted file systems limit the length of names."""
-        return not self.is_mounted or max(map(len, key.encode().split(b"/"))) <= _LONGEST_FILE_NAME
+        return not self.is_mounted or max(map(len, key.encode().split(b"/"))) <= LONGEST_FILE_NAME
 
     def open(self) -> tuple[arrow_fs.FileSystem, str]:
         """The file system, and the folder's path in it with a trailing slash."""

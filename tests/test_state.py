@@ -111,3 +111,22 @@ def test_many_commits_are_folded_together(state, rows, monkeypatch):
     stored = state.read(LEFT)
     assert values(stored) == [(0, "5"), *((number, "new") for number in range(1, 7))]
     assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) <= 2
+
+
+def test_small_commits_neither_rewrite_the_base_nor_read_it_for_an_id(
+    spark, state, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(state_module, "MAX_FOLDERS", 5)
+    rows((7, "base")).coalesce(1).write.parquet(str(tmp_path / "base"))
+    assert state.adopt({LEFT: str(tmp_path / "base")}).highest_stored(LEFT, "id") == 7
+    state.commit()
+    (base,) = (tmp_path / "base").glob("*.parquet")
+    content = base.read_bytes()
+    # Deliberately corrupted for a while, so that any reading of the base would fail.
+    base.write_bytes(bytes(len(content)))
+    for _ in range(12):
+        state.refresh()
+        number = state.highest_stored(LEFT, "id") + 1
+        state.commit(insert={LEFT: rows((number, "new"))}, upsert={LEFT: rows((0, str(number)))})
+    base.write_bytes(content)
+    assert values(state.read(LEFT)) == [(0, "19"), (7, "base"), *((n, "new") for n in range(8, 20))]
