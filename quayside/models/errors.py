@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside import storage
+
+log = logging.getLogger(__name__)
+
 
 def mean_absolute_errors(
     rows: DataFrame, actual: str, **guesses: Column
@@ -12,3 +19,9 @@ def mean_absolute_errors(
     """The mean absolute error of each named guess at ``actual``; None without rows."""
     errors = [F.avg(F.abs(guess - F.col(actual))).alias(name) for name, guess in guesses.items()]
     return rows.agg(*errors).first().asDict()
+
+
+def store_figures(spark: SparkSession, folder: str, **figures: object) -> None:
+    """Save how well a model did as ``figures.json`` in its folder."""
+    storage.create_text(spark, storage.join(folder, "figures.json"), json.dumps(figures))
+    log.info("stored in %s: %s", folder, figures)

@@ -5,6 +5,7 @@ Both models see nothing but a run's envelope, so they can score a batch before i
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,8 @@ from quayside.functions.messages import parse_entries, parse_envelope
 from quayside.functions.times import seconds_between
 from quayside.schemas import FAILED, SUCCEEDED
 
+log = logging.getLogger(__name__)
+
 _REWEIGHTING_PASSES = 3
 _MEGABYTE = 1_000_000
 
@@ -66,10 +69,16 @@ def finished_runs(runs: DataFrame) -> DataFrame:
 
 def _constant(column: str, value: float) -> PipelineModel:
     """The model for a history too short or too uniform to learn from."""
+    log.warning("too few or too uniform runs to learn from: %s will always be %s", column, value)
     statement = f"SELECT *, CAST({value!r} AS DOUBLE) AS {column} FROM __THIS__"
     return PipelineModel([SQLTransformer(statement=statement)])
 
 
+def is_constant(model: PipelineModel) -> bool:
+    """Whether the model learned nothing, and gives every run the same answer."""
+    return isinstance(model.stages[0], SQLTransformer)
+
+
 def typical_seconds(training: DataFrame) -> float:
     """The median duration, the prediction that a model has to beat."""
     return training.agg(F.percentile_approx("seconds", 0.5)).first()[0] or 0.0

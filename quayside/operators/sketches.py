@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import or_zero, sql_name
+from quayside.operators.joins import look_up
+from quayside.operators.ordered import exact_percentiles
 from quayside.schemas import PARTITION, VERSION
+from quayside.workspace import measured
 
 # 2^14 registers take at most 16 KiB and give a standard error of 0.8%.
 _HLL_LG_K = 14
@@ -49,14 +52,27 @@ def distinct_key_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def size_quantiles(ledger: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Estimate quantiles of file size per feed. Each is a size that occurs in it."""
-    shares = [percent / 100 for percent in percents]
-    sizes = F.percentile_approx("s3_size", shares, _QUANTILE_ACCURACY)
-    return ledger.groupBy("table_id", "is_cdc").agg(
-        F.count("*").alias("load_count"),
-        F.max("s3_size").alias("max_size"),
-        *(sizes[place].alias(f"p{percent}_size") for place, percent in enumerate(percents)),
+    """Estimate quantiles of file size per feed. Each is a size that occurs in it.
+
+    The sketch holds doubles, so a feed with sizes that these would round is ranked exactly.
+    """
+    feed, names = ["table_id", "is_cdc"], {f"p{percent}_size": percent for percent in percents}
+    sizes = F.percentile_approx("s3_size", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    estimates, found = measured(
+        ledger.groupBy(*feed).agg(
+            F.count("*").alias("load_count"),
+            F.max("s3_size").alias("max_size"),
+            *(sizes[place].alias(name) for place, name in enumerate(names)),
+            F.bool_and(F.col("s3_size").between(-(2**53), 2**53)).eqNullSafe(False).alias("is_huge"),
+        ),
+        huge=F.count_if("is_huge"),
     )
+    if found["huge"]:
+        huge = estimates.where("is_huge").drop(*names)
+        exact = exact_percentiles(look_up(ledger, huge, feed, "left_semi"), feed, "s3_size", **names)
+        ranked = huge.join(exact.drop("value_count"), feed)
+        estimates = estimates.where(~F.col("is_huge")).unionByName(ranked)
+    return estimates.drop("is_huge")
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = 0.005) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Sketches and forecasts, for sizing batches and clusters."""
+"""Sketches and forecasts, for sizing batches and clusters.
+
+A forecast stores its model and the errors of this and of a baseline in ``model_folder``, by default
+a new one in the shared folder.
+"""
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
@@ -12,14 +15,13 @@ from pyspark.sql import functions as F
 from quayside.functions.times import time_literal
 from quayside.jobs import summaries
 from quayside.models import arrivals, runs
-from quayside.models.errors import mean_absolute_errors
+from quayside.models.errors import mean_absolute_errors, store_figures
 from quayside.operators import sketches
 from quayside.plans.export import SAMPLE, SAMPLE_CHANGES, Export
 from quayside.schemas import LEDGER, LISTING, REGISTRY, RUNS, VERSION
+from quayside.storage import join
 from quayside.workspace import checkpointed, scratch_path
 
-log = logging.getLogger(__name__)
-
 TRAINING_END = datetime(2024, 1, 22)
 
 
@@ -54,33 +56,41 @@ def _split(features: DataFrame, training_end: datetime) -> tuple[DataFrame, Data
     return checkpointed(features.where(is_training)), checkpointed(features.where(~is_training))
 
 
-def _saved(spark: SparkSession, model: PipelineModel) -> PipelineModel:
-    path = scratch_path(spark, "model")
-    model.save(path)
-    log.info("model saved at %s", path)
-    return PipelineModel.load(path)
+def _saved(model: PipelineModel, model_folder: str) -> PipelineModel:
+    model.save(join(model_folder, "model"))
+    return PipelineModel.load(join(model_folder, "model"))
 
 
 def predict_run_duration(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    folder: str,
+    training_end: datetime = TRAINING_END,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Learn run times from the earlier runs, and predict those of the later ones."""
+    model_folder = model_folder or scratch_path(spark, "run-duration")
     training, held_out = _split(runs.timed_runs(Export(spark, folder)[RUNS]), training_end)
-    scored = runs.predict_duration(_saved(spark, runs.fit_duration(training)), held_out)
-    model, median = F.col("predicted_seconds"), F.lit(runs.typical_seconds(training))
-    errors = mean_absolute_errors(scored, "seconds", model=model, baseline=median)
-    log.info("mean absolute error of run durations, in seconds: %s", errors)
+    model = _saved(runs.fit_duration(training), model_folder)
+    scored, median = runs.predict_duration(model, held_out), F.lit(runs.typical_seconds(training))
+    errors = mean_absolute_errors(scored, "seconds", model=scored.predicted_seconds, baseline=median)
+    store_figures(spark, model_folder, errors=errors, is_constant=runs.is_constant(model))
     actual = F.col("seconds").alias("actual_seconds")
     return scored.select("run_id", "load_count", "total_bytes", actual, "predicted_seconds")
 
 
 def predict_run_failure(
-    spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    folder: str,
+    training_end: datetime = TRAINING_END,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Learn which batches fail from the earlier runs, and score the risk of the later ones."""
+    model_folder = model_folder or scratch_path(spark, "run-failure")
     training, held_out = _split(runs.finished_runs(Export(spark, folder)[RUNS]), training_end)
-    scored = runs.predict_failure(_saved(spark, runs.fit_failure(training)), held_out)
-    log.info("share of rightly ordered pairs of runs: %s", runs.rightly_ordered_share(scored))
+    model = _saved(runs.fit_failure(training), model_folder)
+    scored = runs.predict_failure(model, held_out)
+    shares = {"model": runs.rightly_ordered_share(scored), "baseline": 0.5}
+    store_figures(spark, model_folder, rightly_ordered=shares, is_constant=runs.is_constant(model))
     return scored.select("run_id", "failed", "risk")
 
 
@@ -89,6 +99,7 @@ def forecast_change_files(
     folder: str,
     history: tuple[date, date] = (date(2024, 1, 1), date(2024, 2, 15)),
     horizon: timedelta = timedelta(weeks=2),
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Forecast each table's daily change files beyond the history, beside the actual counts."""
     export, (first, last) = Export(spark, folder), history
@@ -97,5 +108,5 @@ def forecast_change_files(
     errors = mean_absolute_errors(
         days, "actual_files", model=F.col("predicted_files"), baseline=F.col("mean_files")
     )
-    log.info("mean absolute error of daily change files: %s", errors)
+    store_figures(spark, model_folder or scratch_path(spark, "change-files"), errors=errors)
     return days.drop("mean_files")

@@ -1,5 +1,6 @@
 """Sketches and samples against exact counts, and models against held-out data."""
 
+import json
 import random
 from collections import Counter
 from datetime import date, timedelta
@@ -51,6 +52,12 @@ def test_quantiles_are_real_sizes_near_their_rank(spark):
         assert rank / len(sizes) == pytest.approx(percent / 100, abs=0.005)
 
 
+def test_quantiles_of_huge_sizes_are_not_rounded(spark):
+    loads = [load(1, "a", size=2**53 + odd) for odd in (1, 3, 5)] + [load(2, "a__cdc/b", size=7)]
+    found = sketches.size_quantiles(frame(spark, LEDGER, loads))
+    assert values(found, "p50_size", "p99_size") == [(7, 7), (2**53 + 3, 2**53 + 5)]
+
+
 def test_hot_keys_are_found_among_many_rare_ones(spark):
     share = "CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 100000 BETWEEN 300 AND 800 THEN -2 "
     rare = "WHEN id % 100000 BETWEEN 1300 AND 1698 THEN -3 ELSE id END"
@@ -89,13 +96,18 @@ def test_a_sample_is_even_repeatable_and_free_of_repeats(spark):
     assert mean(row[0] for row in drawn if row[2] != "few") == pytest.approx(599.5, abs=15)
 
 
-def test_run_durations_beat_the_median(spark, data_dir):
+def test_run_durations_beat_the_median_and_the_errors_are_stored(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
-    rows = estimates.predict_run_duration(spark, folder).collect()
+    rows = estimates.predict_run_duration(spark, folder, model_folder=str(tmp_path)).collect()
     timed = run_models.timed_runs(Export(spark, folder)[RUNS])
     median = run_models.typical_seconds(timed.where("started_at < '2024-01-22'"))
     error = mean(abs(row.predicted_seconds - row.actual_seconds) for row in rows)
-    assert error < 0.6 * mean(abs(median - row.actual_seconds) for row in rows)
+    baseline = mean(abs(median - row.actual_seconds) for row in rows)
+    assert error < 0.6 * baseline
+    assert json.loads((tmp_path / "figures.json").read_text()) == {
+        "errors": pytest.approx({"model": error, "baseline": baseline}),
+        "is_constant": False,
+    }
 
 
 def test_a_few_hung_runs_do_not_bend_the_duration_model(spark):
