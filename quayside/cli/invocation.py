@@ -11,15 +11,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.keys import INCOMING
-from quayside.functions.messages import JobEnv
+from quayside.functions.messages import JobEnv, put_notice
 from quayside.functions.times import utc_now
 from quayside.jobs.dispatch import DispatchPolicy
 from quayside.jobs.publish import Publisher
+from quayside.jobs.settling import Polls
 from quayside.operators.changes import RecordLayout
 from quayside.operators.registration import Rules, filter_put_events
 from quayside.operators.validation import number_lines
-from quayside.schemas import EVENTS, LISTING
-from quayside.sources import landing
+from quayside.schemas import EVENTS, LINES, LISTING
+from quayside.session import local_frame
+from quayside.sources import landing, scans
 from quayside.sources.feeds import Feed, registered_feed
 from quayside.sources.published import PublishedTable, create_database
 from quayside.sources.state import StateStore, scan_table
@@ -58,11 +60,20 @@ class Invocation:
         return Rules(tuple(self.args.event_names), self.args.match, self.args.include_deleted)
 
     def policy(self, **limits: int | None) -> DispatchPolicy:
-        settle = timedelta(seconds=self.args.settle_seconds)
         return DispatchPolicy(
-            self.args.byte_limit, settle=settle, snapshot_from=self.args.snapshot_from, **limits
+            self.args.byte_limit,
+            settle=timedelta(seconds=self.args.settle_seconds),
+            snapshot_from=self.args.snapshot_from,
+            max_loads=self.args.max_loads,
+            **limits,
         )
 
+    def polls(self) -> Polls | None:
+        """A load that keeps its own snapshot has no marker to wait for, and so needs no poll."""
+        seconds = (self.args.poll_seconds, self.args.settle_seconds)
+        polls = Polls(*(timedelta(seconds=number) for number in seconds))
+        return polls if self.args.snapshot_from == "table" else None
+
     def database(self) -> str:
         """The database of the published tables, which is created if need be."""
         name = self.args.env.database if "env" in self.args else self.args.database
@@ -73,24 +84,40 @@ class Invocation:
         mode, on_bad_line = self.args.mode, self.args.on_bad_line
         return Publisher(self.root, catalog, mode, on_bad_line, database=self.database())
 
+    @property
+    def events_folder(self) -> str:
+        if not self.args.events:
+            raise SystemExit("give --events")
+        return self.args.events
+
     def events(self) -> DataFrame:
-        return scan_table(self.spark, EVENTS, self.args.events)
+        return scan_table(self.spark, EVENTS, self.events_folder)
 
     def event_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(EVENTS.ddl)
+        reader = self.spark.readStream.schema(EVENTS.ddl).options(**scans.ANY_AGE)
         reader = reader.option("maxFilesPerTrigger", self.args.files_per_group)
-        return reader.parquet(literal_path(self.args.events), recursiveFileLookup=True)
+        return reader.parquet(literal_path(self.events_folder), recursiveFileLookup=True)
+
+    def notice_lines(self) -> DataFrame | None:
+        """The raw notices that are given in place of events, if any are."""
+        if self.args.notices:
+            return number_lines(scans.scan_folder(self.spark, self.args.notices, ""))
+        body = put_notice(self.args.object_key) if self.args.object_key else self.args.notice
+        return None if body is None else local_frame(self.spark, [("", 1, body)], LINES.ddl)
 
     def listing(self, events: DataFrame | None = None) -> DataFrame:
         """The given listing, or else the objects that ``events`` name, or else all of them."""
+        return self.objects(events and filter_put_events(events, self.rules.event_names))
+
+    def objects(self, keys: DataFrame | None) -> DataFrame:
         if self.args.listing:
             return scan_table(self.spark, LISTING, self.args.listing)
-        if events is None:
+        if keys is None:
             return landing.scan_objects(self.spark, self.root, INCOMING)
-        return landing.look_up_objects(filter_put_events(events, self.rules.event_names), self.root)
+        return landing.look_up_objects(keys, self.root)
 
     def lines(self) -> DataFrame:
-        return number_lines(landing.scan_folder(self.spark, self.root, self.args.folder))
+        return number_lines(scans.scan_folder(self.spark, self.root, self.args.folder))
 
     def feed(self, is_cdc: bool = False) -> Feed:
         return registered_feed(self.state, self.args.table, is_cdc)

@@ -12,6 +12,7 @@ from quayside.cli.invocation import Invocation
 from quayside.functions.keys import INCOMING
 from quayside.functions.messages import PUT_EVENTS, JobEnv
 from quayside.functions.times import as_utc
+from quayside.jobs.settling import Polls
 from quayside.operators.batching import BYTE_LIMIT
 from quayside.operators.manifest import MAX_BATCHES, SETTLE_TIME
 
@@ -25,11 +26,16 @@ def _moment(text: str) -> datetime:
 
 def _column(text: str) -> tuple[str, str]:
     name, _, kind = text.partition(":")
-    if kind not in ("", "int", "string"):
-        raise ArgumentTypeError(f"a column is int or string, not {kind}")
     return name, kind or "string"
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text} is not NAME=VALUE")
+    return name, value
+
+
 # Every option, so that commands which share one mean the same by it.
 OPTIONS = {
     "state": {"required": True, "help": "folder of the stored ledger, registry and catalog"},
@@ -37,7 +43,11 @@ OPTIONS = {
     "catalog": {"help": "Parquet catalog of declared columns"},
     "ledger": {"help": "existing Parquet ledger to continue; it is not copied or changed"},
     "runs": {"help": "existing Parquet history of runs to continue"},
-    "events": {"required": True, "help": "Parquet arrival events"},
+    "events": {"help": "Parquet arrival events"},
+    "notices": {"help": "instead of --events: a folder of files with one JSON notice per line"},
+    "notice": {"help": "instead of --events: one JSON notice"},
+    "object-key": {"help": "instead of --events: the key of one object"},
+    "advance-snapshots": {"action": "store_true", "help": "let newer markers move snapshots"},
     "listing": {"help": "Parquet listing of the bucket (default: ask --root)"},
     "root": {"help": "the bucket, with incoming/ and output/ (default: s3a://BUCKET)"},
     "bucket": {"required": True, "help": "the bucket's name in job envelopes"},
@@ -50,6 +60,8 @@ OPTIONS = {
     "include-deleted": {"action": "store_true", "help": "route to deleted tables too"},
     "byte-limit": {"type": int, "default": BYTE_LIMIT, "help": "bytes at which a batch closes"},
     "max-batches": {"type": int, "default": MAX_BATCHES, "help": "batches per poll"},
+    "max-loads": {"type": int, "default": 10_000, "help": "loads at which a batch closes"},
+    "poll-seconds": {"type": float, "default": Polls.interval.total_seconds()},
     "max-open-runs": {"type": int, "help": "limit on open runs, earlier ones included"},
     "settle-seconds": {"type": float, "default": SETTLE_TIME.total_seconds()},
     "snapshot-from": {"choices": ("table", "load"), "default": "table"},
@@ -67,7 +79,8 @@ OPTIONS = {
     "table": {"required": True, "help": "the table's name in the registry"},
     "prefix": {"required": True, "help": "the table's folder below incoming/"},
     "marker": {"required": True, "help": "the file in that folder that opens each full load"},
-    "columns": {"required": True, "nargs": "+", "type": _column, "metavar": "NAME[:int]"},
+    "columns": {"required": True, "nargs": "+", "type": _column, "metavar": "NAME[:TYPE]"},
+    "csv-options": {"nargs": "+", "default": (), "type": _setting, "metavar": "NAME=VALUE"},
     "key": {"required": True, "help": "the column that identifies a record"},
     "precedence": {"nargs": "+", "default": (), "help": "columns that rank a repeated key's rows"},
     "keep": {"type": int, "default": 2, "help": "how many snapshots stay"},
@@ -75,7 +88,7 @@ OPTIONS = {
     "output": {"help": "new Parquet folder for the result (default: show its first rows)"},
 }
 ARRIVALS = ("events", "listing", "root", "event-names", "match", "include-deleted")
-BATCHING = ("bucket", "database", "byte-limit", "settle-seconds", "snapshot-from")
+BATCHING = ("bucket", "database", "byte-limit", "max-loads", "settle-seconds", "snapshot-from")
 PUBLISHING = ("root", "mode", "on-bad-line")
 STREAMING = ("checkpoint", "files-per-group")
 TABLE = ("state", "root", "table")

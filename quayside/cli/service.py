@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from quayside.cli.invocation import Invocation, tally
 from quayside.cli.options import ARRIVALS, BATCHING, PUBLISHING, STREAMING, Commands
+from quayside.functions.times import utc_now
 from quayside.jobs import dispatch, ingest, register, statuses
+from quayside.jobs.notices import register_notices
 from quayside.operators import registration
 from quayside.schemas import CATALOG, INGESTED, LEDGER, REGISTRY, RUNS
 from quayside.sources.state import scan_table
 from quayside.streaming import service
 from quayside.streaming.batches import StreamOptions
+from quayside.streaming.folders import WatchedFolder
 
 COMMANDS = Commands()
 
+_SETTLING = ("now", "settle-seconds", "poll-seconds", "snapshot-from")
+_WATCHING = ("notices", "interval", *STREAMING, *_SETTLING)
+
 
 def _exit_code(rows: DataFrame, column: str) -> int:
     """Print the tally, and give 1 if anything was not ingested."""
@@ -31,12 +39,15 @@ def _init(call: Invocation) -> None:
     call.state.commit(replace={t: scan_table(call.spark, t, path) for t, path in given if path})
 
 
-@COMMANDS.add("register", "state", "now", *ARRIVALS)
+@COMMANDS.add("register", "state", "now", *ARRIVALS, "notices", "notice", "object-key")
 def _register(call: Invocation) -> None:
-    """Register the files that events announce."""
-    events = call.events()
-    inputs = events, call.listing(events), call.now, call.rules
-    tally(call.state.transact(register.register_arrivals, *inputs), "outcome")
+    """Register the files that events or raw notices announce, or one file by its key."""
+    if lines := call.notice_lines():
+        job = register_notices, lines, call.listing
+    else:
+        events = call.events()
+        job = register.register_arrivals, events, call.listing(events)
+    tally(call.state.transact(*job, call.now, call.rules), "outcome")
 
 
 @COMMANDS.add("preview", "state", "output", *ARRIVALS)
@@ -46,10 +57,11 @@ def _preview(call: Invocation) -> None:
     call.deliver(registration.preview(events, call.listing(events), *stored, call.rules))
 
 
-@COMMANDS.add("backfill", "state", "now", "listing", "root")
+@COMMANDS.add("backfill", "state", "now", "listing", "root", "advance-snapshots")
 def _backfill(call: Invocation) -> None:
     """Register the listed files that the ledger lacks."""
-    tally(call.state.transact(register.backfill, call.listing(), call.now), "status")
+    inputs = call.listing(), call.now, call.args.advance_snapshots
+    tally(call.state.transact(register.backfill, *inputs), "status")
 
 
 @COMMANDS.add("drain", "state", "now", "events", "run", *STREAMING)
@@ -64,9 +76,13 @@ def _drain(call: Invocation) -> None:
     tally(messages, "outcome")
 
 
-@COMMANDS.add("dispatch", "state", "now", "max-batches", "max-open-runs", *BATCHING)
+@COMMANDS.add(
+    "dispatch", "state", "now", "listing", "root", "max-batches", "max-open-runs", *BATCHING
+)
 def _dispatch(call: Invocation) -> None:
     """Run one poll: save batches of settled ready loads as open runs, and mark the loads."""
+    if call.state.has(register.MESSAGES):
+        call.state.transact(register.measure_queued, call.objects, call.now)
     policy = call.policy(max_batches=call.args.max_batches, max_open_runs=call.args.max_open_runs)
     call.state.transact(dispatch.poll, call.env, call.now, policy)
     tally(call.state.read(LEDGER), "status")
@@ -110,18 +126,18 @@ def _run(call: Invocation) -> int:
     return _exit_code(loads, "status")
 
 
-@COMMANDS.add(
-    "watch", "state", "bucket", "database", "interval", *ARRIVALS, *STREAMING, *PUBLISHING
-)
+@COMMANDS.add("watch", "state", "bucket", "database", *ARRIVALS, *_WATCHING, *PUBLISHING)
 def _watch(call: Invocation) -> None:
-    """Register and ingest files continuously, as events appear in a folder."""
+    """Register files as events or notices appear in a folder, and ingest them once settled."""
+    notices, polls = call.args.notices, call.polls()
     service.register_continuously(
-        call.event_stream(),
+        WatchedFolder(call.spark, notices) if notices else call.event_stream(),
         call.args.state,
         call.listing,
-        StreamOptions(call.args.checkpoint, call.args.interval),
-        call.rules,
+        StreamOptions(call.args.checkpoint, call.args.interval, lambda: call.args.now or utc_now()),
+        replace(call.rules, by_receipt=polls is not None),
         call.publisher(call.state.read(CATALOG)),
+        polls,
     ).awaitTermination()
 
 

@@ -20,10 +20,11 @@ from quayside.workspace import checkpointed
 COMMANDS = Commands()
 
 
-@COMMANDS.add("add-table", "state", "now", "table", "prefix", "marker", "columns")
+@COMMANDS.add("add-table", "state", "now", "table", "prefix", "marker", "columns", "csv-options")
 def _add_table(call: Invocation) -> None:
     """Register a source table, and declare its full loads and change files."""
-    feed = Feed(call.args.table, call.args.prefix.strip("/"), dict(call.args.columns))
+    declared = dict(call.args.columns), dict(call.args.csv_options)
+    feed = Feed(call.args.table, call.args.prefix.strip("/"), *declared)
     table_id = call.state.transact(registry.add_table, feed, call.args.marker, call.now)
     print(json.dumps({"id": table_id}))
 
@@ -66,10 +67,19 @@ def _compact(call: Invocation) -> None:
 
 @COMMANDS.add("expire", *TABLE, "database", "keep")
 def _expire(call: Invocation) -> None:
-    """Take all but a table's newest snapshots out of its two published tables."""
+    """Take all but a table's newest snapshots out of its two published tables.
+
+    Prints the folders that the storage may now remove.
+    """
     database = call.database()
     tables = [
         feed.published(call.spark, call.root).expose(database, feed.published_name)
         for feed in (call.feed(), call.feed(is_cdc=True))
     ]
-    print(json.dumps({"expired": maintenance.expire_snapshots(*tables, call.args.keep)}))
+    expired = maintenance.expire_snapshots(*tables, call.args.keep)
+    removable = [
+        join(table.folders.path, name)
+        for table in tables
+        for name in maintenance.expired_folders(table.folders)
+    ]
+    print(json.dumps({"expired": expired, "removable": removable}))

@@ -61,3 +61,9 @@ def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot that holds ``time``, when time is cut into slots of whole seconds."""
     seconds = F.floor(seconds_between(time_literal(_EPOCH), time)).cast("bigint")
     return F.floor(seconds / int(width.total_seconds()))
+
+
+def next_tick(time: Column, interval: timedelta) -> Column:
+    """The first multiple of ``interval`` at or after ``time``."""
+    wait = F.pmod(-epoch_micros(time), F.lit(interval // timedelta.resolution))
+    return time + wait * F.lit(timedelta.resolution)

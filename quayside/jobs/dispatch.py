@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.messages import JobEnv
@@ -33,6 +34,8 @@ class DispatchPolicy:
     """How a poll forms its batches, and how many it dispatches; None means no limit.
 
     ``max_open_runs`` also counts the runs that earlier polls started and that are still open.
+    ``max_loads`` bounds a batch of tiny files, whose envelope has to fit in one task. With
+    ``batches_per_poll``, the batches are recorded as a series of polls of that many.
     """
 
     byte_limit: int = BYTE_LIMIT
@@ -40,6 +43,13 @@ class DispatchPolicy:
     max_open_runs: int | None = None
     settle: timedelta = SETTLE_TIME
     snapshot_from: SnapshotFrom = "table"
+    max_loads: int | None = None
+    batches_per_poll: int | None = None
+
+    def numbers(self) -> tuple[Column, Column]:
+        """A batch's poll, from 0, and its number within that."""
+        batch, per_poll = F.col("batch_id"), self.batches_per_poll
+        return (F.floor(batch / per_poll), batch % per_poll) if per_poll else (F.lit(0), batch)
 
 
 WHOLE_BACKLOG = DispatchPolicy(max_batches=None)
@@ -57,47 +67,54 @@ def poll(
     env: JobEnv,
     now: datetime,
     policy: DispatchPolicy = DispatchPolicy(),
-    only: DataFrame | None = None,
+    last_id: int | None = None,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Dispatch the first batches of due loads, and return all due loads.
 
     Each dispatched batch is saved as an open run with its envelope, in the same commit that marks
-    its loads. A stop can therefore neither lose a batch nor dispatch it twice. ``only`` narrows
-    the poll to the loads with these values of ``id``.
+    its loads. A stop can therefore neither lose a batch nor dispatch it twice. Loads beyond
+    ``last_id`` are left out.
 
     The ``batch_id`` and ``position`` of a load that has to wait are null.
     """
     loads = manifest.ready_loads(state.read(LEDGER))
-    if only is not None:
-        loads = look_up(loads, only.select("id"), ["id"], "left_semi")
+    if last_id is not None:
+        loads = loads.where(F.col("id") <= last_id)
     due = manifest.due_manifest(
         loads, state.read(REGISTRY), now, policy.settle, policy.snapshot_from
     )
     allowed = _batches_allowed(state, policy)
-    dispatched, waiting = _first_batches(due, policy.byte_limit, allowed)
+    dispatched, waiting = _first_batches(due, policy, allowed)
     if not dispatched.isEmpty():
-        _start_runs(state, dispatched, env, now, progress)
+        _start_runs(state, dispatched, env, now, policy, progress)
     return dispatched.unionByName(waiting, allowMissingColumns=True)
 
 
 def _first_batches(
-    due: DataFrame, byte_limit: int, allowed: int | None
+    due: DataFrame, policy: DispatchPolicy, allowed: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The loads of the ``allowed`` batches with their places in them, and the other loads."""
+    cut = partial(manifest.batch_manifest, byte_limit=policy.byte_limit, max_loads=policy.max_loads)
     if allowed is None:
-        return checkpointed(manifest.batch_manifest(due, byte_limit)), due.limit(0)
-    is_early = manifest.head_of_queue(due, allowed, byte_limit)
-    batched = checkpointed(manifest.batch_manifest(due.where(is_early), byte_limit))
+        return checkpointed(cut(due)), due.limit(0)
+    is_early = manifest.head_of_queue(due, allowed, policy.byte_limit)
+    batched = checkpointed(cut(due.where(is_early)))
     surplus = batched.where(F.col("batch_id") >= allowed).select(*due.columns)
     return manifest.limit_batches(batched, allowed), surplus.union(due.where(~is_early))
 
 
 def _start_runs(
-    state: StateStore, dispatched: DataFrame, env: JobEnv, now: datetime, progress: Progress | None
+    state: StateStore,
+    dispatched: DataFrame,
+    env: JobEnv,
+    now: datetime,
+    policy: DispatchPolicy,
+    progress: Progress | None,
 ) -> None:
     run_id = F.col("batch_id") + state.highest_stored(RUNS, "run_id") + 1
-    poll_no = state.highest_stored(DISPATCHES, "poll_no", default=-1) + 1
+    poll_no, batch_no = policy.numbers()
+    poll_no += state.highest_stored(DISPATCHES, "poll_no", default=-1) + 1
     runs = manifest.encode_manifest(dispatched, env).withColumns(
         {
             "run_id": run_id,
@@ -106,7 +123,7 @@ def _start_runs(
             "run_state": F.lit(RUNNING),
         }
     )
-    numbers = {"poll_no": F.lit(poll_no), "batch_no": F.col("batch_id"), "run_id": run_id}
+    numbers = {"poll_no": poll_no, "batch_no": batch_no, "run_id": run_id}
     ready = manifest.ready_loads(state.read(LEDGER))
     state.commit(
         insert={RUNS: runs, DISPATCHES: dispatched.withColumns(numbers)},
@@ -127,14 +144,11 @@ def drain_backlog(
     A poll ends on a batch boundary, so the next would cut the rest of the queue in the same
     places. One pass therefore does the work of the whole series.
     """
-    batched = poll(state, env, now, DispatchPolicy(byte_limit, max_batches=None))
+    policy = DispatchPolicy(byte_limit, max_batches=None, batches_per_poll=batches_per_poll)
+    batched, (poll_no, batch_no) = poll(state, env, now, policy), policy.numbers()
     totals = batched.groupBy("batch_id").agg(F.sum("load_size").alias("batch_bytes"))
     return look_up(batched, totals, ["batch_id"]).select(
-        "load_id",
-        F.floor(F.col("batch_id") / batches_per_poll).alias("poll_no"),
-        (F.col("batch_id") % batches_per_poll).alias("batch_no"),
-        "position",
-        "batch_bytes",
+        "load_id", poll_no.alias("poll_no"), batch_no.alias("batch_no"), "position", "batch_bytes"
     )
 
 

@@ -49,7 +49,7 @@ def column_fill(root: str, catalog: DataFrame, feeds: DataFrame) -> DataFrame:
     described = feeds.select("source_table", "target").distinct()
     described = described.join(declared_schemas(catalog), "source_table")
     cells = [local_frame(spark, [], "table_name string, column_name string, is_filled boolean")]
-    for name, target, declared in described.collect():
+    for name, target, declared, *_ in described.collect():
         table = PublishedTable(spark, storage.join(root, target), as_columns(declared))
         filled = ", ".join(f"{sql_text(n)}, {sql_name(n)} IS NOT NULL" for n in table.columns)
         cells.append(table.read().selectExpr(sql_text(name), f"explode(map({filled}))"))

@@ -29,9 +29,13 @@ from quayside.schemas import (
     SUCCEEDED,
 )
 from quayside.session import local_frame
-from quayside.sources.state import StateStore
+from quayside.sources.state import Changes, Progress, StateStore
 from quayside.workspace import checkpointed
 
+# Kept like the progress of a stream: the highest load id that ``ingest_arrivals`` has dealt with.
+_INGESTED_ARRIVALS = "ingested arrivals"
+_NO_ID = -(2**63)
+
 
 def _files(entries: DataFrame) -> DataFrame:
     return manifest.resolve_targets(entries).withColumnRenamed("load_s3_key", "s3_key")
@@ -53,7 +57,7 @@ def ingest_request(publisher: Publisher, job_input: str) -> DataFrame:
     return ingest_runs(publisher, local_frame(publisher.spark, [[envelope]], "envelope string"))
 
 
-def _ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
+def ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     """Publish the entries' files and add the ``status`` in which each load ends."""
     loads = checkpointed(_files(entries))
     outcomes = publisher.publish(loads.dropna(subset=FILE)).select(*FILE, "outcome")
@@ -61,12 +65,16 @@ def _ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     return look_up(loads, outcomes, FILE, "left").withColumn("status", status)
 
 
-def _store_statuses(
-    state: StateStore, loads: DataFrame, now: datetime, closed_runs: DataFrame | None = None
+def store_statuses(
+    state: StateStore,
+    loads: DataFrame,
+    now: datetime,
+    along_with: Changes | None = None,
+    progress: Progress | None = None,
 ) -> None:
     """Publishing takes long, so only this last step is repeated if another job got in between."""
-    runs = {} if closed_runs is None else {RUNS: closed_runs}
-    state.commit(upsert={LEDGER: with_statuses(state.read(LEDGER), loads, now), **runs})
+    changes = {LEDGER: with_statuses(state.read(LEDGER), loads, now), **(along_with or {})}
+    state.commit(upsert=changes, progress=progress)
 
 
 def unfinished_entries(state: StateStore) -> DataFrame:
@@ -87,32 +95,47 @@ def finish_open_runs(state: StateStore, publisher: Publisher, now: datetime) ->
     """Ingest the loads of all open runs, then store their statuses and close the runs.
 
     This is also how to resume after a stop. It works from the saved envelopes, because planning
-    again might pick a newer snapshot and publish the same files twice. A run fails if one of its
-    loads does. Returns the loads with their ``run_id``, partition and ``status``.
+    again might pick a newer snapshot and publish the same files twice. Returns the loads with
+    their ``run_id``, partition and ``status``.
     """
-    loads = _ingest_loads(publisher, unfinished_entries(state))
-    errors = loads.where(F.col("status") == INGESTING_ERROR).groupBy("run_id").count()
-    closed = (
-        open_runs(state.read(RUNS))
-        .join(errors, "run_id", "left")
-        .withColumns(
-            {
-                "run_state": F.nvl2("count", F.lit(FAILED), F.lit(SUCCEEDED)),
-                "stopped_at": time_literal(now),
-            }
-        )
-    )
-    state.transact(_store_statuses, loads, now, closed)
+    loads = checkpointed(ingest_loads(publisher, unfinished_entries(state)))
+    closed = _closed_runs(open_runs(state.read(RUNS)), state.read(LEDGER), loads, now)
+    state.transact(store_statuses, loads, now, {RUNS: closed})
     return loads
 
 
+def _closed_runs(runs: DataFrame, ledger: DataFrame, loads: DataFrame, now: datetime) -> DataFrame:
+    """A run succeeds only if it names loads, and all of them were ingested now or before."""
+    ingested = (
+        loads.select("load_id", "status")
+        .union(ledger.select("id", "status"))
+        .where(F.col("status") == INGESTED)
+    )
+    verdicts = (
+        manifest.decode_manifest(runs)
+        .join(ingested, "load_id", "left")
+        .groupBy("run_id")
+        .agg(F.bool_and(F.isnotnull("status")).alias("is_done"))
+    )
+    ending = F.when(F.col("is_done"), SUCCEEDED).otherwise(FAILED)
+    closed = runs.join(verdicts, "run_id", "left")
+    return closed.withColumns({"run_state": ending, "stopped_at": time_literal(now)})
+
+
 def ingest_arrivals(state: StateStore, publisher: Publisher, now: datetime) -> None:
-    """Ingest, without batching, the ready loads that notices added, each under its own snapshot."""
-    added = state.read(ARRIVALS).select(F.col("load_id").alias("id")).dropna()
-    waiting = look_up(added, manifest.ready_loads(state.read(LEDGER)), ["id"])
+    """Ingest, without batching, the ready loads that notices added, each under its own snapshot.
+
+    Only the ids since the last call are looked at, so older parts of the history are skipped.
+    """
+    done = Progress(_INGESTED_ARRIVALS, state.highest_stored(ARRIVALS, "load_id", default=_NO_ID))
+    first = state.position(_INGESTED_ARRIVALS, default=_NO_ID) + 1
+    if first > done.batch_id:
+        return
+    added = state.read(ARRIVALS).select(F.col("load_id").alias("id")).where(F.col("id") >= first)
+    waiting = manifest.ready_loads(state.read(LEDGER)).join(added, "id")
     joined = manifest.loads_with_tables(waiting, state.read(REGISTRY))
-    loads = _ingest_loads(publisher, manifest.build_manifest(joined, snapshot_from="load"))
-    state.transact(_store_statuses, loads, now)
+    loads = ingest_loads(publisher, manifest.build_manifest(joined, snapshot_from="load"))
+    state.transact(store_statuses, loads, now, None, done)
 
 
 def run_service(

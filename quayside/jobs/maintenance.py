@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import sql_name
 from quayside.session import concurrently
+from quayside.sources.partitions import folder_of
 from quayside.sources.published import NamedTable, PublishedTable
+from quayside.storage import OwnFolder
 
 
 class RowTotalError(RuntimeError):
@@ -44,15 +46,30 @@ def serve(table: NamedTable, database: str, name: str) -> NamedTable:
 
 
 def expire_snapshots(full_loads: NamedTable, changes: NamedTable, keep: int = 2) -> int:
-    """Keep the newest ``keep`` full loads and their changes. Returns the partitions removed."""
+    """Keep the newest ``keep`` full loads and their changes. Returns the partitions taken out.
+
+    No reader of the library sees them again. Their files are left to the storage's lifecycle rule,
+    or to ``free_expired``.
+    """
     if keep < 1:
         raise ValueError(f"keep must be at least 1, not {keep}")
-    newest = full_loads.latest_snapshots(keep)
+    newest = full_loads.folders.snapshots()[:keep]
     if len(newest) < keep:
         return 0
     return sum(table.expire_before(newest[-1]) for table in (changes, full_loads))
 
 
+def expired_folders(table: PublishedTable) -> list[str]:
+    """The names of the table's folders that hold nothing but expired rows."""
+    return [folder_of({"snapshot": snapshot}) for snapshot in table.snapshots(expired=True)]
+
+
+def free_expired(spark: SparkSession, copy: OwnFolder) -> None:
+    """Remove the expired folders of a table that this run has written into a folder of its own."""
+    expired = set(expired_folders(PublishedTable(spark, copy.path, {})))
+    copy.remove(lambda name: name in expired)
+
+
 def split_by_problem(rows: DataFrame, clean: PublishedTable, quarantine: PublishedTable) -> None:
     """Write the rows that have a ``problem`` to ``quarantine`` and the others to ``clean``."""
     has_problem = F.col("problem").isNotNull()

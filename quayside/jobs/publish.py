@@ -11,7 +11,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,19 +23,21 @@ from quayside.functions.keys import (
     is_plain_path,
     key_basename,
 )
-from quayside.jobs.staging import FILES_PER_WAVE, Stage, stage_files
+from quayside.jobs.staging import FILES_PER_WAVE, Stage, Workload, stage_files
 from quayside.jobs.targets import AcceptedFiles, Target
 from quayside.operators import validation
-from quayside.operators.evolution import columns_in_file_order
-from quayside.operators.joins import look_up
+from quayside.operators.evolution import columns_in_file_order, with_known_layouts
+from quayside.operators.joins import hand_kept, look_up
 from quayside.schemas import INGESTED, PARTITION, Table
 from quayside.session import concurrently, many_files
 from quayside.sources.catalog import Columns, declared_schemas, merge_columns
 from quayside.sources.feeds import Feed
-from quayside.sources.landing import inspect_files
-from quayside.sources.published import PublishedTable, WriteMode, partition_row_counts
+from quayside.sources.landing import inspect_files, scan_objects
+from quayside.sources.partitions import has_storable_names, partition_row_counts
+from quayside.sources.published import PublishedTable, WriteMode
+from quayside.sources.scans import is_by_product
 from quayside.sources.state import StateStore
-from quayside.sources.typed_csv import add_lineage, scan_csv
+from quayside.sources.typed_csv import scan_csv
 from quayside.workspace import checkpointed, measured, shared_folder
 
 log = logging.getLogger(__name__)
@@ -49,9 +51,14 @@ BAD_TARGET = "bad_target"
 BAD_FILE = "bad_file"
 PARTITION_REFUSED = "partition_refused"
 
+# A file's columns and rows are recorded, so that it reads the same after its schema has changed.
 PUBLISHED_FILES = Table(
     "published_files",
-    {**dict.fromkeys((*FILE, "identifier"), "string"), "field_names": "array<string>"},
+    {
+        **dict.fromkeys((*FILE, "identifier"), "string"),
+        "field_names": "array<string>",
+        "published_rows": "bigint",
+    },
     key=("target", "snapshot", "s3_key"),
 )
 QUARANTINED_LINES = Table(
@@ -99,15 +106,16 @@ class Publisher:
 
     def row_counts(self) -> DataFrame:
         """The rows in each partition of every target written so far, counted in its folders."""
-        targets = self.records().read(PUBLISHED_FILES).agg(F.collect_set("target")).first()[0]
-        return partition_row_counts(self.spark, self.root, targets)
+        places = self.records().read(PUBLISHED_FILES).select(*PLACE).distinct()
+        return partition_row_counts(places, self.root)
 
     def publish(self, files: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         """Publish ``files``, which have the columns of ``FILE``, and report on each distinct one.
 
         The report adds ``identifier``, ``row_count`` and ``outcome``: ``ingested``, ``no_schema``,
-        ``missing_file``, ``bad_file``, ``bad_target`` (it lies outside the bucket) or
-        ``partition_refused`` (another file of its partition failed, and going on would lose rows).
+        ``missing_file``, ``bad_file``, ``bad_target`` (it lies outside the bucket, or a folder's
+        name would be too long) or ``partition_refused`` (another file of its partition failed, and
+        going on would lose rows).
 
         A file whose fields are not in the declared order lists their columns in ``field_names``.
         A stream that has already read the files passes their ``lines``.
@@ -119,7 +127,8 @@ class Publisher:
         with many_files(spark), storage.TemporaryFolder(spark, shared_folder(spark)) as scratch:
             waves = -(-readable["files"] // self.files_per_wave)
             to_read = work.where(F.col("outcome").isNull())
-            stage = stage_files(to_read, self.root, scratch, waves, readable["bytes"], lines)
+            workload = Workload(waves, readable["bytes"], readable["dialects"])
+            stage = stage_files(to_read, self.root, scratch, workload, lines)
             shapes = checkpointed(validation.count_shapes(stage.lines, "feed"))
             results, bad_lines = self._judge(work, shapes)
             steps = {PUBLISHED_FILES: partial(self._write_accepted, stage, results)}
@@ -134,7 +143,13 @@ class Publisher:
         if "field_names" not in files.columns:
             files = files.withColumn("field_names", F.lit(None).cast("array<string>"))
         named = files.select(*FILE, "field_names").distinct()
-        named = named.withColumns({"identifier": key_basename("s3_key"), "is_named": F.lit(True)})
+        named = named.withColumns(
+            {
+                "identifier": key_basename("s3_key"),
+                "published_rows": F.lit(0).cast("bigint"),
+                "is_named": F.lit(True),
+            }
+        )
         records = self.records()
         if self.mode != "replace" or not records.has(PUBLISHED_FILES):
             return named
@@ -143,24 +158,46 @@ class Publisher:
         earlier = mates.join(named, list(PUBLISHED_FILES.key), "left_anti")
         return named.unionByName(earlier.withColumn("is_named", F.lit(False)))
 
-    def _look_up(self, files: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    def _look_up(self, files: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
         """Add each file's schema, or the outcome if it cannot be read. Also totals the others."""
         outcome = (
             F.when(F.col("declared").isNull(), NO_SCHEMA)
             .when(F.col("s3_size").isNull(), MISSING_FILE)
             .when(F.col("is_damaged"), BAD_FILE)
-            .when(~is_plain_path("target"), BAD_TARGET)
+            .when(~is_plain_path("target") | ~has_storable_names(), BAD_TARGET)
+        )
+        in_line_format = F.isnull("csv_options")
+        header_option = F.lower(F.get_json_object("csv_options", "$.header"))
+        work = files.join(hand_kept(declared_schemas(self.catalog)), "source_table", "left")
+        work = inspect_files(work, self.root, in_line_format & (F.col("added_columns") > 0))
+        work = work.withColumns(
+            {
+                "outcome": outcome,
+                "dialect": F.when(in_line_format, "").otherwise(F.col("source_table")),
+                "has_header": ~header_option.eqNullSafe("false"),
+                **validation.expected_shape(columns_in_file_order()),
+            }
         )
-        sized = inspect_files(files, self.root)
-        work = look_up(sized, declared_schemas(self.catalog), ["source_table"], "left")
-        work = work.withColumns(validation.expected_shape(columns_in_file_order()))
         size = F.when(F.col("outcome").isNull(), F.col("s3_size"))
-        return measured(work.withColumn("outcome", outcome), files=F.count(size), bytes=F.sum(size))
+        work, found = measured(
+            work,
+            files=F.count(size),
+            bytes=F.sum(size),
+            headers=F.count("header"),
+            with_options=F.count("csv_options"),
+        )
+        if found["headers"]:
+            shape = validation.expected_shape(columns_in_file_order())
+            work = checkpointed(with_known_layouts(work).withColumns(shape))
+        dialects = work.where(~in_line_format).select("dialect", "declared", "csv_options")
+        found["dialects"] = dialects.distinct().collect() if found["with_options"] else []
+        return work.drop("s3_size", "is_damaged", "header", "csv_options"), found
 
     def _judge(self, work: DataFrame, shapes: DataFrame) -> tuple[DataFrame, int]:
         """Give every file its outcome. Also counts the bad lines."""
         outcome = F.col("outcome")
-        is_bad = (F.col("bad_lines") > 0) & F.lit(self.on_bad_line != "skip_line")
+        loses_rows = F.col("good_lines") < F.col("published_rows")
+        is_bad = (F.col("bad_lines") > 0) & (F.lit(self.on_bad_line != "skip_line") | loses_rows)
         verdict = F.when(F.col("header_id").isNull(), MISSING_FILE).when(is_bad, BAD_FILE)
         # A file that reaches one partition under several schemas is published once.
         same_place = Window.partitionBy(*PUBLISHED_FILES.key)
@@ -169,11 +206,8 @@ class Publisher:
         if self.on_bad_line == "refuse_partition":
             blocks |= outcome == BAD_FILE
 
-        work = work.drop("s3_size", "is_damaged", "int_names")
         results, seen = measured(
-            work.join(shapes, "s3_key", "left")
-            .groupBy(*work.columns, "feed")
-            .agg(*validation.file_totals())
+            validation.with_totals(work.drop("typed_names"), shapes)
             .withColumn("outcome", F.coalesce(outcome, verdict, F.lit(INGESTED)))
             .withColumn("is_first_reading", F.row_number().over(readings) == 1),
             bad_lines=F.sum(F.when(outcome.isin(INGESTED, BAD_FILE), F.col("bad_lines"))),
@@ -192,10 +226,11 @@ class Publisher:
     def _write_accepted(self, stage: Stage, results: DataFrame) -> DataFrame:
         """Run one write per target, and return the files that went into them."""
         accepted = results.where((F.col("outcome") == INGESTED) & F.col("is_first_reading"))
-        files = AcceptedFiles(accepted, stage, self.files_per_wave)
+        files = AcceptedFiles(accepted, stage)
         writes = [partial(self._write_target, files, target) for target in files.targets()]
         concurrently(self.spark, writes)
-        return accepted
+        names = F.coalesce("field_names", F.col("declared")["name"])
+        return accepted.withColumns({"field_names": names, "published_rows": F.col("good_lines")})
 
     def _write_target(self, files: AcceptedFiles, target: Target) -> None:
         columns = self.target_columns.get(target.folder) or merge_columns(target.schemas.values())
@@ -236,10 +271,15 @@ def publish_typed_feed(
 ) -> PublishedTable:
     """Publish the named files of a feed, or its whole folder, in one pass without a shuffle.
 
-    This uses Spark's CSV reader and is for feeds beyond the catalog's line format. A malformed
+    This is the quick way for a trusted bulk load. Nothing is staged or recorded, and a malformed
     record fails the whole call and leaves the table as it was.
     """
     table = feed.published(spark, root)
-    paths = [storage.join(root, key) for key in ([feed.folder] if keys is None else keys)]
-    table.write(add_lineage(scan_csv(spark, paths, feed), snapshot), mode)
+    if keys is None:
+        listed = scan_objects(spark, root, feed.folder).where(~is_by_product())
+        keys = [row.s3_key for row in listed.collect()]
+    if keys:
+        with many_files(spark), storage.TemporaryFolder(spark, shared_folder(spark)) as scratch:
+            rows = scan_csv(spark, root, keys, scratch, feed.columns, feed.options)
+            table.write(rows.withColumn("snapshot", F.lit(snapshot)), mode)
     return table

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators import registration
-from quayside.operators.ledger import as_ready_loads
+from quayside.operators.ledger import as_ready_loads, stamp_audit
+from quayside.operators.manifest import ready_loads
 from quayside.operators.ordered import row_count, running
 from quayside.operators.registration import ERRORS, QUEUED, Rules
 from quayside.schemas import LEDGER, REGISTRY, Table
-from quayside.sources.state import Progress, StateStore
+from quayside.sources.state import Changes, Progress, StateStore
 from quayside.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+# Gives a listing that covers at least the keys which some events name.
+type Listing = Callable[[DataFrame], DataFrame]
+
 ARRIVALS = Table(
     "arrival_outcomes",
     {
@@ -33,6 +38,7 @@ ARRIVALS = Table(
         "s3_modified": "timestamp_ntz",
         "s3_size": "bigint",
         "snapshot": "timestamp_ntz",
+        "old_snapshot": "timestamp_ntz",
         "unread_body": "string",
     },
 )
@@ -57,13 +63,17 @@ def register_arrivals(
     now: datetime,
     rules: Rules = Rules(),
     progress: Progress | None = None,
+    along_with: Changes | None = None,
 ) -> DataFrame:
     """Register the files that ``events`` announce, and return every event's outcome.
 
-    The new loads, the moved snapshots and the outcomes (in ``ARRIVALS``) are stored together.
+    The new loads, the moved snapshots and the outcomes (in ``ARRIVALS``) are stored together, and
+    so are any rows ``along_with`` them.
     """
     tables, ledger = state.read(REGISTRY), state.read(LEDGER)
     outcomes, loads = registration.register(events, listing, tables, ledger, rules)
+    if rules.by_receipt:
+        loads = loads.withColumn("created", F.col("received_at"))
     last_load = state.highest_stored(LEDGER, "id")
     outcomes = outcomes.withColumns(
         {"load_id": F.col("load_no") + last_load, "is_error": F.col("outcome").isin(*ERRORS)}
@@ -74,8 +84,9 @@ def register_arrivals(
         insert={
             LEDGER: as_ready_loads(loads, last_load, now),
             ARRIVALS: outcomes.observe(errors, *counts),
+            **(along_with or {}),
         },
-        replace={REGISTRY: registration.advance_snapshots(tables, loads, now)},
+        replace={REGISTRY: registration.advance_snapshots(tables, loads, now, order="load_no")},
         progress=progress,
     )
     if any(errors.get.values()):
@@ -94,17 +105,20 @@ def advance_registry(
     return advanced
 
 
-def backfill(state: StateStore, listing: DataFrame, now: datetime) -> DataFrame:
+def backfill(
+    state: StateStore, listing: DataFrame, now: datetime, advance_snapshots: bool = False
+) -> DataFrame:
     """Register the listed versions that the ledger lacks, and return their stored rows.
 
-    A marker among them moves its table's snapshot too, but only forwards.
+    With ``advance_snapshots``, a marker among them moves its table's snapshot, but only forwards.
     """
     tables = state.read(REGISTRY)
     loads = checkpointed(registration.unregistered_versions(listing, tables, state.read(LEDGER)))
     newer = loads.where(F.col("s3_modified") > F.col("table_snapshot"))
+    advanced = registration.advance_snapshots(tables, newer, now, order="s3_modified")
     state.commit(
         insert={LEDGER: as_ready_loads(loads, state.highest_stored(LEDGER, "id"), now)},
-        replace={REGISTRY: registration.advance_snapshots(tables, newer, now, order="s3_modified")},
+        replace={REGISTRY: advanced} if advance_snapshots else None,
     )
     return state.last_inserted(LEDGER)
 
@@ -115,7 +129,8 @@ def enqueue_messages(
     """Store a ready load for each routed queue message.
 
     A message's acknowledgement goes to ``MESSAGES`` in the same commit, so it is never visible
-    without its load. The object is not looked at: the load has the time of receipt and size 0.
+    without its load. The object is not looked at: the load has the time of receipt, and size 0
+    until ``measure_queued`` has run.
     """
     routed = checkpointed(registration.route_messages(messages, state.read(REGISTRY)))
     queued = routed.where(F.col("outcome") == QUEUED).select(
@@ -130,3 +145,17 @@ def enqueue_messages(
     numbered = running(queued, [], ["arrival_seq"], load_no=row_count())
     loads = as_ready_loads(numbered, state.highest_stored(LEDGER, "id"), now)
     state.commit(insert={LEDGER: loads, MESSAGES: routed}, progress=progress)
+
+
+def measure_queued(state: StateStore, objects: Listing, now: datetime) -> None:
+    """Give the ready loads of size 0 their object's present size, so that batches close on them.
+
+    ``objects`` gets these loads, and lists at least their keys.
+    """
+    unsized = checkpointed(ready_loads(state.read(LEDGER)).where(F.col("s3_size") == 0))
+    if unsized.isEmpty():
+        return
+    versions = registration.distinct_versions(objects(unsized))
+    sizes = registration.attach_present(unsized.select("id", "s3_key"), versions)
+    sized = unsized.drop("s3_size").join(sizes.where("s3_size != 0").select("id", "s3_size"), "id")
+    state.commit(upsert={LEDGER: stamp_audit(sized, now, is_update=True)})

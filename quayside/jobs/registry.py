@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType
 
 from quayside.functions.times import time_literal
 from quayside.operators.ledger import stamp_audit
@@ -22,6 +23,8 @@ def add_table(state: StateStore, feed: Feed, marker: str, now: datetime) -> int:
     ``marker`` is the file in the feed's folder that opens each full load. Until it first arrives,
     the table's snapshot is ``now``.
     """
+    if not all(isinstance(DataType.fromDDL(kind), AtomicType) for kind in feed.columns.values()):
+        raise ValueError("a CSV column cannot be nested")
     tables, catalog = state.read(REGISTRY), state.read(CATALOG)
     holds_prefix = (F.col("s3_prefix") == feed.s3_prefix) & F.col("deleted").isNull()
     if taken := tables.where((F.col("name") == feed.name) | holds_prefix).first():
@@ -37,7 +40,7 @@ def add_table(state: StateStore, feed: Feed, marker: str, now: datetime) -> int:
     others = catalog.where(~F.col("table_name").isin(*schemas))
     state.commit(
         insert={REGISTRY: stamp_audit(row, now, is_update=False)},
-        replace={CATALOG: others.unionByName(catalog_of(state.spark, schemas))},
+        replace={CATALOG: others.unionByName(catalog_of(state.spark, schemas, feed.options))},
     )
     return table_id
 

@@ -1,35 +1,46 @@
-"""Read landed files once, find the shape of every line, and keep both for publishing."""
+"""Read landed files once, split every line, and keep its fields and shape for publishing."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import sql_text
-from quayside.operators.joins import look_up
-from quayside.operators.validation import is_bad, with_shapes
-from quayside.sources.landing import read_lines, with_line_ids
+from quayside.operators.joins import fits_broadcast, look_up, size_in_memory
+from quayside.operators.validation import READING, is_bad, with_record_shapes, with_shapes
+from quayside.sources.scans import read_lines, with_line_ids
+from quayside.sources.typed_csv import read_records
 
 # A scan needs its paths in one place, so files are scanned in waves of about this many.
-# It also bounds every list of files that is broadcast.
 FILES_PER_WAVE = 100_000
 
 _BYTES_PER_SHARD = 16 * 2**20
 # Small row groups let the lines of one long file be published by many tasks.
 _STAGE_OPTIONS = {"parquet.block.size": str(4 * 2**20), **storage.NO_SUCCESS_FILE}
-_STAGED = ("feed", "s3_key", "split_start", "line_id", "line", "field_count", "bad_places")
+_STAGED = ("feed", *READING, "split_start", "line_id", "fields", "field_count", "bad_places")
+
+
+class Workload(NamedTuple):
+    """The size of some files, and the schemas of those that are not in the line format."""
+
+    waves: int
+    total_bytes: int
+    dialects: list[Row]
 
 
 @dataclass(frozen=True)
 class Stage:
     """Lines with their shapes. Those that some schema of their file may refuse are ``is_suspect``.
 
-    A file's lines are kept once, under its ``feed``: the first source table that names it. Feeds
-    are kept in shards, so that a small one does not have to read a large one.
+    Only these keep their text as ``line``. A file's lines are kept once, under its ``feed``: the
+    first source table that names it. Feeds are kept in shards, so that a small one does not have to
+    read a large one.
     """
 
     lines: DataFrame
@@ -50,19 +61,22 @@ def stage_files(
     files: DataFrame,
     root: str,
     scratch: str,
-    waves: int,
-    total_bytes: int,
+    workload: Workload,
     named_lines: DataFrame | None = None,
 ) -> Stage:
     """Stage the lines of ``files``, which have the columns of ``expected_shape``, in ``scratch``.
 
     If ``named_lines`` is given, it has the lines of the files marked ``is_named``.
     """
-    shards = total_bytes // _BYTES_PER_SHARD + 1
+    shards = workload.total_bytes // _BYTES_PER_SHARD + 1
     folder = storage.join(scratch, "lines")
-    added = is_bad().alias("is_suspect"), F.expr(_shard("feed", shards)).alias("shard")
-    for number, scanned in enumerate(_scans(_per_key(files), root, scratch, waves, named_lines)):
-        staged = with_shapes(scanned).select(*_STAGED, *added)
+    added = (
+        is_bad().alias("is_suspect"),
+        F.when(is_bad(), F.col("line")).alias("line"),
+        F.expr(_shard("feed", shards)).alias("shard"),
+    )
+    for number, shaped in enumerate(_scans(_per_key(files), root, scratch, workload, named_lines)):
+        staged = shaped.select(*_STAGED, *added)
         writer = staged.write.options(**_STAGE_OPTIONS).partitionBy("shard")
         writer.parquet(storage.join(folder, f"scan={number}"))
     reader = files.sparkSession.read.schema(staged.schema)
@@ -71,23 +85,37 @@ def stage_files(
 
 def _per_key(files: DataFrame) -> DataFrame:
     """Each key once, with what all its schemas together expect. No line fits two widths."""
-    return files.groupBy("s3_key").agg(
+    return files.groupBy(*READING).agg(
         F.min("source_table").alias("feed"),
         F.bool_or("is_named").alias("is_named"),
         F.when(F.min("width") == F.max("width"), F.min("width")).otherwise(0).alias("width"),
-        F.array_distinct(F.flatten(F.collect_set("int_places"))).alias("int_places"),
+        F.array_distinct(F.flatten(F.collect_set("typed_places"))).alias("typed_places"),
     )
 
 
 def _scans(
-    files: DataFrame, root: str, scratch: str, waves: int, named_lines: DataFrame | None
+    files: DataFrame, root: str, scratch: str, workload: Workload, named_lines: DataFrame | None
 ) -> Iterator[DataFrame]:
-    """The files' lines, each joined with its file."""
+    """The files' lines with their shapes, each joined with its file."""
     if named_lines is not None:
-        yield look_up(with_line_ids(named_lines), files.where("is_named"), ["s3_key"])
-        files = files.where(~F.col("is_named"))
-    for wave in range(waves):
-        part = files.where(F.pmod(F.xxhash64("s3_key"), F.lit(waves)) == wave)
-        if keys := part.agg(F.collect_list("s3_key")).first()[0]:
-            lines = read_lines(files.sparkSession, root, keys, scratch)
-            yield lines.join(F.broadcast(part), "s3_key")
+        is_given = F.col("is_named") & (F.col("dialect") == "")
+        yield with_shapes(look_up(with_line_ids(named_lines), files.where(is_given), ["s3_key"]))
+        files = files.where(~is_given)
+    spark, schemas = files.sparkSession, {row.dialect: row for row in workload.dialects}
+    for wave in range(workload.waves):
+        part = files.where(F.pmod(F.xxhash64("s3_key"), F.lit(workload.waves)) == wave)
+        lists = part.groupBy("dialect").agg(F.collect_list("s3_key"), size_in_memory(part))
+        for dialect, keys, size in lists.collect():
+            own = part.where(F.col("dialect") == dialect)
+            own = F.broadcast(own) if fits_broadcast(own, size) else own
+            if dialect:
+                yield _records(spark, root, keys, scratch, schemas[dialect]).join(own, "s3_key")
+            else:
+                yield with_shapes(read_lines(spark, root, keys, scratch).join(own, "s3_key"))
+
+
+def _records(
+    spark: SparkSession, root: str, keys: list[str], scratch: str, schema: Row
+) -> DataFrame:
+    kinds, options = [column.kind for column in schema.declared], json.loads(schema.csv_options)
+    return with_record_shapes(read_records(spark, root, keys, scratch, len(kinds), options), kinds)

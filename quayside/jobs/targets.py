@@ -5,53 +5,70 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import sql_name, sql_text
-from quayside.functions.csv_lines import split_fields
 from quayside.jobs.staging import Stage
 from quayside.operators.evolution import field_places
-from quayside.operators.joins import look_up
-from quayside.operators.validation import is_good
+from quayside.operators.joins import fits_broadcast, look_up, size_in_memory
+from quayside.operators.validation import READING, is_good
 from quayside.schemas import PARTITION
+from quayside.session import CONCURRENT_JOBS
 from quayside.sources.catalog import Columns, as_columns
 
 # A target gets another writing task for so many files and for so many rows.
 _FILES_PER_TASK = 8
 _ROWS_PER_TASK = 50_000
+# The copies of a file that is due under many snapshots are dealt into groups of about so many.
+_FEWEST_COPIES, _MOST_COPIES = 4, 64
 
 
 class Target(NamedTuple):
-    """A folder to publish in, its source tables' ``schemas``, its staged ``feeds`` and totals."""
+    """A folder to publish in, its source tables' ``schemas``, its staged ``feeds`` and totals.
+
+    ``list_bytes`` is the size of its list of files in memory. It ``fans_out`` if one of these has
+    more copies than the tasks that hold its lines should write.
+    """
 
     folder: str
     schemas: dict[str, Columns]
     feeds: list[str]
     files: int
     rows: int
+    list_bytes: int
     has_empty_file: bool
+    fans_out: bool
+
+    @property
+    def tasks(self) -> int:
+        return 1 + self.files // _FILES_PER_TASK + self.rows // _ROWS_PER_TASK
 
 
 class AcceptedFiles:
-    """The files to be published. A target's files are broadcast up to ``broadcast_files``."""
+    """The files to be published, with a row for each partition that a file goes to."""
 
-    def __init__(self, files: DataFrame, stage: Stage, broadcast_files: int):
-        self._files = files
+    def __init__(self, files: DataFrame, stage: Stage):
+        self._files = files.withColumn("places", field_places())
         self._stage = stage
-        self._broadcast_files = broadcast_files
-        reading = ["s3_key", "source_table", "header_id", "width", "int_places"]
-        self._places = files.select(*reading, field_places().alias("places"), "target", *PARTITION)
-        self._by_broadcast = _good_fields(stage.lines.join(F.broadcast(self._places), "s3_key"))
+        reading = [*READING, "source_table", "header_id", "width", "typed_places", "places"]
+        self._places = self._files.select(*reading, "target", *PARTITION)
+        self._by_broadcast = _good_fields(stage.lines.join(F.broadcast(self._places), READING))
 
     def targets(self) -> list[Target]:
         """The targets, largest first. There are at most two per table in the registry."""
-        totals = self._files.groupBy("target").agg(
+        per_key = self._files.groupBy("target", "source_table", "declared", "feed", "s3_key").agg(
+            F.count("*").alias("files"),
+            F.sum("good_lines").alias("rows"),
+            size_in_memory(self._places).alias("bytes"),
+            _copy_groups(),
+        )
+        totals = per_key.groupBy("target").agg(
             F.sort_array(F.collect_set(F.struct("source_table", "declared"))),
             F.collect_set("feed"),
-            F.count("*"),
-            F.sum("good_lines"),
-            F.bool_or(F.col("good_lines") == 0),
+            *map(F.sum, ("files", "rows", "bytes")),
+            F.min("rows") == 0,
+            F.max("groups") > 1,
         )
         targets = [
             Target(folder, {name: as_columns(declared) for name, declared in sources}, *figures)
@@ -65,8 +82,8 @@ class AcceptedFiles:
             _spread_fields(self._lines(target, source_table), declared, payload)
             for source_table, declared in target.schemas.items()
         ]
-        tasks = 1 + target.files // _FILES_PER_TASK + target.rows // _ROWS_PER_TASK
-        return reduce(DataFrame.union, parts).coalesce(tasks)
+        rows = reduce(DataFrame.union, parts)
+        return rows if target.fans_out else rows.coalesce(target.tasks)
 
     def partitions(self, target: Target) -> DataFrame:
         """The partitions that the target's files name, each with its number of ``rows``."""
@@ -76,20 +93,42 @@ class AcceptedFiles:
     def _lines(self, target: Target, source_table: str) -> DataFrame:
         is_own = f"target = {sql_text(target.folder)} AND source_table = {sql_text(source_table)}"
         in_feeds = self._stage.holds(target.feeds)
-        if target.files <= self._broadcast_files:
+        # Several targets are written at once, and share the limit on broadcasts.
+        is_small = fits_broadcast(self._places, CONCURRENT_JOBS * target.list_bytes)
+        if is_small and not target.fans_out:
             return self._by_broadcast.where(f"{is_own} AND {in_feeds}")
         lines, places = self._stage.lines.where(in_feeds), self._places.where(is_own)
-        return _good_fields(look_up(lines, places, ["s3_key"]))
+        if not target.fans_out:
+            return _good_fields(look_up(lines, places, READING))
+
+        groups = self._files.where(is_own).groupBy(*READING).agg(_copy_groups()).where("groups > 1")
+        in_place = look_up(lines, look_up(places, groups, READING, "left_anti"), READING)
+        in_place = _good_fields(in_place).coalesce(target.tasks)
+        return in_place.unionByName(_good_fields(_dealt_out(lines, places, groups, target.tasks)))
+
+
+def _copy_groups() -> Column:
+    """An aggregate over a file's copies: into how many ``groups`` they are dealt."""
+    copies = F.count("*")
+    wanted = F.greatest(F.sum("good_lines") / _ROWS_PER_TASK, copies / _MOST_COPIES)
+    return F.floor(F.least(wanted, copies / _FEWEST_COPIES)).alias("groups")
+
+
+def _dealt_out(lines: DataFrame, places: DataFrame, groups: DataFrame, tasks: int) -> DataFrame:
+    """Send each stretch of a file's lines to one task per group of copies, and multiply it there."""
+    own_group = F.pmod(F.xxhash64("snapshot"), "groups")
+    every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    places = look_up(places, groups, READING).withColumn("groups", own_group)
+    lines = look_up(lines, groups, READING).withColumn("groups", every_group)
+    lines = lines.repartition(tasks, "s3_key", "groups", F.floor(F.col("line_id") / _ROWS_PER_TASK))
+    return look_up(lines, places, [*READING, "groups"]).drop("groups")
 
 
 def _good_fields(lines: DataFrame) -> DataFrame:
-    """Of lines joined with their files, the good ones, split into ``fields`` as declared."""
+    """Of lines joined with their files, the good ones, with their ``fields`` in declared order."""
     in_declared_order = F.transform("places", lambda place: F.get("fields", place))
-    return (
-        lines.where(is_good() & (F.col("line_id") != F.col("header_id")))
-        .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("fields", F.coalesce(in_declared_order, "fields"))
-    )
+    good = lines.where(is_good() & (F.col("line_id") != F.col("header_id")))
+    return good.withColumn("fields", F.coalesce(in_declared_order, "fields"))
 
 
 def _spread_fields(lines: DataFrame, declared: Columns, payload: Columns) -> DataFrame:

@@ -73,6 +73,21 @@ def distinct_changes(change_rows: DataFrame, layout: RecordLayout) -> DataFrame:
     )
 
 
+def deleted_keys(full_loads: DataFrame, change_rows: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The keys whose last change is a delete, and that no later full load has brought back."""
+    last = F.col("last")
+    reloaded = full_loads.groupBy(layout.key).agg(F.max("snapshot").alias("last_load"))
+    return (
+        usable_changes(change_rows, layout)
+        .groupBy(layout.key)
+        .agg(F.min(F.struct(-F.col("seq_number"), *DELIVERY)).alias("last"))
+        .where(last["oper"] == DELETE)
+        .join(reloaded, layout.key, "left")
+        .where(F.isnull("last_load") | (F.col("last_load") <= last["snapshot"]))
+        .select(layout.key)
+    )
+
+
 def _candidate(layout: RecordLayout) -> Column:
     """A row's values as a struct, of which the greatest stands for the record."""
     return F.struct(*layout.precedence)

@@ -48,18 +48,40 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
     return with_comparable_names(files).withColumn("field_names", field_names)
 
 
+def with_known_layouts(files: DataFrame) -> DataFrame:
+    """Fill in ``field_names`` from the ``header``, so that a feed's earlier layouts stay valid.
+
+    A header that names only declared columns is followed. One that tells nothing but the number of
+    fields stands for the first columns, if the others are all among the ``added_columns``.
+    """
+    names, declared, width = F.col("field_names"), F.col("declared")["name"], F.size("found")
+    lacks_added_only = (F.size(declared) - width).between(1, F.col("added_columns"))
+    by_width = F.when(names.isNull() & lacks_added_only, F.slice(declared, 1, width))
+    by_name = F.when(F.size(F.array_except(names, declared)) == 0, names)
+    layouts = resolve_layouts(files.withColumnRenamed("field_names", "_given"))
+    layouts = layouts.withColumn("field_names", F.coalesce("_given", by_name, by_width))
+    return layouts.select(*files.columns)
+
+
+def _declared_places() -> Column:
+    """The place of each of the ``field_names``. Leading columns may repeat a name."""
+    declared, names = F.col("declared")["name"], F.col("field_names")
+    return F.transform(
+        names,
+        lambda name, n: F.when(F.get(declared, n) == name, n).otherwise(_place_in(declared, name)),
+    )
+
+
 def columns_in_file_order() -> Column:
     """A file's ``declared`` columns as its ``field_names`` select and order them."""
-    declared, names = F.col("declared"), F.col("field_names")
-    own = F.transform(names, lambda name: F.get(declared, _place_in(declared["name"], name)))
-    return F.coalesce(own, declared)
+    own = F.transform(_declared_places(), lambda place: F.get("declared", place))
+    return F.coalesce(own, "declared")
 
 
 def field_places() -> Column:
     """Where a file has each ``declared`` column; null if it has them all in that order."""
-    names = F.col("field_names")
-    places = F.transform(F.col("declared")["name"], lambda name: _place_in(names, name))
-    return F.when(names.isNotNull(), places)
+    places = F.transform("declared", lambda _, place: _place_in(_declared_places(), place))
+    return F.when(F.col("field_names") != F.col("declared")["name"], places)
 
 
 def column_changes(layouts: DataFrame) -> DataFrame:
@@ -90,5 +112,6 @@ def added_columns(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         changes.where(F.col("added_files") > 0)
         .join(last_ordinals, "table_name")
         .withColumns({"ordinal": F.col("last_ordinal") + rank, "column_type": F.lit("string")})
+        .withColumns({"csv_options": F.lit(None), "is_added": F.lit(True)})
         .select(*CATALOG.columns)
     )

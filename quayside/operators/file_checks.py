@@ -16,7 +16,7 @@ from quayside.functions.csv_lines import (
 )
 from quayside.functions.keys import key_folder, source_table_name, target_folder
 from quayside.functions.times import format_snapshot
-from quayside.operators.joins import look_up
+from quayside.operators.joins import hand_kept, look_up
 from quayside.operators.ordered import row_count, running
 from quayside.operators.routing import route_to_owner
 from quayside.operators.validation import BAD_LINE, expected_shape, faults, is_good, with_shapes
@@ -47,8 +47,10 @@ def describe_files(files: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def declared_files(files: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The files that have an owner and a schema, described and with their ``declared`` columns."""
-    return look_up(describe_files(files, tables), declared_schemas(catalog), ["source_table"])
+    """The owned files with a schema in the line format, described and with it as ``declared``."""
+    schemas = declared_schemas(catalog).where(F.isnull("csv_options"))
+    schemas = hand_kept(schemas.select("source_table", "declared"))
+    return describe_files(files, tables).join(schemas, "source_table")
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -103,11 +105,11 @@ def header_drift(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> Dat
 
 def profile_columns(lines: DataFrame, tables: DataFrame, catalog: DataFrame) -> DataFrame:
     """Nulls, distinct values, ranges and lengths of every declared column, over all good lines."""
-    is_int, field = F.array_contains("int_places", F.col("place")), F.col("field")
+    is_int, field = F.array_contains("typed_places", F.col("place")), F.col("field")
     values = (
         _shaped_lines(lines, tables, catalog)
         .where(is_good())
-        .select("source_table", "int_places", F.posexplode_outer("fields").alias("place", "field"))
+        .select("source_table", "typed_places", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy(
             "source_table",
             "place",

@@ -15,7 +15,7 @@ from quayside.functions.keys import key_basename, object_uri, source_table_name,
 from quayside.functions.messages import ENTRY, JobEnv
 from quayside.functions.times import format_snapshot, settle_cutoff, time_slot
 from quayside.operators.batching import BYTE_LIMIT, assign_batches
-from quayside.operators.joins import look_up
+from quayside.operators.joins import hand_kept
 from quayside.operators.ordered import row_count, running, total
 from quayside.schemas import READY
 
@@ -41,10 +41,12 @@ def loads_with_tables(loads: DataFrame, tables: DataFrame) -> DataFrame:
     described = tables.select("id", "name", "s3_prefix", "snapshot").withColumnsRenamed(
         {"id": "table_id", "snapshot": "table_snapshot"}
     )
-    return look_up(loads, described, ["table_id"])
+    return loads.join(hand_kept(described), "table_id")
 
 
-def build_manifest(joined: DataFrame, snapshot_from: SnapshotFrom = "table") -> DataFrame:
+def build_manifest(
+    joined: DataFrame, snapshot_from: SnapshotFrom = "table", kept: Sequence[str] = ()
+) -> DataFrame:
     """Describe loads, joined with their tables, as the entries of a job request.
 
     By default a load joins its table's present snapshot, which also catches files that landed just
@@ -61,6 +63,7 @@ def build_manifest(joined: DataFrame, snapshot_from: SnapshotFrom = "table") ->
         F.col("is_cdc").alias("load_is_cdc"),
         "table_id",
         "s3_modified",
+        *kept,
     )
 
 
@@ -102,10 +105,20 @@ def head_of_queue(manifest: DataFrame, batches: int, byte_limit: int = BYTE_LIMI
 
 
 def batch_manifest(
-    manifest: DataFrame, byte_limit: int = BYTE_LIMIT, by: Sequence[str] = ()
+    manifest: DataFrame,
+    byte_limit: int = BYTE_LIMIT,
+    by: Sequence[str] = (),
+    max_loads: int | None = None,
 ) -> DataFrame:
-    """Cut the manifest, oldest file first, into batches that close on reaching ``byte_limit``."""
-    return assign_batches(manifest, "load_size", DISPATCH_ORDER, byte_limit, by)
+    """Cut the manifest, oldest file first, into batches that close on reaching ``byte_limit``.
+
+    With ``max_loads``, no load counts for less than its share of the limit.
+    """
+    if max_loads is None:
+        return assign_batches(manifest, "load_size", DISPATCH_ORDER, byte_limit, by)
+    weight = F.greatest("load_size", F.lit(-(-byte_limit // max_loads)))
+    weighed = manifest.withColumn("_weight", weight)
+    return assign_batches(weighed, "_weight", DISPATCH_ORDER, byte_limit, by).drop("_weight")
 
 
 def limit_batches(batched: DataFrame, max_batches: int | None = MAX_BATCHES) -> DataFrame:

@@ -41,11 +41,21 @@ ERRORS = (INVALID_EVENT, MISSING_OBJECT, UNKNOWN_TABLE)
 
 @dataclass(frozen=True)
 class Rules:
-    """Which events count as writes, and how their keys are matched with tables."""
+    """Which events count as writes, and how their keys are matched with tables.
+
+    A notice stands for the ``version`` of its object at its receipt, or for the present one. With
+    ``by_receipt``, the times of receipt are the clock: they order the notices and date their loads.
+    """
 
     event_names: tuple[str, ...] = PUT_EVENTS
     match: Literal["directory", "prefix"] = "directory"
     include_deleted: bool = False
+    version: Literal["received", "present"] = "received"
+    by_receipt: bool = False
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        return ("received_at", "arrival_seq") if self.by_receipt else ("arrival_seq",)
 
     def route(self, objects: DataFrame, tables: DataFrame) -> DataFrame:
         route = {"directory": route_by_directory, "prefix": route_by_prefix}[self.match]
@@ -122,21 +132,30 @@ def attach_metadata(notices: DataFrame, versions: DataFrame) -> DataFrame:
     return timeline.where(F.col("arrival_seq").isNotNull()).select(*notices.columns, "_version.*")
 
 
+def attach_present(notices: DataFrame, versions: DataFrame) -> DataFrame:
+    """Like ``attach_metadata``, with each key's latest version of all."""
+    described = F.struct(*(name for name in versions.columns if name != "s3_key"))
+    latest = versions.groupBy("s3_key").agg(F.max_by(described, "s3_modified").alias("_version"))
+    return look_up(notices, latest, ["s3_key"], "left").select(*notices.columns, "_version.*")
+
+
 def resolve_versions(
-    notices: DataFrame, listing: DataFrame, ledger: DataFrame
+    notices: DataFrame, listing: DataFrame, ledger: DataFrame, rules: Rules = Rules()
 ) -> tuple[DataFrame, DataFrame]:
     """Store parsed ``notices``. Returns them, and the puts with their ``compared_versions``."""
+    attach = {"received": attach_metadata, "present": attach_present}[rules.version]
     notices, listing, ledger = with_relevant(notices, ["s3_key"], listing, ledger)
-    return notices, attach_metadata(_puts(notices), compared_versions(listing, ledger))
+    return notices, attach(_puts(notices), compared_versions(listing, ledger))
 
 
-def new_loads(arrivals: DataFrame) -> DataFrame:
+def new_loads(arrivals: DataFrame, order: Sequence[str] = ("arrival_seq",)) -> DataFrame:
     """Of resolved and routed notices, the first for each version that has a table but no load."""
     version = [name for name in arrivals.columns if name not in ("arrival_seq", "received_at")]
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     return (
         arrivals.where(~F.col("is_known") & F.col("table_id").isNotNull())
         .groupBy(*version)
-        .agg(F.min("arrival_seq").alias("arrival_seq"))
+        .agg(*(F.min_by(name, place).alias(name) for name in order))
     )
 
 
@@ -146,18 +165,21 @@ def stamp_snapshots(
     """Add ``snapshot``: the time of the table's last marker up to this load, else its present one.
 
     Snapshots follow ``order``, so a late marker moves its table backwards. The same pass numbers
-    the loads, or those that are ``counted``, across all tables from 1 in ``load_no``.
+    the loads, or those that are ``counted``, across all tables from 1 in ``load_no``, and gives
+    the ``old_snapshot`` just before each.
     """
     marker = F.col("_marker")
     stamped = running(
         loads,
         by=[],
         order=["table_id", *order],
-        _marker=nearest(F.when(F.col("is_marker"), F.struct("table_id", "s3_modified"))),
+        _marker=nearest(F.when(F.col("is_marker"), F.struct("table_id", "s3_modified"))).before(),
         load_no=total(F.lit(1) if counted is None else counted.cast("int")),
     )
     own_marker = F.when(marker["table_id"] == F.col("table_id"), marker["s3_modified"])
-    return stamped.withColumn("snapshot", F.coalesce(own_marker, "table_snapshot")).drop("_marker")
+    before = F.coalesce(own_marker, "table_snapshot")
+    after = F.when(F.col("is_marker"), F.col("s3_modified")).otherwise(before)
+    return stamped.withColumns({"old_snapshot": before, "snapshot": after}).drop("_marker")
 
 
 def register(
@@ -172,9 +194,9 @@ def register(
     unread_body = F.when(has_no_key, F.col("body")).alias("unread_body")
     parsed = parse_notices(events, rules.event_names)
     parsed = parsed.select("arrival_seq", "received_at", "s3_key", "is_put", unread_body)
-    notices, arrivals = resolve_versions(parsed, listing, ledger)
+    notices, arrivals = resolve_versions(parsed, listing, ledger, rules)
     arrivals = checkpointed(rules.route(arrivals, tables).drop("name", "s3_prefix"))
-    loads = checkpointed(stamp_snapshots(new_loads(arrivals), ["arrival_seq"]))
+    loads = checkpointed(stamp_snapshots(new_loads(arrivals, rules.order), rules.order))
 
     unused = notices.where(~F.col("is_put")).drop("is_put")
     unused = unused.withColumn("outcome", F.when(has_no_key, INVALID_EVENT).otherwise("ignored"))
@@ -186,7 +208,7 @@ def register(
     details = ["load_no", "table_id", "is_cdc", "is_marker", "s3_modified", "s3_size", "snapshot"]
     handled = (
         arrivals.select("arrival_seq", "received_at", "s3_key", refusal.alias("outcome"))
-        .join(loads.select("arrival_seq", *details), "arrival_seq", "left")
+        .join(loads.select("arrival_seq", *details, "old_snapshot"), "arrival_seq", "left")
         .withColumn("outcome", F.nvl2("load_no", F.lit(REGISTERED), "outcome"))
     )
     return Registration(handled.unionByName(unused, allowMissingColumns=True), loads)
@@ -255,7 +277,7 @@ def preview(
 ) -> DataFrame:
     """The loads that registration would ``insert``, and the ready ones already ``pending``."""
     notices = parse_notices(events, rules.event_names).drop("body", "receipt_handle")
-    inserts = new_loads(rules.route(resolve_versions(notices, listing, ledger)[1], tables))
+    inserts = new_loads(rules.route(resolve_versions(notices, listing, ledger, rules)[1], tables))
     pending = loads_with_tables(ready_loads(ledger), tables)
     shown = ["table_id", "s3_prefix", "s3_key", "s3_modified", "s3_size"]
     return pending.select(

@@ -1,12 +1,14 @@
 """Check CSV lines against their declared schemas. One plan serves all schemas at once.
 
-Each line is first reduced to its shape: its number of fields, and which of them are no ints. Shapes
-are then compared with schemas. A file has few distinct shapes, so one that is named under many
+Each line is first reduced to its shape: its number of fields, and which of them lack their type.
+Shapes are then compared with schemas. A file has few distinct shapes, so one that is named under many
 schemas is still split only once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,26 +19,30 @@ from quayside.workspace import checkpointed
 
 BAD_LINE = ("s3_key", "line_no", "line", "source_table", "reason", "column_name")
 
-_SPLIT = ["s3_key", "split_start"]
+# A file as it is read: its ``dialect`` is empty, or the source table whose CSV options apply.
+READING = ["s3_key", "dialect"]
+
+_SPLIT = [*READING, "split_start"]
 _SHAPE = ["field_count", "bad_places"]
+_EXPECTED = [*READING, "source_table", "has_header", "width", "typed_places", "typed_names"]
 # The field counts of lines that have no fields.
-_BLANK, _BROKEN = 0, -1
+_BLANK, _BROKEN, _MALFORMED = 0, -1, -2
 
 
 def expected_shape(declared: Column) -> dict[str, Column]:
-    """All that matters of a schema here: its ``width``, ``int_places`` and ``int_names``."""
-    places = F.transform(declared, lambda column, place: F.when(column["is_int"], place))
+    """All that matters of a schema here: its ``width``, ``typed_places`` and ``typed_names``."""
+    places = F.transform(declared, lambda column, place: F.when(column["kind"] != "string", place))
     return {
         "width": F.size(declared),
-        "int_places": F.array_compact(places),
-        "int_names": F.filter(declared, lambda column: column["is_int"])["name"],
+        "typed_places": F.array_compact(places),
+        "typed_names": F.filter(declared, lambda column: column["kind"] != "string")["name"],
     }
 
 
 def with_shapes(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, ``field_count`` and the ``bad_places`` among ``int_places``."""
+    """Add each line's ``fields``, ``field_count`` and the ``bad_places`` among ``typed_places``."""
     count = F.coalesce(F.array_size("fields"), F.lit(_BROKEN))
-    bad_places = F.filter("int_places", lambda place: ~is_int_or_empty(F.get("fields", place)))
+    bad_places = F.filter("typed_places", lambda place: ~is_int_or_empty(F.get("fields", place)))
     shape = F.struct(
         F.when(is_blank(F.col("line")), _BLANK).otherwise(count).alias("field_count"),
         bad_places.alias("bad_places"),
@@ -48,9 +54,21 @@ def with_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_record_shapes(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Like ``with_shapes``, for the ``fields`` of records that should have these SQL types."""
+    fields = [F.get("fields", place) for place in range(len(kinds))]
+    bad_places = (
+        F.when((field != "") & field.try_cast(kind).isNull(), place)
+        for place, (field, kind) in enumerate(zip(fields, kinds))
+    )
+    count = F.when(F.col("is_malformed"), _MALFORMED).otherwise(len(kinds))
+    shape = {"field_count": count, "bad_places": F.array_compact(F.array(*bad_places))}
+    return records.withColumns(shape)
+
+
 def is_good() -> Column:
     """Whether a shape is the expected one."""
-    return (F.col("field_count") == F.col("width")) & ~F.arrays_overlap("bad_places", "int_places")
+    return (F.col("field_count") == F.col("width")) & ~F.arrays_overlap("bad_places", "typed_places")
 
 
 def is_bad() -> Column:
@@ -58,21 +76,22 @@ def is_bad() -> Column:
     return (F.col("field_count") != _BLANK) & ~is_good()
 
 
-def faults(shaped: DataFrame) -> DataFrame:
+def faults(shaped: DataFrame, wrong_type: Column | str = "bad_int") -> DataFrame:
     """The rows whose shape is bad, with the ``reason``.
 
-    That is ``quoting``, ``too_few_fields``, ``too_many_fields`` or ``bad_int``. The last comes with
-    the first such ``column_name``.
+    That is ``quoting``, ``malformed``, ``too_few_fields``, ``too_many_fields`` or ``wrong_type``.
+    The last comes with the first such ``column_name``.
     """
     count, width = F.col("field_count"), F.col("width")
     reason = (
         F.when(count == _BROKEN, "quoting")
+        .when(count == _MALFORMED, "malformed")
         .when(count < width, "too_few_fields")
         .when(count > width, "too_many_fields")
-        .otherwise("bad_int")
+        .otherwise(wrong_type)
     )
-    first_place = F.array_min(F.array_intersect("bad_places", "int_places"))
-    name = F.map_from_arrays("int_places", "int_names")[first_place]
+    first_place = F.array_min(F.array_intersect("bad_places", "typed_places"))
+    name = F.map_from_arrays("typed_places", "typed_names")[first_place]
     return shaped.where(is_bad()).withColumns(
         {"reason": reason, "column_name": F.when(count == width, name)}
     )
@@ -85,24 +104,36 @@ def count_shapes(scanned: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def file_totals() -> list[Column]:
-    """Aggregates over a file's counted shapes: ``good_lines``, ``bad_lines`` and ``header_id``."""
-    early_id = F.when(F.col("split_start") == 0, F.col("first_id"))
+def with_totals(files: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add each file's ``feed``, ``good_lines``, ``bad_lines`` and the ``header_id`` of its lines.
 
-    def without_header(applies: Column) -> Column:
-        return sum_if(applies, "lines") - F.min_by(applies, early_id).cast("int")
+    They are null for a file without lines. However often a file is named, its counted ``shapes``
+    are gone through once for each expected shape.
+    """
+    early_id, has_header = F.when(F.col("split_start") == 0, F.col("first_id")), F.col("has_header")
 
-    return [
-        without_header(is_good()).alias("good_lines"),
-        without_header(is_bad()).alias("bad_lines"),
-        F.min(early_id).alias("header_id"),
-    ]
+    def without_header(applies: Column) -> Column:
+        return sum_if(applies, "lines") - F.min_by(applies & has_header, early_id).cast("int")
+
+    expected = [*READING, "width", "typed_places", "has_header"]
+    totals = (
+        files.select(*expected)
+        .distinct()
+        .join(shapes, READING)
+        .groupBy(*expected, "feed")
+        .agg(
+            without_header(is_good()).alias("good_lines"),
+            without_header(is_bad()).alias("bad_lines"),
+            F.when(has_header, F.min(early_id)).otherwise(-1).alias("header_id"),
+        )
+    )
+    return files.join(totals, expected, "left")
 
 
 def _line_offsets(counted: DataFrame) -> DataFrame:
     """Per split, the ``line_offset`` that turns a ``line_id`` into a number in the file, from 1."""
     earlier_splits = (
-        Window.partitionBy("s3_key")
+        Window.partitionBy(*READING)
         .orderBy("split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -116,22 +147,23 @@ def _line_offsets(counted: DataFrame) -> DataFrame:
 
 def numbered_faults(scanned: DataFrame, shapes: DataFrame, files: DataFrame) -> DataFrame:
     """The bad lines among ``scanned``, each once, under the first schema that refuses it."""
+    wrong_type = F.when(F.col("dialect") == "", "bad_int").otherwise("bad_value")
     bad_shapes = (
-        faults(shapes.join(files, "s3_key"))
-        .groupBy(*_SPLIT, *_SHAPE)
+        faults(shapes.join(files.select(*_EXPECTED).distinct(), READING), wrong_type)
+        .groupBy(*_SPLIT, *_SHAPE, "has_header")
         .agg(F.min(F.struct("source_table", "reason", "column_name")).alias("fault"))
         .join(_line_offsets(shapes), _SPLIT)
     )
     return (
         scanned.join(bad_shapes, [*_SPLIT, *_SHAPE])
+        .where("line_id + line_offset > 1 OR NOT has_header")
         .selectExpr("s3_key", "line_id + line_offset AS line_no", "line", "fault.*")
-        .where("line_no > 1")
     )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give scanned lines their ``line_no``, without sorting them."""
-    lines = checkpointed(scanned)
+    lines = checkpointed(scanned).withColumn("dialect", F.lit(""))
     offsets = _line_offsets(lines.withColumns({"first_id": F.col("line_id"), "lines": F.lit(1)}))
     placed = look_up(lines, offsets, _SPLIT)
     return placed.selectExpr("s3_key", "line_id + line_offset AS line_no", "line")

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quayside import storage
+from quayside.functions.columns import or_zero
 from quayside.functions.keys import key_has_prefix
 from quayside.functions.times import SNAPSHOT_FORMAT
 from quayside.jobs.dispatch import DISPATCHES
-from quayside.jobs.publish import Publisher
+from quayside.jobs.publish import PLACE, Publisher
 from quayside.jobs.register import ARRIVALS, MESSAGES
 from quayside.jobs.replica import Replica
+from quayside.jobs.settling import SETTLED_LOADS, Polls
 from quayside.operators.changes import DELETE
+from quayside.operators.joins import look_up
+from quayside.operators.registration import Rules
 from quayside.plans.export import (
     EXPORT_TIME,
     JOB_ENV,
@@ -25,11 +32,21 @@ from quayside.plans.export import (
     SAMPLE_FEED,
     Export,
 )
-from quayside.schemas import CATALOG, EVENTS, LEDGER, LINES, LISTING, PARTITION, REGISTRY
+from quayside.schemas import (
+    CATALOG,
+    EVENTS,
+    INGESTED,
+    LEDGER,
+    LINES,
+    LISTING,
+    PARTITION,
+    REGISTRY,
+    VERSION,
+)
 from quayside.sources.state import StateStore
 from quayside.sources.text_files import write_text_files
 from quayside.streaming import announcements, arrivals, service
-from quayside.streaming.replay import PIECES, Recording, pieces_in_no_order, replay
+from quayside.streaming.replay import PIECES, Recording, pieces_in_no_order, pieces_in_order, replay
 from quayside.workspace import scratch_path
 
 
@@ -71,6 +88,45 @@ def stream_arrivals_to_published(spark: SparkSession, folder: str) -> DataFrame:
     return publisher.row_counts()
 
 
+def _clock_readings(export: Export, piece: Column, polls: Polls) -> list[datetime]:
+    """The time at which each piece of the events is complete. The last outlasts every load."""
+    ends = dict(export[EVENTS].groupBy(piece.alias("piece")).agg(F.max("received_at")).collect())
+    last_load = export[LEDGER].agg(F.max(F.greatest("created", "s3_modified"))).first()[0]
+    end = max([*ends.values(), last_load or EXPORT_TIME]) + polls.settle + 2 * polls.interval
+    return [*accumulate((ends.get(number, datetime.min) for number in range(PIECES - 1)), max), end]
+
+
+def stream_settled_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the service on the events' own clock, publishing each load once its file has settled."""
+    export, polls = Export(spark, folder), Polls()
+    state, options = export.state(), export.stream_options()
+    publisher = Publisher(export.bucket(), export[CATALOG])
+    last_known_id = state.highest_stored(LEDGER, "id")
+    piece = pieces_in_order(export[EVENTS], F.col("received_at"))
+    readings = iter(_clock_readings(export, piece, polls))
+
+    def start(events: DataFrame) -> StreamingQuery:
+        now, rules = next(readings), Rules(by_receipt=True)
+        moved_on = replace(options, clock=lambda: now)
+        return service.register_continuously(
+            events, state.root, lambda _: export[LISTING], moved_on, rules, publisher, polls
+        )
+
+    replay(start, Recording(export[EVENTS], piece))
+    state.refresh()
+    ledger = state.read(LEDGER).drop("snapshot")
+    loads = state.read(SETTLED_LOADS).join(ledger, F.col("load_id") == F.col("id"))
+    return look_up(loads, publisher.row_counts(), PLACE, "left").select(
+        F.when(F.col("id") <= last_known_id, F.col("id")).alias("load_id"),
+        *VERSION,
+        "table_id",
+        "dispatched_at",
+        "snapshot",
+        "status",
+        F.when(F.col("status") == INGESTED, or_zero("row_count")).alias("partition_rows"),
+    )
+
+
 def drain_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Work off the queue of notices, adding a ready load per routed message before its receipt."""
     export = Export(spark, folder)

@@ -25,12 +25,13 @@ def _terms_used(text: str, terms: dict[str, str]) -> dict[str, str]:
     return used
 
 
+def with_terms(body: str) -> str:
+    """A complete statement: ``body`` after the definitions of the terms that it uses."""
+    parts = _terms_used(body, _read_all(files(__name__) / "terms")) | {"result": body}
+    listed = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {listed}\nSELECT * FROM result"
+
+
 def statements() -> dict[str, str]:
     """The complete statement of every plan that has one, by the plan's name."""
-    terms = _read_all(files(__name__) / "terms")
-    complete = {}
-    for name, body in sorted(_read_all(files(__name__)).items()):
-        parts = _terms_used(body, terms) | {"result": body}
-        listed = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-        complete[name] = f"WITH {listed}\nSELECT * FROM result"
-    return complete
+    return {name: with_terms(body) for name, body in sorted(_read_all(files(__name__)).items())}

@@ -2,7 +2,8 @@
 WITH readings AS (
     SELECT s3_key, source_table FROM owners
     UNION SELECT s3_key, source_table FROM entries
-    UNION SELECT s3_key, 'incoming__' || name || if(is_cdc, '__cdc', '') FROM due_loads
+    UNION SELECT s3_key, 'incoming__' || name || if(is_cdc, '__cdc', '')
+    FROM load_ledger JOIN source_tables ON table_id = source_tables.id WHERE status = 'ready'
 )
 SELECT *,
        [names[i] FOR i IN range(1, len(names) + 1) IF kinds[i] = 'int' AND not_int[i]][1]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs import evolve, maintenance
+from quayside.jobs.erasure import REWRITES, Erasure
 from quayside.jobs.publish import Publisher
 from quayside.operators import row_checks
 from quayside.operators.evolution import resolve_layouts
@@ -23,7 +25,11 @@ from quayside.plans.export import (
 from quayside.schemas import CATALOG, LINES, PARTITION, REGISTRY
 from quayside.session import concurrently
 from quayside.sources.published import PublishedTable
-from quayside.workspace import checkpointed, scratch_path
+from quayside.sources.state import StateStore
+from quayside.storage import OwnFolder
+from quayside.workspace import checkpointed, scratch_path, shared_folder
+
+_PLACE = ["is_cdc", *PARTITION]
 
 
 def _both_kinds(full_loads: DataFrame, changes: DataFrame) -> DataFrame:
@@ -83,25 +89,44 @@ def compact_published_changes(spark: SparkSession, folder: str) -> DataFrame:
     return served.read().select(*SAMPLE_CHANGES.columns, "copies")
 
 
-def expire_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the two newest snapshots of both sample tables; count partitions before and after."""
-    export = Export(spark, folder)
-    database = export.database()
-    restores = [partial(export.published, table) for table in (SAMPLE_ROWS, SAMPLE_CHANGES)]
-    copies = zip(concurrently(spark, restores), (SAMPLE_FEED, SAMPLE_CHANGE_FEED), strict=True)
-    tables = [copy.expose(database, feed.published_name) for copy, feed in copies]
-    maintenance.expire_snapshots(*tables)
+def _restore_both(export: Export, paths: Iterable[str]) -> list[PublishedTable]:
+    copies = zip((SAMPLE_ROWS, SAMPLE_CHANGES), paths, strict=True)
+    return concurrently(export.spark, [partial(export.published, *copy) for copy in copies])
+
+
+def _before_and_after(export: Export, copies: Iterable[PublishedTable]) -> DataFrame:
+    """Each exported partition with its ``rows_before``, and its ``rows_after`` in the copies."""
 
     def counts(name: str, *kinds: DataFrame) -> DataFrame:
         counted = (rows.groupBy(*PARTITION).agg(F.count("*").alias(name)) for rows in kinds)
         return _both_kinds(*counted)
 
     before = counts("rows_before", export[SAMPLE_ROWS], export[SAMPLE_CHANGES])
-    after = counts("rows_after", *(table.read() for table in tables))
-    place = ["is_cdc", *PARTITION]
-    expired = F.col("rows_after").isNull().alias("expired")
-    report = before.join(after, place, "left").select(*place, expired, "rows_before", "rows_after")
-    return report.fillna(0)
+    after = counts("rows_after", *(copy.read() for copy in copies))
+    return before.join(after, _PLACE, "left").fillna(0)
+
+
+def expire_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the two newest snapshots of both sample tables; count partitions before and after."""
+    export = Export(spark, folder)
+    homes = [OwnFolder(spark, shared_folder(spark)) for _ in range(2)]
+    copies, database = _restore_both(export, (home.path for home in homes)), export.database()
+    names = (feed.published_name for feed in (SAMPLE_FEED, SAMPLE_CHANGE_FEED))
+    maintenance.expire_snapshots(*(copy.expose(database, name) for copy, name in zip(copies, names)))
+    for home in homes:
+        maintenance.free_expired(spark, home)
+    expired = (F.col("rows_after") == 0).alias("expired")
+    return _before_and_after(export, copies).select(*_PLACE, expired, "rows_before", "rows_after")
+
+
+def purge_deleted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase deleted records from all generations of both sample tables, and count what is left."""
+    export = Export(spark, folder)
+    copies = _restore_both(export, (scratch_path(spark, name) for name in ("rows", "changes")))
+    state = StateStore(spark, scratch_path(spark, "erasure"))
+    Erasure(state, SAMPLE, *copies).run()
+    report = _before_and_after(export, copies).join(state.read(REWRITES), _PLACE, "left")
+    return report.select(*_PLACE, "erased_ids", "rows_before", "rows_after").fillna(0)
 
 
 def evolve_published_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,4 +148,5 @@ def evolve_published_schema(spark: SparkSession, folder: str) -> DataFrame:
     catalog = state.read(CATALOG)
     fill = evolve.column_fill(root, catalog, changed.unionByName(older))
     column = ["table_name", "column_name"]
-    return catalog.join(changes, column).join(fill, column, "left").fillna(0)
+    entries = catalog.drop("csv_options", "is_added")
+    return entries.join(changes, column).join(fill, column, "left").fillna(0)

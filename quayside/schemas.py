@@ -81,9 +81,18 @@ RUNS = Table(
     key=("run_id",),
 )
 
+# A table with ``csv_options``, a JSON object for Spark's CSV reader, may have columns of any type.
+# ``is_added`` marks the columns that a table gained later, which older files lack.
 CATALOG = Table(
     "catalog_columns",
-    {"table_name": "string", "ordinal": "int", "column_name": "string", "column_type": "string"},
+    {
+        "table_name": "string",
+        "ordinal": "int",
+        "column_name": "string",
+        "column_type": "string",
+        "csv_options": "string",
+        "is_added": "boolean",
+    },
     key=("table_name", "ordinal"),
 )
 

@@ -1,7 +1,12 @@
-"""The catalog of declared CSV schemas. A column is a 32-bit ``int`` or else text."""
+"""The catalog of declared CSV schemas.
+
+Files are in the strict line format, where a column is a 32-bit ``int`` or else text, unless their
+table declares options for Spark's CSV reader.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +22,15 @@ type Columns = Mapping[str, str]
 CHANGE_COLUMNS = {"seq": "string", "oper": "string", "timestamp": "string"}
 
 
-def catalog_of(spark: SparkSession, schemas: Mapping[str, Columns]) -> DataFrame:
-    """Catalog rows for schemas that are declared in code."""
+def catalog_of(
+    spark: SparkSession, schemas: Mapping[str, Columns], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Catalog rows for schemas that are declared in code, all with the same reader ``options``."""
+    kinds = {kind for columns in schemas.values() for kind in columns.values()}
+    needs_reader = options or kinds - {"int", "string"}
+    csv_options = json.dumps(dict(options or {})) if needs_reader else None
     rows = [
-        (table_name, ordinal, name, kind)
+        (table_name, ordinal, name, kind, csv_options, False)
         for table_name, columns in schemas.items()
         for ordinal, (name, kind) in enumerate(columns.items(), 1)
     ]
@@ -28,24 +38,32 @@ def catalog_of(spark: SparkSession, schemas: Mapping[str, Columns]) -> DataFrame
 
 
 def declared_schemas(catalog: DataFrame) -> DataFrame:
-    """One row per ``source_table``; ``declared`` lists its (ordinal, name, is_int) in order."""
-    column = F.struct(
-        "ordinal",
-        F.col("column_name").alias("name"),
-        (F.col("column_type") == "int").alias("is_int"),
-    )
+    """One row per ``source_table``; ``declared`` lists its (ordinal, name, kind) in order.
+
+    Also gives its ``csv_options`` and its number of ``added_columns``.
+    """
+    is_typed = (F.col("column_type") == "int") | F.col("csv_options").isNotNull()
+    kind = F.when(is_typed, F.col("column_type")).otherwise("string")
+    column = F.struct("ordinal", F.col("column_name").alias("name"), kind.alias("kind"))
     # The catalog is kept by hand and does not grow with the data, so it needs no shuffle.
-    tables = catalog.coalesce(1).groupBy(F.col("table_name").alias("source_table"))
-    return tables.agg(F.sort_array(F.collect_set(column)).alias("declared"))
+    return (
+        catalog.coalesce(1)
+        .groupBy(F.col("table_name").alias("source_table"))
+        .agg(
+            F.sort_array(F.collect_set(column)).alias("declared"),
+            F.max("csv_options").alias("csv_options"),
+            F.count_if("is_added").alias("added_columns"),
+        )
+    )
 
 
-def as_columns(declared: Sequence[tuple[int, str, bool]]) -> dict[str, str]:
+def as_columns(declared: Sequence[tuple[int, str, str]]) -> dict[str, str]:
     """A declared schema as columns. Parquet needs distinct names, so a repeat gets its ordinal."""
     columns: dict[str, str] = {}
-    for ordinal, name, is_int in declared:
+    for ordinal, name, kind in declared:
         while name.lower() in map(str.lower, columns):
             name = f"{name}_{ordinal}"
-        columns[name] = "int" if is_int else "string"
+        columns[name] = kind
     return columns
 
 

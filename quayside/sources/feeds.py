@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -34,7 +35,8 @@ from quayside.storage import join
 class Feed:
     """A feed's name, prefix and declared columns, and the names and folders that follow.
 
-    ``options`` are for Spark's CSV reader, if the feed is published through it.
+    ``options`` are for Spark's CSV reader, which reads the feed if it has any, or has other types
+    than ``int`` and ``string``.
     """
 
     name: str
@@ -69,7 +71,7 @@ class Feed:
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """A catalog that declares just this feed."""
-        return catalog_of(spark, {self.source_table: self.columns})
+        return catalog_of(spark, {self.source_table: self.columns}, self.options)
 
     def published(self, spark: SparkSession, root: str) -> PublishedTable:
         """The feed's published table in the bucket at ``root``."""
@@ -97,4 +99,5 @@ def registered_feed(state: StateStore, name: str, is_cdc: bool = False) -> Feed:
     schema = schemas.where(F.col("source_table") == feed.source_table).first()
     if not schema:
         raise LookupError(f"the catalog does not declare {feed.source_table}")
-    return replace(feed, columns=as_columns(schema.declared))
+    options = json.loads(schema.csv_options or "{}")
+    return replace(feed, columns=as_columns(schema.declared), options=options)

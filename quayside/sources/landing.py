@@ -1,29 +1,29 @@
-"""The landing folder: listing it, looking up single objects and reading their lines."""
+"""The landing folder: listing it and looking at single objects, both from tasks."""
 
 from __future__ import annotations
 
-import hashlib
-import shutil
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+import io
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside import storage
-from quayside.functions.keys import is_plain_path, scanned_key
+from quayside.functions.keys import is_plain_path
 from quayside.schemas import LISTING
-from quayside.session import in_tasks, local_frame, many_files, spread_requests
+from quayside.session import local_frame, spread_requests
 from quayside.storage import TaskFolder
+from quayside.workspace import measured
 
-# A scanned line. Files are read in splits: ``split_start`` is the split's byte offset, and
-# ``line_id`` rises by one from line to line within it.
-SCANNED_LINES = "s3_key string, split_start bigint, line_id bigint, line string"
+# Files with these endings are unpacked. Any other is taken as it is.
+ARCHIVE_ENDINGS = (".gz", ".bz2", ".zst")
 
-_ARCHIVE_ENDINGS = (".gz", ".bz2", ".zst")
+_ENTRIES_PER_BATCH = 10_000
+_LONGEST_HEADER = 2**20
 _ENTRIES = f"{LISTING.ddl}, is_folder boolean"
 _ARROW_ENTRIES = pa.schema(
     {
@@ -49,32 +49,30 @@ def _entries(infos: Iterable[arrow_fs.FileInfo], top: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _ARROW_ENTRIES)
 
 
-def _open_folders(
-    root: TaskFolder, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _open_folders(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, top = root.open()
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder).cast(_ARROW_ENTRIES)
-        for folder in batch["s3_key"].filter(is_folder).to_pylist():
-            selector = arrow_fs.FileSelector(top + folder, True, recursive)
-            yield _entries(file_system.get_file_info(selector), top)
+    folders = (top + folder for batch in batches for folder in batch["s3_key"].to_pylist())
+    selectors = (arrow_fs.FileSelector(folder, allow_not_found=True) for folder in folders)
+    infos = (info for selector in selectors for info in file_system.get_file_info(selector))
+    for group in batched(infos, _ENTRIES_PER_BATCH):
+        yield _entries(group, top)
 
 
-def scan_objects(
-    spark: SparkSession, root: str, folder: str = "", fan_out_depth: int = 3
-) -> DataFrame:
+def scan_objects(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """List the key, modification time and size of every file in a folder of ``root``.
 
-    Folders down to ``fan_out_depth`` are dealt out among the tasks. Unlike Spark's file index,
-    the listing is never held in one place, and it includes empty files and hidden names.
+    The folders of each depth are dealt out among the tasks. Unlike Spark's file index, the listing
+    is never held in one place, and it includes empty files and hidden names.
     """
     open_folders = partial(_open_folders, TaskFolder.at(spark, root))
-    entries = local_frame(spark, [(folder, None, None, True)], _ENTRIES)
-    for _ in range(fan_out_depth):
-        entries = spread_requests(entries.mapInArrow(partial(open_folders, False), _ENTRIES))
-    entries = entries.mapInArrow(partial(open_folders, True), _ENTRIES)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    folders, levels = local_frame(spark, [[folder]], "s3_key string"), []
+    while True:
+        listed = folders.mapInArrow(open_folders, _ENTRIES)
+        entries, found = measured(listed, folders=F.count_if("is_folder"))
+        levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
+        if not found["folders"]:
+            return reduce(DataFrame.union, levels)
+        folders = spread_requests(entries.where("is_folder").select("s3_key"))
 
 
 def _find_files(
@@ -98,10 +96,14 @@ def look_up_objects(keys: DataFrame, root: str) -> DataFrame:
     return spread_requests(asked).mapInArrow(look_up, _ENTRIES).drop("is_folder")
 
 
+def open_unpacked(file_system: arrow_fs.FileSystem, path: str) -> pa.NativeFile:
+    return file_system.open_input_stream(path, "detect" if path.endswith(ARCHIVE_ENDINGS) else None)
+
+
 def _is_damaged_archive(file_system: arrow_fs.FileSystem, path: str) -> bool:
-    if not path.endswith(_ARCHIVE_ENDINGS):
+    if not path.endswith(ARCHIVE_ENDINGS):
         return False
-    with file_system.open_input_stream(path, compression="detect") as reader:
+    with open_unpacked(file_system, path) as reader:
         try:
             while reader.read_buffer(2**20).size:
                 pass
@@ -110,10 +112,16 @@ def _is_damaged_archive(file_system: arrow_fs.FileSystem, path: str) -> bool:
     return False
 
 
-def inspect_files(files: DataFrame, root: str) -> DataFrame:
+def _first_line(file_system: arrow_fs.FileSystem, path: str) -> str:
+    with io.BufferedReader(open_unpacked(file_system, path)) as reader:
+        return reader.readline(_LONGEST_HEADER).decode(errors="replace").removesuffix("\n")
+
+
+def inspect_files(files: DataFrame, root: str, wants_header: Column | bool = False) -> DataFrame:
     """Add the present ``s3_size`` of each ``s3_key``, which is null if it is no file in ``root``.
 
     ``is_damaged`` marks compressed files that do not unpack, one of which would fail a whole scan.
+    A file that ``wants_header`` gets its first line as ``header``.
     """
     folder = TaskFolder.at(files.sparkSession, root)
 
@@ -123,85 +131,17 @@ def inspect_files(files: DataFrame, root: str) -> DataFrame:
             keys = batch["_plain_key"].to_pylist()
             found = _find_files(folder, file_system, top, batch["_plain_key"])
             damaged = {key for key in found if _is_damaged_archive(file_system, top + key)}
+            wanted = found.keys() & batch["_plain_key"].filter(batch["_wants_header"]).to_pylist()
+            headers = {key: _first_line(file_system, top + key) for key in wanted - damaged}
             sizes = [found[key].size if key in found else None for key in keys]
             yield (
-                batch.drop_columns("_plain_key")
+                batch.drop_columns(["_plain_key", "_wants_header"])
                 .append_column("s3_size", pa.array(sizes, pa.int64()))
                 .append_column("is_damaged", pa.array([key in damaged for key in keys], pa.bool_()))
+                .append_column("header", pa.array(map(headers.get, keys), pa.string()))
             )
 
-    added = StructType.fromDDL("s3_size bigint, is_damaged boolean")
-    asked = files.withColumn("_plain_key", F.when(is_plain_path("s3_key"), F.col("s3_key")))
+    added = StructType.fromDDL("s3_size bigint, is_damaged boolean, header string")
+    plain_key = F.when(is_plain_path("s3_key"), F.col("s3_key"))
+    asked = files.withColumns({"_plain_key": plain_key, "_wants_header": F.lit(wants_header)})
     return spread_requests(asked).mapInArrow(inspect, StructType([*files.schema, *added]))
-
-
-def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
-    value = F.col("value")
-    without_return = F.substring(value, 1, F.length(value) - 1)
-    return text.select(
-        scanned_key(storage.qualified(text.sparkSession, root)).alias("s3_key"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(value.endswith("\r"), without_return).otherwise(value).alias("line"),
-    )
-
-
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add ``line_id`` to lines that come straight from a scan."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def _scan_lines(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        return local_frame(spark, [], SCANNED_LINES)
-    paths = [storage.literal_path(storage.join(root, key)) for key in keys]
-    return with_line_ids(_keyed_lines(spark.read.text(paths, lineSep="\n"), root))
-
-
-def _is_scannable(key: str) -> bool:
-    """Spark's file sources pass over hidden names, and Hadoop takes a colon for a URI scheme."""
-    name = key.rpartition("/")[2]
-    return not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in key)
-
-
-def _copy(source: TaskFolder, destination: TaskFolder, pairs: Iterable[tuple[str, str]]) -> None:
-    (source_system, source_top), (file_system, top) = source.open(), destination.open()
-    file_system.create_dir(top)
-    for alias, key in pairs:
-        with (
-            source_system.open_input_stream(source_top + key, compression="detect") as reader,
-            storage.whole_file(file_system, top + alias) as writer,
-        ):
-            shutil.copyfileobj(reader, writer)
-
-
-def read_lines(spark: SparkSession, root: str, keys: Iterable[str], scratch: str) -> DataFrame:
-    """Read the named files, each once, as ``SCANNED_LINES``. Lines may end in LF or CRLF.
-
-    Files with names that Spark cannot scan are first copied into ``scratch`` under plain ones.
-    """
-    keys = sorted(set(keys))
-    lines = _scan_lines(spark, root, [key for key in keys if _is_scannable(key)])
-    aliases = {
-        hashlib.sha256(key.encode()).hexdigest(): key for key in keys if not _is_scannable(key)
-    }
-    if not aliases:
-        return lines
-    names = local_frame(spark, aliases.items(), "alias string, s3_key string")
-    in_tasks(names, partial(_copy, TaskFolder.at(spark, root), TaskFolder.at(spark, scratch)))
-    copies = _scan_lines(spark, scratch, list(aliases)).withColumnRenamed("s3_key", "alias")
-    return lines.unionByName(copies.join(names, "alias").drop("alias"))
-
-
-def scan_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Read all but the hidden files below one folder of ``root`` as ``SCANNED_LINES``."""
-    path = storage.literal_path(storage.join(root, folder))
-    with many_files(spark):
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return with_line_ids(_keyed_lines(text, root))
-
-
-def stream_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Stream the lines of each file that appears, at any depth, in one folder of ``root``."""
-    watched = storage.literal_path(storage.join(root, folder))
-    text = spark.readStream.text(watched, lineSep="\n", recursiveFileLookup=True)
-    return _keyed_lines(text, root)

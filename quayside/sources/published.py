@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
 from typing import Literal
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.functions.columns import sql_name, sql_text
-from quayside.functions.keys import key_folder, percent_decode, scanned_key
 from quayside.schemas import PARTITION
-from quayside.session import local_frame, many_files
+from quayside.session import in_tasks, local_frame, many_files
 from quayside.sources.catalog import Columns
+from quayside.sources.partitions import (
+    folder_of,
+    partition_at,
+    partition_row_counts,
+    partition_spec,
+)
+from quayside.workspace import stored
 
 type WriteMode = Literal["replace", "append"]
 
-# How partition values are spelled in folder names: the empty one, and what is percent-encoded.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 # A Parquet file needs at least one column.
 _NO_PAYLOAD = {"_blank": "string"}
-_OLDEST_SNAPSHOT = "quayside.oldest_snapshot"
+# An entry of the table's folder whose name goes on with a snapshot. All before that has expired.
+_KEPT_FROM = "_kept_from_"
+_WRITER_OPTIONS = {"partitionOverwriteMode": "dynamic", **storage.NO_SUCCESS_FILE}
 _PARTITIONS_PER_STATEMENT = 500
 
 
@@ -60,7 +66,7 @@ class PublishedTable:
         (
             rows.selectExpr(*typed)
             .write.mode({"replace": "overwrite", "append": "append"}[mode])
-            .options(partitionOverwriteMode="dynamic", **storage.NO_SUCCESS_FILE)
+            .options(**_WRITER_OPTIONS)
             .partitionBy(*self.partition)
             .parquet(self.path, compression="gzip")
         )
@@ -70,25 +76,63 @@ class PublishedTable:
         self.write(rows.hint("rebalance", *self.partition), mode)
 
     def clear(self, partitions: DataFrame) -> None:
-        """Replace the given partitions by no rows, which ``write`` has no way to say."""
-        nothing = f"SELECT {', '.join(['NULL'] * len(self.payload))} WHERE false"
-        for values in partitions.select(*self.partition).toLocalIterator():
-            if storage.exists(self.spark, storage.join(self.path, _folder_of(values))):
-                spec = _spec(values).replace("{", "{{").replace("}", "}}")
-                self.spark.sql(f"INSERT OVERWRITE {{table}} {spec} {nothing}", table=self._scan())
+        """Replace the given partitions by no rows, which ``write`` has no way to say.
+
+        A row of one null is no bytes as CSV. So one write can replace them all by empty files,
+        which Spark's readers skip, and which are then taken away again for the sake of others.
+        """
+        places = partitions.select(F.lit("").alias("target"), *self.partition)
+        filled, found = stored(partition_row_counts(places, self.path).select(*self.partition))
+        if not found["rows"]:
+            return
+        writer = filled.withColumn("nothing", F.lit(None).cast("string")).write.mode("overwrite")
+        writer = writer.options(**_WRITER_OPTIONS).partitionBy(*self.partition)
+        writer.csv(self.path, compression="none")
+        table, names = storage.TaskFolder.at(self.spark, self.path), self.partition
+
+        def remove_placeholders(emptied: Iterator[tuple]) -> None:
+            file_system, top = table.open()
+            for values in emptied:
+                folder = arrow_fs.FileSelector(top + folder_of(dict(zip(names, values))))
+                for info in file_system.get_file_info(folder):
+                    if info.size == 0 and info.extension == "csv":
+                        file_system.delete_file(info.path)
+
+        in_tasks(filled, remove_placeholders)
 
     def read(self) -> DataFrame:
-        """All rows, found by listing the folders."""
+        """All rows that have not expired, found by listing the folders."""
         if not self.exists():
             return local_frame(self.spark, [], _ddl(self.schema))
-        return _with_empty_values(self._scan(), self.partition)
+        with many_files(self.spark):
+            reader = self.spark.read.schema(_ddl(self.schema))
+            rows = reader.parquet(storage.literal_path(self.path))
+        if oldest := self.kept_from():
+            rows = rows.where(F.col("snapshot") >= oldest)
+        return _with_empty_values(rows, self.partition)
+
+    def snapshots(self, expired: bool = False) -> list[str]:
+        """The kept snapshots, or else the expired ones, newest first. Lists only the top folder."""
+        folders, oldest = map(partition_at, self._names()), self.kept_from()
+        found = [folder["snapshot"] for folder in folders if "snapshot" in folder]
+        return sorted((name for name in found if (name < oldest) == expired), reverse=True)
+
+    def kept_from(self) -> str:
+        """The snapshot before which all has expired; empty if nothing has."""
+        marks = [name for name in self._names() if name.startswith(_KEPT_FROM)]
+        return max((unquote(name.removeprefix(_KEPT_FROM)) for name in marks), default="")
+
+    def expire_before(self, snapshot: str) -> None:
+        """Record in the table's folder that older snapshots are no longer part of it."""
+        mark = storage.join(self.path, _KEPT_FROM + quote(snapshot, safe=""))
+        storage.make_folder(self.spark, mark)
 
     def expose(self, database: str, name: str, written: DataFrame | None = None) -> NamedTable:
         """Declare the folders as an external table, or bring that table up to date with them.
 
         Naming the partitions ``written`` since the last call saves listing all the others.
         """
-        table = NamedTable(self.spark, sql_name(database, name), self.partition)
+        table = NamedTable(self.spark, sql_name(database, name), self)
         is_new = not self.spark.catalog.tableExists(table.name)
         storage.make_folder(self.spark, self.path)
         self.spark.sql(
@@ -101,10 +145,8 @@ class PublishedTable:
         table.refresh(None if is_new else written)
         return table
 
-    def _scan(self) -> DataFrame:
-        with many_files(self.spark):
-            reader = self.spark.read.schema(_ddl(self.schema))
-            return reader.parquet(storage.literal_path(self.path))
+    def _names(self) -> list[str]:
+        return storage.list_names(self.spark, self.path)
 
 
 @dataclass(frozen=True)
@@ -113,7 +155,7 @@ class NamedTable:
 
     spark: SparkSession
     name: str
-    partition: tuple[str, ...] = PARTITION
+    folders: PublishedTable
 
     def read(self, snapshot: str | None = None, identifier: str | None = None) -> DataFrame:
         """The table's rows. Files outside the given snapshot and identifier are not opened."""
@@ -121,51 +163,40 @@ class NamedTable:
         for column, value in zip(PARTITION, (snapshot, identifier)):
             if value is not None:
                 rows = rows.where(F.col(column) == value if value else F.col(column).isNull())
-        return _with_empty_values(rows, self.partition)
-
-    def partitions(self) -> DataFrame:
-        """The table's partitions, from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        return listed.select(*(_folder_value(F.col("partition"), n) for n in self.partition))
-
-    def latest_snapshots(self, count: int = 1) -> list[str]:
-        """The greatest snapshots, newest first."""
-        snapshots = self.partitions().select("snapshot").distinct().orderBy(F.desc("snapshot"))
-        return [row.snapshot for row in snapshots.take(count)]
+        return _with_empty_values(rows, self.folders.partition)
 
     def latest_snapshot(self) -> str | None:
-        return next(iter(self.latest_snapshots()), None)
+        return next(iter(self.folders.snapshots()), None)
 
     def refresh(self, written: DataFrame | None = None) -> None:
         """Make the ``written`` partitions visible, or all, without bringing expired ones back."""
         if written is None:
             self.spark.catalog.recoverPartitions(self.name)
-        else:
-            self._alter("ADD IF NOT EXISTS", written)
-            self.spark.catalog.refreshTable(self.name)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _OLDEST_SNAPSHOT in properties:
-            self._drop_before(properties[_OLDEST_SNAPSHOT], written)
+            self._drop_expired()
+            return
+        kept = written.where(F.col("snapshot") >= self.folders.kept_from())
+        rows = kept.select(*self.folders.partition).toLocalIterator()
+        self._alter("ADD IF NOT EXISTS", (row.asDict() for row in rows))
+        self.spark.catalog.refreshTable(self.name)
 
     def expire_before(self, snapshot: str) -> int:
-        """Take older partitions out of the table for good, and tell how many there were.
-
-        Their files stay for the bucket's lifecycle rule, so running readers are not disturbed.
-        """
-        setting = f"{sql_text(_OLDEST_SNAPSHOT)} = {sql_text(snapshot)}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
-        return self._drop_before(snapshot)
-
-    def _drop_before(self, snapshot: str, among: DataFrame | None = None) -> int:
-        partitions = self.partitions() if among is None else among
-        return self._alter("DROP IF EXISTS", partitions.where(F.col("snapshot") < snapshot))
-
-    def _alter(self, action: str, partitions: DataFrame) -> int:
-        named = partitions.select(*self.partition).toLocalIterator()
-        count = 0
-        for group in batched(named, _PARTITIONS_PER_STATEMENT):
-            separator = ", " if action.startswith("DROP") else " "
-            self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(map(_spec, group))}")
+        """Take older partitions out of the table for good, and tell how many there were."""
+        self.folders.expire_before(snapshot)
+        return self._drop_expired()
+
+    def _drop_expired(self) -> int:
+        def partitions_of(snapshot: str) -> DataFrame:
+            spec = partition_spec({"snapshot": snapshot})
+            return self.spark.sql(f"SHOW PARTITIONS {self.name} {spec}")
+
+        expired = map(partitions_of, self.folders.snapshots(expired=True))
+        folders = (row.partition for listed in expired for row in listed.collect())
+        return self._alter("DROP IF EXISTS", map(partition_at, folders))
+
+    def _alter(self, action: str, partitions: Iterable[Mapping[str, str]]) -> int:
+        count, separator = 0, ", " if action.startswith("DROP") else " "
+        for group in batched(map(partition_spec, partitions), _PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(group)}")
             count += len(group)
         return count
 
@@ -174,41 +205,6 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(location)}")
 
 
-def partition_row_counts(spark: SparkSession, root: str, targets: Iterable[str]) -> DataFrame:
-    """The ``row_count`` of each non-empty partition of many targets, in one scan of footers."""
-    paths = [storage.join(root, target) for target in targets]
-    paths = [storage.literal_path(path) for path in paths if storage.exists(spark, path)]
-    if not paths:
-        columns = "target string, snapshot string, identifier string, row_count bigint"
-        return local_frame(spark, [], columns)
-    with many_files(spark):
-        rows = spark.read.schema("_absent int").parquet(*paths, recursiveFileLookup=True)
-    files = rows.groupBy("_metadata.file_path").count()
-    folder = key_folder(scanned_key(storage.qualified(spark, root), "file_path"))
-    target = F.regexp_replace(folder, r"[^/]*/[^/]*/\z", "").alias("target")
-    place = [target, *(_folder_value(folder, name) for name in PARTITION)]
-    return files.groupBy(*place).agg(F.sum("count").alias("row_count"))
-
-
-def _spec(partition: Row) -> str:
-    """A partition as SQL statements name it."""
-    pairs = (f"{n} = {sql_text(value or _EMPTY_VALUE)}" for n, value in partition.asDict().items())
-    return f"PARTITION ({', '.join(pairs)})"
-
-
-def _folder_of(partition: Row) -> str:
-    def spelled(value: str) -> str:
-        return _ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", value) or _EMPTY_VALUE
-
-    return "/".join(f"{name}={spelled(value)}" for name, value in partition.asDict().items())
-
-
-def _folder_value(path: Column, name: str) -> Column:
-    """The value of the partition column ``name`` in a path of ``name=value`` folders."""
-    escaped = F.regexp_extract(path, rf"(?s)(?:.*/|\A){name}=([^/]*)", 1)
-    return F.when(escaped == _EMPTY_VALUE, "").otherwise(percent_decode(escaped)).alias(name)
-
-
 def _with_empty_values(rows: DataFrame, partition: Iterable[str]) -> DataFrame:
     """Spark reads an empty partition value back as null; this restores it."""
     return rows.fillna("", list(partition))

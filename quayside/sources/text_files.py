@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -52,10 +52,10 @@ def _join_parts(parts: TaskFolder, root: TaskFolder, files: Iterator[tuple]) ->
                     shutil.copyfileobj(reader, writer)
 
 
-def _for_each_file(files: DataFrame, action: Callable[[Iterator[tuple]], None]) -> None:
+def _inside_only(files: DataFrame) -> DataFrame:
     refusal = F.raise_error(F.concat(F.lit("not a path inside the folder: "), "s3_key"))
     key = F.when(is_plain_path("s3_key"), F.col("s3_key")).otherwise(refusal)
-    in_tasks(files.withColumn("s3_key", key), action)
+    return files.withColumn("s3_key", key)
 
 
 def write_text_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> None:
@@ -83,7 +83,7 @@ def write_as_arranged(lines: DataFrame, root: str) -> None:
         files = written.groupBy("s3_key").agg(
             F.sort_array(F.collect_list(F.struct("place", "part")))["part"].alias("parts")
         )
-        _for_each_file(files, partial(_join_parts, parts, TaskFolder.at(spark, root)))
+        in_tasks(_inside_only(files), partial(_join_parts, parts, TaskFolder.at(spark, root)))
 
 
 def _touch(root: TaskFolder, files: Iterator[tuple]) -> None:
@@ -92,9 +92,14 @@ def _touch(root: TaskFolder, files: Iterator[tuple]) -> None:
 
 
 def set_modification_times(files: DataFrame, root: str) -> None:
-    """Give each ``s3_key`` under ``root`` its ``s3_modified``. Needs a mounted file system."""
-    folder = TaskFolder.at(files.sparkSession, root)
-    if not folder.is_mounted:
-        raise ValueError(f"modification times cannot be set on {folder.scheme} storage")
-    times = files.select("s3_key", epoch_micros(F.col("s3_modified")).alias("micros"))
-    _for_each_file(times, partial(_touch, folder))
+    """Give each ``s3_key`` under ``root`` its ``s3_modified``.
+
+    Tasks can do so only on a mounted file system. On others, the session's client goes file by file.
+    """
+    spark, folder = files.sparkSession, TaskFolder.at(files.sparkSession, root)
+    times = _inside_only(files.select("s3_key", epoch_micros(F.col("s3_modified")).alias("micros")))
+    if folder.is_mounted:
+        in_tasks(times, partial(_touch, folder))
+        return
+    for key, micros in times.toLocalIterator():
+        storage.set_modification_time(spark, storage.join(root, key), micros // 1000)

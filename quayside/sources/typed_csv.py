@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import storage
-from quayside.functions.columns import sql_name
-from quayside.functions.keys import percent_decode
-from quayside.sources.feeds import Feed
+from quayside.functions.keys import key_basename
+from quayside.schemas import PARTITION
+from quayside.sources.catalog import Columns
+from quayside.sources.scans import read_files
 
 # One header line, doubled quotes inside quotes, and a malformed record fails the read.
 DEFAULT_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
@@ -18,15 +18,52 @@ DEFAULT_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 # Naming the line end keeps the reader from rewriting carriage returns inside values.
 MULTILINE_OPTIONS = {"multiLine": "true", "lineSep": "\n"}
 
+_EVERY_RECORD = {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
-def scan_csv(spark: SparkSession, paths: Iterable[str], feed: Feed) -> DataFrame:
-    """Read files, or all files below folders, inferring nothing. A repeated path counts once."""
-    schema = ", ".join(f"{sql_name(name)} {kind}" for name, kind in feed.columns.items())
-    options = {**DEFAULT_OPTIONS, **feed.options, "recursiveFileLookup": "true"}
-    return spark.read.options(**options).csv(sorted(set(map(storage.literal_path, paths))), schema)
 
+def scan_csv(
+    spark: SparkSession,
+    root: str,
+    keys: Iterable[str],
+    scratch: str,
+    columns: Columns,
+    options: Mapping[str, str],
+) -> DataFrame:
+    """Read typed rows, inferring nothing, and stamp each with its file's name as ``identifier``.
 
-def add_lineage(rows: DataFrame, snapshot: str) -> DataFrame:
-    """Stamp scanned rows with their snapshot and file name, replacing columns of those names."""
-    identifier = percent_decode(F.col("_metadata.file_name"))
-    return rows.withColumns({"snapshot": F.lit(snapshot), "identifier": identifier})
+    Declared columns that are named like a partition column are left out.
+    """
+    schema = ", ".join(f"_{place} {kind}" for place, kind in enumerate(columns.values()))
+    reader = spark.read.schema(schema).options(**{**DEFAULT_OPTIONS, **options})
+    kept = [(place, name) for place, name in enumerate(columns) if name.lower() not in PARTITION]
+    return read_files(spark, root, keys, scratch, reader.csv).select(
+        *(F.col(f"_{place}").alias(name) for place, name in kept),
+        key_basename("s3_key").alias("identifier"),
+    )
+
+
+def read_records(
+    spark: SparkSession,
+    root: str,
+    keys: Iterable[str],
+    scratch: str,
+    width: int,
+    options: Mapping[str, str],
+) -> DataFrame:
+    """Like ``read_lines``, with each record's ``fields`` as text, the header's included.
+
+    No record fails the read. One without ``width`` fields ``is_malformed``, and its ``line`` is its
+    own text. That of the others is their fields, written out again.
+    """
+    fields = [f"_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in [*fields, "malformed"])
+    reading = {**DEFAULT_OPTIONS, **options, **_EVERY_RECORD}
+    untrimmed = {**reading, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = read_files(spark, root, keys, scratch, spark.read.schema(schema).options(**reading).csv)
+    return records.withColumns(
+        {
+            "fields": F.array(*fields),
+            "is_malformed": F.isnotnull("malformed"),
+            "line": F.coalesce("malformed", F.to_csv(F.struct(*fields), untrimmed)),
+        }
+    ).drop(*fields, "malformed")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import utc_now
@@ -26,6 +27,12 @@ class StreamOptions:
     clock: Callable[[], datetime] = utc_now
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch at every trigger and start, even if it is empty."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    return stream.unionByName(ticks.load().where(F.lit(False)).select(), allowMissingColumns=True)
+
+
 def exactly_once(
     state_root: str, step: Callable[[StateStore, DataFrame, Progress], object]
 ) -> Callable[[DataFrame, Progress], None]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.messages import JobEnv
 from quayside.jobs.dispatch import WHOLE_BACKLOG, DispatchPolicy, poll
 from quayside.jobs.ingest import ingest_arrivals
+from quayside.jobs.notices import register_notices
 from quayside.jobs.publish import Publisher
-from quayside.jobs.register import enqueue_messages, register_arrivals
+from quayside.jobs.register import Listing, enqueue_messages, register_arrivals
 from quayside.jobs.replica import Replica
+from quayside.jobs.settling import Polls, ingest_settled
 from quayside.operators.changes import RecordLayout
 from quayside.operators.registration import Rules
+from quayside.operators.validation import number_lines
 from quayside.schemas import CATALOG
 from quayside.sources.feeds import Feed
-from quayside.sources.landing import stream_lines
+from quayside.sources.scans import with_line_ids, with_lines_of
 from quayside.sources.state import Progress, StateStore
-from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch
+from quayside.streaming.batches import StreamOptions, exactly_once, for_each_batch, with_heartbeat
+from quayside.streaming.folders import SWEPT_FILES, WatchedFolder
 
 
 def _check_repeatable(publisher: Publisher) -> None:
@@ -34,31 +39,48 @@ def _check_repeatable(publisher: Publisher) -> None:
 
 
 def register_continuously(
-    events: DataFrame,
+    events: DataFrame | WatchedFolder,
     state_root: str,
-    listing: Callable[[DataFrame], DataFrame],
+    listing: Listing,
     options: StreamOptions,
     rules: Rules = Rules(),
     publisher: Publisher | None = None,
+    polls: Polls | None = None,
 ) -> StreamingQuery:
-    """Register files as their notices arrive. With a ``publisher``, also ingest them at once.
+    """Register files as their notices arrive, in a stream of events or a folder of JSON lines.
 
-    ``listing`` gets each micro-batch, and has to cover just the keys that it names. The publisher
-    follows the stored catalog, so tables can be added while the stream runs.
+    With a ``publisher`` the files are also ingested: by ``polls`` once they have settled, whether
+    or not further notices come, or without polls at once and under their own snapshot. The
+    publisher follows the stored catalog, so tables can be added while the stream runs.
     """
     if publisher:
         _check_repeatable(publisher)
 
-    def register(state: StateStore, batch: DataFrame, progress: Progress) -> None:
-        register_arrivals(state, batch, listing(batch), options.clock(), rules, progress)
+    def from_events(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        if not polls or not batch.isEmpty():
+            register_arrivals(state, batch, listing(batch), options.clock(), rules, progress)
+
+    def from_lines(state: StateStore, batch: DataFrame, progress: Progress) -> None:
+        if swept := events.sweep(state):
+            lines, seen = with_lines_of(batch, swept, events.root), {SWEPT_FILES: swept}
+        else:
+            lines, seen = with_line_ids(batch), {}
+        if seen or not batch.isEmpty():
+            lines = number_lines(lines)
+            register_notices(state, lines, listing, options.clock(), rules, progress, seen)
 
     def step(batch: DataFrame, progress: Progress) -> None:
         exactly_once(state_root, register)(batch, progress)
         if publisher:
             state = StateStore(publisher.spark, state_root)
-            ingest_arrivals(state, replace(publisher, catalog=state.read(CATALOG)), options.clock())
+            ingest = partial(ingest_settled, polls=polls) if polls else ingest_arrivals
+            ingest(state, replace(publisher, catalog=state.read(CATALOG)), options.clock())
 
-    return for_each_batch(events, step, options)
+    if isinstance(events, WatchedFolder):
+        stream, register = events.stream(), from_lines
+    else:
+        stream, register = with_heartbeat(events) if polls else events, from_events
+    return for_each_batch(stream, step, options)
 
 
 def drain_messages(messages: DataFrame, state_root: str, options: StreamOptions) -> StreamingQuery:
@@ -77,16 +99,21 @@ def dispatch_continuously(
     options: StreamOptions,
     policy: DispatchPolicy = WHOLE_BACKLOG,
 ) -> StreamingQuery:
-    """Run one poll over each micro-batch of new ledger rows.
+    """Run a poll at every trigger, over the ledger rows that have come so far in order of ``id``.
 
     A load's status is taken from the stored ledger, so one that another poll has dispatched is
-    left alone. One whose file has not settled yet stays ready for the next full poll.
+    left alone. One whose file has not settled yet is picked up by a later trigger.
     """
 
     def step(state: StateStore, batch: DataFrame, progress: Progress) -> None:
-        poll(state, env, options.clock(), policy, batch, progress)
+        # How far the rows have come is kept like the progress of a stream of its own.
+        reached = f"{progress.stream} last id"
+        if (last_id := batch.agg(F.max("id")).first()[0]) is not None:
+            state.commit(progress=Progress(reached, max(last_id, state.position(reached, last_id))))
+        if (last_id := state.position(reached, default=None)) is not None:
+            poll(state, env, options.clock(), policy, last_id, progress)
 
-    return for_each_batch(loads, exactly_once(state_root, step), options)
+    return for_each_batch(with_heartbeat(loads), exactly_once(state_root, step), options)
 
 
 def publish_continuously(
@@ -97,12 +124,17 @@ def publish_continuously(
     A file that is overwritten in place is not seen again, so this suits change files only.
     """
     _check_repeatable(publisher)
+    folder = WatchedFolder(publisher.spark, publisher.root, feed.folder)
 
     def step(lines: DataFrame, _: Progress) -> None:
-        publisher.publish(feed.files(lines, F.lit(snapshot())), lines)
-
-    lines = stream_lines(publisher.spark, publisher.root, feed.folder)
-    return for_each_batch(lines, step, options)
+        current, records = F.lit(snapshot()), publisher.records()
+        if not lines.isEmpty():
+            publisher.publish(feed.files(lines, current), lines)
+        if swept := folder.sweep(records):
+            publisher.publish(feed.files(swept, current))
+            records.transact(lambda store: store.commit(insert={SWEPT_FILES: swept}))
+
+    return for_each_batch(folder.stream(), step, options)
 
 
 def replicate_continuously(

@@ -54,9 +54,9 @@ FOLDERS = {
     "v/t": "v__t",
 }
 NAMES = ["L1.csv", "x/a.csv", "y/a.csv", "k=v/0001", "a b+c%20%.csv", 'q"{1,2}*?#\\.csv', " ü=🧪 "]
-HIDDEN_NAMES = ["_u.csv", ".dot", "12:30.csv"]
+HIDDEN_NAMES = ["_u.csv", ".dot", "12:30.csv", "_d/a.csv", "b.deflate"]
 INTS = ["1", "007", "+7", "-2147483648", '"5"', "", '""', "00000000000000000009"]
-BAD_INTS = ["2147483648", " 1", "1.0", "1e3", "٣", "-", "1\r2", "x"]
+BAD_INTS = ["2147483648", " 1", "1.0", "1e3", "٣", "-", "1\r2", "1\r", "x"]
 TEXTS = ["a", "", " b ", '"c,d"', '"e""f"', 'g"h', ' "i', "\\", "NULL", "\t", "é\u2028\0", '""""']
 BROKEN = ['"open', '"a"b', '"a""', '"']
 TIMES = [
@@ -85,6 +85,10 @@ BAD_BODIES = [
     notice_body({"a": 1}),
     notice_body("incoming/v/T/L1.csv")[:-1],
     notice_body("incoming/v/T/L1.csv") + " junk",
+    notice_body("incoming/v/T/L1.csv") + ',"x":1',
+    notice_body("incoming/v/T/L1.csv") + "}] junk",
+    notice_body("incoming/v/T/L1.csv") + ',{"_seal":1}] junk',
+    notice_body("incoming/v/T/L1.csv") + ",{}",
     f"[{notice_body('incoming/v/T/L1.csv')}]",
     notice_body("incoming/v/T/L1.csv").replace('"', "'"),
     notice_body("incoming/v/T/L1.csv", name="CopyObject"),
@@ -156,8 +160,7 @@ def _files(draw: random.Random) -> dict[str, list[str]]:
         names = [column.removesuffix(":int") for column in columns]
         headers = [names, names[::-1], names[:-1], [*names, "Extra"], [*names[:-1], "new"], ['"x']]
         headers = [*map(",".join, headers), "\ufeff" + ",".join(names).upper(), ""]
-        # A watched folder passes over hidden names on purpose.
-        for name in NAMES if folder == "vendor/SAMPLE__cdc" else NAMES + HIDDEN_NAMES:
+        for name in NAMES + HIDDEN_NAMES:
             bad_share = draw.choice([0, 0, 0, 0.4])
             length = draw.choice([0, 1, 3, 6, 9])
             lines = [_line(draw, columns, draw.random() < bad_share) for _ in range(length)]

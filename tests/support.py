@@ -2,6 +2,7 @@
 
 import io
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -48,6 +49,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def started_jobs(spark: SparkSession):
+    """Gives a list that afterwards holds the ids of the jobs started inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def at(hour: int, minute: int = 0, second: float = 0) -> datetime:
     """A time of day on 1 February 2024."""
     return datetime(2024, 2, 1) + timedelta(hours=hour, minutes=minute, seconds=second)

@@ -11,7 +11,7 @@ from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY, RUNS
 from quayside.sources.feeds import Feed
 from quayside.sources.state import StateStore
 from quayside.sources.text_files import set_modification_times
-from tests.support import at, event, frame, land, table, values, version
+from tests.support import at, event, frame, land, notice_body, table, values, version
 
 FEED = Feed("v__t", "v/T", {"id": "int", "text": "string"})
 
@@ -84,6 +84,34 @@ def test_the_whole_chain(service, command):
     assert values(service.state().read(LEDGER), "status") == ["ingested", "ingesting_error"]
 
 
+def test_raw_notices_and_bare_keys_are_registered(service):
+    (service.folder / "notices").mkdir()
+    (service.folder / "notices/_1.json").write_text(f"\n{notice_body('incoming/v/T/L1.csv')}\n")
+    assert service("register", "root", "notices") == (0, {"invalid_event": 1, "registered": 1})
+    again = ["--notice", notice_body("incoming/v/T/L1.csv")]
+    assert service("register", "root", extra=again) == (0, {"duplicate": 1})
+    bare = ["--object-key=incoming/v/T/bad.csv"]
+    assert service("register", "root", extra=bare) == (0, {"registered": 1})
+
+
+def test_a_young_file_waits_for_its_marker_and_is_ingested_without_a_further_notice(service):
+    (service.folder / "notices").mkdir()
+    root = land(service.folder / "root", {"v/T/early.csv": "id,text\n2,b\n"})
+    set_modification_times(frame(service.spark, LISTING, [version("v/T/early.csv", at(10))]), root)
+
+    def statuses_at(second, name=None):
+        if name:
+            (service.folder / "notices" / name).write_text(notice_body(f"incoming/v/T/{name}"))
+        clock = f"--now={at(10, 0, second)}"
+        service("watch", "checkpoint", "notices", "root", extra=[*service.where, clock])
+        return values(service.state().read(LEDGER), "status")
+
+    assert statuses_at(1, "early.csv") == ["ready"]
+    assert statuses_at(34, "L1.csv") == ["ready", "ready"]
+    assert statuses_at(35) == ["ingested", "ingested"]
+    assert [row[2] for row in service.published()] == ["20240201100000"] * 2
+
+
 def test_draining_writes_only_when_told_to(service):
     assert service("drain", "events", "checkpoint") == (0, {"queued": 2})
     assert not service.state().has(LEDGER) and not (service.folder / "checkpoint").exists()
@@ -91,6 +119,10 @@ def test_draining_writes_only_when_told_to(service):
         assert service("drain", "events", "checkpoint", extra=["--run"]) == (0, {"queued": 2})
     assert values(service.state().read(LEDGER), "id", "status") == [(1, "ready"), (2, "ready")]
 
+    service("dispatch", "root", extra=[*service.where, "--byte-limit=12"])
+    assert values(service.state().read(LEDGER), "s3_size") == [12, 12]
+    assert service.state().read(RUNS).count() == 2
+
 
 def test_a_table_from_being_added_to_being_retired(spark, service):
     own, key = ["--table=shop"], ["--key=code"]
@@ -100,7 +132,7 @@ def test_a_table_from_being_added_to_being_retired(spark, service):
         root = land(service.folder / "root", files)
         written = [version(name, at(hour)) for name in files]
         set_modification_times(frame(spark, LISTING, written), root)
-        service("backfill", "root")
+        service("backfill", "root", extra=["--advance-snapshots"])
         service("dispatch", extra=service.where)
         service("finish", "root", extra=service.where)
 
@@ -125,7 +157,8 @@ def test_a_table_from_being_added_to_being_retired(spark, service):
 
     deliver(12, {"s/SHOP/L1": "code,name\n4,d\n"})
     assert replica() == [(4, "d")]
-    assert service("expire", "root", extra=[*own, *database, "--keep=1"]) == (0, {"expired": 2})
+    code, printed = service("expire", "root", extra=[*own, *database, "--keep=1"])
+    assert (code, printed["expired"], len(printed["removable"])) == (0, 2, 2)
 
     land(service.folder / "root", {"s/SHOP/L2": "name,code,tag\ne,5,new\n"})
     service("evolve", "root", extra=database)

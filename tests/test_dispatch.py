@@ -81,6 +81,21 @@ def test_the_head_of_the_queue_holds_all_of_the_first_batches(spark, pattern):
         assert len(head) <= 2 * needed
 
 
+def test_a_batch_of_empty_files_closes_at_its_most_loads(spark, tmp_path):
+    loads = [load(number, "v/T/a", size=0) for number in range(10)]
+    state = store(spark, tmp_path, {REGISTRY: TABLES, LEDGER: loads})
+    batched = dispatch.poll(state, ENV, NOW, DispatchPolicy(max_loads=4))
+    assert values(batched, "batch_id") == [0] * 4 + [1] * 4 + [2] * 2
+
+
+def test_a_drained_backlog_is_stored_with_the_polls_that_are_reported(spark, tmp_path):
+    loads = [load(number, "v/T/a", size=100) for number in range(5)]
+    state, numbers = store(spark, tmp_path, {REGISTRY: TABLES, LEDGER: loads}), ("poll_no", "batch_no")
+    reported = dispatch.drain_backlog(state, ENV, NOW, byte_limit=100, batches_per_poll=2)
+    expected = [divmod(number, 2) for number in range(5)]
+    assert values(reported, *numbers) == values(state.read(dispatch.DISPATCHES), *numbers) == expected
+
+
 def test_open_runs_count_against_their_limit(spark, tmp_path):
     loads = [load(number, "v/T/a", size=100) for number in range(5)]
     runs = [run(7, "RUNNING"), run(8, "FAILED")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.validation import number_lines
 from quayside.schemas import LINES, LISTING
-from quayside.sources import landing
+from quayside.sources import landing, scans
 from quayside.sources.text_files import set_modification_times, write_text_files
 from tests.support import at, frame, land, session_settings, values, version
 
@@ -31,23 +31,24 @@ def test_a_look_up_finds_only_files_inside_the_root(spark, tmp_path):
     assert values(inspected, "s3_size") == [*[None] * 7, 1, 1]
 
 
-def test_files_of_any_name_are_read_once(spark, tmp_path):
-    files = {name: f"{name}\r\nb\rc\n" for name in NAMES}
-    packed = {name: gzip.compress(f"{name}\nb\rc".encode()) for name in ("z.gz", "_z.gz")}
+def test_files_of_any_name_are_read_once_and_nothing_is_trimmed(spark, tmp_path):
+    files = {name: f"{name}\nb\rc\r\n" for name in [*NAMES, "p.deflate", "p.lz4", "p.GZ"]}
+    packed = {name: gzip.compress(f"{name}\nb\rc\r".encode()) for name in ("z.gz", "_z.gz")}
     root = land(tmp_path / "ro[o]t %41", files | packed)
     keys = [f"incoming/{name}" for name in files | packed]
-    lines = landing.read_lines(spark, root, keys * 2, str(tmp_path / "scratch"))
+    lines = scans.read_lines(spark, root, keys * 2, str(tmp_path / "scratch"))
     assert values(lines, "s3_key", "line") == sorted(
-        (key, line) for key in keys for line in (key.removeprefix("incoming/"), "b\rc")
+        (key, line) for key in keys for line in (key.removeprefix("incoming/"), "b\rc\r")
     )
 
 
 def test_the_lines_of_a_folder_are_numbered_across_splits(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(1, 901))
-    root = land(tmp_path, {"in/a": text, "in/x/b": text, "out/c": text})
+    names = ["in/.c", "in/12:30", "in/_d/e", "in/a", "in/b.deflate", "in/x/b"]
+    root = land(tmp_path, dict.fromkeys([*names, "in/f._COPYING_", "out/c"], text))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = number_lines(landing.scan_folder(spark, root, "incoming/in/"))
-    keys = ["incoming/in/a", "incoming/in/x/b"]
+        lines = number_lines(scans.scan_folder(spark, root, "incoming/in/"))
+    keys = [f"incoming/{name}" for name in names]
     assert values(lines) == [(key, n, str(n)) for key in keys for n in range(1, 901)]
 
 

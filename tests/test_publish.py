@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.jobs import dispatch, ingest
+from quayside.jobs import dispatch, ingest, registry
 from quayside.jobs.publish import QUARANTINED_LINES, Publisher, publish_typed_feed
 from quayside.jobs.staging import stage_files
-from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY, RUNS
+from quayside.schemas import CATALOG, EVENTS, LEDGER, LISTING, REGISTRY, RUNS
 from quayside.sources.catalog import catalog_of
 from quayside.sources.feeds import Feed
 from quayside.sources.published import PublishedTable, create_database
@@ -99,6 +99,14 @@ def test_a_damaged_archive_fails_alone(bucket):
     assert bucket.rows() == [("whole.gz", number) for number in range(5000)]
 
 
+def test_an_odd_name_neither_fails_the_scan_nor_the_write(bucket):
+    names = ["a", "b.deflate", "c.snappy", "n" * 244]
+    too_long = ["n" * 250, "%" * 90]
+    outcomes = bucket.publish(dict.fromkeys(names + too_long, "h\n1,a\n"))
+    assert outcomes == dict.fromkeys(names, "ingested") | dict.fromkeys(too_long, "bad_target")
+    assert bucket.rows() == [(name, 1) for name in names]
+
+
 def test_appending_twice_doubles_the_rows(bucket):
     for _ in range(2):
         bucket.publish({"a": "h\n1,a\n"}, mode="append")
@@ -119,8 +127,10 @@ def test_files_that_share_a_partition_keep_each_others_rows(bucket):
     assert bucket.rows() == [("a", 1), ("a", 2)]
 
     bucket.land({"x/a": "h\nspoilt\n"})
-    assert bucket.publish({"z/a": "h\n3,c\n"}) == {"z/a": "partition_refused"}
-    assert bucket.rows() == [("a", 1), ("a", 2)]
+    for policy in ("refuse_file", "skip_line"):
+        outcomes = bucket.publish({"z/a": "h\n3,c\n"}, on_bad_line=policy)
+        assert outcomes == {"z/a": "partition_refused"}
+        assert bucket.rows() == [("a", 1), ("a", 2)]
 
 
 def test_one_bad_line_can_hold_back_its_whole_partition(bucket):
@@ -149,6 +159,77 @@ def test_published_rows_are_not_shuffled(bucket, monkeypatch):
     assert len(plans) == 1 and "partitioning(" not in plans[0]
 
 
+def test_the_copies_of_a_file_under_many_snapshots_are_written_by_many_tasks(
+    spark, bucket, monkeypatch
+):
+    bucket.land({"hot": "h\n" + "1,a\n" * 20_000, "cold": "h\n2,b\n"})
+    written = []
+
+    def count_by_task(_, rows, mode):
+        written.append(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+    monkeypatch.setattr(PublishedTable, "write", count_by_task)
+    for snapshots in (40, 200):
+        name = F.when(F.col("id") > 0, "hot").otherwise("cold")
+        keys = spark.range(snapshots + 1).withColumn("s3_key", F.concat(F.lit(FEED.folder), name))
+        bucket.publisher.publish(FEED.files(keys, F.col("id").cast("string")))
+    assert [sum(tasks) for tasks in written] == [800_001, 4_000_001]
+    assert len(written[1]) > 3 * len(written[0]) and max(written[1]) < 400_000
+
+
+def test_feeds_with_their_own_options_and_types_get_an_outcome_per_file(spark, tmp_path):
+    columns = {"price": "decimal(5,2)", "text": "string"}
+    feeds = [
+        Feed("notes", "n", columns, {"sep": ";", **MULTILINE_OPTIONS}),
+        Feed("bare", "b", columns, {"sep": "|", "header": "false"}),
+        FEED,
+    ]
+    files = {
+        "n/good": 'p;"t\n"\n1.50;"a;\r\n""b"""\n;\n',
+        "n/_wrong_type": "p;t\n1;a\nx; b\n",
+        "b/good": "2.25|c,d\r\n3|e\r\n",
+        "b/short": "4\n",
+        "v/T/good": "h\n5,f\n",
+    }
+    root, state = land(tmp_path / "bucket", files), StateStore(spark, str(tmp_path / "state"))
+    for feed in feeds:
+        registry.add_table(state, feed, "L1", at(9))
+    events = frame(spark, EVENTS, [event(seq, key) for seq, key in enumerate(files)])
+    listing = frame(spark, LISTING, [version(key, at(10)) for key in files])
+    publisher = Publisher(root, state.read(CATALOG))
+
+    for _ in range(2):
+        ingest.run_service(state, publisher, events, listing, ENV, NOW)
+        assert dict(values(state.read(LEDGER), "s3_key", "status")) == {
+            f"incoming/{key}": "ingested" if "good" in key else "ingesting_error" for key in files
+        }
+        assert [values(feed.published(spark, root).read(), *feed.columns) for feed in feeds] == [
+            [(None, None), (Decimal("1.50"), 'a;\r\n"b"')],
+            [(Decimal("2.25"), "c,d"), (3, "e")],
+            [(5, "f")],
+        ]
+    quarantine = publisher.records().read(QUARANTINED_LINES)
+    assert values(quarantine, "line_no", "line", "reason", "column_name") == [
+        (1, "4", "malformed", None),
+        (3, "x; b", "bad_value", "price"),
+    ]
+
+
+def test_a_run_succeeds_only_if_all_of_its_loads_are_ingested(spark, bucket):
+    bucket.land({"a": "h\n1,a\n", "b": "h\n2,b\n", "bad": "h\nx\n"})
+    statuses = {"a": "ingesting", "b": "ready", "bad": "ingesting", "done": "ingested"}
+    loads = [load(n, f"v/T/{name}", status=statuses[name]) for n, name in enumerate(statuses)]
+    a, b, bad, done = (entry(n, f"v/T/{name}") for n, name in enumerate(statuses))
+    named = [[a, done], [a, b], [bad], [bad], [a, entry(99, "v/T/b")]]
+    runs = [run(number, "RUNNING", *entries) for number, entries in enumerate(named)]
+    tables = {LEDGER: loads, RUNS: [*runs, run(5, "RUNNING", envelope="{torn")]}
+    state = store(spark, bucket.folder, tables)
+    ingest.finish_open_runs(state, bucket.publisher, NOW)
+    ended = [ending for _, ending in values(state.read(RUNS), "run_id", "run_state")]
+    assert ended == ["SUCCEEDED", *["FAILED"] * 5]
+    assert bucket.rows() == [("a", 1)]
+
+
 def test_a_batch_may_mix_feeds_and_never_writes_outside_the_bucket(spark, tmp_path):
     clashing = replace(FEED, columns={"id": "int", "Snapshot": "string"})
     changes = clashing.changes()
@@ -254,11 +335,11 @@ def test_typed_values_and_line_breaks_come_back_as_written(spark, tmp_path):
     texts = ['a\r\nb\rc\n"d",\\', " padded ", "\\", '"', "#\n", "🧪\r"]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     lines = [f"4.9E-324,1.50,2024-03-10 02:30:00.000001,{text}\n" for text in quoted]
-    root = land(tmp_path, {"v/T/a+b %20[1].csv": "h\n" + "".join(lines) + ',,,""\n'})
+    root = land(tmp_path, {"v/T/_d/_a+b %20[1].csv": "h\n" + "".join(lines) + ',,,""\n'})
     published = publish_typed_feed(spark, root, feed, "01")
     start = (5e-324, Decimal("1.50"), datetime(2024, 3, 10, 2, 30, 0, 1))
     expected = [(None,) * 4, *((*start, text) for text in sorted(texts))]
-    assert values(published.read()) == [(*row, "01", "a+b %20[1].csv") for row in expected]
+    assert values(published.read()) == [(*row, "01", "_a+b %20[1].csv") for row in expected]
 
 
 def test_a_malformed_typed_file_leaves_the_table_as_it_was(spark, bucket):

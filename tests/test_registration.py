@@ -156,10 +156,11 @@ def test_a_backfill_goes_by_file_time_and_adds_each_version_once(spark, tmp_path
     assert values(state.read(LEDGER), "id", "status")[0] == (8, "ingested")
 
 
-def test_a_backfilled_marker_moves_its_snapshot_only_forwards(spark, tmp_path):
+def test_a_backfilled_marker_moves_its_snapshot_only_forwards_and_if_asked(spark, tmp_path):
     state = store(spark, tmp_path, {REGISTRY: TABLES[:2]})
     markers = [("v/T", 11), ("v/T", 10), ("v/T2", 8)]
     writes = [version(f"{prefix}/L1.csv", at(hour)) for prefix, hour in markers]
-    register.backfill(state, frame(spark, LISTING, writes), NOW)
+    register.backfill(state, frame(spark, LISTING, writes), NOW, advance_snapshots=True)
+    register.backfill(state, frame(spark, LISTING, [version("v/T/L1.csv", at(12))]), NOW)
     moved = values(state.read(REGISTRY), "id", "snapshot", "modified")
     assert moved == [(1, at(11), NOW), (2, at(9), at(0))]

@@ -1,5 +1,6 @@
 """Streams give their usual results when micro-batches are delivered again after a failure."""
 
+import os
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -7,13 +8,29 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.jobs.publish import Publisher
 from quayside.plans.index import all_plans
 from quayside.plans.sql import statements
-from quayside.schemas import EVENTS, LISTING
+from quayside.schemas import EVENTS, LEDGER, LISTING, REGISTRY
+from quayside.sources.feeds import Feed
 from quayside.sources.state import StateStore
 from quayside.streaming import announcements, arrivals, service
 from quayside.streaming.batches import StreamOptions, for_each_batch
-from tests.support import assert_matches, at, batch_by_hand, event, frame, query, values, version
+from tests.support import (
+    ENV,
+    assert_matches,
+    at,
+    batch_by_hand,
+    event,
+    frame,
+    land,
+    load,
+    query,
+    store,
+    table,
+    values,
+    version,
+)
 
 STREAMS = {name: plan for name, plan in all_plans().items() if plan.__module__.endswith("replays")}
 
@@ -80,3 +97,30 @@ def test_an_alert_is_raised_once_both_streams_have_passed_the_deadline(spark, tm
     assert alerts_after([], [event(1, "other", at(10, 15))]) == []
     notices = [event(2, "slow", at(10, 15)), event(3, "silent", at(10, 15, 1))]
     assert alerts_after([], notices) == ["incoming/silent"]
+
+
+def test_files_of_any_name_and_age_are_published_once_across_restarts(spark, tmp_path):
+    feed, options = Feed("v__t", "v/T", {"id": "int"}), StreamOptions(str(tmp_path / "progress"))
+    publisher = Publisher(str(tmp_path), feed.catalog(spark))
+    waves = [["a.csv", "_b.csv"], [".c.csv", "_d/e.csv"], ["f.deflate", "old.csv"], []]
+    for number, names in enumerate(waves):
+        land(tmp_path, {f"v/T/{name}": "h\n1\n" for name in names})
+        if "old.csv" in names:
+            os.utime(tmp_path / feed.folder / "old.csv", (1, 1))
+        service.publish_continuously(publisher, feed, number.__str__, options).awaitTermination()
+    assert values(feed.published(spark, publisher.root).read()) == [
+        (1, str(number), name.removeprefix("_d/")) for number, names in enumerate(waves) for name in sorted(names)
+    ]
+
+
+def test_a_young_load_is_dispatched_later_although_no_other_comes(spark, tmp_path):
+    state = store(spark, tmp_path, {REGISTRY: [table(1, "v/T")], LEDGER: [load(1, "v/T/a", at(10))]})
+    state.read(LEDGER).write.parquet(str(tmp_path / "new"))
+    loads = spark.readStream.schema(LEDGER.ddl).parquet(str(tmp_path / "new"))
+
+    def status_at(now):
+        options = StreamOptions(str(tmp_path / "progress"), clock=lambda: now)
+        service.dispatch_continuously(loads, state.root, ENV, options).awaitTermination()
+        return values(state.reopen().read(LEDGER), "status")
+
+    assert [status_at(at(10, 0, second)) for second in (30, 31)] == [["ready"], ["ingesting"]]

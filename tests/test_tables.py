@@ -5,16 +5,19 @@ import uuid
 
 import pytest
 
-from quayside.jobs import evolve, maintenance
+from quayside.jobs import dispatch, evolve, ingest, maintenance
 from quayside.jobs.publish import QUARANTINED_LINES, Publisher
 from quayside.operators.evolution import resolve_layouts
 from quayside.operators.file_checks import declared_files, file_headers
-from quayside.schemas import CATALOG, LINES, REGISTRY
+from quayside.operators.validation import number_lines
+from quayside.schemas import CATALOG, LEDGER, LINES, REGISTRY
 from quayside.session import local_frame
 from quayside.sources.feeds import Feed
 from quayside.sources.published import PublishedTable, create_database
+from quayside.sources.scans import scan_folder
 from quayside.sources.text_files import write_text_files
-from tests.support import frame, store, table, values
+from quayside.storage import OwnFolder
+from tests.support import ENV, NOW, frame, land, load, started_jobs, store, table, values
 
 
 @pytest.fixture
@@ -65,11 +68,35 @@ def test_expired_partitions_stay_gone_and_kept_files_stay_as_they_are(spark, tmp
     for removed in (3, 0):
         tables = full.expose(database, "full"), changes.expose(database, "changes")
         assert maintenance.expire_snapshots(*tables) == removed
-        assert [values(named.read(), "id") for named in tables] == [[3, 5], [3, 6]]
+        for readers in (tables, (full, changes)):
+            assert [values(reader.read(), "id") for reader in readers] == [[3, 5], [3, 6]]
     assert maintenance.expire_snapshots(*tables, keep=3) == 0
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
+def test_a_copy_that_the_run_made_loses_its_expired_files(spark, tmp_path):
+    home = OwnFolder(spark, str(tmp_path))
+    copy = published(spark, home.path, [(1, "", "a"), (2, "0/1", "a"), (3, "0=2", "a")])
+    copy.expire_before("0=2")
+    kept = copy.read().inputFiles()
+    for _ in range(2):
+        maintenance.free_expired(spark, home)
+        assert values(spark.read.parquet(home.path), "id") == [3]
+    assert set(copy.read().inputFiles()) < set(kept) and not maintenance.expired_folders(copy)
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_one(spark, tmp_path):
+    stored = published(spark, tmp_path / "t", [(n, "01", f"f{n}") for n in range(120)])
+    jobs = []
+    for emptied in (range(1), range(1, 119)):
+        places = [("01", f"f{number}") for number in emptied]
+        with started_jobs(spark) as started:
+            stored.clear(local_frame(spark, places, "snapshot string, identifier string"))
+        jobs.append(len(started))
+    assert jobs[0] == jobs[1] and values(stored.read(), "id") == [119]
+    assert len(list(tmp_path.rglob("part-*"))) == 1
+
+
 def test_compaction_leaves_a_file_per_small_snapshot(spark, tmp_path):
     rows = [(number, f"0{number % 2}", f"f{number}") for number in range(30)]
     source = published(spark, tmp_path / "source", rows + rows[:1])
@@ -143,3 +170,34 @@ def test_changed_columns_are_read_by_name_beside_older_partitions(spark, tmp_pat
         ("bad_int", "size"),
         ("too_few_fields", None),
     ]
+
+
+def test_files_in_an_earlier_layout_keep_their_rows_and_can_still_arrive(spark, tmp_path):
+    feed = Feed("v__t", "v/T", {"id": "int", "v": "string"})
+    root, state = str(tmp_path / "bucket"), store(spark, tmp_path, {REGISTRY: [table(1, "v/T")]})
+    state.commit(replace={CATALOG: feed.catalog(spark)})
+
+    def ingest_files(first_id, files):
+        land(tmp_path / "bucket", files)
+        loads = [load(number, key) for number, key in enumerate(files, first_id)]
+        state.commit(insert={LEDGER: frame(spark, LEDGER, loads)})
+        dispatch.poll(state, ENV, NOW)
+        ended = ingest.finish_open_runs(state, Publisher(root, state.read(CATALOG)), NOW)
+        return set(values(ended, "status"))
+
+    assert ingest_files(1, {"v/T/d1/x.csv": "id,v\n1,a\n2,b\n3,c\n"}) == {"ingested"}
+    land(tmp_path / "bucket", {"v/T/d2/x.csv": "id,v,w\n4,d,new\n"})
+    headers = file_headers(number_lines(scan_folder(spark, root, "incoming/v/T/d2/")))
+    widened = PublishedTable(spark, feed.published(spark, root).path, feed.columns | {"w": "string"})
+    for _ in range(2):
+        found = declared_files(headers, state.read(REGISTRY), state.read(CATALOG))
+        evolve.evolve_and_publish(state, root, resolve_layouts(found))
+        assert values(widened.read(), "id", "w") == [(1, None), (2, None), (3, None), (4, "new")]
+
+    later = {"v/T/old": "id,v\n5,e\n", "v/T/odd": "?,!\n6,f\n", "v/T/some": "w,id\nnewer,7\n"}
+    assert ingest_files(2, later) == {"ingested"}
+    assert values(widened.read(), "id", "v", "w")[4:] == [
+        (5, "e", None),
+        (6, "f", None),
+        (7, None, "newer"),
+    ]
