@@ -41,7 +41,8 @@ def register_notices(
     placed = lines.withColumnsRenamed({"s3_key": "file_name", "line": "body"})
     ranked = running(placed, [], ["file_name", "line_no"], rank=row_count())
     number = F.col("rank") + state.highest_stored(ARRIVALS, "arrival_seq")
-    events = checkpointed(ranked.withColumns({"arrival_seq": number, "received_at": time_literal(now)}))
+    arrival = {"arrival_seq": number, "received_at": time_literal(now)}
+    events = checkpointed(ranked.withColumns(arrival))
     rules, stored = replace(rules, version="present"), {NOTICE_LINES: events, **(along_with or {})}
     return register_arrivals(state, events, listing(events), now, rules, progress, stored)
 

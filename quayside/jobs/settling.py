@@ -31,7 +31,7 @@ SETTLED_LOADS = Table(
 
 @dataclass(frozen=True)
 class Polls:
-    """Polls fall on the multiples of ``interval``, and take files that are older than ``settle``."""
+    """Polls fall on the multiples of ``interval``, and take files older than ``settle``."""
 
     interval: timedelta = timedelta(seconds=5)
     settle: timedelta = manifest.SETTLE_TIME

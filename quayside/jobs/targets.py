@@ -115,7 +115,7 @@ def _copy_groups() -> Column:
 
 
 def _dealt_out(lines: DataFrame, places: DataFrame, groups: DataFrame, tasks: int) -> DataFrame:
-    """Send each stretch of a file's lines to one task per group of copies, and multiply it there."""
+    """Send each stretch of a file to one task per group of copies, and multiply it there."""
     own_group = F.pmod(F.xxhash64("snapshot"), "groups")
     every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
     places = look_up(places, groups, READING).withColumn("groups", own_group)

@@ -109,7 +109,7 @@ def profile_columns(lines: DataFrame, tables: DataFrame, catalog: DataFrame) ->
     values = (
         _shaped_lines(lines, tables, catalog)
         .where(is_good())
-        .select("source_table", "typed_places", F.posexplode_outer("fields").alias("place", "field"))
+        .select("*", F.posexplode_outer("fields").alias("place", "field"))
         .groupBy(
             "source_table",
             "place",

@@ -63,13 +63,14 @@ def size_quantiles(ledger: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
             F.count("*").alias("load_count"),
             F.max("s3_size").alias("max_size"),
             *(sizes[place].alias(name) for place, name in enumerate(names)),
-            F.bool_and(F.col("s3_size").between(-(2**53), 2**53)).eqNullSafe(False).alias("is_huge"),
+            (F.count_if(~F.col("s3_size").between(-(2**53), 2**53)) > 0).alias("is_huge"),
         ),
         huge=F.count_if("is_huge"),
     )
     if found["huge"]:
         huge = estimates.where("is_huge").drop(*names)
-        exact = exact_percentiles(look_up(ledger, huge, feed, "left_semi"), feed, "s3_size", **names)
+        loads = look_up(ledger, huge, feed, "left_semi")
+        exact = exact_percentiles(loads, feed, "s3_size", **names)
         ranked = huge.join(exact.drop("value_count"), feed)
         estimates = estimates.where(~F.col("is_huge")).unionByName(ranked)
     return estimates.drop("is_huge")

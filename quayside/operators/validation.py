@@ -1,8 +1,8 @@
 """Check CSV lines against their declared schemas. One plan serves all schemas at once.
 
 Each line is first reduced to its shape: its number of fields, and which of them lack their type.
-Shapes are then compared with schemas. A file has few distinct shapes, so one that is named under many
-schemas is still split only once.
+Shapes are then compared with schemas. A file has few distinct shapes, so one that is named under
+many schemas is still split only once.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ def with_record_shapes(records: DataFrame, kinds: Sequence[str]) -> DataFrame:
 
 def is_good() -> Column:
     """Whether a shape is the expected one."""
-    return (F.col("field_count") == F.col("width")) & ~F.arrays_overlap("bad_places", "typed_places")
+    has_width = F.col("field_count") == F.col("width")
+    return has_width & ~F.arrays_overlap("bad_places", "typed_places")
 
 
 def is_bad() -> Column:

@@ -72,7 +72,8 @@ def predict_run_duration(
     training, held_out = _split(runs.timed_runs(Export(spark, folder)[RUNS]), training_end)
     model = _saved(runs.fit_duration(training), model_folder)
     scored, median = runs.predict_duration(model, held_out), F.lit(runs.typical_seconds(training))
-    errors = mean_absolute_errors(scored, "seconds", model=scored.predicted_seconds, baseline=median)
+    predicted = F.col("predicted_seconds")
+    errors = mean_absolute_errors(scored, "seconds", model=predicted, baseline=median)
     store_figures(spark, model_folder, errors=errors, is_constant=runs.is_constant(model))
     actual = F.col("seconds").alias("actual_seconds")
     return scored.select("run_id", "load_count", "total_bytes", actual, "predicted_seconds")

@@ -112,7 +112,8 @@ def expire_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     homes = [OwnFolder(spark, shared_folder(spark)) for _ in range(2)]
     copies, database = _restore_both(export, (home.path for home in homes)), export.database()
     names = (feed.published_name for feed in (SAMPLE_FEED, SAMPLE_CHANGE_FEED))
-    maintenance.expire_snapshots(*(copy.expose(database, name) for copy, name in zip(copies, names)))
+    tables = [copy.expose(database, name) for copy, name in zip(copies, names)]
+    maintenance.expire_snapshots(*tables)
     for home in homes:
         maintenance.free_expired(spark, home)
     expired = (F.col("rows_after") == 0).alias("expired")

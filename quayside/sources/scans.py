@@ -1,7 +1,8 @@
 """Reading landed files through Spark's file sources, whatever their names.
 
-Those sources pass over names that start with ``_`` or ``.``, take a colon for a URI scheme, and pick
-a codec by a name's ending. Such files are found by listing, and read from copies with plain names.
+Those sources pass over names that start with ``_`` or ``.``, take a colon for a URI scheme, and
+pick a codec by a name's ending. Such files are found by listing, and read from copies with plain
+names.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def read_files(
 
 
 def read_lines(spark: SparkSession, root: str, keys: Iterable[str], scratch: str) -> DataFrame:
-    """Like ``read_files``, with a row per ``line``. Only a line feed ends one; nothing is trimmed."""
+    """Like ``read_files``, with a row per ``line``, which ends only at a line feed."""
     return read_files(spark, root, keys, scratch, partial(_lines, spark.read))
 
 

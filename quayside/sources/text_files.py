@@ -94,7 +94,8 @@ def _touch(root: TaskFolder, files: Iterator[tuple]) -> None:
 def set_modification_times(files: DataFrame, root: str) -> None:
     """Give each ``s3_key`` under ``root`` its ``s3_modified``.
 
-    Tasks can do so only on a mounted file system. On others, the session's client goes file by file.
+    Tasks can do so only on a mounted file system. On others, the session's client goes file by
+    file.
     """
     spark, folder = files.sparkSession, TaskFolder.at(files.sparkSession, root)
     times = _inside_only(files.select("s3_key", epoch_micros(F.col("s3_modified")).alias("micros")))

@@ -59,7 +59,8 @@ def read_records(
     schema = ", ".join(f"{name} string" for name in [*fields, "malformed"])
     reading = {**DEFAULT_OPTIONS, **options, **_EVERY_RECORD}
     untrimmed = {**reading, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = read_files(spark, root, keys, scratch, spark.read.schema(schema).options(**reading).csv)
+    reader = spark.read.schema(schema).options(**reading)
+    records = read_files(spark, root, keys, scratch, reader.csv)
     return records.withColumns(
         {
             "fields": F.array(*fields),

@@ -17,7 +17,7 @@ SWEPT_FILES = Table("swept_files", {"s3_key": "string"}, key=("s3_key",))
 
 @dataclass(frozen=True)
 class WatchedFolder:
-    """A ``folder`` of ``root``. Files must appear whole; one that is overwritten is not met again."""
+    """A ``folder`` of ``root``. Files must appear whole, and not be overwritten."""
 
     spark: SparkSession
     root: str
@@ -28,7 +28,7 @@ class WatchedFolder:
         return with_heartbeat(scans.stream_lines(self.spark, self.root, self.folder))
 
     def sweep(self, state: StateStore) -> DataFrame | None:
-        """The other files, if any, that are not yet in ``SWEPT_FILES``. Add them once dealt with."""
+        """The other files, if any, that the caller has not yet added to ``SWEPT_FILES``."""
         files = scans.passed_over(self.spark, self.root, self.folder)
         if state.has(SWEPT_FILES):
             files = files.join(state.read(SWEPT_FILES), "s3_key", "left_anti")

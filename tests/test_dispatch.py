@@ -90,10 +90,10 @@ def test_a_batch_of_empty_files_closes_at_its_most_loads(spark, tmp_path):
 
 def test_a_drained_backlog_is_stored_with_the_polls_that_are_reported(spark, tmp_path):
     loads = [load(number, "v/T/a", size=100) for number in range(5)]
-    state, numbers = store(spark, tmp_path, {REGISTRY: TABLES, LEDGER: loads}), ("poll_no", "batch_no")
+    state = store(spark, tmp_path, {REGISTRY: TABLES, LEDGER: loads})
     reported = dispatch.drain_backlog(state, ENV, NOW, byte_limit=100, batches_per_poll=2)
-    expected = [divmod(number, 2) for number in range(5)]
-    assert values(reported, *numbers) == values(state.read(dispatch.DISPATCHES), *numbers) == expected
+    for rows in (reported, state.read(dispatch.DISPATCHES)):
+        assert values(rows, "poll_no", "batch_no") == [divmod(number, 2) for number in range(5)]
 
 
 def test_open_runs_count_against_their_limit(spark, tmp_path):

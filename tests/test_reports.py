@@ -45,7 +45,7 @@ def test_order_violations(spark):
 
 def test_daily_activity(spark):
     steps = [(1, "I", 1, 1), (2, "I", 2, 1), (3, "U", 2, 1), (3, "U", 2, 1), (4, "D", 1, 3)]
-    dated = [(str(seq), "a", oper, key, f"2024-02-0{day} 10:00:00") for seq, oper, key, day in steps]
+    dated = [(str(seq), "a", *change, f"2024-02-0{day} 10:00:00") for seq, *change, day in steps]
     rows = change_rows(spark, *dated, ("5", "a", "I", 3, "2024-02-30 10:00:00"))
     assert values(change_checks.daily_activity(rows, LAYOUT)) == [
         (date(2024, 2, 1), 2, 1, 0, 2, 2, 2),
@@ -62,8 +62,8 @@ def test_ledger_findings(spark):
         load(5, "v/OLD/c", table_id=2),
         load(6, "v/T/d", table_id=3),
     ]
-    findings = ledger_checks.audit_ledger(frame(spark, LEDGER, loads), frame(spark, REGISTRY, TABLES))
-    assert values(findings, "id", "finding") == [
+    ledger, tables = frame(spark, LEDGER, loads), frame(spark, REGISTRY, TABLES)
+    assert values(ledger_checks.audit_ledger(ledger, tables), "id", "finding") == [
         (1, "overtaken"),
         (3, "repeated_version"),
         (3, "unknown_status"),
@@ -82,7 +82,8 @@ def test_identifier_collisions(spark):
 
 def test_differences_between_bucket_and_ledger(spark):
     ledger = frame(spark, LEDGER, [load(1, "same"), load(2, "grown"), load(3, "lost")])
-    listed = [version(key, at(10), size) for key, size in (("same", 1), ("grown", 7), ("new", None))]
+    sizes = {"same": 1, "grown": 7, "new": None}
+    listed = [version(key, at(10), size) for key, size in sizes.items()]
     found = ledger_checks.reconcile_with_listing(ledger, frame(spark, LISTING, listed))
     assert values(found.drop("s3_modified")) == [
         ("incoming/grown", "size_differs", 7, 1, 1),
@@ -151,7 +152,8 @@ def test_unrouted_folders(spark):
 
 def test_feed_silences(spark):
     listing = frame(spark, LISTING, [version("v/T/a", at(hour)) for hour in (1, 25, 50)])
-    assert values(bucket_reports.feed_silences(listing, frame(spark, REGISTRY, TABLES), at(60))) == [
+    silences = bucket_reports.feed_silences(listing, frame(spark, REGISTRY, TABLES), at(60))
+    assert values(silences) == [
         (1, at(25), at(50), 25 * 3600, False),
         (3, at(0), at(60), 60 * 3600, True),
     ]

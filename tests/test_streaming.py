@@ -109,12 +109,14 @@ def test_files_of_any_name_and_age_are_published_once_across_restarts(spark, tmp
             os.utime(tmp_path / feed.folder / "old.csv", (1, 1))
         service.publish_continuously(publisher, feed, number.__str__, options).awaitTermination()
     assert values(feed.published(spark, publisher.root).read()) == [
-        (1, str(number), name.removeprefix("_d/")) for number, names in enumerate(waves) for name in sorted(names)
+        (1, str(number), name.removeprefix("_d/"))
+        for number, names in enumerate(waves)
+        for name in sorted(names)
     ]
 
 
 def test_a_young_load_is_dispatched_later_although_no_other_comes(spark, tmp_path):
-    state = store(spark, tmp_path, {REGISTRY: [table(1, "v/T")], LEDGER: [load(1, "v/T/a", at(10))]})
+    state = store(spark, tmp_path, {REGISTRY: [table(1, "v/T")], LEDGER: [load(1, "v/T/a")]})
     state.read(LEDGER).write.parquet(str(tmp_path / "new"))
     loads = spark.readStream.schema(LEDGER.ddl).parquet(str(tmp_path / "new"))
 

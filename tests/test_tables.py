@@ -2,6 +2,7 @@
 
 import string
 import uuid
+from dataclasses import replace
 
 import pytest
 
@@ -188,7 +189,7 @@ def test_files_in_an_earlier_layout_keep_their_rows_and_can_still_arrive(spark,
     assert ingest_files(1, {"v/T/d1/x.csv": "id,v\n1,a\n2,b\n3,c\n"}) == {"ingested"}
     land(tmp_path / "bucket", {"v/T/d2/x.csv": "id,v,w\n4,d,new\n"})
     headers = file_headers(number_lines(scan_folder(spark, root, "incoming/v/T/d2/")))
-    widened = PublishedTable(spark, feed.published(spark, root).path, feed.columns | {"w": "string"})
+    widened = replace(feed, columns=feed.columns | {"w": "string"}).published(spark, root)
     for _ in range(2):
         found = declared_files(headers, state.read(REGISTRY), state.read(CATALOG))
         evolve.evolve_and_publish(state, root, resolve_layouts(found))
