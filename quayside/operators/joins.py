@@ -79,7 +79,7 @@ def with_relevant(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> lis
     """
     key = F.xxhash64(*on)
     rows, found = measured(rows)
-    keys = rows.select(key.alias("_key"))
+    keys = rows.dropna(subset=list(on)).select(key.alias("_key"))
     if not fits_broadcast(rows, _BYTES_PER_VALUE * found["rows"]):
         keys, found = measured(keys.distinct())
         if not fits_broadcast(rows, _BYTES_PER_VALUE * found["rows"]):
