@@ -6,11 +6,18 @@ grows with the logarithm of the longest chain, and no neighbourhood is ever gath
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import storage
 from quayside.operators.joins import look_up
-from quayside.workspace import checkpointed, measured
+from quayside.workspace import checkpointed, measured, shared_folder
+
+# A checkpoint inherits Spark's estimate of its size, which every join squares. After a dozen passes
+# that number would take longer to compute than the pass. A written table starts from its true size.
+_PASSES_PER_TABLE = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,11 +28,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = checkpointed(edges.where(F.col("node") != F.col("root")).distinct())
-    while True:
+    for passes in count(1):
         edges, moved_up = _large_star(edges)
         edges, moved_over = _small_star(edges)
         if not moved_up and not moved_over:
             return edges
+        if passes % _PASSES_PER_TABLE == 0:
+            edges = _written(edges)
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    spark = edges.sparkSession
+    with storage.TemporaryFolder(spark, shared_folder(spark)) as folder:
+        path = storage.join(folder, "edges")
+        edges.write.parquet(path)
+        return checkpointed(spark.read.parquet(storage.literal_path(path)))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
