@@ -11,15 +11,17 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import items_of, lists, ranges, starts_run
+from quayside.llm.arrays import lists, starts_run
 from quayside.llm.search import blocks
 from quayside.llm.search.hashing import HashTables, Trials, fit_tables
+from quayside.llm.search.rerank import rerank
 from quayside.llm.steps import finished, finished_with
 
 log = logging.getLogger(__name__)
@@ -51,15 +53,10 @@ def approximate_neighbours(
     Gives ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact inner product in double
     precision. Ties go to the smaller id. A query whose buckets hold too few rows is searched again
     over all rows, so it gets ``k`` or all that there are. Zero vectors take no part; for nulls and
-    repeated ids see ``usable_vectors``.
+    repeated ids see ``stored_vectors``.
     """
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
-    vectors, found = finished_with(
-        blocks.usable_vectors(embeddings, zeros=False),
-        dimensions=F.max(F.size("embedding")),
-        radius=F.max(norm),
-        queries=F.count_if(is_query),
-    )
+    vectors, found = blocks.stored_vectors(embeddings, is_query, zeros=False, radius=F.max(norm))
     queries, dimensions, k = vectors.where(is_query), found["dimensions"], min(k, found["rows"] - 1)
     if k < 1 or not found["queries"]:
         return blocks.ranked(embeddings.sparkSession.createDataFrame([], _FOUND), 1)
@@ -75,13 +72,14 @@ def approximate_neighbours(
         # Cells are planned a fifth short of a block, so that only crowded ones need to be cut.
         cells = max(cores, math.ceil(1.25 * entries / tuning.rows_per_block))
         best = blocks.search_cells(
-            _routed(some.repartition(cells, "vec_id"), through.probed_buckets, dimensions, cells),
+            _routed(some.repartition(cells), through.probed_buckets, dimensions, cells),
             _routed(vectors, through.buckets, dimensions, cells),
-            lambda own, rows: _rerank(own, rows, dimensions, k),
+            partial(rerank, dimensions=dimensions, k=k),
             "double",
             tuning.rows_per_block,
         )
-        return blocks.ranked(best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+        merged = best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return blocks.ranked(merged, k)
 
     nearest, answered = finished_with(search(queries, tables))
     if answered["rows"] == k * found["queries"]:
@@ -144,27 +142,3 @@ def _routed(
 
     schema = f"{vectors.schema.toNullable().toDDL()}, cell long, buckets array<long>"
     return finished(vectors.mapInArrow(route, schema))
-
-
-def _rerank(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray, ...]:
-    """Merge the rows of each query's buckets, score them exactly and keep the best."""
-    ids, matrix = rows["vec_id"].to_numpy(), blocks.matrix_of(rows, dimensions)
-    keys, offsets = items_of(rows["buckets"].combine_chunks())
-    order = keys.argsort()
-    keys, members = keys[order], np.arange(len(rows)).repeat(np.diff(offsets))[order]
-    probes, offsets = items_of(queries["buckets"].combine_chunks())
-
-    found = []
-    for query_id, query, probed in zip(
-        queries["vec_id"].to_numpy(),
-        blocks.matrix_of(queries, dimensions),
-        np.split(probes, offsets[1:-1]),
-    ):
-        starts = keys.searchsorted(probed)
-        met = np.sort(members[ranges(starts, keys.searchsorted(probed, "right") - starts)])
-        met = met[starts_run(met) & (ids[met] != query_id)]
-        # Unlike a matrix product, this sums every row in the same order, so equal rows tie exactly.
-        scores = np.einsum("rd,d->r", matrix.take(met, axis=0), query)
-        best = blocks.best_of(scores, k)
-        found.append((np.full(len(best), query_id), ids[met[best]], scores[best]))
-    return tuple(map(np.concatenate, zip(*found)))

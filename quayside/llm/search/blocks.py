@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import items_of
+from quayside.llm.steps import finished_with
 from quayside.operators.joins import look_up
 
 ROWS_PER_BLOCK = 65_536
@@ -19,8 +21,10 @@ QUERIES_PER_BLOCK = 8_192
 BlockSearch = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def usable_vectors(embeddings: DataFrame, zeros: bool = True) -> DataFrame:
-    """One row of ``vec_id`` and ``embedding`` per id.
+def stored_vectors(
+    embeddings: DataFrame, is_query: Column, zeros: bool = True, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """One ``embedding`` per ``vec_id``, and their ``rows``, ``queries`` and ``dimensions``.
 
     Rows take no part if the id or the vector is null or a component is null or not finite, nor
     all-zero vectors unless ``zeros`` is set. Of rows that share an id, the least vector stands.
@@ -29,7 +33,14 @@ def usable_vectors(embeddings: DataFrame, zeros: bool = True) -> DataFrame:
     if not zeros:
         is_usable &= F.exists("embedding", lambda x: x != 0)
     rows = embeddings.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return rows.agg(F.min("embedding").alias("embedding"))
+    vectors, found = finished_with(
+        rows.agg(F.min("embedding").alias("embedding")),
+        queries=F.count_if(is_query),
+        dimensions=F.max(F.size("embedding")),
+        **aggregates,
+    )
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    return vectors.coalesce(max(cores, found["rows"] // ROWS_PER_BLOCK)), found
 
 
 def matrix_of(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:

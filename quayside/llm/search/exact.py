@@ -1,9 +1,9 @@
 """Exact top-k search over quantized vectors, pruned by statistics of their segments.
 
-Within a segment of n components, the squared distance of two vectors is at least n times the squared
-differences of their means and of their deviations (Hwang et al., "A Fast Nearest Neighbor Search
-Algorithm by Nonlinear Embedding", CVPR 2012). The statistics keep a vector's norm, so by
-|q - x|² = |q|² + |x|² - 2 q·x this lower bound on the distance says that the inner product of the
+Within a segment of n components, the squared distance of two vectors is at least n times the
+squared differences of their means and of their deviations (Hwang et al., "A Fast Nearest Neighbor
+Search Algorithm by Nonlinear Embedding", CVPR 2012). The statistics keep a vector's norm, so by |q
+- x|² = |q|² + |x|² - 2 q·x this lower bound on the distance says that the inner product of the
 statistics bounds the score from above. Pairs are tested with long segments first, then with shorter
 ones, and only those that may still beat a query's k-th best are scored exactly.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.search import blocks
-from quayside.llm.steps import finished, finished_with
+from quayside.llm.steps import finished
 
 _QUERIES_AT_ONCE, _ROWS_AT_ONCE = 64, 1024
 # Below this share of surviving pairs, testing them singly beats a matrix product.
@@ -39,14 +39,10 @@ def exact_top_k(
     Gives ``query_id``, ``rank``, ``vec_id`` and ``score``, the inner product of the vectors after
     each component x became floor(scale * x). Ties go to the smaller id, and a query with fewer
     candidates gets them all. A score beyond 64 bits is cut to the nearest long. For nulls and
-    repeated ids see ``usable_vectors``.
+    repeated ids see ``stored_vectors``.
     """
-    vectors, found = finished_with(
-        blocks.usable_vectors(embeddings).withColumn("cell", F.lit(0)),
-        dimensions=F.max(F.size("embedding")),
-        queries=F.count_if(is_query),
-    )
-    dimensions = found["dimensions"] or 1
+    vectors, found = blocks.stored_vectors(embeddings, is_query)
+    vectors, dimensions = vectors.withColumn("cell", F.lit(0)), found["dimensions"] or 1
 
     def search(queries: pa.Table, rows: pa.Table) -> tuple[np.ndarray, ...]:
         own, others = (_Vectors.quantized(side, dimensions, scale) for side in (queries, rows))

@@ -45,7 +45,8 @@ class HashTables:
 
     def exhaustive(self) -> HashTables:
         """One table with one bucket, in which a query meets every row."""
-        first = {name: getattr(self, name)[..., :1] for name in ("projections", "offsets", "mixers")}
+        by_table = ("projections", "offsets", "mixers")
+        first = {name: getattr(self, name)[..., :1] for name in by_table}
         return replace(self, **first, functions=0, probes=1, recall=1.0, scanned=1.0)
 
     def buckets(self, rows: np.ndarray) -> np.ndarray:
