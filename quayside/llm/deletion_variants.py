@@ -1,14 +1,14 @@
 """Hashed deletion variants of a line, as column expressions.
 
 Two lines are within ``edits`` edits exactly if they leave the same variant when each deletes at
-most one character at each of the same ``edits`` gaps of that variant: a substitution deletes in both
-lines, an insertion in one (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Since
-keys include the gaps, all lines with one key are within the bound of each other.
-
-A line has as many variants as characters, or more, so they are reached in steps. A *cell* stands for
-all variants whose gaps lie in given stretches of some width, and its key hashes the text outside
-these. Lines that share a variant share its cell at every width, so only cells that two lines share
-need to be divided further. A cell of width one is a variant.
+most one character at each of the same ``edits`` gaps of that variant: a substitution deletes in
+both lines, an insertion in one (Bocek et al., "Fast Similarity Search in Large Dictionaries",
+2007). Since keys include the gaps, all lines with one key are within the bound of each other.
+
+A line has as many variants as characters, or more, so they are reached in steps. A *cell* stands
+for all variants whose gaps lie in given stretches of some width, and its key hashes the text
+outside these. Lines that share a variant share its cell at every width, so only cells that two
+lines share need to be divided further. A cell of width one is a variant.
 """
 
 from __future__ import annotations

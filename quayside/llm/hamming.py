@@ -1,8 +1,8 @@
 """Link 64-bit fingerprints that differ in few bits, by joining on one-wildcard signatures.
 
-Cut into ``max_bits // 2 + 1`` segments, two such fingerprints have a segment that differs in at most
-one bit, and so agree on it once that bit is a wildcard (Zhang et al., "HmSearch", SSDBM 2013). The
-segments are twice as long as exact matching would allow, which keeps chance matches rare.
+Cut into ``max_bits // 2 + 1`` segments, two such fingerprints have a segment that differs in at
+most one bit, and so agree on it once that bit is a wildcard (Zhang et al., "HmSearch", SSDBM 2013).
+The segments are twice as long as exact matching would allow, which keeps chance matches rare.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ class ByteNetwork:
             at_inputs, at_carried = self._backward(side, states, tapes[side], from_outputs)
             earlier = states[:-1].reshape(-1, units)
             result.recurrent[side] = earlier.T @ at_carried.reshape(3, -1, units)
-            places = (windows[way].reshape(-1, 1).astype(np.intp) * units + np.arange(units)).ravel()
+            places = (windows[way, :, None].astype(np.intp) * units + np.arange(units)).ravel()
             for gate, values in enumerate(at_inputs):
                 result.inputs[side, gate].flat = np.bincount(places, values.ravel(), 256 * units)
         result.inputs[:, :, PADDING] = 0

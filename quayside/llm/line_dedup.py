@@ -45,9 +45,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) ->
     """The ``document`` and ``line_no``, from 0, of every line that repeats an earlier one.
 
     Lines end at line feeds, and are ordered by ``doc_id``, null first, and then by position. A line
-    repeats an equal one, or one within ``max_edits`` inserted, deleted or replaced characters if both
-    have ``min_chars`` or more. It does not matter whether that one repeats another in turn. Blank
-    lines repeat nothing.
+    repeats an equal one, or one within ``max_edits`` inserted, deleted or replaced characters if
+    both have ``min_chars`` or more. It does not matter whether that one repeats another in turn.
+    Blank lines repeat nothing.
 
     A ``document`` is a struct of the id and a hash of the text, which also orders texts that share
     an id. Rows equal in both are one document, and do not repeat each other.

@@ -62,7 +62,10 @@ _INTRODUCTIONS = {
         "{Prose}. {credential}={key} {Topic} {prose}. {Topic} {prose}.",
     ),
     "issued_key": ("{Prose} {issued_key} {prose}.", "{Word} {issued_key} {Prose}."),
-    "local_number": ("{Numbering}: {local_number}\n", "{Prose} {numbering} {local_number} {prose}."),
+    "local_number": (
+        "{Numbering}: {local_number}\n",
+        "{Prose} {numbering} {local_number} {prose}.",
+    ),
     "ending": ("{Prose} {phone} {prose}.", "{Numbering}: {phone}\n"),
 }
 _MENTIONS = (

@@ -32,7 +32,8 @@ def pattern_spans(text: bytes) -> list[Span]:
     spans = list(_emails(text))
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checked:
-        spans += [Span(*match.span(), kind) for match in pattern.finditer(text) if is_valid(match[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(*match.span(), kind) for match in matches if is_valid(match[0])]
     return spans
 
 

@@ -4,9 +4,10 @@ Chain edges join neighbouring words. Skip edges join similar words of one text,
 so that a name introduced once is also recognized where it stands alone. They form a star around the
 best-introduced mention, which takes linearly many edges and links any two mentions in two steps.
 
-Words inside a pattern match have a known label, which their skip edges pass on. A word is held to be
-ordinary unless a cue or a match points at it, at a similar word or at its phrase. Such a word needs
-no node, and acts through its neighbours' features. So a text without cues or matches is left alone.
+Words inside a pattern match have a known label, which their skip edges pass on. A word is held to
+be ordinary unless a cue or a match points at it, at a similar word or at its phrase. Such a word
+needs no node, and acts through its neighbours' features. So a text without cues or matches is left
+alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quayside.llm.arrays import ranges, starts_run
+from quayside.llm.arrays import starts_run
 from quayside.llm.pii.field import Graph
 from quayside.llm.pii.patterns import Span
 from quayside.llm.pii.words import CUES, GAPS, SHAPES, Words, is_one_of
@@ -116,7 +117,7 @@ class SkipChain:
 def _pointed_at(
     words: Words, things: np.ndarray, is_plain: np.ndarray, cued: np.ndarray, matched: np.ndarray
 ) -> np.ndarray:
-    """Marks the phrases with a reason to suspect them. A phrase is a run of words that stand out."""
+    """Marks the suspect phrases. A phrase is a run of words that stand out."""
     is_valued = _valued(words, cued)
     stands_out = ~is_plain | is_valued | _joined(words)
     stands_out |= _counts(things, things[is_valued & is_plain]) > 0

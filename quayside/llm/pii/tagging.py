@@ -1,14 +1,15 @@
 """Find and mask personal data in documents, without a shuffle.
 
-Patterns find email addresses, IP addresses, card numbers and international phone numbers. The random
-field adds what needs context: names, account handles, secrets, and other personal numbers or parts
-of them. It never changes or removes a pattern's match.
+Patterns find email addresses, IP addresses, card numbers and international phone numbers. The
+random field adds what needs context: names, account handles, secrets, and other personal numbers or
+parts of them. It never changes or removes a pattern's match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,10 @@ class Tagger:
         edges = np.array([span[:2] for span in spans], np.int64).reshape(-1, 2).T
         owners = words.text_offsets.searchsorted(edges[0], "right") - 1
         places = np.vstack([edges, words.text_offsets[owners]])
-        start, end, origin = places - ((words.data & 0xC0) == 0x80).nonzero()[0].searchsorted(places)
-        columns = [pa.array([span.kind for span in spans], pa.string()), start - origin, end - origin]
+        continuation_bytes = ((words.data & 0xC0) == 0x80).nonzero()[0]
+        start, end, origin = places - continuation_bytes.searchsorted(places)
+        kinds = pa.array([span.kind for span in spans], pa.string())
+        columns = [kinds, start - origin, end - origin]
         found = pa.StructArray.from_arrays(columns, ["kind", "start", "end"])
         return lists(found, owners.searchsorted(np.arange(len(texts) + 1)))
 
@@ -58,11 +61,14 @@ class Tagger:
         return chain.words, sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def train_tagger(
-    examples: Sequence[Example] | None = None, steps: int = 50, penalty: float = 0.3
-) -> Tagger:
-    """Train on annotated ``examples``, by default on 800 invented ones."""
-    examples = invented_examples(800) if examples is None else examples
+@cache
+def default_tagger() -> Tagger:
+    """A tagger trained on 800 invented documents, and so the same for every corpus."""
+    return train_tagger(invented_examples(800))
+
+
+def train_tagger(examples: Sequence[Example], steps: int = 50, penalty: float = 0.3) -> Tagger:
+    """Train on annotated ``examples``, with a ``penalty`` on the squares of the weights."""
     chain, _ = _skip_chain(pa.array([example.text for example in examples], pa.string()))
     annotated = [
         Span(origin + len(text[:start].encode()), origin + len(text[:end].encode()), kind)

@@ -19,7 +19,9 @@ CUES = {
     "closing": "regards sincerely cheers thanks cordialement grüße saludos",
     "naming": "name named author signed contact patient nom nombre",
     "account": "user username login handle benutzer utilisateur usuario",
-    "credential": "password passwd pwd passphrase secret token key apikey bearer passwort contraseña",
+    "credential": (
+        "password passwd pwd passphrase secret token key apikey bearer passwort contraseña"
+    ),
     "key_prefix": "ghp gho glpat sk xoxb xoxp",
     "numbering": "phone tel mobile fax ssn passport telefon téléphone teléfono",
     "copula": "is was ist est es",
@@ -99,7 +101,7 @@ class Words:
         cue = pa.array(cues.values(), pa.int8()).take(pc.index_in(folded, pa.array(list(cues))))
         is_number = is_one_of(shape, SHAPES, "four_digits", "long_number")
         similar = pc.if_else(is_number, pc.utf8_slice_codeunits(folded, -4), folded)
-        is_short = (pc.utf8_length(folded).to_numpy() < 3) | is_one_of(shape, SHAPES, "short_number")
+        is_short = pc.utf8_length(folded).to_numpy() < np.where(pc.ascii_is_decimal(folded), 4, 3)
         key = np.where(is_short, -1, similar.dictionary_encode().indices.to_numpy())
         occurrences = words.indices.to_numpy().astype(np.intp)
         classes = (by_word[occurrences] for by_word in (shape, cue.fill_null(0).to_numpy(), key))

@@ -47,7 +47,8 @@ judged AS (
     FROM lines LEFT JOIN firsts USING (line))
 SELECT doc_id,
        CASE WHEN count(line) > 0
-            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '') END AS text,
+            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '')
+       END AS text,
        (count(*) FILTER (NOT stays))::int AS lines_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
@@ -153,7 +154,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     docs = on_all_cores(read_documents(spark, folder))
-    return tagging.find_personal_data(docs, tagging.train_tagger()).select(
+    return tagging.find_personal_data(docs, tagging.default_tagger()).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

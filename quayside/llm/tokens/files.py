@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,7 +69,12 @@ def read_tokenizer(path: str | Path) -> Vocabulary:
     No special tokens are added, but their strings inside a text become those tokens. Two kinds are
     supported, and others refused: byte-level BPE, and lower-cased BPE with word ends.
     """
-    source = Path(path).read_text(encoding="utf-8")
+    return _parse_tokenizer(Path(path).read_text(encoding="utf-8"))
+
+
+@lru_cache(maxsize=4)
+def _parse_tokenizer(source: str) -> Vocabulary:
+    """Proving the whole tokens takes a few seconds, so it is done once per process."""
     config = json.loads(source)
     model = config["model"]
     specials = {token["content"]: token["id"] for token in config["added_tokens"]}

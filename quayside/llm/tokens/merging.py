@@ -93,7 +93,7 @@ class MergeRules:
 
     def __init__(self, merges: np.ndarray, byte_ids: list[int], last_byte_ids: list[int]) -> None:
         left, right, rank, merged = np.asarray(merges, np.int32).reshape(-1, 4).T
-        self.boundary = 1 + int(np.concatenate([left, right, merged, byte_ids, last_byte_ids]).max())
+        self.boundary = 1 + int(np.hstack([left, right, merged, byte_ids, last_byte_ids]).max())
         self.merged = np.zeros(rank.max(initial=0) + 1, np.int32)
         self.merged[rank] = merged
         self.with_next = _Partners(left, right, rank, self.boundary + 1)

@@ -76,7 +76,8 @@ def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
 
 def test_the_filter_drops_rejected_documents_and_changes_no_column(spark, model):
     mixed = " ".join(prose(random.Random(3), 50, SYLLABLES[lang]) for lang in ("ka", "ak"))
-    docs = with_clashing_columns(documents(spark, [*labelled(9, 4), (9, None), (10, "1"), (11, mixed)]))
+    rows = [*labelled(9, 4), (9, None), (10, "1"), (11, mixed)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = identify.keep_identified(docs, model, min_score=0.7)
     assert Counter(kept.collect()) == Counter(docs.where("doc_id < 9").collect())
 
@@ -85,9 +86,8 @@ def test_the_filter_drops_rejected_documents_and_changes_no_column(spark, model)
 def test_without_labelled_letters_no_language_is_known(spark, rows):
     docs = documents(spark, rows)
     blank = identify.fit_languages(docs)
-    assert [row.lang_pred for row in identify.identify_languages(docs, blank).collect()] == [
-        "und"
-    ] * len(rows)
+    labels = [row.lang_pred for row in identify.identify_languages(docs, blank).collect()]
+    assert labels == ["und"] * len(rows)
     assert identify.keep_identified(docs, blank).count() == len(rows[:1])
 
 

@@ -48,7 +48,8 @@ def test_the_same_lines_go_as_when_all_are_compared(spark, as_if_large, max_edit
     lines = [edited(chance, chance.choice(bases), chance.randint(0, 4)) for _ in range(400)]
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     cleaned = dedup_lines(documents(spark, enumerate(texts)), max_edits, min_chars=4)
-    assert values(cleaned, "doc_id", "text") == list(enumerate(by_comparing_all(texts, max_edits, 4)))
+    expected = by_comparing_all(texts, max_edits, min_chars=4)
+    assert values(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
 def test_odd_rows_have_defined_results(spark):

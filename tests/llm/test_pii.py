@@ -17,6 +17,7 @@ from quayside.llm.pii import tagging
 from quayside.llm.pii.examples import invented_examples
 from quayside.llm.pii.field import Graph, RandomField
 from quayside.llm.pii.patterns import PATTERN_KINDS
+from quayside.llm.pii.skip_chain import LEARNED_KINDS
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 FILLER = "The weather was fine. " * 50
@@ -28,7 +29,7 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def tagger():
-    return tagging.train_tagger()
+    return tagging.default_tagger()
 
 
 def plain_matches(text: str) -> list[tuple]:
@@ -93,7 +94,7 @@ def test_propagation_is_near_the_exact_marginals_on_a_loop():
 @pytest.mark.parametrize(
     "introduction, mention, expected",
     [
-        ("We met Dr. Okafor today.", "Later we asked Okafor again.", "Later we asked <NAME> again."),
+        ("I met Dr. Okafor today.", "Later we asked Okafor again.", "Later we asked <NAME> again."),
         ("username: jdoe", "Then jdoe logged in.", "Then <HANDLE> logged in."),
         ('token = "9f86d081884c7d65"', "Send 9f86d081884c7d65 along.", "Send <SECRET> along."),
         ("Call +1 (984) 555-0127 now.", "Or dial 555-0127 here.", "Or dial <NUMBER> here."),
@@ -123,7 +124,7 @@ def test_held_out_examples_are_labelled_accurately(tagger):
     found = tagger.spans(pa.array([example.text for example in examples])).to_pylist()
     wanted, given = set(), set()
     for number, ((text, annotated), spans) in enumerate(zip(examples, found)):
-        learned = [(s["start"], s["end"], s["kind"]) for s in spans if s["kind"] not in PATTERN_KINDS]
+        learned = [(s["start"], s["end"], s["kind"]) for s in spans if s["kind"] in LEARNED_KINDS]
         for places, own in ((wanted, annotated), (given, learned)):
             places |= {(number, i, k) for a, b, k in own for i in range(a, b) if text[i].isalnum()}
     assert len(wanted & given) > 0.96 * max(len(wanted), len(given))

@@ -95,7 +95,8 @@ def test_recall_with_unequal_norms_a_crowded_bucket_and_queries_not_tried(spark)
     matrix = clustered(4000, 24) * np.random.default_rng(1).lognormal(0, 0.3, (4000, 1))
     matrix[::3] = matrix[0]
     vectors, tuning = dict(enumerate(matrix.tolist())), Tuning(rows_per_block=2000)
-    found = approximate_neighbours(table(spark, vectors.items()), F.col("vec_id") % 5 == 0, 10, tuning)
+    rows = table(spark, vectors.items())
+    found = approximate_neighbours(rows, F.col("vec_id") % 5 == 0, 10, tuning)
     found, expected = values(found), best_pairs(vectors, 5, 10)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert recall(found, expected) > 0.9

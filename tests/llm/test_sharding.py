@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import queries
+from quayside.llm.__main__ import main
 from quayside.llm.sharding import ShardTable, assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import plan_of, values
@@ -53,3 +54,8 @@ def test_the_query_neither_shuffles_nor_runs_python(spark, tables):
     assert "BroadcastHashJoin" in plan
     assert not any(word in plan for word in ("hashpartitioning", "Python", "Arrow", "RDD"))
     assert sharded.count() == queries.read_documents(spark, tables).count()
+
+
+def test_the_command_line_writes_a_job_s_result(spark, tables, tmp_path):
+    main(["document_shards", "--tables", tables, "--output", str(tmp_path / "result")])
+    assert "shard" in spark.read.parquet(str(tmp_path / "result")).columns

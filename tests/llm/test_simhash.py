@@ -40,8 +40,9 @@ def by_comparing_all(rows) -> Counter:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {own for _, own in prints}
     groups = groups_of(distinct, close_pairs(distinct, 2))
+    named = [(doc_id, own) for doc_id, own in prints if doc_id is not None]
     return Counter(
-        (doc_id, own, min((i for i, f in prints if f in groups[own] and i is not None), default=None))
+        (doc_id, own, min((i for i, other in named if other in groups[own]), default=None))
         for doc_id, own in prints
     )
 
@@ -93,7 +94,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_finds_what_comparing_all_documents_finds(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    expected = by_comparing_all(queries.read_documents(spark, folder).select("doc_id", "text").collect())
+    docs = queries.read_documents(spark, folder)
+    expected = by_comparing_all(docs.select("doc_id", "text").collect())
     assert Counter(queries.simhash_groups(spark, folder).collect()) == Counter(
         (doc_id, f"{own:016x}", group) for doc_id, own, group in expected
     )

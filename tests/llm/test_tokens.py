@@ -82,8 +82,8 @@ def test_merging_takes_the_lowest_and_leftmost_pair_under_any_ranks(tokens, pret
     merges = [(ids[a], ids[b], ids[a + b], ids[a + b]) for a in ids for b in ids if a + b in ids]
 
     def one_by_one(parts):
-        while pairs := [(ids[p], i) for i, p in enumerate(map(str.__add__, parts, parts[1:])) if p in ids]:
-            at = min(pairs)[1]
+        while mergeable := ids.keys() & (pairs := [a + b for a, b in zip(parts, parts[1:])]):
+            at = pairs.index(min(mergeable, key=ids.get))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [ids[part] for part in parts]
 
@@ -127,7 +127,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, ranks, library_ids, packed):
 
 
 def test_null_and_unknown_ids_are_decoded(spark, ranks, library_ids):
-    rows = local_frame(spark, [[None], [[]], [[*library_ids("a"), None, -1, 10**6]]], "ids array<int>")
+    id_lists = [None, [], [*library_ids("a"), None, -1, 10**6]]
+    rows = local_frame(spark, zip(id_lists), "ids array<int>")
     decoded = [row.decoded.decode() for row in decode_documents(rows, ranks).collect()]
     assert decoded == ["", "", "a" + "�" * 3]
 
