@@ -14,7 +14,7 @@ from quayside.llm import queries
 from quayside.llm.documents import on_all_cores
 from quayside.llm.language.identify import keep_identified
 from quayside.llm.line_dedup import dedup_lines
-from quayside.llm.pii.tagging import mask_personal_data, train_tagger
+from quayside.llm.pii.tagging import default_tagger, mask_personal_data
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.workspace import scratch_path
 
@@ -36,7 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by placeholders. No document is dropped."""
-    return mask_personal_data(on_all_cores(docs), train_tagger())
+    return mask_personal_data(on_all_cores(docs), default_tagger())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
