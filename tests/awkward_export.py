@@ -234,7 +234,8 @@ def _runs(draw: random.Random, loads: list[dict]) -> list[dict]:
         whole = row["envelope"]
         damaged = [None, whole[:-1], whole.replace('"env"', '"x"'), whole.replace("tables", "x")]
         runs.append(row | {"envelope": draw.choice([*damaged, *[whole] * 30])})
-    return runs
+    # Whatever is drawn, one late run has a duration to predict.
+    return [*runs, run(1, "SUCCEEDED", entry(1, "v/T/first.csv"), stopped_at=at(12))]
 
 
 def _row(draw: random.Random, snapshots: list[str]) -> dict:
