@@ -77,7 +77,8 @@ def with_relevant(rows: DataFrame, on: Sequence[str], *tables: DataFrame) -> lis
     The tables are narrowed down by hashes of the rows' keys, so that a micro-batch scans a long
     history but does not shuffle it. Only millions of distinct keys are too many to be broadcast.
     """
-    key = F.xxhash64(*on)
+    # As text, equal numbers of different widths have the same hash.
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
     rows, found = measured(rows)
     keys = rows.dropna(subset=list(on)).select(key.alias("_key"))
     if not fits_broadcast(rows, _BYTES_PER_VALUE * found["rows"]):

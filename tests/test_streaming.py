@@ -48,7 +48,9 @@ def disturbed(spark, data_dir):
                 raise InterruptedError
 
         with suppress(StreamingQueryException):
-            for_each_batch(stream, failing_once, options).awaitTermination()
+            undisturbed = for_each_batch(stream, failing_once, options)
+            undisturbed.awaitTermination()
+            return undisturbed
         return for_each_batch(stream, failing_once, options)
 
     def run(plan):
