@@ -94,6 +94,8 @@ _DECOYS = (
     "{Prose} {cue}. {Prose} {cue}.\n",
     "{Prose} {cue} {prose} {copula} {Word}.",
     "{Prose} {cue} {word}. {Prose} {copula}. {Prose}.",
+    "{Prose} {cue} {copula} {word}. {Word} {year} {prose} {year}.",
+    "{Prose} {cue} {word} {year}, {prose} {cue}. {Word} {figure} {prose}.",
     "{Credential}: {prose}.",
     "{Account}: {prose}.",
     "{Topic} {prose} {topic}.{figure}@{word}.example.",
