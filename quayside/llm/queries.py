@@ -30,18 +30,20 @@ WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
 firsts AS (
-    SELECT line, length(line) AS chars, min([doc_id, line_no]) AS place
+    SELECT line, length(line) AS chars, line[:9] AS head, line[-9:] AS tail,
+           min([doc_id, line_no]) AS place
     FROM lines WHERE regexp_matches(line, '[^ \t-\r]') GROUP BY line),
+pairs AS MATERIALIZED (
+    SELECT later.line, earlier.line AS other, step,
+           list_position([both_chars[1] IS DISTINCT FROM both_chars[2] FOR both_chars IN list_zip(
+               string_split(earlier.line, ''), string_split(later.line, ''))], true) AS differs_at
+    FROM (SELECT *, unnest([-1, 0, 1]) AS step FROM firsts) later
+    JOIN firsts earlier ON earlier.chars = later.chars + step AND earlier.place < later.place
+    WHERE least(earlier.chars, later.chars) >= 20
+      AND (earlier.head = later.head OR earlier.tail = later.tail)),
 near AS (
-    SELECT later.line
-    FROM firsts later, unnest([-1, 0, 1]) AS steps(step), firsts earlier
-    WHERE earlier.chars = later.chars + step AND earlier.place < later.place
-      AND least(earlier.chars, later.chars) >= 20
-      AND CASE WHEN earlier.line[:9] = later.line[:9] OR earlier.line[-9:] = later.line[-9:]
-          THEN list_bool_or([
-              earlier.line[:n] = later.line[:n]
-              AND earlier.line[n + 1 + (step >= 0)::int:] = later.line[n + 1 + (step <= 0)::int:]
-              FOR n IN range(later.chars + 1)]) END),
+    SELECT line FROM pairs
+    WHERE other[differs_at + (step >= 0)::int:] = line[differs_at + (step <= 0)::int:]),
 judged AS (
     SELECT *, place IS NULL OR (place = [doc_id, line_no] AND line NOT IN (FROM near)) AS stays
     FROM lines LEFT JOIN firsts USING (line))

@@ -95,6 +95,7 @@ def test_an_empty_table_stays_empty(spark):
     assert not dedup_lines(documents(spark, [])).collect()
 
 
-def test_the_query_matches_its_statement(spark, tables):
-    rows = queries.deduplicated_lines(spark, tables)
-    assert_matches(rows.columns, rows.collect(), tables, queries.DEDUPLICATED_LINES_SQL)
+def test_the_query_matches_its_statement(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    rows = queries.deduplicated_lines(spark, folder)
+    assert_matches(rows.columns, rows.collect(), folder, queries.DEDUPLICATED_LINES_SQL)
