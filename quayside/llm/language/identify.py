@@ -86,19 +86,19 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     text, so the model does not depend on ids, row order or partitioning.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = rows.where(F.col("lang").isNotNull())
     languages = rows.select("lang").distinct().limit(MOST_LANGUAGES + 1).count()
     if languages > min(MOST_LANGUAGES, training.documents):
         raise ValueError(f"over {MOST_LANGUAGES} languages, or more than the sample has rows")
-    if not languages:
-        return LanguageModel((), None)
 
     # Each language has its own lots, and each lot goes to the text with the least hash.
     draw = F.xxhash64("text")
-    lot = F.pmod(draw, F.lit(training.documents // languages))
+    lot = F.pmod(draw, F.lit(training.documents // max(languages, 1)))
     starts = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0)) + 1
     excerpt = F.substr("text", 1 + F.pmod(F.hash("text"), starts), F.lit(training.excerpt_chars))
-    sample = rows.select("lang", lot.alias("lot"), F.struct(draw, excerpt.alias("text")).alias("bid"))
+    bid = F.struct(draw, excerpt.alias("text"))
+    sample = rows.where(F.col("text").rlike(_LETTER))
+    sample = sample.select("lang", lot.alias("lot"), bid.alias("bid"))
     texts: dict[str, list[str]] = {}
     for lang, _, text in sorted(sample.groupBy("lang", "lot").agg(F.min("bid")["text"]).collect()):
         texts.setdefault(lang, []).append(text)
@@ -107,6 +107,8 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 
 def train(texts: Mapping[str, str], training: Training = Training()) -> LanguageModel:
     """Train on one text per language, by backpropagation through random windows of it."""
+    if not texts:
+        return LanguageModel((), None)
     random = np.random.default_rng(training.seed)
     scale = min(8, -(-len(texts) // 8))
     network = ByteNetwork.random(len(texts), training.units * scale, random)
