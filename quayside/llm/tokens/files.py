@@ -5,12 +5,13 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from quayside.llm.tokens.merging import MergeRules
 from quayside.llm.tokens.splitting import Splitter
@@ -54,9 +55,10 @@ def read_ranks(path: str | Path) -> Vocabulary:
         if token[:cut] in ids and token[cut:] in ids
     ]
     byte_ids = [ids[bytes([byte])] for byte in range(256)]
-    pattern = regex.compile(BYTE_LEVEL_PATTERN)
+    # This engine has tiktoken's Unicode tables. One with newer tables would see more letters.
+    pattern = Split(Regex(BYTE_LEVEL_PATTERN), "isolated")
     return Vocabulary(
-        Splitter(lambda chunk: [piece.encode() for piece in pattern.findall(chunk)]),
+        Splitter(lambda chunk: [piece.encode() for piece, _ in pattern.pre_tokenize_str(chunk)]),
         MergeRules(merges, byte_ids, byte_ids),
         WholeTokens(ids),
         _by_id({rank: token for token, rank in ids.items()}),
@@ -141,7 +143,7 @@ def _library_splitter(tokenizer: Tokenizer, specials: list[str], bare_words: boo
     normalizer, pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
     alphabet = _ByteAlphabet()
     longest_first = sorted(specials, key=len, reverse=True)
-    special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def split_chunk(chunk: str) -> list[bytes]:
         pretokens = []

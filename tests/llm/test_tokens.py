@@ -107,6 +107,14 @@ def test_any_mix_of_awkward_fragments_matches_the_libraries(
     assert words.count(batch).to_pylist() == [library_count(text) for text in texts]
 
 
+def test_the_characters_of_all_planes_are_classed_as_the_library_does(ranks, library_ids):
+    # A contraction is split off after a letter or a digit, but not after a symbol.
+    points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    texts = [f"{chr(point)}'s {chr(point)}1" for point in points]
+    encoded = ranks.encode(pa.array(texts)).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded) if ids != library_ids(text)]
+
+
 def test_a_pretoken_of_a_megabyte_comes_back(ranks):
     letters = np.random.default_rng(0).integers(97, 123, 2**20, np.uint8).tobytes()
     texts = pa.array([letters, b"a" * 2**20])
