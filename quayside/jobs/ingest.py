@@ -65,6 +65,12 @@ def ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     return look_up(loads, outcomes, FILE, "left").withColumn("status", status)
 
 
+def _ledger_around(state: StateStore, loads: DataFrame) -> DataFrame:
+    """The ledger from the least ``load_id`` to the greatest, which leaves out older history."""
+    least, greatest = loads.agg(F.min("load_id"), F.max("load_id")).first()
+    return state.read(LEDGER, F.col("id").between(least, greatest))
+
+
 def store_statuses(
     state: StateStore,
     loads: DataFrame,
@@ -73,8 +79,8 @@ def store_statuses(
     progress: Progress | None = None,
 ) -> None:
     """Publishing takes long, so only this last step is repeated if another job got in between."""
-    changes = {LEDGER: with_statuses(state.read(LEDGER), loads, now), **(along_with or {})}
-    state.commit(upsert=changes, progress=progress)
+    changed = with_statuses(_ledger_around(state, loads), loads, now)
+    state.commit(upsert={LEDGER: changed, **(along_with or {})}, progress=progress)
 
 
 def unfinished_entries(state: StateStore) -> DataFrame:
@@ -99,7 +105,8 @@ def finish_open_runs(state: StateStore, publisher: Publisher, now: datetime) ->
     their ``run_id``, partition and ``status``.
     """
     loads = checkpointed(ingest_loads(publisher, unfinished_entries(state)))
-    closed = _closed_runs(open_runs(state.read(RUNS)), state.read(LEDGER), loads, now)
+    runs = open_runs(state.read(RUNS))
+    closed = _closed_runs(runs, _ledger_around(state, manifest.decode_manifest(runs)), loads, now)
     state.transact(store_statuses, loads, now, {RUNS: closed})
     return loads
 
@@ -131,8 +138,9 @@ def ingest_arrivals(state: StateStore, publisher: Publisher, now: datetime) -> N
     first = state.position(_INGESTED_ARRIVALS, default=_NO_ID) + 1
     if first > done.batch_id:
         return
-    added = state.read(ARRIVALS).select(F.col("load_id").alias("id")).where(F.col("id") >= first)
-    waiting = manifest.ready_loads(state.read(LEDGER)).join(added, "id")
+    is_new = F.col("id") >= first
+    added = state.read(ARRIVALS).select(F.col("load_id").alias("id")).where(is_new)
+    waiting = manifest.ready_loads(state.read(LEDGER, is_new)).join(added, "id")
     joined = manifest.loads_with_tables(waiting, state.read(REGISTRY))
     loads = ingest_loads(publisher, manifest.build_manifest(joined, snapshot_from="load"))
     state.transact(store_statuses, loads, now, None, done)

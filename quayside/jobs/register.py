@@ -14,7 +14,7 @@ from quayside.operators.ledger import as_ready_loads, stamp_audit
 from quayside.operators.manifest import ready_loads
 from quayside.operators.ordered import row_count, running
 from quayside.operators.registration import ERRORS, QUEUED, Rules
-from quayside.schemas import LEDGER, REGISTRY, Table
+from quayside.schemas import LEDGER, REGISTRY, VERSION, Table
 from quayside.sources.state import Changes, Progress, StateStore
 from quayside.workspace import checkpointed
 
@@ -56,6 +56,11 @@ MESSAGES = Table(
 )
 
 
+def _registered_versions(state: StateStore) -> DataFrame:
+    """A load keeps its version for life, so the ledger's status changes need not be merged in."""
+    return state.ever_stored(LEDGER, *VERSION)
+
+
 def register_arrivals(
     state: StateStore,
     events: DataFrame,
@@ -70,7 +75,7 @@ def register_arrivals(
     The new loads, the moved snapshots and the outcomes (in ``ARRIVALS``) are stored together, and
     so are any rows ``along_with`` them.
     """
-    tables, ledger = state.read(REGISTRY), state.read(LEDGER)
+    tables, ledger = state.read(REGISTRY), _registered_versions(state)
     outcomes, loads = registration.register(events, listing, tables, ledger, rules)
     if rules.by_receipt:
         loads = loads.withColumn("created", F.col("received_at"))
@@ -99,7 +104,7 @@ def advance_registry(
 ) -> DataFrame:
     """Move each table's snapshot to its last new marker, and return the registry with the moves."""
     tables = state.read(REGISTRY)
-    markers = registration.new_markers(events, listing, tables, state.read(LEDGER))
+    markers = registration.new_markers(events, listing, tables, _registered_versions(state))
     advanced = checkpointed(registration.advance_snapshots(tables, markers, now))
     state.commit(replace={REGISTRY: advanced})
     return advanced
@@ -112,8 +117,8 @@ def backfill(
 
     With ``advance_snapshots``, a marker among them moves its table's snapshot, but only forwards.
     """
-    tables = state.read(REGISTRY)
-    loads = checkpointed(registration.unregistered_versions(listing, tables, state.read(LEDGER)))
+    tables, ledger = state.read(REGISTRY), _registered_versions(state)
+    loads = checkpointed(registration.unregistered_versions(listing, tables, ledger))
     newer = loads.where(F.col("s3_modified") > F.col("table_snapshot"))
     advanced = registration.advance_snapshots(tables, newer, now, order="s3_modified")
     state.commit(

@@ -15,7 +15,7 @@ from contextlib import suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -104,16 +104,33 @@ class StateStore:
         """The ``batch_id`` of the last ``Progress`` committed for a stream."""
         return self._streams.get(stream, default)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's present rows; none if nothing was stored yet."""
+    def read(self, table: Table, keys: Column | None = None) -> DataFrame:
+        """The table's present rows; none if nothing was stored yet.
+
+        ``keys`` is a condition on the key columns alone. Unlike a filter on the result it reaches
+        the scans on both sides of the merge, so that other rows are neither read nor shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.where(keys)
+
         folders = self._folders(table)
-        rows = scan_table(self.spark, table, *folders["insert"])
+        rows = wanted(scan_table(self.spark, table, *folders["insert"]))
         if not folders["upsert"]:
             return rows
-        changed = self._latest_upserts(table, folders["upsert"])
+        changed = wanted(self._latest_upserts(table, folders["upsert"]))
         same_key = [rows[name].eqNullSafe(changed[name]) for name in table.key]
         return rows.join(changed, same_key, "left_anti").unionByName(changed)
 
+    def ever_stored(self, table: Table, *columns: str) -> DataFrame:
+        """The ``columns`` of all rows, overwritten ones included, in one scan without a merge.
+
+        For columns that no update changes, these are the present values with some repeats.
+        """
+        folders = self._folders(table)
+        rows = scan_table(self.spark, table, *folders["insert"], *folders["upsert"])
+        return rows.select(*columns)
+
     def last_inserted(self, table: Table) -> DataFrame:
         """The rows of the latest ``insert`` into the table that was made through this object."""
         return scan_table(self.spark, table, self._last_inserts[table.name])
@@ -127,9 +144,10 @@ class StateStore:
         paths = folders["insert"] + folders["upsert"]
         highest, covered = self._highest.get(name, (None, []))
         if unread := [path for path in paths if path not in covered]:
-            known = F.lit(highest).cast("bigint")
-            rows = scan_table(self.spark, table, *unread)
-            highest = rows.agg(F.greatest(F.max(column), known)).first()[0]
+            number = F.col(column)
+            is_higher = number.isNotNull() if highest is None else number > highest
+            higher = scan_table(self.spark, table, *unread).select(number).where(is_higher)
+            (highest,) = higher.orderBy(number.desc()).first() or (highest,)
         self._highest[name] = (highest, paths)
         return default if highest is None else highest
 

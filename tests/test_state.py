@@ -7,7 +7,7 @@ from quayside.schemas import Table
 from quayside.session import local_frame
 from quayside.sources import state as state_module
 from quayside.sources.state import ConcurrentCommitError, Progress, StateStore
-from tests.support import values
+from tests.support import plan_of, values
 
 LEFT = Table("left", {"id": "bigint", "text": "string"}, key=("id",))
 RIGHT = Table("right", LEFT.columns, key=("id",))
@@ -92,6 +92,23 @@ def test_progress_is_kept_per_stream_over_many_commits(state):
     assert [state.reopen().has_applied(progress) for progress in asked] == [True, False, False]
 
 
+def test_a_condition_on_keys_reaches_every_scan_of_the_merge(state, rows):
+    state.commit(insert={LEFT: rows((1, "a"), (7, "b"), (8, "c"))})
+    state.commit(upsert={LEFT: rows((1, "d"), (7, "e"))})
+    state.commit(upsert={LEFT: rows((7, "f"), (9, "g"))})
+    recent = state.read(LEFT, F.col("id") >= 7)
+    scans = [line for line in plan_of(recent).splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 5 and all("GreaterThanOrEqual(id,7)" in scan for scan in scans)
+    assert values(recent) == [(7, "f"), (8, "c"), (9, "g")]
+
+
+def test_rows_ever_stored_are_read_without_a_merge(state, rows, as_if_large):
+    assert values(state.ever_stored(LEFT, "id")) == []
+    state.commit(insert={LEFT: rows((1, "a"), (2, "b"))}, upsert={LEFT: rows((2, "c"), (3, "d"))})
+    assert "Exchange" not in plan_of(state.ever_stored(LEFT, "id"))
+    assert values(state.ever_stored(LEFT, "id"), "id") == [1, 2, 2, 3]
+
+
 def test_adopted_data_is_never_changed(state, rows, tmp_path):
     given = tmp_path / "given"
     rows((1, "a")).write.parquet(str(given))
