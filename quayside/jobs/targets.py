@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import sql_name, sql_text
@@ -22,13 +25,15 @@ _FILES_PER_TASK = 8
 _ROWS_PER_TASK = 50_000
 # The copies of a file that is due under many snapshots are dealt into groups of about so many.
 _FEWEST_COPIES, _MOST_COPIES = 4, 64
+# A list of at most so many files is made a constant of the plan, which saves a job to broadcast it.
+_MOST_LISTED_FILES = 32
 
 
 class Target(NamedTuple):
     """A folder to publish in, its source tables' ``schemas``, its staged ``feeds`` and totals.
 
     ``list_bytes`` is the size of its list of files in memory. It ``fans_out`` if one of these has
-    more copies than the tasks that hold its lines should write.
+    more copies than the tasks that hold its lines should write. A short list is also ``listed``.
     """
 
     folder: str
@@ -39,6 +44,7 @@ class Target(NamedTuple):
     list_bytes: int
     has_empty_file: bool
     fans_out: bool
+    listed: Sequence[Row] = ()
 
     @property
     def tasks(self) -> int:
@@ -53,6 +59,7 @@ class AcceptedFiles:
         self._stage = stage
         reading = [*READING, "source_table", "header_id", "width", "typed_places", "places"]
         self._places = self._files.select(*reading, "target", *PARTITION)
+        self._place_type = self._places.drop(*READING).schema.simpleString()
         self._by_broadcast = _good_fields(stage.lines.join(F.broadcast(self._places), READING))
 
     def targets(self) -> list[Target]:
@@ -74,7 +81,7 @@ class AcceptedFiles:
             Target(folder, {name: as_columns(declared) for name, declared in sources}, *figures)
             for folder, sources, *figures in totals.collect()
         ]
-        return sorted(targets, key=lambda target: -target.rows)
+        return sorted(self._with_short_lists(targets), key=lambda target: -target.rows)
 
     def rows(self, target: Target, payload: Columns) -> DataFrame:
         """The target's rows as text, with the columns of ``payload`` and of the partition."""
@@ -90,9 +97,30 @@ class AcceptedFiles:
         own = self._files.where(F.col("target") == target.folder)
         return own.groupBy(*PARTITION).agg(F.sum("good_lines").alias("rows"))
 
+    def _with_short_lists(self, targets: list[Target]) -> list[Target]:
+        lists = defaultdict(list)
+        if short := [target.folder for target in targets if target.files <= _MOST_LISTED_FILES]:
+            for place in self._places.where(F.col("target").isin(short)).collect():
+                lists[place.target].append(place)
+        return [target._replace(listed=lists[target.folder]) for target in targets]
+
+    def _with_listed(self, lines: DataFrame, places: list[Row]) -> DataFrame:
+        """Like a join with a few ``places`` of one source table, but the scan skips other files."""
+        by_key = defaultdict(list)
+        for place in places:
+            by_key[place.s3_key].append(place.asDict())
+        kind = f"map<string, array<{self._place_type}>>"
+        constant = f"from_json({sql_text(json.dumps(by_key))}, {sql_text(kind)})"
+        keys, dialect = ", ".join(map(sql_text, by_key)), sql_text(places[0].dialect)
+        lines = lines.where(f"s3_key IN ({keys}) AND dialect = {dialect}")
+        return lines.selectExpr("*", f"inline({constant}[s3_key])")
+
     def _lines(self, target: Target, source_table: str) -> DataFrame:
         is_own = f"target = {sql_text(target.folder)} AND source_table = {sql_text(source_table)}"
         in_feeds = self._stage.holds(target.feeds)
+        if target.listed and not target.fans_out:
+            listed = [place for place in target.listed if place.source_table == source_table]
+            return _good_fields(self._with_listed(self._stage.lines.where(in_feeds), listed))
         # Several targets are written at once, and share the limit on broadcasts.
         is_small = fits_broadcast(self._places, CONCURRENT_JOBS * target.list_bytes)
         if is_small and not target.fans_out:

@@ -152,11 +152,20 @@ def test_splits_and_waves_lose_no_line_and_keep_line_numbers(spark, bucket, as_i
     assert bucket.quarantine() == [(n, '"torn', "quoting", None) for n in range(700, 3000, 700)]
 
 
-def test_published_rows_are_not_shuffled(bucket, monkeypatch):
+@pytest.mark.parametrize("files, is_joined", [(1, False), (40, True)])
+def test_published_rows_are_not_shuffled(bucket, monkeypatch, files, is_joined):
     plans = []
     monkeypatch.setattr(PublishedTable, "write", lambda _, rows, mode: plans.append(plan_of(rows)))
-    bucket.publish({"a": "h\n1,a\n"})
+    bucket.publish({f"a{number}": "h\n1,a\n" for number in range(files)})
     assert len(plans) == 1 and "partitioning(" not in plans[0]
+    assert ("BroadcastExchange" in plans[0]) == is_joined and "from_json" not in plans[0]
+
+
+@pytest.mark.parametrize("files", [3, 40])
+def test_short_and_long_lists_of_oddly_named_files_are_published_alike(bucket, files):
+    names = {f"'\"\\${{é😀}} {number:02}": number for number in range(files)}
+    bucket.publish({name: f"h\n{number},a\n" for name, number in names.items()})
+    assert bucket.rows() == list(names.items())
 
 
 def test_the_copies_of_a_file_under_many_snapshots_are_written_by_many_tasks(
