@@ -7,8 +7,9 @@ the mean over the bytes of all its words.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import adam
-from quayside.llm.arrays import bytes_of, in_slices
+from quayside.llm.arrays import bytes_of, in_slices, lists, offsets_of, ranges, starts_run
 from quayside.llm.documents import whole_text, with_fields
 from quayside.llm.language.network import PADDING, ByteNetwork
 
@@ -27,6 +28,8 @@ MOST_LANGUAGES = 512
 _LETTER = r"\p{L}"
 _WINDOW = 64
 _WINDOWS_AT_ONCE = 1024
+# Spans need a number per window and language, so fewer texts are taken at once.
+_SPAN_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -57,26 +60,62 @@ class LanguageModel:
         labels = np.full(len(texts), len(self.languages))
         scores = np.zeros(len(texts))
         if self.network:
-            has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            has_letter = _has_letter(texts)
             pooled = self._pooled(texts.filter(has_letter))
             labels[has_letter], scores[has_letter] = pooled.argmax(axis=1), pooled.max(axis=1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(labels)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([self._names(labels), scores], ["lang_pred", "score"])
+
+    def spans(self, texts: pa.Array, reach: int) -> pa.ListArray:
+        """Each text's runs of windows that have the same label, with offsets in characters."""
+        data, offsets = bytes_of(texts)
+        counts = -(-np.diff(offsets) // _WINDOW)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        labels = self._window_labels(texts, counts, reach)
+        firsts = (starts_run(labels) | starts_run(owners)).nonzero()[0]
+        owners, labels = owners[firsts], labels[firsts]
+
+        starts = offsets[owners] + _WINDOW * ranges(np.zeros_like(counts), counts)[firsts]
+        places = np.stack([starts, np.append(starts, len(data))[1:], offsets[owners]])
+        start, end, origin = places - ((data & 0xC0) == 0x80).nonzero()[0].searchsorted(places)
+        columns = [self._names(labels), start - origin, end - origin]
+        found = pa.StructArray.from_arrays(columns, ["lang", "start", "end"]).filter(end > start)
+        return lists(found, owners[end > start].searchsorted(np.arange(len(texts) + 1)))
+
+    def _names(self, labels: np.ndarray) -> pa.StringArray:
+        return pa.array([*self.languages, UNDETERMINED]).take(labels)
+
+    def _window_labels(self, texts: pa.Array, counts: np.ndarray, reach: int) -> np.ndarray:
+        """The likeliest language of each window together with ``reach`` more on either side."""
+        undetermined = np.full(counts.sum(), len(self.languages))
+        if not self.network:
+            return undetermined
+        sums = [np.zeros(len(self.languages)), *(part for _, part in self._by_window(texts))]
+        so_far, edges = np.vstack(sums).cumsum(axis=0), offsets_of(counts)
+        low = np.maximum(np.arange(edges[-1]) - reach, edges[:-1].repeat(counts))
+        high = np.minimum(np.arange(edges[-1]) + reach + 1, edges[1:].repeat(counts))
+        nearby = so_far[high] - so_far[low]
+        has_words = nearby.any(axis=1) & _has_letter(texts).repeat(counts)
+        return np.where(has_words, nearby.argmax(axis=1), undetermined)
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, sums in self._by_window(texts):
+            np.add.at(totals, owners, sums)
+        return totals / totals.sum(axis=1, keepdims=True)
+
+    def _by_window(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time, their texts and their words' summed probabilities."""
         data, offsets = bytes_of(texts)
         lengths = np.diff(offsets)
         padded = np.insert(data, np.repeat(offsets[1:], -lengths % _WINDOW), PADDING)
         windows = padded.reshape(-1, _WINDOW)
         owners = np.repeat(np.arange(len(texts)), -(-lengths // _WINDOW))
-        totals = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             columns = windows[part].T.copy()
             probabilities = self.network.probabilities(columns)
             probabilities *= _in_word(columns)
-            np.add.at(totals, owners[part], probabilities.sum(axis=1).T)
-        return totals / totals.sum(axis=1, keepdims=True)
+            yield owners[part], probabilities.sum(axis=1).T
 
 
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -138,6 +177,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predicted)
 
 
+def find_language_spans(docs: DataFrame, model: LanguageModel, reach: int = 2) -> DataFrame:
+    """Add ``lang_spans``: each whole text cut into stretches of one ``lang``, for mixed documents.
+
+    ``start`` and the exclusive ``end`` count code points. A language changes only between windows
+    of 64 bytes, and each is judged with ``reach`` more on either side, so that a single loanword
+    starts no span. Stretches far from any word are ``und``. A null or empty text has no spans.
+    """
+    returns = "array<struct<lang: string, start: long, end: long>>"
+    spans = in_slices(partial(model.spans, reach=reach), whole_text(), returns, _SPAN_SLICE_BYTES)
+    return with_fields(docs, F.struct(spans.alias("lang_spans")))
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """Drop the documents that have no letter or score less than ``min_score``.
 
@@ -150,6 +201,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return judged.where(is_kept).select("document.*")
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+
+
 def _in_word(data: np.ndarray) -> np.ndarray:
     """Marks ASCII letters and all bytes beyond ASCII. Digits and punctuation tell no language."""
     return ((data | 32) - np.uint8(ord("a")) < 26) | ((data >= 128) & (data != PADDING))

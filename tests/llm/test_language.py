@@ -74,6 +74,27 @@ def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
         assert 0 < row.score <= 1 if has_letter else row.score == 0
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(model):
+    chance = random.Random(6)
+    parts = [prose(chance, 200, SYLLABLES[lang]) + " " for lang in ("el", "ka", "ak")]
+    (spans,) = model.spans(pa.array(["".join(parts) + "1 " * 400]), reach=2).to_pylist()
+    assert [span["lang"] for span in spans] == ["el", "ka", "ak", "und"]
+    changes = np.cumsum([len(part) for part in parts[:2]])
+    assert [span["end"] for span in spans[:2]] == pytest.approx(changes, abs=64)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a" * 63 + "é")], odd_rows()])
+def test_spans_cover_each_text_without_gaps(spark, model, rows):
+    docs = with_clashing_columns(documents(spark, rows))
+    for own in (model, identify.LanguageModel((), None)):
+        found = identify.find_language_spans(docs, own, reach=0).collect()
+        assert len(found) == len(rows)
+        for row in found:
+            edges = [0, *(span.end for span in row.lang_spans)]
+            assert edges == [*(span.start for span in row.lang_spans), len(row.text or "")]
+            assert edges == sorted(set(edges))
+
+
 def test_the_filter_drops_rejected_documents_and_changes_no_column(spark, model):
     mixed = " ".join(prose(random.Random(3), 50, SYLLABLES[lang]) for lang in ("ka", "ak"))
     rows = [*labelled(9, 4), (9, None), (10, "1"), (11, mixed)]
