@@ -3,6 +3,9 @@
 A text is read as consecutive windows of bytes, so that a long one takes no more memory and no more
 sequential steps than a short one. The network labels every byte, and a document's probabilities are
 the mean over the bytes of all its words.
+
+The network must choose among the languages that it knows, and may be sure of one even for a script
+that it never saw. So a score is scaled down by the share of the text's letters in such scripts.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ _WINDOW = 64
 _WINDOWS_AT_ONCE = 1024
 # Spans need a number per window and language, so fewer texts are taken at once.
 _SPAN_SLICE_BYTES = 2**20
+# The first bytes of the UTF-8 blocks that hold mostly punctuation, symbols and emoji.
+_SYMBOL_LEADS = (0xC2, 0xE2, 0xEF, 0xF0)
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,14 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model that had nothing to learn from has no ``languages`` and no ``network``."""
+    """A model that had nothing to learn from has no ``languages`` and no ``network``.
+
+    ``scripts`` are the first bytes of the letters beyond ASCII that it learned from.
+    """
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    scripts: tuple[int, ...] = ()
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         labels = np.full(len(texts), len(self.languages))
@@ -63,6 +72,7 @@ class LanguageModel:
             has_letter = _has_letter(texts)
             pooled = self._pooled(texts.filter(has_letter))
             labels[has_letter], scores[has_letter] = pooled.argmax(axis=1), pooled.max(axis=1)
+            scores *= 1 - self._unfamiliar_shares(texts)
         return pa.StructArray.from_arrays([self._names(labels), scores], ["lang_pred", "score"])
 
     def spans(self, texts: pa.Array, reach: int) -> pa.ListArray:
@@ -84,6 +94,19 @@ class LanguageModel:
     def _names(self, labels: np.ndarray) -> pa.StringArray:
         return pa.array([*self.languages, UNDETERMINED]).take(labels)
 
+    def _unfamiliar_shares(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's letters that are in none of the model's ``scripts``.
+
+        One more letter is counted as familiar, so that only undetermined texts score 0.
+        """
+        data, offsets = bytes_of(texts)
+        leads = _letters_beyond_ascii(data)
+        unfamiliar = np.diff(leads[~np.isin(data[leads], self.scripts)].searchsorted(offsets))
+        letters = np.diff(leads.searchsorted(offsets))
+        for text in unfamiliar.nonzero()[0]:
+            letters[text] += _is_ascii_letter(data[offsets[text] : offsets[text + 1]]).sum()
+        return unfamiliar / (letters + 1)
+
     def _window_labels(self, texts: pa.Array, counts: np.ndarray, reach: int) -> np.ndarray:
         """The likeliest language of each window together with ``reach`` more on either side."""
         undetermined = np.full(counts.sum(), len(self.languages))
@@ -164,14 +187,16 @@ def train(texts: Mapping[str, str], training: Training = Training()) -> Language
         return network.gradients(windows, labels, counted / max(1, counted.sum()))
 
     adam.minimize(network.weights, gradients, training.steps * scale, training.rate)
-    return LanguageModel(tuple(texts), network)
+    scripts = np.unique(data[_letters_beyond_ascii(data)])
+    return LanguageModel(tuple(texts), network, tuple(scripts.tolist()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole text as ``lang_pred``, with its ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. Ties go to the model's first language.
+    knows no language. A text in an unknown script gets a known language with a score near 0. Ties
+    go to the model's first language.
     """
     predicted = in_slices(model.predict, whole_text(), "lang_pred string, score double")
     return with_fields(docs, predicted)
@@ -207,4 +232,14 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 def _in_word(data: np.ndarray) -> np.ndarray:
     """Marks ASCII letters and all bytes beyond ASCII. Digits and punctuation tell no language."""
-    return ((data | 32) - np.uint8(ord("a")) < 26) | ((data >= 128) & (data != PADDING))
+    return _is_ascii_letter(data) | ((data >= 128) & (data != PADDING))
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 32) - np.uint8(ord("a")) < 26
+
+
+def _letters_beyond_ascii(data: np.ndarray) -> np.ndarray:
+    """Where these start. The byte there tells a letter's block, and so roughly its script."""
+    leads = (data >= 0xC0).nonzero()[0]
+    return leads[~np.isin(data[leads], _SYMBOL_LEADS)]

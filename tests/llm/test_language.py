@@ -74,6 +74,18 @@ def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, model):
         assert 0 < row.score <= 1 if has_letter else row.score == 0
 
 
+@pytest.mark.parametrize("syllables", ["ка ло ми", "か ろ み", "كا لو مي", "का लो मि"])
+def test_letters_of_a_script_that_was_never_seen_lower_the_score(syllables):
+    chance = random.Random(7)
+    own = identify.train({lang: prose(chance, 500, parts) for lang, parts in SYLLABLES.items()})
+    known, unknown = prose(chance, 100, SYLLABLES["ka"]), prose(chance, 100, syllables)
+    texts = [unknown, f"{known} {unknown}", f"{known} {unknown[:9]}", f"{known} — 😀", "ℓ"]
+    found = own.predict(pa.array(texts))
+    *scores, lone_sign = found.field("score").to_pylist()
+    assert scores == pytest.approx([0, 0.45, 1, 1], abs=0.2) and lone_sign > 0
+    assert set(found.field("lang_pred").to_pylist()) <= SYLLABLES.keys()
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(model):
     chance = random.Random(6)
     parts = [prose(chance, 200, SYLLABLES[lang]) + " " for lang in ("el", "ka", "ak")]
@@ -97,7 +109,7 @@ def test_spans_cover_each_text_without_gaps(spark, model, rows):
 
 def test_the_filter_drops_rejected_documents_and_changes_no_column(spark, model):
     mixed = " ".join(prose(random.Random(3), 50, SYLLABLES[lang]) for lang in ("ka", "ak"))
-    rows = [*labelled(9, 4), (9, None), (10, "1"), (11, mixed)]
+    rows = [*labelled(9, 4), (9, None), (10, "1"), (11, mixed), (12, "кало мика ломи")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = identify.keep_identified(docs, model, min_score=0.7)
     assert Counter(kept.collect()) == Counter(docs.where("doc_id < 9").collect())
