@@ -8,6 +8,10 @@ empty throughout.
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm import queries
@@ -16,11 +20,13 @@ from quayside.llm.language.identify import keep_identified
 from quayside.llm.line_dedup import dedup_lines
 from quayside.llm.pii.tagging import default_tagger, mask_personal_data
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.llm.stages import run_stages
+from quayside.session import start_session
 from quayside.workspace import scratch_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the labelled ones."""
+    """Learn the labelled documents' languages, and drop the documents that score low in all."""
     return keep_identified(on_all_cores(docs), queries.language_model(docs))
 
 
@@ -58,9 +64,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     These tables go to the shared checkpoint folder, so a lost executor costs only its own tasks.
     """
-    docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), scratch_path(spark, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    return run_into(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep the tables in ``folder``, and skip the stages that are done there."""
+    return run_stages(STAGES, queries.read_documents(spark, sf_dir), sf_dir, folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a table of documents and pack it into sequences.")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for all stages; reuse it to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+    run_into(SparkSession.getActiveSession() or start_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
