@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from quayside.llm.stages import read_receipt
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import values
 
@@ -41,3 +42,13 @@ def test_a_run_on_an_empty_or_unlabelled_table(spark, tmp_path, rows, kept):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert values(pieces.where("length > 1"), "doc_id") == kept
+
+
+def test_the_command_keeps_every_stage_and_repeats_none(spark, tmp_path):
+    rows = [(1, "same text"), (2, "same text"), (3, "same text"), (4, "123")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    output, runs = str(tmp_path / "output"), []
+    for _ in range(2):
+        corpus_pipeline.main(["--tables", str(tmp_path), "--output", output])
+        runs.append([read_receipt(spark, output, name) for name, _ in corpus_pipeline.STAGES])
+    assert [receipt.rows for receipt in runs[0]] == [3, 3, 2, 2, 2] and runs[1] == runs[0]
