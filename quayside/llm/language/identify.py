@@ -24,11 +24,10 @@ from quayside.llm import adam
 from quayside.llm.arrays import bytes_of, in_slices, lists, offsets_of, ranges, starts_run
 from quayside.llm.documents import whole_text, with_fields
 from quayside.llm.language.network import PADDING, ByteNetwork
+from quayside.llm.language.sampling import LETTER, sample_excerpts
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 512
 
-_LETTER = r"\p{L}"
 _WINDOW = 64
 _WINDOWS_AT_ONCE = 1024
 # Spans need a number per window and language, so fewer texts are taken at once.
@@ -147,23 +146,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     Every language gets an equal share of the sample. Rows and excerpts are chosen by a hash of the
     text, so the model does not depend on ids, row order or partitioning.
     """
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull())
-    languages = rows.select("lang").distinct().limit(MOST_LANGUAGES + 1).count()
-    if languages > min(MOST_LANGUAGES, training.documents):
-        raise ValueError(f"over {MOST_LANGUAGES} languages, or more than the sample has rows")
-
-    # Each language has its own lots, and each lot goes to the text with the least hash.
-    draw = F.xxhash64("text")
-    lot = F.pmod(draw, F.lit(training.documents // max(languages, 1)))
-    starts = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0)) + 1
-    excerpt = F.substr("text", 1 + F.pmod(F.hash("text"), starts), F.lit(training.excerpt_chars))
-    bid = F.struct(draw, excerpt.alias("text"))
-    sample = rows.where(F.col("text").rlike(_LETTER))
-    sample = sample.select("lang", lot.alias("lot"), bid.alias("bid"))
-    texts: dict[str, list[str]] = {}
-    for lang, _, text in sorted(sample.groupBy("lang", "lot").agg(F.min("bid")["text"]).collect()):
-        texts.setdefault(lang, []).append(text)
+    texts = sample_excerpts(labelled, training.documents, training.excerpt_chars)
     return train({lang: "\n".join(own) for lang, own in texts.items()}, training)
 
 
@@ -220,14 +203,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     A model that knows no language has nothing to judge by, and keeps every text with a letter.
     """
     if not model.languages:
-        return docs.where(whole_text().rlike(_LETTER))
+        return docs.where(whole_text().rlike(LETTER))
     judged = identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
     is_kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(is_kept).select("document.*")
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+    return pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.llm import queries
 from quayside.llm.language import identify
 from quayside.llm.language.network import PADDING, ByteNetwork
+from quayside.llm.language.sampling import sample_excerpts
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 # Made-up languages. The first two have the same letters, and differ only in their order.
@@ -131,6 +132,14 @@ def test_the_model_depends_on_neither_ids_nor_partitions(spark):
     assert all(map(np.array_equal, first.weights, second.weights))
 
 
+@pytest.mark.parametrize("bids_per_lot", [1, 8])
+def test_fewer_bids_give_the_same_sample_even_of_a_language_of_copies(spark, bids_per_lot):
+    docs = documents(spark, [*labelled(600, 8), *[(0, "one text only", "copied")] * 300])
+    sample = sample_excerpts(docs, 40, 50, bids_per_lot)
+    assert sample == sample_excerpts(docs, 40, 50, bids_per_lot=10**6)
+    assert [len(sample[lang]) for lang in ("ka", "ak", "el", "copied")] == [10, 10, 10, 1]
+
+
 def test_held_out_documents_are_not_learned_from(spark):
     rows = [(i, "text", "kept" if zlib.crc32(b"%d" % i) % 5 else "secret") for i in range(30)]
     docs = documents(spark, [*rows, (None, "text", "secret")])
