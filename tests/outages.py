@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SECONDS_BETWEEN_LOOKS = 0.002
 _SECONDS_BETWEEN_KILLS = 0.15
-_FIRST_LOSS_SECONDS = 0.5
 
 
 def _running_tasks(scheduler) -> list[int]:
@@ -21,22 +21,24 @@ def _running_tasks(scheduler) -> list[int]:
 def outages(spark: SparkSession) -> Iterator[Counter]:
     """Kill running tasks and discard all shuffle output now and then. Counts how often.
 
-    A task's retry is spared, and losses come ever more rarely, so that every job can finish.
+    Both begin with the first task seen, so that even the fastest job meets them. A task's retry is
+    spared, and losses come ever more rarely, so that every job can finish.
     """
     context = spark.sparkContext._jsc.sc()
     scheduler, shuffles = context.taskScheduler(), context.env().mapOutputTracker()
     is_over, caused = threading.Event(), Counter()
 
     def disturb() -> None:
-        started, spared = time.monotonic(), -1
-        while not is_over.wait(_SECONDS_BETWEEN_KILLS):
+        started, spared, pause, next_loss = time.monotonic(), -1, _SECONDS_BETWEEN_LOOKS, 0.0
+        while not is_over.wait(pause):
             newest = max(_running_tasks(scheduler), default=-1)
             if newest > spared and context.killTaskAttempt(newest, False, "outage"):
                 caused["killed_tasks"] += 1
-                spared = newest + 2
-            if time.monotonic() - started > _FIRST_LOSS_SECONDS * 2 ** caused["lost_shuffles"]:
+                spared, pause = newest + 2, _SECONDS_BETWEEN_KILLS
+            if caused["killed_tasks"] and time.monotonic() - started > next_loss:
                 shuffles.removeOutputsOnExecutor(context.env().executorId())
                 caused["lost_shuffles"] += 1
+                next_loss = 2 * (time.monotonic() - started)
 
     with ThreadPoolExecutor(1) as pool:
         disturbing = pool.submit(disturb)
