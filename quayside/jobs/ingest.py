@@ -61,8 +61,9 @@ def ingest_loads(publisher: Publisher, entries: DataFrame) -> DataFrame:
     """Publish the entries' files and add the ``status`` in which each load ends."""
     loads = checkpointed(_files(entries))
     outcomes = publisher.publish(loads.dropna(subset=FILE)).select(*FILE, "outcome")
-    status = F.when(F.col("outcome") == INGESTED, INGESTED).otherwise(INGESTING_ERROR)
-    return look_up(loads, outcomes, FILE, "left").withColumn("status", status)
+    is_ingested = F.col("outcome") == INGESTED
+    status = F.when(is_ingested, INGESTED).otherwise(INGESTING_ERROR)
+    return look_up(loads, outcomes.where(is_ingested), FILE, "left").withColumn("status", status)
 
 
 def _ledger_around(state: StateStore, loads: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import format_snapshot, next_tick, time_literal
@@ -17,6 +17,7 @@ from quayside.jobs.ingest import ingest_loads, store_statuses
 from quayside.jobs.publish import PLACE, Publisher
 from quayside.jobs.register import ARRIVALS
 from quayside.operators import manifest
+from quayside.operators.joins import fits_broadcast, size_in_memory
 from quayside.operators.ordered import nearest, running
 from quayside.schemas import LEDGER, REGISTRY, Table
 from quayside.sources.state import StateStore
@@ -28,6 +29,9 @@ SETTLED_LOADS = Table(
     key=("load_id",),
 )
 
+# Comparing a load with up to so many moves of snapshots costs less than sorting it in among them.
+_MOST_COMPARED_MOVES = 1000
+
 
 @dataclass(frozen=True)
 class Polls:
@@ -68,6 +72,29 @@ def _with_snapshots_at_dispatch(entries: DataFrame, moves: DataFrame) -> DataFra
         "load_id",
         format_snapshot(F.col("old_snapshot")).alias("replaced"),
     )
+    later, found = measured(later, size=size_in_memory(later))
+    are_few = found["rows"] <= _MOST_COMPARED_MOVES and fits_broadcast(later, found["size"])
+    placed = _compared_with(entries, later) if are_few else _sorted_among(entries, later)
+    return placed.withColumn("snapshot", F.coalesce("in_force", "snapshot")).select(entries.columns)
+
+
+def _compared_with(entries: DataFrame, later: DataFrame) -> DataFrame:
+    """Add the snapshot ``in_force`` before a few ``later`` moves, without moving the entries."""
+    in_order = Window.partitionBy("table_id").orderBy("dispatched_at", "load_id")
+    periods = later.select(
+        F.col("table_id").alias("moved_id"),
+        F.lag("dispatched_at").over(in_order).alias("since"),
+        F.col("dispatched_at").alias("until"),
+        F.col("replaced").alias("in_force"),
+    )
+    poll = F.col("dispatched_at")
+    is_within = (F.coalesce("since", poll) <= poll) & (poll < F.col("until"))
+    is_own = F.col("table_id") == F.col("moved_id")
+    return entries.join(F.broadcast(periods), is_own & is_within, "left")
+
+
+def _sorted_among(entries: DataFrame, later: DataFrame) -> DataFrame:
+    """Like ``_compared_with``, for any number of moves."""
     timeline = entries.unionByName(later, allowMissingColumns=True)
     # A poll comes after the arrivals of its instant.
     timeline = running(
@@ -76,5 +103,4 @@ def _with_snapshots_at_dispatch(entries: DataFrame, moves: DataFrame) -> DataFra
         order=["dispatched_at", "is_poll", "load_id"],
         in_force=nearest(F.col("replaced")).after(),
     )
-    in_force = timeline.where("is_poll").withColumn("snapshot", F.coalesce("in_force", "snapshot"))
-    return in_force.select(*entries.columns)
+    return timeline.where("is_poll")
